@@ -131,3 +131,97 @@ def allowlist_check(pageviews: DataFrame, allowlist: DataFrame) -> DataFrame:
     sums = stacked.groupBy("field_name", "value").agg(F.sum("view_count").alias("views"))
     allowed = allowlist.select("field_name", F.col("authorized_value").alias("value")).distinct()
     return sums.join(F.broadcast(allowed), ["field_name", "value"], "left_anti")
+
+
+def pageviews_hourly(requests: DataFrame) -> DataFrame:
+    """Count refined page views per hour and every reported dimension.
+
+    The agent map is a grouping key, grouped as a value (Spark groups maps
+    by their entries).
+    """
+    pi, geo = F.col("pageview_info"), F.col("geocoded_data")
+    rows = requests.filter(F.col("is_pageview") & pi["project"].isNotNull() & (pi["project"] != ""))
+    keys = [*HOUR_COLS, pi["project"].alias("project"), pi["language_variant"].alias("language_variant"),
+            pi["page_title"].alias("page_title"), "page_id", "namespace_id", "access_method", "agent_type",
+            "referer_class", geo["continent"].alias("continent"), geo["country_code"].alias("country_code"),
+            geo["country"].alias("country"), geo["subdivision"].alias("subdivision"), geo["city"].alias("city"),
+            "user_agent_map"]
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("view_count"))
+
+
+BANNER_PARAMS = ["campaign", "banner", "project", "uselang", "bucket", "anonymous", "statusCode", "result",
+                 "device", "reason", "region"]
+
+
+def banner_activity(requests: DataFrame) -> DataFrame:
+    """Per minute, user banner impressions by campaign parameters and region, normalized by sample rate."""
+    from pagelens.functions.columns import url_param
+    rows = requests.filter((F.col("uri_path") == "/beacon/impression") & (F.col("agent_type") == "user"))
+    rate = url_param("uri_query", "recordImpressionSampleRate").try_cast("double")
+    rows = (rows.withColumn("_rate", rate)
+            .filter((url_param("uri_query", "debug") == "false") & (F.col("_rate") > 0)
+                    & ~F.isnan("_rate") & (F.col("_rate") != float("inf"))))
+    params = [url_param("uri_query", p).alias("status_code" if p == "statusCode" else p) for p in BANNER_PARAMS]
+    matches = (url_param("uri_query", "country") == F.col("geocoded_data")["country_code"]).alias(
+        "country_matches_geocode")
+    keyed = rows.select(F.date_trunc("minute", "ts").alias("minute"), *params, matches, "_rate")
+    out = keyed.groupBy("minute", *["status_code" if p == "statusCode" else p for p in BANNER_PARAMS],
+                        "country_matches_geocode").agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.sum(1.0 / F.col("_rate")).cast("bigint").alias("normalized_request_count"))
+    return out
+
+
+def language_switches(requests: DataFrame) -> DataFrame:
+    """Daily user views reached from an article of another language edition of the same family."""
+    rows = requests.filter(F.col("is_pageview") & (F.col("agent_type") == "user") & F.col("ts").isNotNull())
+    ref_host = F.lower(F.try_parse_url(F.col("referer"), F.lit("HOST")))
+    ref_path = F.try_parse_url(F.col("referer"), F.lit("PATH"))
+    parts = F.split(ref_host, r"\.")
+    ok = (F.size(parts) == 3) & ref_path.startswith("/wiki/")
+    nh = F.col("normalized_host")
+    rows = rows.select(F.to_date("ts").alias("date"), F.lower(nh["project_family"]).alias("project_family"),
+                       F.lower(nh["project"]).alias("current_project"),
+                       F.when(ok, F.element_at(parts, 1)).alias("previous_project"),
+                       F.when(ok, F.element_at(parts, 2)).alias("_ref_family"))
+    rows = rows.filter((F.col("_ref_family") == F.col("project_family"))
+                       & (F.col("previous_project") != F.col("current_project")))
+    return (rows.groupBy("date", "project_family", "current_project", "previous_project")
+            .agg(F.count(F.lit(1)).alias("navigation_count")))
+
+
+def app_session_metrics(requests: DataFrame, start: str, end: str, gap_seconds: int = 1800) -> DataFrame:
+    """Weekly app reading sessions per OS: sessions per user, views per session and session lengths.
+
+    A session is a maximal run of a user's views with gaps of at most
+    ``gap_seconds``. Sessions come from Spark's ``session_window`` grouping,
+    which merges sorted events in a stream instead of buffering a window per
+    user; the user's OS is the one of their first view. The distributions
+    use exact nearest-rank percentiles per (os, metric).
+    """
+    rows = requests.filter((F.col("access_method") == "mobile app") & F.col("is_pageview") & F.col("ts").isNotNull()
+                           & F.col("x_analytics_map")["app_uuid"].isNotNull()
+                           & (F.col("ts") >= F.lit(start).cast("timestamp"))
+                           & (F.col("ts") < F.lit(end).cast("timestamp")))
+    ua = F.col("user_agent")
+    rows = rows.select(F.col("x_analytics_map")["app_uuid"].alias("user"), "ts",
+                       F.when(ua.contains("iOS") | ua.contains("iPhone"), "iOS").otherwise("Android").alias("_os"))
+    # A gap of exactly gap_seconds keeps the session open, hence one extra microsecond.
+    gap = f"{gap_seconds * 1000000 + 1} microseconds"
+    secs = F.unix_micros("ts") / 1000000.0
+    sessions = rows.groupBy("user", F.session_window("ts", gap).alias("_s")).agg(
+        F.count(F.lit(1)).alias("views"), (F.max(secs) - F.min(secs)).alias("length"),
+        F.min("ts").alias("_first_ts"), F.min_by("_os", "ts").alias("_first_os"))
+    per_user = sessions.groupBy("user").agg(F.count(F.lit(1)).alias("n_sessions"),
+                                            F.min_by("_first_os", "_first_ts").alias("os"))
+    sessions = sessions.join(per_user.select("user", "os"), "user")
+    values = (per_user.select("os", F.lit("sessions_per_user").alias("metric"), F.col("n_sessions").cast("double").alias("v"))
+              .unionByName(sessions.select("os", F.lit("pageviews_per_session").alias("metric"),
+                                           F.col("views").cast("double").alias("v")))
+              .unionByName(sessions.select("os", F.lit("session_length_seconds").alias("metric"),
+                                           F.col("length").cast("double").alias("v"))))
+    return values.groupBy("os", "metric").agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("min"), F.max("v").alias("max"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY v)").alias("p50"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY v)").alias("p90"),
+        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY v)").alias("p99"))
