@@ -221,8 +221,8 @@ def top_pages_by_contributors(history: DataFrame, n: int = 100, exact: bool = Tr
     """
     rows = _monthly_revisions(history).filter(F.col("page_id").isNotNull()).withColumn("_c", _editor_key())
     if exact:
-        agg = (rows.select("month", "wiki_db", "page_id", "_c").filter(F.col("_c").isNotNull()).distinct()
-               .groupBy("month", "wiki_db", "page_id").agg(F.count(F.lit(1)).alias("contributors")))
+        agg = (rows.select("month", "wiki_db", "page_id", "_c").distinct()
+               .groupBy("month", "wiki_db", "page_id").agg(F.count("_c").alias("contributors")))
     else:
         agg = rows.groupBy("month", "wiki_db", "page_id").agg(F.approx_count_distinct("_c", rsd).alias("contributors"))
     out = top_n_rows(agg, ["month", "wiki_db"], [F.col("contributors").desc(), F.col("page_id").asc()], n)

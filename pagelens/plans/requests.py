@@ -532,9 +532,9 @@ WITH r AS (SELECT CAST(ts AS DATE) AS day, *,
                   CASE WHEN coalesce(starts_with(cache_status, 'hit'), false) THEN 'hit' ELSE 'miss' END AS outcome
            FROM webrequest WHERE uri_host = 'data.kb.example' AND ts IS NOT NULL),
 p AS (SELECT day, CAST(response_size AS DOUBLE) AS v FROM r
-      WHERE is_pageview AND http_status = '200' AND namespace_id IN (0, 120, 146)),
+      WHERE is_pageview AND http_status = '200' AND namespace_id IN (0, 120, 146) AND response_size IS NOT NULL),
 f AS (SELECT day, time_firstbyte * 1000 AS v FROM r
-      WHERE is_pageview AND namespace_id IN (0, 120) AND cache_status IN ('miss', 'pass')),
+      WHERE is_pageview AND namespace_id IN (0, 120) AND cache_status IN ('miss', 'pass') AND time_firstbyte IS NOT NULL),
 med AS (SELECT day, 'median_payload' AS metric, list_sort(list(v))[CAST(ceil(count(*) / 2) AS INTEGER)] AS value
         FROM p GROUP BY day
         UNION ALL
