@@ -112,3 +112,155 @@ def geolocate(df: DataFrame, ip_col: str, ranges: DataFrame, countries: DataFram
             .withColumn("network_origin", F.coalesce(F.col("network_origin"), F.lit("internet")))
             .withColumn("country_code", F.coalesce(F.col("country_code"), F.lit("--")))
             .drop("_cc", "_cn", "_ct"))
+
+
+def _rule_value(text, pattern: str, value: str):
+    if value.startswith("$"):
+        return F.regexp_extract(text, pattern, int(value[1:]))
+    return F.lit(value)
+
+
+def enrich_agents(df: DataFrame, rules: list | None = None, spider_pattern: str | None = None) -> DataFrame:
+    """Add the agent map, access method and agent type from the user agent text.
+
+    Rules are applied as one chain of built-in regular-expression
+    expressions (first match wins), evaluated inside whole-stage code
+    generation; no per-row Python and no shuffle of the requests.
+    """
+    from pagelens.operators.rules import AGENT_FIELDS, AGENT_RULES, SPIDER_PATTERN
+    rules = rules or AGENT_RULES
+    spider_pattern = spider_pattern or SPIDER_PATTERN
+    ua = F.coalesce(F.col("user_agent"), F.lit(""))
+    fields = {}
+    for f in AGENT_FIELDS:
+        expr = F.lit("Other" if f.endswith("family") else "-")
+        for pattern, values in reversed(rules):
+            expr = F.when(ua.rlike(pattern), _rule_value(ua, pattern, values[f])).otherwise(expr)
+        fields[f] = expr
+    agent_map = F.create_map(*[x for f in AGENT_FIELDS for x in (F.lit(f), fields[f])])
+    qualifiers = (F.col("normalized_host")["qualifiers"] if "normalized_host" in df.columns
+                  else F.array().cast("array<string>"))
+    access = (F.when(ua.startswith("PediaApp"), F.lit("mobile app"))
+              .when(F.array_contains(qualifiers, "m"), F.lit("mobile web"))
+              .otherwise(F.lit("desktop")))
+    spider = (fields["device_family"] == "Spider") | ua.rlike(spider_pattern)
+    return (df.withColumn("user_agent_map", agent_map).withColumn("access_method", access)
+            .withColumn("agent_type", F.when(spider, F.lit("spider")).otherwise(F.lit("user"))))
+
+
+def _wiki_hosts(namespaces: DataFrame) -> DataFrame:
+    return namespaces.select(F.lower("hostname").alias("_wiki_host"), F.col("project_family").alias("_wiki_family")) \
+        .distinct()
+
+
+def enrich_referrers(df: DataFrame, namespaces: DataFrame, engines: list | None = None,
+                     media_sites: list | None = None) -> DataFrame:
+    """Add referrer class (none, unknown, internal, external, search engine, media site), its name and wiki.
+
+    Internal means a wiki of the request's own project family (the mobile
+    qualifier is ignored). The wiki list is a fixed-size lookup and is
+    broadcast; engine and site lists are short rule lists compiled to
+    expressions.
+    """
+    from pagelens.operators.rules import MEDIA_SITES, SEARCH_ENGINES
+    engines = engines or SEARCH_ENGINES
+    media_sites = media_sites or MEDIA_SITES
+    ref = F.col("referer")
+    host = F.lower(F.try_parse_url(ref, F.lit("HOST")))
+    d = df.withColumn("_ref_host", host).withColumn("_ref_wiki_host", F.regexp_replace(host, r"\.m\.", "."))
+    d = d.join(F.broadcast(_wiki_hosts(namespaces)), d["_ref_wiki_host"] == F.col("_wiki_host"), "left")
+    engine = F.lit(None).cast("string")
+    for pattern, name in reversed(engines):
+        engine = F.when(F.col("_ref_host").rlike(pattern), F.lit(name)).otherwise(engine)
+    site = F.lit(None).cast("string")
+    for pattern, name in reversed(media_sites):
+        site = F.when(F.col("_ref_host").rlike(pattern), F.lit(name)).otherwise(site)
+    family = F.col("normalized_host")["project_family"]
+    cls = (F.when(ref.isNull() | (ref == "-") | (ref == ""), F.lit("none"))
+           .when(F.col("_ref_host").isNull(), F.lit("unknown"))
+           .when(F.col("_wiki_family").isNotNull() & (F.col("_wiki_family") == family), F.lit("internal"))
+           .when(engine.isNotNull(), F.lit("external (search engine)"))
+           .when(site.isNotNull(), F.lit("external (media sites)"))
+           .otherwise(F.lit("external")))
+    name = F.when(cls == "external (search engine)", engine).when(cls == "external (media sites)", site) \
+        .otherwise(F.lit("none"))
+    wiki = F.when(F.col("_wiki_host").isNotNull(), F.regexp_replace(F.col("_wiki_host"), r"\.[^.]*$", ""))
+    return (d.withColumn("referer_class", cls).withColumn("referer_name", name).withColumn("referer_wiki", wiki)
+            .withColumn("referer_data", F.struct(F.col("referer_class"), F.col("referer_name")))
+            .drop("_ref_host", "_ref_wiki_host", "_wiki_host", "_wiki_family"))
+
+
+def flag_pageviews(df: DataFrame, namespaces: DataFrame) -> DataFrame:
+    """Add ``is_pageview``, ``is_redirect_to_pageview`` and ``pageview_info`` (project, variant, title).
+
+    Our rules: an article request (``/wiki/<title>``) to a known wiki host
+    answered with HTML and status 200 or 304, or an app request for
+    ``/api/rest_v1/page/mobile-html/<title>`` with status 200, is a page view;
+    a 301 or 302 to an article path is a redirect to one. Titles are
+    URL-decoded ('+' kept) with spaces as underscores.
+    """
+    nh = df["normalized_host"] if "normalized_host" in df.columns else None
+    d = df if nh is not None else enrich_hosts(df)
+    host = F.lower(F.regexp_replace(F.col("uri_host"), r"\.m\.", "."))
+    d = d.withColumn("_pv_host", host)
+    d = d.join(F.broadcast(_wiki_hosts(namespaces)), d["_pv_host"] == F.col("_wiki_host"), "left")
+    path = F.coalesce(F.col("uri_path"), F.lit(""))
+    status = F.col("http_status")
+    ctype = F.coalesce(F.col("content_type"), F.lit(""))
+    article = path.startswith("/wiki/") & ~path.startswith("/wiki/Special:")
+    app_page = path.startswith("/api/rest_v1/page/mobile-html/")
+    known = F.col("_wiki_host").isNotNull()
+    is_pv = known & ((article & ctype.startswith("text/html") & status.isin("200", "304"))
+                     | (app_page & (status == "200")))
+    is_redirect = known & article & status.isin("301", "302")
+    raw_title = F.when(article, F.substr(path, F.lit(7))).when(app_page, F.substr(path, F.lit(31)))
+    title = F.regexp_replace(F.try_url_decode(F.regexp_replace(raw_title, r"\+", "%2B")), " ", "_")
+    project = F.concat(F.col("normalized_host")["project"], F.lit("."), F.col("normalized_host")["project_family"])
+    info = F.when(is_pv | is_redirect, F.create_map(F.lit("project"), project, F.lit("language_variant"),
+                                                    F.lit("default"), F.lit("page_title"), title))
+    return (d.withColumn("is_pageview", F.coalesce(is_pv, F.lit(False)))
+            .withColumn("is_redirect_to_pageview", F.coalesce(is_redirect, F.lit(False)))
+            .withColumn("pageview_info", info)
+            .drop("_pv_host", "_wiki_host", "_wiki_family"))
+
+
+def tag_requests(df: DataFrame, rules: list | None = None) -> DataFrame:
+    """Add ``tags``: the names of every tag rule the request satisfies."""
+    from pagelens.operators.rules import TAG_RULES
+    rules = rules or TAG_RULES
+    tags = F.array(*[F.when(F.coalesce(F.expr(cond), F.lit(False)), F.lit(tag)) for tag, cond in rules])
+    return df.withColumn("tags", F.array_compact(tags))
+
+
+def route_subsets(tagged: DataFrame, subsets: list | None = None) -> DataFrame:
+    """Copy each tagged request into every named subset whose tags it all carries (column ``subset``)."""
+    from pagelens.operators.rules import SUBSETS
+    subsets = subsets or SUBSETS
+    names = F.array(*[F.when(F.size(F.array_except(F.array(*[F.lit(t) for t in need]), F.col("tags"))) == 0,
+                             F.lit(name)) for name, need in subsets])
+    return tagged.withColumn("subset", F.explode(F.array_compact(names)))
+
+
+def refine_requests(raw: DataFrame, ranges: DataFrame, countries: DataFrame, namespaces: DataFrame,
+                    excluded: DataFrame | None = None, record_version: str = "0.1") -> DataFrame:
+    """The hourly refinement: de-duplication, header maps, host, page-view, agent, referrer and geography.
+
+    De-duplication runs first, on the raw columns, so every later step works
+    on unique rows and no map column is ever compared.
+    """
+    d = dedupe_requests(raw, excluded)
+    d = expand_headers(d)
+    d = enrich_hosts(d)
+    d = flag_pageviews(d, namespaces)
+    d = enrich_agents(d)
+    d = enrich_referrers(d, namespaces)
+    d = geolocate(d, "ip", ranges, countries)
+    d = d.withColumn("geocoded_data", F.create_map(
+        F.lit("continent"), F.col("continent"), F.lit("country_code"), F.col("country_code"),
+        F.lit("country"), F.col("country_name"), F.lit("subdivision"), F.col("subdivision"),
+        F.lit("city"), F.col("city")))
+    d = d.withColumn("isp_data", F.create_map(F.lit("isp"), F.col("isp"), F.lit("autonomous_system_number"),
+                                              F.col("as_number").cast("string")))
+    d = tag_requests(d).withColumn("record_version", F.lit(record_version))
+    return d.drop("continent", "country_code", "country_name", "subdivision", "city", "isp", "as_number",
+                  "x_forwarded_for", "x_cache", "accept", "tls")
