@@ -190,3 +190,34 @@ ORACLE = {
     "history_top_editors_by_bytes": TOP_EDITORS_BY_BYTES_SQL,
     "history_top_pages_by_contributors_approx": TOP_PAGES_BY_CONTRIBUTORS_SQL,
 }
+
+
+def page_history_rebuild(spark: SparkSession, base: str) -> DataFrame:
+    """Validity intervals of page titles and namespaces from the page events."""
+    from pagelens.operators import rebuild
+    return rebuild.page_states(read_table(spark, base, "edit_history"))
+
+
+def user_history_rebuild(spark: SparkSession, base: str) -> DataFrame:
+    """Validity intervals of user names, groups and bot status from the user events and the user table."""
+    from pagelens.operators import rebuild
+    return rebuild.user_states(read_table(spark, base, "edit_history"), read_table(spark, base, "user_history"))
+
+
+def denormalize_edit_history(spark: SparkSession, base: str, snapshot: str = SNAPSHOT) -> DataFrame:
+    """Revision, page and user events with attributes as they were then and as they are now."""
+    from pagelens.operators import rebuild
+    return rebuild.denormalize(read_table(spark, base, "revisions"), read_table(spark, base, "user_history"),
+                               read_table(spark, base, "edit_history"), snapshot)
+
+
+def history_reduced(spark: SparkSession, base: str) -> DataFrame:
+    """Slim events with nameless daily and monthly digests per user and per page."""
+    from pagelens.operators import rebuild
+    return rebuild.reduce_history(read_table(spark, base, "edit_history"))
+
+
+def export_history_dumps(spark: SparkSession, base: str) -> DataFrame:
+    """Tab-separated dump lines of the edit history keyed by wiki and time bucket."""
+    from pagelens.operators import rebuild
+    return rebuild.export_lines(read_table(spark, base, "edit_history"))
