@@ -225,3 +225,42 @@ def app_session_metrics(requests: DataFrame, start: str, end: str, gap_seconds:
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY v)").alias("p50"),
         F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY v)").alias("p90"),
         F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY v)").alias("p99"))
+
+
+def clickstream(requests: DataFrame, projects: DataFrame, min_count: int = 10,
+                redirects: DataFrame | None = None) -> DataFrame:
+    """Monthly (previous page, current page, link type, count) pairs of user page views for chosen wikis.
+
+    The previous page is the referring article when the referrer is an
+    article of the same wiki (type 'link'); otherwise a placeholder naming the
+    source: 'other-search' and 'other-external' (type 'external'),
+    'other-internal', 'other-empty' and 'other-other' (type 'other'). Titles
+    are resolved through ``redirects`` (from, to) when given. Pairs seen fewer
+    than ``min_count`` times in the month are left out.
+    """
+    pi = F.col("pageview_info")
+    rows = requests.filter(F.col("is_pageview") & (F.col("agent_type") == "user") & pi["page_title"].isNotNull())
+    rows = rows.withColumn("project", pi["project"]).join(F.broadcast(projects.select("project").distinct()),
+                                                          "project", "left_semi")
+    ref_host = F.lower(F.try_parse_url(F.col("referer"), F.lit("HOST")))
+    ref_path = F.try_parse_url(F.col("referer"), F.lit("PATH"))
+    ref_project = F.regexp_replace(F.regexp_replace(ref_host, r"\.m\.", "."), r"\.[^.]*$", "")
+    ref_title = F.regexp_replace(F.try_url_decode(F.regexp_replace(F.substr(ref_path, F.lit(7)), r"\+", "%2B")),
+                                 " ", "_")
+    rc = F.col("referer_class")
+    article = (rc == "internal") & (ref_project == F.col("project")) & ref_path.startswith("/wiki/")
+    prev = (F.when(article, ref_title).when(rc == "internal", F.lit("other-internal"))
+            .when(rc == "external (search engine)", F.lit("other-search"))
+            .when(rc.startswith("external"), F.lit("other-external"))
+            .when(rc == "none", F.lit("other-empty")).otherwise(F.lit("other-other")))
+    kind = (F.when(article, F.lit("link")).when(rc.startswith("external"), F.lit("external"))
+            .otherwise(F.lit("other")))
+    pairs = rows.select(F.format_string("%04d-%02d", "year", "month").alias("month"), "project",
+                        prev.alias("prev"), pi["page_title"].alias("curr"), kind.alias("type"))
+    if redirects is not None:
+        r = redirects.select("project", F.col("from").alias("_f"), F.col("to").alias("_t"))
+        for side in ("prev", "curr"):
+            pairs = (pairs.join(F.broadcast(r), (pairs["project"] == r["project"]) & (pairs[side] == r["_f"]), "left")
+                     .drop(r["project"]).withColumn(side, F.coalesce("_t", side)).drop("_f", "_t"))
+    return (pairs.groupBy("month", "project", "prev", "curr", "type").agg(F.count(F.lit(1)).alias("n"))
+            .filter(F.col("n") >= min_count))

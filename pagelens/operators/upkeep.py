@@ -33,3 +33,23 @@ def retention_report(df: DataFrame, cutoff: datetime, allowed_days: int = 90,
     if check["n"]:
         raise UnsafeRetention(f"{check['n']} expired partitions ended more than {allowed_days} days before {cutoff}")
     return report.drop("_end")
+
+
+def import_snapshot(source: DataFrame, columns: dict[str, str], snapshot: str, ts_col: str | None = None,
+                    since: str | None = None, until: str | None = None,
+                    retired: dict[str, str] | None = None) -> DataFrame:
+    """Copy a relational table into a snapshot: projection, type overrides, NULL stand-ins and a time range.
+
+    ``columns`` maps each kept column to its target type; ``retired`` maps
+    columns that no longer exist at the source to the type of the NULL that
+    stands in for them; rows are kept when ``since <= ts_col < until``
+    (compared as text in the source's own format).
+    """
+    d = source
+    if ts_col and since:
+        d = d.filter(F.col(ts_col) >= since)
+    if ts_col and until:
+        d = d.filter(F.col(ts_col) < until)
+    cols = [F.col(c).cast(t).alias(c) for c, t in columns.items()]
+    cols += [F.lit(None).cast(t).alias(c) for c, t in (retired or {}).items()]
+    return d.select(*cols, F.lit(snapshot).alias("snapshot"))

@@ -316,3 +316,10 @@ ORACLE = {
     "pageview_cube_daily": PAGEVIEW_CUBE_DAILY_SQL,
     "pageview_allowlist_check": ALLOWLIST_CHECK_SQL,
 }
+
+
+def metric_anomalies(spark: SparkSession, base: str, threshold: float = 10.0) -> DataFrame:
+    """Hourly data-quality series with robust seasonal deviations and anomaly flags."""
+    from pagelens.operators import anomalies
+    series = anomalies.hourly_quality_series(_pv(spark, base), read_table(spark, base, "webrequest"))
+    return anomalies.flag_anomalies(series, threshold)

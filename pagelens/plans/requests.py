@@ -618,3 +618,10 @@ ORACLE = {
     "schema_namespace_metrics": SCHEMA_NAMESPACE_SQL,
     "office_site_daily_extract": OFFICE_EXTRACT_SQL,
 }
+
+
+def clickstream_monthly(spark: SparkSession, base: str, min_count: int = 10) -> DataFrame:
+    """Monthly navigation pairs of the encyclopedia wikis."""
+    ns = read_table(spark, base, "wiki_namespaces").filter(F.col("database_group") == "pedia")
+    projects = ns.select(F.regexp_replace("hostname", r"\.[^.]*$", "").alias("project")).distinct()
+    return traffic.clickstream(_wr(spark, base), projects, min_count)

@@ -46,3 +46,20 @@ ORACLE = {
     "retention_report": RETENTION_REPORT_SQL,
     "category_paths": CATEGORY_PATHS_SQL,
 }
+
+
+# Columns copied from the revision table with their types, and retired columns given typed NULLs.
+REVISION_IMPORT_COLUMNS = {"rev_id": "bigint", "rev_page": "bigint", "rev_parent_id": "bigint", "rev_actor": "bigint",
+                           "rev_timestamp": "string", "rev_len": "bigint", "rev_sha1": "string",
+                           "rev_deleted": "int", "rev_minor_edit": "boolean", "wiki_db": "string"}
+REVISION_RETIRED = {"rev_content_model": "string", "rev_content_format": "string"}
+
+
+def import_wiki_snapshot(spark: SparkSession, base: str, source_snapshot: str = "2026-02",
+                         snapshot: str = "2026-03", since: str = "20230101000000",
+                         until: str = "20260301000000") -> DataFrame:
+    """The revision table copied into a new snapshot with projection, types, NULL stand-ins and a time range."""
+    from pyspark.sql import functions as F
+    src = read_table(spark, base, "revisions").filter(F.col("snapshot") == source_snapshot)
+    return upkeep.import_snapshot(src, REVISION_IMPORT_COLUMNS, snapshot, "rev_timestamp", since, until,
+                                  REVISION_RETIRED)
