@@ -78,3 +78,53 @@ def expand_compact_dump(dump: DataFrame, hour_skew: int = 0) -> DataFrame:
         F.year(ts).alias("year"), F.month(ts).alias("month"), F.dayofmonth(ts).alias("day"), F.hour(ts).alias("hour"),
         *[c for c in dump.columns if c not in ("year", "month", "day", "series", "total")],
         F.expr("substr(_p, 2)").cast("bigint").alias("view_count"))
+
+
+def expand_codes(dump: DataFrame, code_col: str = "code") -> DataFrame:
+    """Turn legacy short codes into project and access site (inverse of :func:`legacy_code`).
+
+    ``en`` is en.pedia on desktop, ``en.m`` en.pedia on the mobile site,
+    ``de.q`` de.quotes, ``de.m.q`` de.quotes mobile. Codes whose second part is
+    ``m`` or ``mw`` without a family are mobile encyclopedia codes; unknown
+    suffixes give a NULL project and the row is dropped.
+    """
+    parts = F.split(F.col(code_col), r"\.")
+    lang = F.element_at(parts, 1)
+    mobile = F.array_contains(parts, "m") | F.array_contains(parts, "mw")
+    suffix = F.element_at(F.filter(parts, lambda p: ~p.isin("m", "mw")), -1)
+    n_rest = F.size(F.filter(parts, lambda p: ~p.isin("m", "mw")))
+    inverse = {v.lstrip("."): k for k, v in LEGACY_FAMILY_SUFFIX.items() if v}
+    family = F.when(n_rest == 1, F.lit("pedia"))
+    for short, fam in inverse.items():
+        family = F.when((n_rest == 2) & (suffix == short), F.lit(fam)).otherwise(family)
+    out = dump.withColumn("project", F.concat(lang, F.lit("."), family)) \
+        .withColumn("access_site", F.when(mobile, F.lit("mobile-site")).otherwise(F.lit("desktop-site")))
+    return out.filter(F.col("project").isNotNull())
+
+
+def historical_project_totals(old: DataFrame, new: DataFrame, cutover: str) -> DataFrame:
+    """Splice old and current hourly project counts at ``cutover`` and total them in twelve grouping sets.
+
+    Both inputs have ``ts`` (hour start), ``project``, ``access_site`` and
+    ``views``. Rows before the cutover come from ``old``, the rest from
+    ``new``. Totals: (project or all) x (site or all) x (hour, day or month).
+    """
+    cut = F.lit(cutover).cast("timestamp")
+    rows = (old.filter(F.col("ts") < cut).select("ts", "project", "access_site", "views")
+            .unionByName(new.filter(F.col("ts") >= cut).select("ts", "project", "access_site", "views")))
+    rows = (rows.withColumn("hour", F.col("ts")).withColumn("day", F.date_trunc("day", "ts"))
+            .withColumn("month", F.date_trunc("month", "ts")))
+    pre = rows.groupBy("hour", "day", "month", "project", "access_site").agg(F.sum("views").alias("_v"))
+    sets = []
+    for period in ("hour", "day", "month"):
+        for dims in ([], ["project"], ["access_site"], ["project", "access_site"]):
+            sets.append([F.col(period)] + [F.col(d) for d in dims])
+    g = pre.groupingSets(sets, "hour", "day", "month", "project", "access_site").agg(
+        F.sum("_v").alias("views"), F.grouping("hour").alias("_gh"), F.grouping("day").alias("_gd"),
+        F.grouping("project").alias("_gp"), F.grouping("access_site").alias("_gs"))
+    granularity = F.when(F.col("_gh") == 0, "hourly").when(F.col("_gd") == 0, "daily").otherwise("monthly")
+    return g.select(
+        granularity.alias("granularity"), F.coalesce("hour", "day", "month").alias("period_start"),
+        F.when(F.col("_gp") == 1, F.lit("all-projects")).otherwise(F.col("project")).alias("project"),
+        F.when(F.col("_gs") == 1, F.lit("all-sites")).otherwise(F.col("access_site")).alias("access_site"),
+        F.col("views").cast("bigint").alias("views"))

@@ -180,3 +180,17 @@ def top_articles_by_country(requests: DataFrame, countries: DataFrame, n: int =
     ranked = top_n_tie_safe(sums, [*DAY_COLS, "country_code", "access_method"], "views", n)
     return ranked.select(*DAY_COLS, "country_code", F.col("access_method").alias("access"), "project", "article",
                          ceil_to("views", round_to).alias("views_ceil"), "rank")
+
+
+def attach_titles(noisy_counts: DataFrame, pageviews: DataFrame, minimum: int = 150) -> DataFrame:
+    """Give each already-noised (day, country, project, page id) count the first title with enough views.
+
+    Titles are those with at least ``minimum`` non-spider views of the page
+    that day; the alphabetically first wins. Counts whose page has no such
+    title are dropped. No noise is added here.
+    """
+    titles = (pageviews.filter((F.col("agent_type") != "spider") & F.col("page_id").isNotNull())
+              .groupBy(*DAY_COLS, "country_code", "project", "page_id", "page_title")
+              .agg(F.sum("view_count").alias("_v")).filter(F.col("_v") >= minimum)
+              .groupBy(*DAY_COLS, "country_code", "project", "page_id").agg(F.min("page_title").alias("page_title")))
+    return noisy_counts.join(titles, [*DAY_COLS, "country_code", "project", "page_id"])

@@ -7,6 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagelens.session import checkpoint_dir
+
 HOUR_COLS = ["year", "month", "day", "hour"]
 
 
@@ -53,3 +55,48 @@ def import_snapshot(source: DataFrame, columns: dict[str, str], snapshot: str, t
     cols = [F.col(c).cast(t).alias(c) for c, t in columns.items()]
     cols += [F.lit(None).cast(t).alias(c) for c, t in (retired or {}).items()]
     return d.select(*cols, F.lit(snapshot).alias("snapshot"))
+
+
+def storage_usage(inodes: DataFrame, max_depth: int = 64) -> DataFrame:
+    """Per directory: path, depth, and recursive file, block and byte totals with mean file size.
+
+    ``inodes`` has ``id, parent_id, name, is_dir, blocks, bytes`` (the root
+    has a NULL parent). The ancestors of every inode are found by doubling
+    (each round joins an inode's farthest known ancestor with that ancestor's
+    own ancestors), so a tree of depth d needs about log2(d) rounds. Each
+    file is then charged to all of its ancestor directories with one
+    ``explode`` and one aggregation.
+    """
+    base = inodes.select("id", "parent_id", "name")
+    # anc holds (id, ancestor, dist) for every distance up to 2**k; hop the pairs at distance exactly 2**k.
+    checkpoint_dir(inodes.sparkSession)
+    anc = base.filter(F.col("parent_id").isNotNull() & (F.col("parent_id") != F.col("id"))).select(
+        "id", F.col("parent_id").alias("ancestor"), F.lit(1).alias("dist"))
+    hop = anc
+    def extend(pairs: DataFrame, jump: DataFrame) -> DataFrame:
+        j = jump.select(F.col("id").alias("_jid"), F.col("ancestor").alias("_janc"), F.col("dist").alias("_jd"))
+        return (pairs.join(j, pairs["ancestor"] == j["_jid"]).filter(F.col("_janc") != F.col("id"))
+                .select("id", F.col("_janc").alias("ancestor"), (F.col("dist") + F.col("_jd")).alias("dist")))
+
+    for _ in range(max_depth.bit_length()):
+        # Each round reuses the previous tables twice; checkpointing keeps the plan from doubling.
+        ext = extend(anc, hop).checkpoint()
+        if ext.isEmpty():
+            break
+        anc = anc.unionByName(ext).checkpoint()
+        hop = extend(hop, hop).checkpoint()
+    anc = anc.dropDuplicates(["id", "ancestor"])
+    names = base.select(F.col("id").alias("ancestor"), F.col("name").alias("_aname"))
+    paths = (anc.join(names, "ancestor")
+             .groupBy("id").agg(F.sort_array(F.collect_list(F.struct(F.col("dist"), F.col("_aname"))), False)
+                                .alias("_chain")))
+    d = inodes.join(paths, "id", "left").withColumn(
+        "path", F.concat_ws("/", F.transform(F.coalesce("_chain", F.array()), lambda x: x["_aname"]), F.col("name")))
+    d = d.withColumn("depth", F.coalesce(F.size("_chain"), F.lit(0)))
+    files = inodes.filter(~F.col("is_dir")).select("id", "blocks", "bytes")
+    charged = files.join(anc.select("id", "ancestor"), "id").select(F.col("ancestor").alias("dir_id"), "blocks", "bytes")
+    totals = charged.groupBy("dir_id").agg(F.count(F.lit(1)).alias("files"), F.sum("blocks").alias("blocks"),
+                                           F.sum("bytes").alias("bytes"))
+    dirs = d.filter(F.col("is_dir")).select(F.col("id").alias("dir_id"), "path", "depth")
+    out = dirs.join(totals, "dir_id", "left").fillna(0, ["files", "blocks", "bytes"])
+    return out.withColumn("mean_file_bytes", F.when(F.col("files") > 0, F.col("bytes") / F.col("files")))
