@@ -44,9 +44,9 @@ def revision_features(revisions: DataFrame, snapshot: str = "2026-02") -> DataFr
 def identity_reverts(revisions: DataFrame, snapshot: str = "2026-02") -> DataFrame:
     """Flag revisions restoring an earlier content hash of their page, and the revisions they undo.
 
-    Positions within each page come from skew-safe running positions. The
-    latest earlier revision with the same hash is a ``lag`` within (page,
-    hash). Each revert covers the positions strictly between the two; those
+    Positions within each page, and the position of the latest earlier
+    revision with the same hash, come from skew-safe running positions (split
+    by day), so a busy page restored many times is not one task. Each revert covers the positions strictly between the two; those
     are generated per revert (their number is the size of the answer) and
     the earliest covering revert is kept per position.
     """
@@ -54,8 +54,9 @@ def identity_reverts(revisions: DataFrame, snapshot: str = "2026-02") -> DataFra
         "wiki_db", "rev_id", "rev_page", "rev_timestamp", "rev_sha1").withColumn("_secs", _rev_seconds()) \
         .withColumn("_day", F.substring("rev_timestamp", 1, 8))
     revs = running_position(revs, ["wiki_db", "rev_page"], "_day", ["rev_timestamp", "rev_id"], "_pos")
-    w = Window.partitionBy("wiki_db", "rev_page", "rev_sha1").orderBy("_pos")
-    revs = revs.withColumn("_prev_pos", F.when(F.col("rev_sha1").isNotNull(), F.lag("_pos").over(w)))
+    revs = running_position(revs, ["wiki_db", "rev_page", "rev_sha1"], "_day", ["rev_timestamp", "rev_id"],
+                            "_hash_n", ["_pos"])
+    revs = revs.withColumn("_prev_pos", F.when(F.col("rev_sha1").isNotNull(), F.col("_pos_prev")))
     is_revert = F.coalesce(F.col("_pos") - F.col("_prev_pos") > 1, F.lit(False))
     revs = revs.withColumn("is_identity_revert", is_revert)
     covered = (revs.filter(F.col("is_identity_revert"))

@@ -39,9 +39,10 @@ def endpoint_usage(requests: DataFrame, prefix: str = "/api/rest_v1/metrics/") -
 def reliability_metrics(requests: DataFrame, host: str = "data.kb.example") -> DataFrame:
     """Daily median payload, median first-byte time on misses, and counts by category and cache outcome.
 
-    The medians are exact lower medians (``percentile_disc``) over one day of
-    one site, computed by a single aggregation that also does the counts.
+    The medians are exact lower medians (nearest rank at n/2), computed by
+    distributed counting; the counts come from one conditional aggregation.
     """
+    from pagelens.functions.percentiles import nearest_rank
     rows = requests.filter((F.col("uri_host") == host) & F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
     ok_views = F.col("is_pageview") & (F.col("http_status") == "200") & F.col("namespace_id").isin(0, 120, 146)
     miss_views = (F.col("is_pageview") & F.col("namespace_id").isin(0, 120)
@@ -52,15 +53,14 @@ def reliability_metrics(requests: DataFrame, host: str = "data.kb.example") -> D
                 .otherwise("other"))
     outcome = F.when(F.coalesce(F.col("cache_status").startswith("hit"), F.lit(False)), "hit").otherwise("miss")
     cats = ["pageview", "entity_data", "api", "other"]
-    aggs = [
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _payload)").alias("median_payload"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _firstbyte)").alias("median_firstbyte_ms"),
-    ]
-    aggs += [F.count(F.when((category == c) & (outcome == o), 1)).cast("double").alias(f"count_{c}_{o}")
-             for c in cats for o in ("hit", "miss")]
-    prepared = (rows.withColumn("_payload", F.when(ok_views, F.col("response_size").cast("double")))
-                .withColumn("_firstbyte", F.when(miss_views, F.col("time_firstbyte") * 1000)))
-    wide = prepared.groupBy("day").agg(*aggs)
+    aggs = [F.count(F.when((category == c) & (outcome == o), 1)).cast("double").alias(f"count_{c}_{o}")
+            for c in cats for o in ("hit", "miss")]
+    counts = rows.groupBy("day").agg(*aggs)
+    payload = nearest_rank(rows.filter(ok_views).select("day", F.col("response_size").cast("double").alias("v")),
+                           ["day"], "v", {"median_payload": 0.5})
+    firstbyte = nearest_rank(rows.filter(miss_views).select("day", (F.col("time_firstbyte") * 1000).alias("v")),
+                             ["day"], "v", {"median_firstbyte_ms": 0.5})
+    wide = counts.join(payload, "day", "left").join(firstbyte, "day", "left")
     metrics = ["median_payload", "median_firstbyte_ms"] + [f"count_{c}_{o}" for c in cats for o in ("hit", "miss")]
     return wide.unpivot(["day"], metrics, "metric", "value").filter(F.col("value").isNotNull())
 

@@ -197,7 +197,8 @@ def app_session_metrics(requests: DataFrame, start: str, end: str, gap_seconds:
     ``gap_seconds``. Sessions come from Spark's ``session_window`` grouping,
     which merges sorted events in a stream instead of buffering a window per
     user; the user's OS is the one of their first view. The distributions
-    use exact nearest-rank percentiles per (os, metric).
+    use exact nearest-rank percentiles per (os, metric), computed by
+    distributed counting rather than by holding each group's values.
     """
     rows = requests.filter((F.col("access_method") == "mobile app") & F.col("is_pageview") & F.col("ts").isNotNull()
                            & F.col("x_analytics_map")["app_uuid"].isNotNull()
@@ -220,11 +221,11 @@ def app_session_metrics(requests: DataFrame, start: str, end: str, gap_seconds:
                                            F.col("views").cast("double").alias("v")))
               .unionByName(sessions.select("os", F.lit("session_length_seconds").alias("metric"),
                                            F.col("length").cast("double").alias("v"))))
-    return values.groupBy("os", "metric").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("min"), F.max("v").alias("max"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY v)").alias("p50"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY v)").alias("p90"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY v)").alias("p99"))
+    from pagelens.functions.percentiles import nearest_rank
+    stats = values.groupBy("os", "metric").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("min"),
+                                               F.max("v").alias("max"))
+    pct = nearest_rank(values, ["os", "metric"], "v", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    return stats.join(pct, ["os", "metric"])
 
 
 def clickstream(requests: DataFrame, projects: DataFrame, min_count: int = 10,
