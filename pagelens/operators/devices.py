@@ -15,18 +15,22 @@ DAY_COLS = ["year", "month", "day"]
 UNIQUES = ["uniques_underestimate", "uniques_offset", "uniques_estimate"]
 
 
-def _estimate(requests: DataFrame, group_col: str, group_expr, cookie_key: str, countries: DataFrame) -> DataFrame:
+def _estimate(requests: DataFrame, group_col: str, group_expr, cookie_key: str, countries: DataFrame,
+              grain: str = "daily") -> DataFrame:
+    period = DAY_COLS if grain == "daily" else ["year", "month"]
+    start = (F.make_date("year", "month", "day") if grain == "daily"
+             else F.make_date("year", "month", F.lit(1)))
     rows = (requests.filter(F.col("is_pageview") & (F.col("agent_type") == "user")
                             & F.col("x_analytics_map").isNotNull())
-            .select(*DAY_COLS, group_expr.alias(group_col),
+            .select(*period, group_expr.alias(group_col),
                     F.col("geocoded_data")["country_code"].alias("country_code"),
                     "ip", "user_agent", "accept_language",
                     F.col("x_analytics_map")[cookie_key].alias("_la"),
                     F.col("x_analytics_map")["nocookies"].alias("_nc")))
     last_access = F.when(F.length("_la") == 11, F.try_to_date(F.col("_la"), "dd-MMM-yyyy"))
     counted = ((last_access.isNull() & F.col("_nc").isNull())
-               | (last_access < F.make_date("year", "month", "day")))
-    keys = [*DAY_COLS, group_col, "country_code"]
+               | (last_access < start))
+    keys = [*period, group_col, "country_code"]
     per_actor = rows.groupBy(*keys, "ip", "user_agent", "accept_language").agg(
         F.count(F.when(counted, 1)).alias("_under"),
         F.count(F.when(F.col("_nc").isNotNull(), 1)).alias("_nc_rows"))
@@ -35,21 +39,21 @@ def _estimate(requests: DataFrame, group_col: str, group_expr, cookie_key: str,
         F.count(F.when(F.col("_nc_rows") == 1, 1)).alias("uniques_offset"))
     names = countries.select(F.col("country_code").alias("_cc"), F.col("country_name").alias("_cn"))
     j = per_key.join(F.broadcast(names), per_key["country_code"] == names["_cc"], "left")
-    return j.select(*DAY_COLS, group_col, F.coalesce("_cn", F.lit("(missing country name)")).alias("country"),
+    return j.select(*period, group_col, F.coalesce("_cn", F.lit("(missing country name)")).alias("country"),
                     "country_code", F.col("uniques_underestimate").cast("bigint").alias("uniques_underestimate"),
                     F.col("uniques_offset").cast("bigint").alias("uniques_offset"),
                     (F.col("uniques_underestimate") + F.col("uniques_offset")).cast("bigint").alias("uniques_estimate"))
 
 
-def unique_devices_by_domain(requests: DataFrame, countries: DataFrame) -> DataFrame:
-    """Daily unique devices per lower-cased host and country."""
-    return _estimate(requests, "domain", F.lower("uri_host"), "Last-Access", countries)
+def unique_devices_by_domain(requests: DataFrame, countries: DataFrame, grain: str = "daily") -> DataFrame:
+    """Unique devices per lower-cased host and country, per day or month (``grain``)."""
+    return _estimate(requests, "domain", F.lower("uri_host"), "Last-Access", countries, grain)
 
 
-def unique_devices_by_family(requests: DataFrame, countries: DataFrame) -> DataFrame:
-    """Daily unique devices per project family and country, from the family-wide cookie."""
+def unique_devices_by_family(requests: DataFrame, countries: DataFrame, grain: str = "daily") -> DataFrame:
+    """Unique devices per project family and country from the family-wide cookie, per day or month."""
     return _estimate(requests, "project_family", F.col("normalized_host")["project_family"], "Last-Access-Global",
-                     countries)
+                     countries, grain)
 
 
 def release_totals(uniques: DataFrame, group_col: str = "domain", minimum: int = 1000) -> DataFrame:

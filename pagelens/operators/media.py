@@ -116,24 +116,27 @@ def media_per_file(media: DataFrame) -> DataFrame:
     return out.withColumn("granularity", F.lit("daily"))
 
 
-def media_per_referer(media: DataFrame) -> DataFrame:
-    """Daily requests for every subset of referrer, media class and agent type."""
-    pre = media.groupBy(*DAY_COLS, "referer", "media_classification", "agent_type").agg(
+def media_per_referer(media: DataFrame, period: list[str] | None = None) -> DataFrame:
+    """Requests per period (days by default) for every subset of referrer, media class and agent type."""
+    period = period or DAY_COLS
+    pre = media.groupBy(*period, "referer", "media_classification", "agent_type").agg(
         F.sum("request_count").alias("r"))
     dims = {"referer": "all-referers", "media_classification": "all-media-types", "agent_type": "all-agents"}
-    return labelled_grouping_sets(pre, DAY_COLS, dims, all_subsets(list(dims)), [F.sum("r").alias("requests")])
+    return labelled_grouping_sets(pre, period, dims, all_subsets(list(dims)), [F.sum("r").alias("requests")])
 
 
-def media_top_files(media: DataFrame, n: int = 1000, agent_type: str | None = "user") -> DataFrame:
-    """Daily top-n files by requests for each subset of referrer and media class (tie-safe cut)."""
+def media_top_files(media: DataFrame, n: int = 1000, agent_type: str | None = "user",
+                    period: list[str] | None = None) -> DataFrame:
+    """Top-n files by requests per period for each subset of referrer and media class (tie-safe cut)."""
+    period = period or DAY_COLS
     rows = media if agent_type is None else media.filter(F.col("agent_type") == agent_type)
-    pre = rows.groupBy(*DAY_COLS, "referer", "media_classification", "base_name").agg(
+    pre = rows.groupBy(*period, "referer", "media_classification", "base_name").agg(
         F.sum("request_count").alias("r"))
     dims = {"referer": "all-referers", "media_classification": "all-media-types"}
-    sums = labelled_grouping_sets(pre, [*DAY_COLS, "base_name"], dims, all_subsets(list(dims)),
+    sums = labelled_grouping_sets(pre, [*period, "base_name"], dims, all_subsets(list(dims)),
                                   [F.sum("r").alias("requests")])
-    ranked = top_n_tie_safe(sums, [*DAY_COLS, "referer", "media_classification"], "requests", n)
-    return ranked.select(*DAY_COLS, "referer", "media_classification", "base_name", "requests", "rank")
+    ranked = top_n_tie_safe(sums, [*period, "referer", "media_classification"], "requests", n)
+    return ranked.select(*period, "referer", "media_classification", "base_name", "requests", "rank")
 
 
 def media_backfill(counts: DataFrame) -> DataFrame:

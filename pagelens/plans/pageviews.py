@@ -323,3 +323,43 @@ def metric_anomalies(spark: SparkSession, base: str, threshold: float = 10.0) ->
     from pagelens.operators import anomalies
     series = anomalies.hourly_quality_series(_pv(spark, base), read_table(spark, base, "webrequest"))
     return anomalies.flag_anomalies(series, threshold)
+
+
+def top_articles_monthly(spark: SparkSession, base: str, n: int = 1000,
+                         denied: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Monthly top articles by user views per project and access."""
+    return publish.top_articles(_pv(spark, base), n, _denied(spark, denied), period=["year", "month"])
+
+
+def pageview_per_project_totals_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly views for every subset of project, access and agent."""
+    return publish.project_totals(_pv(spark, base), "monthly")
+
+
+TOP_ARTICLES_MONTHLY_SQL = """
+WITH r AS (SELECT * FROM pageview_hourly WHERE agent_type = 'user' AND page_title <> '-'),
+s AS (SELECT year, month, project, access_method AS access, page_title AS article, sum(view_count) AS views
+      FROM r GROUP BY ALL
+      UNION ALL
+      SELECT year, month, project, 'all-access', page_title, sum(view_count) FROM r GROUP BY ALL),
+k AS (SELECT *, rank() OVER (PARTITION BY year, month, project, access ORDER BY views DESC) AS rank,
+             count(*) OVER (PARTITION BY year, month, project, access, views) AS ties FROM s)
+SELECT year, month, project, access, article, views, rank FROM k WHERE rank + ties - 1 <= 1000
+"""
+
+PER_PROJECT_TOTALS_MONTHLY_SQL = """
+WITH s AS (
+  SELECT year, month,
+         CASE WHEN grouping(project) = 1 THEN 'all-projects' ELSE project END AS project,
+         CASE WHEN grouping(access_method) = 1 THEN 'all-access' ELSE replace(access_method, ' ', '-') END AS access,
+         CASE WHEN grouping(agent_type) = 1 THEN 'all-agents' ELSE agent_type END AS agent,
+         sum(view_count) AS views
+  FROM pageview_hourly
+  GROUP BY GROUPING SETS ((year, month, project, access_method, agent_type), (year, month, project, access_method),
+    (year, month, project, agent_type), (year, month, access_method, agent_type), (year, month, project),
+    (year, month, access_method), (year, month, agent_type), (year, month)))
+SELECT project, access, agent, 'monthly' AS granularity, printf('%04d%02d0100', year, month) AS timestamp, views FROM s
+"""
+
+ORACLE["top_articles_monthly"] = TOP_ARTICLES_MONTHLY_SQL
+ORACLE["pageview_per_project_totals_monthly"] = PER_PROJECT_TOTALS_MONTHLY_SQL

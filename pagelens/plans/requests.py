@@ -625,3 +625,78 @@ def clickstream_monthly(spark: SparkSession, base: str, min_count: int = 10) ->
     ns = read_table(spark, base, "wiki_namespaces").filter(F.col("database_group") == "pedia")
     projects = ns.select(F.regexp_replace("hostname", r"\.[^.]*$", "").alias("project")).distinct()
     return traffic.clickstream(_wr(spark, base), projects, min_count)
+
+
+def unique_devices_per_domain_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly unique devices per domain and country."""
+    return devices.unique_devices_by_domain(_wr(spark, base), read_table(spark, base, "country_info"), "monthly")
+
+
+def unique_devices_per_family_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly unique devices per project family and country."""
+    return devices.unique_devices_by_family(_wr(spark, base), read_table(spark, base, "country_info"), "monthly")
+
+
+def mediarequest_top_files_monthly(spark: SparkSession, base: str, n: int = 1000) -> DataFrame:
+    """Monthly top media files by user requests per referrer and class subset."""
+    return media.media_top_files(media.media_requests(_wr(spark, base)), n, period=["year", "month"])
+
+
+def mediarequest_per_referer_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly media requests for every subset of referrer, class and agent."""
+    return media.media_per_referer(media.media_requests(_wr(spark, base)), period=["year", "month"])
+
+
+def _uniques_monthly_sql(group: str, group_expr: str, cookie: str) -> str:
+    return f"""
+WITH r AS (
+  SELECT year, month, {group_expr} AS {group}, geocoded_data['country_code'] AS country_code, ip, user_agent,
+         accept_language, CASE WHEN length(x_analytics_map['{cookie}']) = 11
+                               THEN CAST(try_strptime(x_analytics_map['{cookie}'], '%d-%b-%Y') AS DATE) END AS la,
+         x_analytics_map['nocookies'] AS nc
+  FROM webrequest WHERE is_pageview AND agent_type = 'user' AND x_analytics_map IS NOT NULL),
+a AS (SELECT year, month, {group}, country_code, ip, user_agent, accept_language,
+             count(*) FILTER (WHERE (la IS NULL AND nc IS NULL) OR la < make_date(year, month, 1)) AS u,
+             count(*) FILTER (WHERE nc IS NOT NULL) AS n FROM r GROUP BY ALL),
+k AS (SELECT year, month, {group}, country_code, sum(u) AS uniques_underestimate,
+             count(*) FILTER (WHERE n = 1) AS uniques_offset FROM a GROUP BY ALL)
+SELECT year, month, {group}, coalesce(c.country_name, '(missing country name)') AS country, k.country_code,
+       uniques_underestimate, uniques_offset, uniques_underestimate + uniques_offset AS uniques_estimate
+FROM k LEFT JOIN country_info c ON c.country_code = k.country_code
+"""
+
+
+UNIQUES_DOMAIN_MONTHLY_SQL = _uniques_monthly_sql("domain", "lower(uri_host)", "Last-Access")
+UNIQUES_FAMILY_MONTHLY_SQL = _uniques_monthly_sql("project_family", "normalized_host.project_family",
+                                                  "Last-Access-Global")
+
+MEDIAREQUEST_TOP_FILES_MONTHLY_SQL = f"""
+WITH s AS (
+  SELECT year, month, base_name,
+         CASE WHEN grouping(referer) = 1 THEN 'all-referers' ELSE referer END AS referer,
+         CASE WHEN grouping(media_classification) = 1 THEN 'all-media-types' ELSE media_classification END AS media_classification,
+         sum(request_count) AS requests
+  FROM ({MEDIAREQUEST_HOURLY_SQL}) WHERE agent_type = 'user'
+  GROUP BY GROUPING SETS ((year, month, base_name, referer, media_classification), (year, month, base_name, referer),
+    (year, month, base_name, media_classification), (year, month, base_name))),
+k AS (SELECT *, rank() OVER (PARTITION BY year, month, referer, media_classification ORDER BY requests DESC) AS rank,
+             count(*) OVER (PARTITION BY year, month, referer, media_classification, requests) AS ties FROM s)
+SELECT year, month, referer, media_classification, base_name, requests, rank FROM k WHERE rank + ties - 1 <= 1000
+"""
+
+MEDIAREQUEST_PER_REFERER_MONTHLY_SQL = f"""
+SELECT year, month,
+       CASE WHEN grouping(referer) = 1 THEN 'all-referers' ELSE referer END AS referer,
+       CASE WHEN grouping(media_classification) = 1 THEN 'all-media-types' ELSE media_classification END AS media_classification,
+       CASE WHEN grouping(agent_type) = 1 THEN 'all-agents' ELSE agent_type END AS agent_type,
+       sum(request_count) AS requests
+FROM ({MEDIAREQUEST_HOURLY_SQL})
+GROUP BY GROUPING SETS ((year, month, referer, media_classification, agent_type), (year, month, referer, media_classification),
+  (year, month, referer, agent_type), (year, month, media_classification, agent_type), (year, month, referer),
+  (year, month, media_classification), (year, month, agent_type), (year, month))
+"""
+
+ORACLE["unique_devices_per_domain_monthly"] = UNIQUES_DOMAIN_MONTHLY_SQL
+ORACLE["unique_devices_per_family_monthly"] = UNIQUES_FAMILY_MONTHLY_SQL
+ORACLE["mediarequest_top_files_monthly"] = MEDIAREQUEST_TOP_FILES_MONTHLY_SQL
+ORACLE["mediarequest_per_referer_monthly"] = MEDIAREQUEST_PER_REFERER_MONTHLY_SQL
