@@ -128,7 +128,7 @@ def signatures(requests: DataFrame) -> DataFrame:
     """
     parts = [F.coalesce(F.col(c), F.lit("")) for c in ("ip", "user_agent", "accept_language")]
     app = F.coalesce(F.regexp_extract(F.coalesce(F.col("uri_query"), F.lit("")), r"appInstallID=([^&]*)", 1), F.lit(""))
-    uuid = F.coalesce(F.col("x_analytics_map")["wmfuuid"], F.col("x_analytics_map")["app_uuid"], F.lit(""))
+    uuid = F.coalesce(F.col("x_analytics_map")["app_uuid"], F.lit(""))
     domain = F.coalesce(F.lower("uri_host"), F.lit(""))
     family = F.coalesce(F.col("normalized_host")["project_family"], F.lit(""))
     return (requests
