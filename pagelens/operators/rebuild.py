@@ -208,4 +208,4 @@ def write_dumps(lines: DataFrame, path: str, codec: str = "bzip2") -> None:
     """Write one compressed text file per wiki and time bucket."""
     (lines.repartition("wiki_db", "time_bucket").sortWithinPartitions("wiki_db", "time_bucket")
      .select("wiki_db", "time_bucket", F.col("line").alias("value"))
-     .write.mode("overwrite").option("compression", codec).partitionBy("wiki_db", "time_bucket").text(path))
+     .write.mode("errorifexists").option("compression", codec).partitionBy("wiki_db", "time_bucket").text(path))

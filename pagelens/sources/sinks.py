@@ -1,7 +1,9 @@
 """Writers of job results.
 
-All writers are idempotent: rerunning a job replaces exactly the partitions or
-periods it produces and leaves everything else in place.
+Partition replacement goes through catalog tables (dynamic partition
+overwrite), so a rerun replaces exactly the partitions it produces. Files
+published under a path are written once: an existing path is an error, and
+no writer deletes anything it did not write in the same run.
 """
 
 from __future__ import annotations
@@ -15,21 +17,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
-                         sort_within: list[str] | None = None) -> None:
-    """Write ``df`` replacing only the partitions present in it (dynamic overwrite).
+def overwrite_partitions(df: DataFrame, table: str, partition_cols: list[str], sort_within: list[str] | None = None
+                         ) -> None:
+    """Write ``df`` into the catalog table ``table``, replacing only the partitions present in ``df``.
 
-    Rows are clustered by the partition columns first, so each task writes few
-    files per partition instead of one file per task and partition.
+    The first write creates the table partitioned by ``partition_cols``; later
+    writes insert with dynamic partition overwrite, so a rerun of an hour
+    replaces that hour and leaves the others. The catalog manages the files.
+    Rows are clustered by the partition columns first, so each task writes
+    few files per partition.
     """
-    out = df.repartition(*[F.col(c) for c in partition_cols]) if partition_cols else df
+    cols = [c for c in df.columns if c not in partition_cols] + partition_cols
+    out = df.select(*cols)
+    out = out.repartition(*[F.col(c) for c in partition_cols]) if partition_cols else out
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    (out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .format(fmt)
-        .save(path))
+    if df.sparkSession.catalog.tableExists(table):
+        out.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    else:
+        out.write.partitionBy(*partition_cols).format("parquet").saveAsTable(table)
 
 
 def export_single_file(df: DataFrame, path: str, order_by: list[Column | str], sep: str = "\t",
@@ -39,14 +45,15 @@ def export_single_file(df: DataFrame, path: str, order_by: list[Column | str], s
     A global sort range-partitions the data (no single-task sort of the whole
     table); each output partition is then gathered into one file per period
     value with ``partitionBy``. Use only for outputs that are aggregates of
-    bounded size per period (daily archives, dumps).
+    bounded size per period (daily archives, dumps). A published folder is
+    never replaced: writing to an existing ``path`` fails.
     """
     writer_df = df.orderBy(*order_by)
     if partition_cols:
         writer_df = writer_df.repartition(*[F.col(c) for c in partition_cols]).sortWithinPartitions(*order_by)
     else:
         writer_df = writer_df.coalesce(1)
-    writer = writer_df.write.mode("overwrite").option("sep", sep).option("header", str(header).lower())
+    writer = writer_df.write.mode("errorifexists").option("sep", sep).option("header", str(header).lower())
     if codec:
         writer = writer.option("compression", codec)
     if partition_cols:
@@ -66,7 +73,7 @@ def replace_period(new_rows: DataFrame, existing: DataFrame | None, period_cond:
     kept = existing.filter(~period_cond) if existing is not None else None
     merged = new_rows if kept is None else kept.unionByName(new_rows)
     staged = f"{path.rstrip('/')}.staged-{uuid.uuid4().hex}"
-    merged.sortWithinPartitions(*sort_by).write.mode("overwrite").parquet(staged)
+    merged.sortWithinPartitions(*sort_by).write.mode("errorifexists").parquet(staged)
     return merged.sparkSession.read.parquet(staged)
 
 
