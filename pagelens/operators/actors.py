@@ -7,6 +7,8 @@ work spreads over the cluster by actor.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,21 +47,31 @@ def actor_metrics(requests: DataFrame) -> DataFrame:
                       "distinct_pages_visited_count")
 
 
-def actor_rollup(metrics: DataFrame, hours: int = 24) -> DataFrame:
+def actor_rollup(metrics: DataFrame, hours: int = 24, target: datetime | None = None) -> DataFrame:
     """Roll each actor's hourly metrics over the ``hours`` hours ending at each hour.
 
     Each hourly row is copied to the hours it contributes to (itself and the
     next ``hours - 1``), kept only where that hour has data at all, and then
     aggregated per (actor, hour). Actors idle in an hour still get a row. The
     list of hours with data is one row per hour of the input period and is
-    broadcast.
+    broadcast. With ``target`` only that hour is produced: its window is read
+    with a filter on the partition columns and nothing is copied.
     """
     start = F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0))
-    present = (metrics.select(start.alias("_t")).distinct())
-    spread = (metrics.withColumn("_h0", start)
-              .withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
-              .withColumn("_t", F.col("_h0") + F.make_interval(hours=F.col("_k"))))
-    spread = spread.join(F.broadcast(present), "_t", "left_semi")
+    if target is not None:
+        lo = target - timedelta(hours=hours - 1)
+        keys = F.col("year") * 1000000 + F.col("month") * 10000 + F.col("day") * 100 + F.col("hour")
+
+        def key(t: datetime) -> int:
+            return t.year * 1000000 + t.month * 10000 + t.day * 100 + t.hour
+
+        spread = metrics.filter(keys.between(key(lo), key(target))).withColumn("_t", F.lit(target).cast("timestamp"))
+    else:
+        present = (metrics.select(start.alias("_t")).distinct())
+        spread = (metrics.withColumn("_h0", start)
+                  .withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
+                  .withColumn("_t", F.col("_h0") + F.make_interval(hours=F.col("_k"))))
+        spread = spread.join(F.broadcast(present), "_t", "left_semi")
     agg = spread.groupBy(*ACTOR_COLS, "_t").agg(
         F.min("first_interaction_dt").alias("first_interaction_dt"),
         F.max("last_interaction_dt").alias("last_interaction_dt"),

@@ -57,12 +57,19 @@ def narrowest_range_segments(ranges: DataFrame, bucket_bits: int = 16) -> DataFr
     width, ties to the larger start). Segments are then keyed by address
     prefix buckets so that a request finds its segment with an equi-join.
     """
+    spark = ranges.sparkSession
+    block_starts = spark.range(0, 257).select((F.col("id") * (1 << 24)).alias("p"))
     points = (ranges.select(F.col("range_start").alias("p"))
-              .union(ranges.select((F.col("range_end") + 1).alias("p"))).distinct())
-    w = Window.orderBy("p")
-    # The boundary list has two entries per range of the lookup table; ordering
-    # it needs no partition key because its size is that of the lookup.
-    segs = (points.withColumn("p_next", F.lead("p").over(w))
+              .union(ranges.select((F.col("range_end") + 1).alias("p")))
+              .union(block_starts).distinct())
+    # Boundaries are ordered within each /8 block; every block start is also
+    # copied into the previous block as its closing point, so no segment
+    # crosses a block and the ordering runs in parallel over 256 blocks.
+    keyed = (points.select("p", F.shiftright("p", 24).alias("_blk"))
+             .union(points.filter((F.col("p") % (1 << 24) == 0) & (F.col("p") > 0))
+                    .select("p", (F.shiftright("p", 24) - 1).alias("_blk"))))
+    w = Window.partitionBy("_blk").orderBy("p")
+    segs = (keyed.withColumn("p_next", F.lead("p").over(w))
             .filter(F.col("p_next").isNotNull())
             .select(F.col("p").alias("seg_start"), (F.col("p_next") - 1).alias("seg_end")))
     r = ranges.withColumn("_width", F.col("range_end") - F.col("range_start"))
@@ -82,13 +89,16 @@ def narrowest_range_segments(ranges: DataFrame, bucket_bits: int = 16) -> DataFr
 def lookup_ip(df: DataFrame, ip_col: str, segments: DataFrame, attrs: list[str], bucket_bits: int = 16) -> DataFrame:
     """Add ``attrs`` of the narrowest range holding the dotted IPv4 address in ``ip_col``.
 
-    ``segments`` comes from :func:`narrowest_range_segments`; it is derived from
-    a fixed-size range table and is broadcast. Each address matches at most
-    one segment, so no row is multiplied.
+    ``segments`` comes from :func:`narrowest_range_segments`. The join is an
+    equi-join on the address prefix bucket with a range condition; adaptive
+    execution broadcasts the segment table when its measured size is small
+    (a typical range table) and otherwise keeps a shuffle join, splitting
+    buckets that hold very many requests. Each address matches at most one
+    segment, so no row is multiplied.
     """
     d = df.withColumn("_ipn", ipv4_to_long(F.col(ip_col))).withColumn("_b", F.shiftright("_ipn", bucket_bits))
     seg = segments.select("_b", "seg_start", "seg_end", *[F.col(a).alias(f"_geo_{a}") for a in attrs])
-    j = d.join(F.broadcast(seg), (d["_b"] == seg["_b"]) & d["_ipn"].between(seg["seg_start"], seg["seg_end"]), "left")
+    j = d.join(seg, (d["_b"] == seg["_b"]) & d["_ipn"].between(seg["seg_start"], seg["seg_end"]), "left")
     out = j.drop(seg["_b"]).drop(d["_b"]).drop("seg_start", "seg_end", "_ipn")
     for a in attrs:
         out = out.withColumnRenamed(f"_geo_{a}", a)

@@ -194,12 +194,15 @@ def app_session_metrics(requests: DataFrame, start: str, end: str, gap_seconds:
     """Weekly app reading sessions per OS: sessions per user, views per session and session lengths.
 
     A session is a maximal run of a user's views with gaps of at most
-    ``gap_seconds``. Sessions come from Spark's ``session_window`` grouping,
-    which merges sorted events in a stream instead of buffering a window per
-    user; the user's OS is the one of their first view. The distributions
-    use exact nearest-rank percentiles per (os, metric), computed by
-    distributed counting rather than by holding each group's values.
+    ``gap_seconds``. Views are first sessionized within (user, hour) with
+    Spark's ``session_window`` grouping; the resulting partial sessions (a
+    few per user and hour) are then merged across hour edges with ``lag``
+    and a running sum per user. A very busy user thus never puts all of
+    their views into one task. The user's OS is the one of their first view.
+    The distributions use exact nearest-rank percentiles per (os, metric),
+    computed by distributed counting rather than by holding each group's values.
     """
+    from pyspark.sql import Window
     rows = requests.filter((F.col("access_method") == "mobile app") & F.col("is_pageview") & F.col("ts").isNotNull()
                            & F.col("x_analytics_map")["app_uuid"].isNotNull()
                            & (F.col("ts") >= F.lit(start).cast("timestamp"))
@@ -209,10 +212,17 @@ def app_session_metrics(requests: DataFrame, start: str, end: str, gap_seconds:
                        F.when(ua.contains("iOS") | ua.contains("iPhone"), "iOS").otherwise("Android").alias("_os"))
     # A gap of exactly gap_seconds keeps the session open, hence one extra microsecond.
     gap = f"{gap_seconds * 1000000 + 1} microseconds"
-    secs = F.unix_micros("ts") / 1000000.0
-    sessions = rows.groupBy("user", F.session_window("ts", gap).alias("_s")).agg(
-        F.count(F.lit(1)).alias("views"), (F.max(secs) - F.min(secs)).alias("length"),
-        F.min("ts").alias("_first_ts"), F.min_by("_os", "ts").alias("_first_os"))
+    micros = F.unix_micros("ts")
+    partial = rows.groupBy("user", F.date_trunc("hour", "ts").alias("_h"), F.session_window("ts", gap).alias("_s")).agg(
+        F.count(F.lit(1)).alias("_views"), F.min(micros).alias("_first"), F.max(micros).alias("_last"),
+        F.min_by("_os", "ts").alias("_os"))
+    w = Window.partitionBy("user").orderBy("_first")
+    gap_us = gap_seconds * 1000000
+    merged = (partial.withColumn("_new", F.when(F.col("_first") - F.lag("_last").over(w) <= gap_us, 0).otherwise(1))
+              .withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    sessions = merged.groupBy("user", "_sid").agg(
+        F.sum("_views").alias("views"), ((F.max("_last") - F.min("_first")) / 1000000.0).alias("length"),
+        F.min("_first").alias("_first_ts"), F.min_by("_os", "_first").alias("_first_os"))
     per_user = sessions.groupBy("user").agg(F.count(F.lit(1)).alias("n_sessions"),
                                             F.min_by("_first_os", "_first_ts").alias("os"))
     sessions = sessions.join(per_user.select("user", "os"), "user")

@@ -223,3 +223,16 @@ def test_public_band(spark):
     pub = spark.createDataFrame([(20,)], "editors_ceil bigint")
     r = geoeditors.public_editor_bands(pub).first()
     assert (r.editors_lower, r.editors_upper) == (11, 20)
+
+
+def test_rollup_of_one_hour_equals_all_hours(spark):
+    m = _metrics_df(spark, [
+        _metrics_row(spark, ip="a", day=1, hour=20, pageview_count=3, distinct_pages_visited_count=2),
+        _metrics_row(spark, ip="a", day=2, hour=5, pageview_count=4, distinct_pages_visited_count=1),
+        _metrics_row(spark, ip="b", day=2, hour=5, pageview_count=1, distinct_pages_visited_count=1),
+        _metrics_row(spark, ip="c", day=1, hour=4, pageview_count=7, distinct_pages_visited_count=1),
+    ]).drop("avg_distinct_pages_visited_count", "hours_with_pageviews")
+    one = actors.actor_rollup(m, target=dt.datetime(2026, 3, 2, 5))
+    every = actors.actor_rollup(m).filter((F.col("day") == 2) & (F.col("hour") == 5))
+    cols = ["ip", "pageview_count", "hours_with_pageviews"]
+    assert _rows(one, *cols) == _rows(every, *cols) == [("a", 7, 2), ("b", 1, 1)]
