@@ -128,3 +128,18 @@ def historical_project_totals(old: DataFrame, new: DataFrame, cutover: str) -> D
         F.when(F.col("_gp") == 1, F.lit("all-projects")).otherwise(F.col("project")).alias("project"),
         F.when(F.col("_gs") == 1, F.lit("all-sites")).otherwise(F.col("access_site")).alias("access_site"),
         F.col("views").cast("bigint").alias("views"))
+
+
+def load_hourly_dump(dump: DataFrame) -> DataFrame:
+    """Old hourly page counts (code, title, views) to the hourly page-view schema.
+
+    Rows become user views without a page id; the access method follows the
+    code's mobile marker (desktop otherwise). Codes that name no known family
+    are dropped.
+    """
+    rows = expand_codes(dump)
+    return rows.select("year", "month", "day", "hour", "project", "page_title",
+                       F.when(F.col("access_site") == "mobile-site", F.lit("mobile web"))
+                       .otherwise(F.lit("desktop")).alias("access_method"),
+                       F.lit("user").alias("agent_type"), F.lit(None).cast("bigint").alias("page_id"),
+                       F.col("views").alias("view_count"))

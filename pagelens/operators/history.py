@@ -167,9 +167,25 @@ def _editor_key() -> Column:
         .otherwise(F.concat(F.lit("i:"), F.col("event_user_id").cast("string")))
 
 
-def history_timeseries(history: DataFrame) -> DataFrame:
-    """Daily editing series per wiki: new pages, edited pages, new users, editors, edits and bytes."""
-    rows = history.withColumn("day", F.substring("event_timestamp", 1, 10)).filter(F.col("day").isNotNull())
+def history_timeseries(history: DataFrame, page_type: str | None = None, user_type: str | None = None,
+                       grain: str = "daily") -> DataFrame:
+    """Editing series per wiki: new pages, edited pages, new users, editors, edits and bytes.
+
+    ``grain`` is 'daily' or 'monthly'. Optional filters keep only content or
+    non-content pages (``page_type``) and one user type (anonymous,
+    group_bot, name_bot or user; ``user_type``).
+    """
+    length = 10 if grain == "daily" else 7
+    rows = history.withColumn("day", F.substring("event_timestamp", 1, length)).filter(F.col("day").isNotNull())
+    if page_type is not None:
+        content = F.coalesce(F.col("page_namespace_is_content"), F.lit(False))
+        rows = rows.filter(content if page_type == "content" else ~content)
+    if user_type is not None:
+        bot = F.coalesce(F.col("event_user_is_bot_by_historical"), F.array().cast("array<string>"))
+        kind = (F.when(F.coalesce(F.col("event_user_is_anonymous"), F.lit(False)), F.lit("anonymous"))
+                .when(F.array_contains(bot, "group"), F.lit("group_bot"))
+                .when(F.array_contains(bot, "name"), F.lit("name_bot")).otherwise(F.lit("user")))
+        rows = rows.filter(kind == user_type)
     ent, typ = F.col("event_entity"), F.col("event_type")
     rev = (ent == "revision") & (typ == "create")
     page = ent == "page"
@@ -229,3 +245,19 @@ def top_pages_by_contributors(history: DataFrame, n: int = 100, exact: bool = Tr
     out = top_n_rows(agg, ["month", "wiki_db"], [F.col("contributors").desc(), F.col("page_id").asc()], n)
     return out.select("month", "wiki_db", "page_id", F.col("contributors").cast("bigint"))
 
+
+
+def history_top(history: DataFrame, entity: str, metric: str, n: int = 100) -> DataFrame:
+    """Per wiki and month, the ``n`` pages or registered users ranked by edits, net bytes or absolute bytes.
+
+    ``entity`` is 'page' or 'user'; ``metric`` is 'edits', 'net_bytes' or
+    'abs_bytes'. Ranks are row numbers, ties broken by the smaller id.
+    """
+    key = "page_id" if entity == "page" else "event_user_id"
+    rows = _monthly_revisions(history).filter(F.col(key).isNotNull())
+    diff = F.col("revision_text_bytes_diff")
+    value = {"edits": F.count(F.lit(1)), "net_bytes": F.coalesce(F.sum(diff), F.lit(0)),
+             "abs_bytes": F.coalesce(F.sum(F.abs(diff)), F.lit(0))}[metric]
+    agg = rows.groupBy("month", "wiki_db", key).agg(value.alias(metric))
+    out = top_n_rows(agg, ["month", "wiki_db"], [F.col(metric).desc(), F.col(key).asc()], n)
+    return out.select("month", "wiki_db", key, F.col(metric).cast("bigint").alias(metric), "rank")

@@ -221,3 +221,70 @@ def export_history_dumps(spark: SparkSession, base: str) -> DataFrame:
     """Tab-separated dump lines of the edit history keyed by wiki and time bucket."""
     from pagelens.operators import rebuild
     return rebuild.export_lines(read_table(spark, base, "edit_history"))
+
+
+def history_top_users_by_edits(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """Per wiki and month, registered users with most edits."""
+    return history.history_top(read_table(spark, base, "edit_history"), "user", "edits", n)
+
+
+def history_top_pages_by_net_bytes(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """Per wiki and month, pages with the largest net byte change."""
+    return history.history_top(read_table(spark, base, "edit_history"), "page", "net_bytes", n)
+
+
+def history_top_pages_by_abs_bytes(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """Per wiki and month, pages with the largest absolute byte change."""
+    return history.history_top(read_table(spark, base, "edit_history"), "page", "abs_bytes", n)
+
+
+def history_top_users_by_abs_bytes(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """Per wiki and month, registered users with the largest absolute byte change."""
+    return history.history_top(read_table(spark, base, "edit_history"), "user", "abs_bytes", n)
+
+
+def history_content_edits_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly editing series per wiki restricted to content pages."""
+    return history.history_timeseries(read_table(spark, base, "edit_history"), page_type="content", grain="monthly")
+
+
+def _history_top_sql(key: str, value: str, extra: str) -> str:
+    return f"""
+WITH a AS (SELECT substr(event_timestamp, 1, 7) AS month, wiki_db, {key}, {value} AS v
+           FROM edit_history WHERE event_entity = 'revision' AND event_type = 'create' AND {key} IS NOT NULL
+             AND event_timestamp IS NOT NULL GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY month, wiki_db ORDER BY v DESC, {key}) AS rank FROM a)
+SELECT month, wiki_db, {key}, CAST(v AS BIGINT) AS {extra}, rank FROM k WHERE rank <= 100
+"""
+
+
+TOP_USERS_BY_EDITS_SQL = _history_top_sql("event_user_id", "count(*)", "edits")
+TOP_PAGES_BY_NET_BYTES_SQL = _history_top_sql("page_id", "coalesce(sum(revision_text_bytes_diff), 0)", "net_bytes")
+TOP_PAGES_BY_ABS_BYTES_SQL = _history_top_sql("page_id", "coalesce(sum(abs(revision_text_bytes_diff)), 0)", "abs_bytes")
+TOP_USERS_BY_ABS_BYTES_SQL = _history_top_sql("event_user_id", "coalesce(sum(abs(revision_text_bytes_diff)), 0)",
+                                              "abs_bytes")
+
+CONTENT_EDITS_MONTHLY_SQL = """
+WITH r AS (SELECT *, substr(event_timestamp, 1, 7) AS day,
+                  event_entity = 'revision' AND event_type = 'create' AS rev FROM edit_history
+           WHERE event_timestamp IS NOT NULL AND coalesce(page_namespace_is_content, false)),
+w AS (SELECT day, wiki_db,
+  count(*) FILTER (WHERE event_entity = 'page' AND event_type IN ('create', 'restore'))
+    - count(*) FILTER (WHERE event_entity = 'page' AND event_type = 'delete') AS new_pages,
+  count(DISTINCT page_id) FILTER (WHERE rev) AS edited_pages,
+  count(*) FILTER (WHERE event_entity = 'user' AND event_type = 'create') AS new_users,
+  count(DISTINCT CASE WHEN coalesce(event_user_is_anonymous, false) THEN 't:' || event_user_text
+                      ELSE 'i:' || CAST(event_user_id AS VARCHAR) END) FILTER (WHERE rev) AS editors,
+  count(*) FILTER (WHERE rev) AS edits,
+  coalesce(sum(revision_text_bytes_diff) FILTER (WHERE rev), 0) AS net_bytes,
+  coalesce(sum(abs(revision_text_bytes_diff)) FILTER (WHERE rev), 0) AS abs_bytes
+  FROM r GROUP BY ALL)
+SELECT day, wiki_db, metric, CAST(value AS BIGINT) AS value
+FROM (UNPIVOT w ON new_pages, edited_pages, new_users, editors, edits, net_bytes, abs_bytes INTO NAME metric VALUE value)
+"""
+
+ORACLE["history_top_users_by_edits"] = TOP_USERS_BY_EDITS_SQL
+ORACLE["history_top_pages_by_net_bytes"] = TOP_PAGES_BY_NET_BYTES_SQL
+ORACLE["history_top_pages_by_abs_bytes"] = TOP_PAGES_BY_ABS_BYTES_SQL
+ORACLE["history_top_users_by_abs_bytes"] = TOP_USERS_BY_ABS_BYTES_SQL
+ORACLE["history_content_edits_monthly"] = CONTENT_EDITS_MONTHLY_SQL

@@ -101,3 +101,18 @@ def rename_single_part(folder: str, final_name: str) -> str:
     target = os.path.join(folder, final_name)
     shutil.move(parts[0], target)
     return target
+
+
+def register_partitions(spark, table: str) -> None:
+    """Make partition folders landed under a catalog table's location queryable."""
+    spark.catalog.recoverPartitions(table)
+
+
+def rewrite_by_date(df: DataFrame, table: str, date_col: str, sort_by: list[str]) -> None:
+    """Write rows keyed by one date column into ``table``, clustered by year and sorted within files.
+
+    The write replaces only the dates present (dynamic partition overwrite on
+    the date column), so a day at a time can be rewritten.
+    """
+    out = (df.repartition(F.year(F.col(date_col))).sortWithinPartitions(date_col, *sort_by))
+    overwrite_partitions(out, table, [date_col])
