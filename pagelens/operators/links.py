@@ -82,3 +82,100 @@ def media_usage(paths: DataFrame, image_links: DataFrame, pages: DataFrame, view
     return per_cat.groupBy("category").agg(
         F.count_distinct("wiki_db").alias("wikis"), F.count(F.lit(1)).alias("articles"),
         F.sum("views").alias("views"))
+
+
+def _file_usage(paths: DataFrame, image_links: DataFrame, pages: DataFrame, views: DataFrame) -> DataFrame:
+    """(file, wiki, article, views) for main-namespace uses; an unviewed use counts 0."""
+    uses = (image_links.join(pages.filter(F.col("namespace") == 0), ["wiki_db", "page_id"])
+            .select("wiki_db", "page_title", "file").distinct())
+    v = views.groupBy("wiki_db", "page_title").agg(F.sum("views").alias("views"))
+    tracked = paths.select(F.col("node").alias("file")).distinct()
+    return (uses.join(tracked, "file", "left_semi").join(v, ["wiki_db", "page_title"], "left")
+            .fillna(0, ["views"]))
+
+
+def _first_paths(paths: DataFrame) -> DataFrame:
+    w = Window.partitionBy("node").orderBy("depth", "path")
+    return paths.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+
+
+def category_article_views(paths: DataFrame, image_links: DataFrame, pages: DataFrame, views: DataFrame) -> DataFrame:
+    """Distinct (ancestor category, wiki, article, is_direct, views): two files in one article count once.
+
+    A category is direct for a file when it is the file's parent on the
+    file's first path (shortest, then smallest).
+    """
+    usage = _file_usage(paths, image_links, pages, views)
+    first = _first_paths(paths).select(F.col("node").alias("file"), F.element_at("path", 2).alias("_direct"))
+    ancestors = paths.select(F.col("node").alias("file"),
+                             F.explode(F.slice("path", F.lit(2), F.size("path"))).alias("category")).distinct()
+    j = usage.join(ancestors, "file").join(first, "file", "left")
+    rows = j.select("category", "wiki_db", "page_title", (F.col("category") == F.col("_direct")).alias("is_direct"),
+                    "views")
+    return rows.groupBy("category", "wiki_db", "page_title").agg(
+        F.bool_or("is_direct").alias("is_direct"), F.max("views").alias("views"))
+
+
+def file_article_views(paths: DataFrame, image_links: DataFrame, pages: DataFrame, views: DataFrame) -> DataFrame:
+    """One row per file, wiki and article with the article's views and the file's category ids."""
+    usage = _file_usage(paths, image_links, pages, views)
+    cats = (paths.select(F.col("node").alias("file"), F.explode(F.slice("path", F.lit(2), F.size("path"))).alias("c"))
+            .groupBy("file").agg(F.array_sort(F.collect_set("c")).alias("categories")))
+    return usage.join(cats, "file", "left").select("file", "wiki_db", "page_title", "views", "categories")
+
+
+def category_summary(paths: DataFrame, image_links: DataFrame, pages: DataFrame, views: DataFrame) -> DataFrame:
+    """Per category: its roots, and distinct files, used files, wikis and articles, directly and in its subtree.
+
+    Categories with no file keep a row with zero counts (left join from the
+    category list).
+    """
+    usage = _file_usage(paths, image_links, pages, views)
+    anc = paths.select(F.col("node").alias("file"), "root",
+                       F.posexplode(F.slice("path", F.lit(2), F.size("path"))).alias("_pos", "category"))
+    anc = anc.withColumn("_direct", F.col("_pos") == 0)
+    used = usage.select("file", "wiki_db", "page_title")
+    j = anc.join(used, "file", "left")
+    art = F.when(F.col("page_title").isNotNull(), F.concat_ws("\u0001", "wiki_db", "page_title"))
+    summary = j.groupBy("category").agg(
+        F.array_sort(F.collect_set("root")).alias("roots"),
+        F.count_distinct(F.when(F.col("_direct"), F.col("file"))).alias("direct_files"),
+        F.count_distinct("file").alias("subtree_files"),
+        F.count_distinct(F.when(F.col("_direct") & F.col("wiki_db").isNotNull(), F.col("file"))).alias("direct_used_files"),
+        F.count_distinct(F.when(F.col("wiki_db").isNotNull(), F.col("file"))).alias("subtree_used_files"),
+        F.count_distinct("wiki_db").alias("subtree_wikis"), F.count_distinct(art).alias("subtree_articles"))
+    categories = paths.select(F.explode(F.slice("path", F.lit(2), F.size("path"))).alias("category")).distinct()
+    return categories.join(summary, "category", "left").fillna(0)
+
+
+def file_summary(paths: DataFrame, image_links: DataFrame, pages: DataFrame, views: DataFrame,
+                 media_types: DataFrame) -> DataFrame:
+    """Per tracked file: media type ('image-renamed' if unknown), roots, parents, and wikis and articles using it."""
+    usage = _file_usage(paths, image_links, pages, views)
+    struct = paths.groupBy(F.col("node").alias("file")).agg(
+        F.array_sort(F.collect_set("root")).alias("roots"),
+        F.array_sort(F.collect_set(F.element_at("path", 2))).alias("parents"))
+    use = usage.groupBy("file").agg(F.count_distinct("wiki_db").alias("wikis"),
+                                    F.count_distinct(F.concat_ws("\u0001", "wiki_db", "page_title")).alias("articles"))
+    out = struct.join(use, "file", "left").join(media_types, "file", "left")
+    return out.select("file", F.coalesce("media_type", F.lit("image-renamed")).alias("media_type"), "roots", "parents",
+                      F.coalesce("wikis", F.lit(0)).alias("wikis"), F.coalesce("articles", F.lit(0)).alias("articles"))
+
+
+def file_edits(paths: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each edit of a tracked file with the file's categories; 'create' when it has no parent, else 'update'.
+
+    The editor is 'anonymous' when the actor is unknown or hidden (bit 4 of
+    the deletion flags).
+    """
+    cats = (paths.select(F.col("node").alias("rev_page"),
+                         F.explode(F.slice("path", F.lit(2), F.size("path"))).alias("c"))
+            .groupBy("rev_page").agg(F.array_sort(F.collect_set("c")).alias("categories")))
+    r = revisions.join(cats, "rev_page")
+    hidden = F.col("rev_deleted").bitwiseAND(4) != 0
+    return r.select("wiki_db", F.col("rev_page").alias("file"), "rev_id",
+                    F.to_timestamp("rev_timestamp", "yyyyMMddHHmmss").alias("edit_time"),
+                    F.when(F.col("rev_parent_id") == 0, "create").otherwise("update").alias("edit_type"),
+                    F.when(hidden | F.col("rev_actor").isNull(), F.lit("anonymous"))
+                    .otherwise(F.col("rev_actor").cast("string")).alias("editor"),
+                    "categories")
