@@ -63,3 +63,24 @@ def test_day_archive_has_final_name(spark):
     final = publishing.day_archive(df, path, "uniques_estimate", "unique_devices_2026-03-01.tsv")
     with open(final, encoding="utf-8") as fh:
         assert fh.read().splitlines() == ["b\t9", "a\t5"]
+
+
+def test_request_log_json_round_trip(spark, data_dir):
+    from pagelens.operators import quality
+    from pagelens.sources.tables import RAW_REQUEST_SCHEMA, read_request_log, read_table
+    raw = read_table(spark, os.path.join(data_dir, "sf0.001"), "webrequest_raw")
+    path = os.path.join(tempfile.mkdtemp(prefix="json-test-"), "raw")
+    raw.write.partitionBy("webrequest_source", "year", "month", "day", "hour").json(path)
+    back = read_request_log(spark, path, RAW_REQUEST_SCHEMA).drop("_corrupt_record")
+    a = quality.sequence_stats(raw)
+    b = quality.sequence_stats(back.select(*raw.columns))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_delimited_round_trip(spark):
+    from pagelens.sources.tables import read_delimited
+    path = os.path.join(tempfile.mkdtemp(prefix="tsv-test-"), "t")
+    df = spark.createDataFrame([("en.pedia", "Main_Page", 3), ("de.pedia", "C++", 5)], "project string, title string, n bigint")
+    sinks.export_single_file(df, path, ["project"], sep="\t")
+    back = read_delimited(spark, path, df.schema, sep="\t")
+    assert sorted(back.collect()) == sorted(df.collect())
