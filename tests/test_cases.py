@@ -236,3 +236,22 @@ def test_rollup_of_one_hour_equals_all_hours(spark):
     every = actors.actor_rollup(m).filter((F.col("day") == 2) & (F.col("hour") == 5))
     cols = ["ip", "pageview_count", "hours_with_pageviews"]
     assert _rows(one, *cols) == _rows(every, *cols) == [("a", 7, 2), ("b", 1, 1)]
+
+
+def test_nearest_rank_percentiles_match_sorting(spark):
+    import math
+    import random
+    from pagelens.functions.percentiles import nearest_rank
+    rng = random.Random(7)
+    rows = []
+    for g, n in (("a", 1), ("b", 2), ("c", 37), ("d", 1500)):
+        for _ in range(n):
+            rows.append((g, float(rng.choice([rng.randint(0, 20), rng.random() * 1000]))))
+    rows.append(("d", None))
+    df = spark.createDataFrame(rows, "g string, v double")
+    ps = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p100": 1.0}
+    got = {r.g: r for r in nearest_rank(df, ["g"], "v", ps, buckets=16).collect()}
+    for g in "abcd":
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        for name, p in ps.items():
+            assert getattr(got[g], name) == vals[max(math.ceil(len(vals) * p), 1) - 1]
