@@ -17,12 +17,12 @@ def revision_features(revisions: DataFrame, snapshot: str = "2026-02") -> DataFr
     """Per revision: byte change against the parent, hidden parts, and running counts and gaps.
 
     The parent lookup is an equi-join on (wiki, revision id). Running counts
-    per actor and per page use skew-safe positions (split by day), so a very
+    per actor and per page use skew-safe positions (split by hour), so a very
     busy bot or page does not end up in one task.
     """
     revs = revisions.filter(F.col("snapshot") == snapshot).select(
         "wiki_db", "rev_id", "rev_page", "rev_parent_id", "rev_actor", "rev_timestamp", "rev_len", "rev_deleted")
-    revs = revs.withColumn("_secs", _rev_seconds()).withColumn("_day", F.substring("rev_timestamp", 1, 8))
+    revs = revs.withColumn("_secs", _rev_seconds()).withColumn("_day", F.substring("rev_timestamp", 1, 10))
     parents = revs.select("wiki_db", F.col("rev_id").alias("rev_parent_id"), F.col("rev_len").alias("_parent_len"))
     revs = revs.join(parents, ["wiki_db", "rev_parent_id"], "left")
     order = ["rev_timestamp", "rev_id"]
@@ -46,13 +46,13 @@ def identity_reverts(revisions: DataFrame, snapshot: str = "2026-02") -> DataFra
 
     Positions within each page, and the position of the latest earlier
     revision with the same hash, come from skew-safe running positions (split
-    by day), so a busy page restored many times is not one task. Each revert covers the positions strictly between the two; those
+    by hour), so a busy page restored many times is not one task. Each revert covers the positions strictly between the two; those
     are generated per revert (their number is the size of the answer) and
     the earliest covering revert is kept per position.
     """
     revs = revisions.filter(F.col("snapshot") == snapshot).select(
         "wiki_db", "rev_id", "rev_page", "rev_timestamp", "rev_sha1").withColumn("_secs", _rev_seconds()) \
-        .withColumn("_day", F.substring("rev_timestamp", 1, 8))
+        .withColumn("_day", F.substring("rev_timestamp", 1, 10))
     revs = running_position(revs, ["wiki_db", "rev_page"], "_day", ["rev_timestamp", "rev_id"], "_pos")
     revs = running_position(revs, ["wiki_db", "rev_page", "rev_sha1"], "_day", ["rev_timestamp", "rev_id"],
                             "_hash_n", ["_pos"])
