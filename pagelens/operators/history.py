@@ -22,13 +22,13 @@ def revision_features(revisions: DataFrame, snapshot: str = "2026-02") -> DataFr
     """
     revs = revisions.filter(F.col("snapshot") == snapshot).select(
         "wiki_db", "rev_id", "rev_page", "rev_parent_id", "rev_actor", "rev_timestamp", "rev_len", "rev_deleted")
-    revs = revs.withColumn("_secs", _rev_seconds()).withColumn("_day", F.substring("rev_timestamp", 1, 10))
+    revs = revs.withColumn("_secs", _rev_seconds()).withColumn("_hour_bucket", F.substring("rev_timestamp", 1, 10))
     parents = revs.select("wiki_db", F.col("rev_id").alias("rev_parent_id"), F.col("rev_len").alias("_parent_len"))
     revs = revs.join(parents, ["wiki_db", "rev_parent_id"], "left")
     order = ["rev_timestamp", "rev_id"]
-    revs = running_position(revs, ["wiki_db", "rev_actor"], "_day", order, "actor_revision_count", ["_secs"]) \
+    revs = running_position(revs, ["wiki_db", "rev_actor"], "_hour_bucket", order, "actor_revision_count", ["_secs"]) \
         .withColumnRenamed("_secs_prev", "_actor_prev")
-    revs = running_position(revs, ["wiki_db", "rev_page"], "_day", order, "page_revision_count", ["_secs"]) \
+    revs = running_position(revs, ["wiki_db", "rev_page"], "_hour_bucket", order, "page_revision_count", ["_secs"]) \
         .withColumnRenamed("_secs_prev", "_page_prev")
     bytes_diff = (F.when(F.col("rev_parent_id") == 0, F.col("rev_len"))
                   .otherwise(F.col("rev_len") - F.col("_parent_len")))
@@ -46,15 +46,16 @@ def identity_reverts(revisions: DataFrame, snapshot: str = "2026-02") -> DataFra
 
     Positions within each page, and the position of the latest earlier
     revision with the same hash, come from skew-safe running positions (split
-    by hour), so a busy page restored many times is not one task. Each revert covers the positions strictly between the two; those
+    by hour), so a busy page restored many times is not one task. Each revert
+    covers the positions strictly between the two; those
     are generated per revert (their number is the size of the answer) and
     the earliest covering revert is kept per position.
     """
     revs = revisions.filter(F.col("snapshot") == snapshot).select(
         "wiki_db", "rev_id", "rev_page", "rev_timestamp", "rev_sha1").withColumn("_secs", _rev_seconds()) \
-        .withColumn("_day", F.substring("rev_timestamp", 1, 10))
-    revs = running_position(revs, ["wiki_db", "rev_page"], "_day", ["rev_timestamp", "rev_id"], "_pos")
-    revs = running_position(revs, ["wiki_db", "rev_page", "rev_sha1"], "_day", ["rev_timestamp", "rev_id"],
+        .withColumn("_hour_bucket", F.substring("rev_timestamp", 1, 10))
+    revs = running_position(revs, ["wiki_db", "rev_page"], "_hour_bucket", ["rev_timestamp", "rev_id"], "_pos")
+    revs = running_position(revs, ["wiki_db", "rev_page", "rev_sha1"], "_hour_bucket", ["rev_timestamp", "rev_id"],
                             "_hash_n", ["_pos"])
     revs = revs.withColumn("_prev_pos", F.when(F.col("rev_sha1").isNotNull(), F.col("_pos_prev")))
     is_revert = F.coalesce(F.col("_pos") - F.col("_prev_pos") > 1, F.lit(False))
