@@ -20,10 +20,10 @@ def hourly_quality_series(pageviews: DataFrame, requests: DataFrame) -> DataFram
     ts = F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0))
     pv = pageviews.groupBy(ts.alias("dt")).agg(
         F.sum("view_count").cast("double").alias("pageviews"),
-        (F.sum(F.when(F.col("agent_type") == "spider", F.col("view_count")).otherwise(0))
-         / F.sum("view_count")).alias("spider_share"),
-        (F.sum(F.when(F.col("access_method") == "mobile web", F.col("view_count")).otherwise(0))
-         / F.sum("view_count")).alias("mobile_web_share"),
+        F.try_divide(F.sum(F.when(F.col("agent_type") == "spider", F.col("view_count")).otherwise(0)),
+                     F.sum("view_count")).cast("double").alias("spider_share"),
+        F.try_divide(F.sum(F.when(F.col("access_method") == "mobile web", F.col("view_count")).otherwise(0)),
+                     F.sum("view_count")).cast("double").alias("mobile_web_share"),
         F.count_distinct("country_code").cast("double").alias("countries"))
     rq = requests.groupBy(ts.alias("dt")).agg(
         F.count(F.lit(1)).cast("double").alias("requests"),

@@ -25,8 +25,9 @@ def page_states(history: DataFrame) -> DataFrame:
     ev = (history.filter((F.col("event_entity") == "page") & F.col("page_id").isNotNull())
           .select("wiki_db", "page_id", F.try_to_timestamp(F.col("event_timestamp")).alias("_ts"), "event_type",
                   "page_title_historical", "page_namespace_historical"))
-    w = Window.partitionBy("wiki_db", "page_id").orderBy(F.col("_ts").asc_nulls_first(), "event_type")
-    last = Window.partitionBy("wiki_db", "page_id").orderBy(F.col("_ts").asc_nulls_first(), "event_type") \
+    order = [F.col("_ts").asc_nulls_first(), "event_type", "page_title_historical", "page_namespace_historical"]
+    w = Window.partitionBy("wiki_db", "page_id").orderBy(*order)
+    last = Window.partitionBy("wiki_db", "page_id").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     states = (ev.withColumn("_end", F.lead("_ts").over(w))
               .withColumn("page_title", F.last("page_title_historical").over(last))
@@ -53,7 +54,8 @@ def user_states(history: DataFrame, users: DataFrame) -> DataFrame:
                   .alias("user_groups_historical"),
                   F.coalesce("event_user_is_bot_by_historical", F.array().cast("array<string>"))
                   .alias("is_bot_by_historical")))
-    w = Window.partitionBy("wiki_db", "user_id").orderBy(F.col("_ts").asc_nulls_first(), "event_type")
+    w = Window.partitionBy("wiki_db", "user_id").orderBy(F.col("_ts").asc_nulls_first(), "event_type",
+                                                          "user_text_historical")
     current = (users.filter(F.col("end_timestamp").isNull())
                .select("wiki_db", "user_id", "user_text", "created_by_self")
                .dropDuplicates(["wiki_db", "user_id"]))

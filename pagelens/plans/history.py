@@ -288,3 +288,38 @@ ORACLE["history_top_pages_by_net_bytes"] = TOP_PAGES_BY_NET_BYTES_SQL
 ORACLE["history_top_pages_by_abs_bytes"] = TOP_PAGES_BY_ABS_BYTES_SQL
 ORACLE["history_top_users_by_abs_bytes"] = TOP_USERS_BY_ABS_BYTES_SQL
 ORACLE["history_content_edits_monthly"] = CONTENT_EDITS_MONTHLY_SQL
+
+
+PAGE_HISTORY_REBUILD_SQL = """
+WITH e AS (SELECT wiki_db, page_id, try_cast(event_timestamp AS TIMESTAMP) AS ts, event_type, page_title_historical,
+                  page_namespace_historical FROM edit_history WHERE event_entity = 'page' AND page_id IS NOT NULL),
+s AS (SELECT *, lead(ts) OVER w AS te,
+             last(page_title_historical) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS page_title,
+             last(page_namespace_historical) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS page_namespace
+      FROM e WINDOW w AS (PARTITION BY wiki_db, page_id ORDER BY ts ASC NULLS FIRST, event_type, page_title_historical,
+                                          page_namespace_historical))
+SELECT wiki_db, page_id, page_title, page_title_historical, page_namespace, page_namespace_historical,
+       event_type = 'delete' AS page_is_deleted, strftime(ts, '%Y-%m-%d %H:%M:%S') || '.0' AS start_timestamp,
+       strftime(te, '%Y-%m-%d %H:%M:%S') || '.0' AS end_timestamp, event_type AS caused_by_event_type
+FROM s
+"""
+
+USER_HISTORY_REBUILD_SQL = """
+WITH e AS (SELECT wiki_db, event_user_id AS user_id, try_cast(event_timestamp AS TIMESTAMP) AS ts, event_type,
+                  event_user_text_historical AS user_text_historical,
+                  coalesce(event_user_groups_historical, []::VARCHAR[]) AS user_groups_historical,
+                  coalesce(event_user_is_bot_by_historical, []::VARCHAR[]) AS is_bot_by_historical
+           FROM edit_history WHERE event_entity = 'user' AND event_user_id IS NOT NULL),
+s AS (SELECT *, lead(ts) OVER (PARTITION BY wiki_db, user_id ORDER BY ts ASC NULLS FIRST, event_type,
+                                             user_text_historical) AS te FROM e),
+c AS (SELECT DISTINCT ON (wiki_db, user_id) wiki_db, user_id, user_text, created_by_self FROM user_history
+      WHERE end_timestamp IS NULL)
+SELECT s.wiki_db, s.user_id, coalesce(c.user_text, s.user_text_historical) AS user_text, s.user_text_historical,
+       s.user_groups_historical, s.is_bot_by_historical, coalesce(c.created_by_self, false) AS created_by_self,
+       strftime(ts, '%Y-%m-%d %H:%M:%S') || '.0' AS start_timestamp, strftime(te, '%Y-%m-%d %H:%M:%S') || '.0' AS end_timestamp,
+       event_type AS caused_by_event_type
+FROM s LEFT JOIN c ON c.wiki_db = s.wiki_db AND c.user_id = s.user_id
+"""
+
+ORACLE["page_history_rebuild"] = PAGE_HISTORY_REBUILD_SQL
+ORACLE["user_history_rebuild"] = USER_HISTORY_REBUILD_SQL

@@ -70,3 +70,20 @@ def sampled_webrequests(spark: SparkSession, base: str, one_in: int = 128) -> Da
         ua["device_family"].alias("device_family"),
         F.col("x_analytics_map")["public_cloud"].alias("public_cloud"),
     ).agg(F.count(F.lit(1)).alias("hits"), F.sum("response_size").alias("response_size"))
+
+
+WEBREQUEST_SUBSETS_SQL = """
+WITH t AS (SELECT *, list_filter([
+             CASE WHEN coalesce(is_pageview, false) THEN 'pageview' END,
+             CASE WHEN coalesce(uri_path = '/w/api.php' OR uri_path LIKE '/api/rest_v1/%', false) THEN 'api' END,
+             CASE WHEN coalesce(uri_host = 'data.kb.example', false) THEN 'kb' END,
+             CASE WHEN coalesce(webrequest_source = 'upload', false) THEN 'media' END,
+             CASE WHEN coalesce(uri_path LIKE '/beacon/%', false) THEN 'beacon' END], lambda x: x IS NOT NULL) AS tags
+           FROM webrequest),
+s AS (SELECT 'kb_pageviews' AS subset, * FROM t WHERE list_contains(tags, 'kb') AND list_contains(tags, 'pageview')
+      UNION ALL SELECT 'api_requests', * FROM t WHERE list_contains(tags, 'api')
+      UNION ALL SELECT 'beacons', * FROM t WHERE list_contains(tags, 'beacon'))
+SELECT subset, hostname, sequence, year, month, day, hour, uri_host, uri_path, tags FROM s
+"""
+
+ORACLE = {"webrequest_subsets": WEBREQUEST_SUBSETS_SQL}

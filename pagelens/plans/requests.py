@@ -700,3 +700,41 @@ ORACLE["unique_devices_per_domain_monthly"] = UNIQUES_DOMAIN_MONTHLY_SQL
 ORACLE["unique_devices_per_family_monthly"] = UNIQUES_FAMILY_MONTHLY_SQL
 ORACLE["mediarequest_top_files_monthly"] = MEDIAREQUEST_TOP_FILES_MONTHLY_SQL
 ORACLE["mediarequest_per_referer_monthly"] = MEDIAREQUEST_PER_REFERER_MONTHLY_SQL
+
+
+MEDIAREQUEST_BACKFILL_SQL = f"""
+WITH h AS ({MEDIACOUNTS_HOURLY_SQL}),
+l AS (SELECT year, month, day, base_name, 'internal' AS referer, referer_internal AS request_count FROM h
+      UNION ALL SELECT year, month, day, base_name, 'external', referer_external FROM h
+      UNION ALL SELECT year, month, day, base_name, 'unknown', referer_unknown FROM h),
+c AS (SELECT *, lower(regexp_extract(base_name, '\\.([^.]+)$', 1)) AS ext FROM l WHERE request_count > 0),
+m AS (SELECT *, CASE WHEN ext IN ('jpg', 'jpeg', 'png', 'gif', 'svg', 'tif', 'tiff', 'webp') THEN 'image'
+                     WHEN ext IN ('ogg', 'oga', 'mp3', 'wav', 'flac') THEN 'audio'
+                     WHEN ext IN ('webm', 'ogv', 'mp4') THEN 'video'
+                     WHEN ext IN ('pdf', 'djvu') THEN 'document' ELSE 'other' END AS media_classification FROM c),
+s AS (
+  SELECT year, month, day, base_name,
+         CASE WHEN grouping(referer) = 1 THEN 'all-referers' ELSE referer END AS referer,
+         CASE WHEN grouping(media_classification) = 1 THEN 'all-media-types' ELSE media_classification END AS media_classification,
+         sum(request_count) AS requests
+  FROM m
+  GROUP BY GROUPING SETS ((year, month, day, base_name, referer, media_classification), (year, month, day, base_name, referer),
+    (year, month, day, base_name, media_classification), (year, month, day, base_name))),
+k AS (SELECT *, rank() OVER (PARTITION BY year, month, day, referer, media_classification ORDER BY requests DESC) AS rank,
+             count(*) OVER (PARTITION BY year, month, day, referer, media_classification, requests) AS ties FROM s)
+SELECT year, month, day, referer, media_classification, base_name, requests, rank FROM k WHERE rank + ties - 1 <= 1000
+"""
+
+ACTOR_SIGNATURES_SQL = """
+WITH p AS (SELECT hostname, sequence, year, month, day, hour,
+                  coalesce(ip, '') AS a, coalesce(user_agent, '') AS b, coalesce(accept_language, '') AS c,
+                  coalesce(lower(uri_host), '') AS d, coalesce(normalized_host.project_family, '') AS f,
+                  coalesce(regexp_extract(coalesce(uri_query, ''), 'appInstallID=([^&]*)', 1), '') AS g,
+                  coalesce(x_analytics_map['app_uuid'], '') AS u FROM webrequest)
+SELECT hostname, sequence, year, month, day, hour, sha256(concat_ws(chr(1), a, b, c, d, g, u)) AS actor_signature,
+       sha256(concat_ws(chr(1), a, b, c, f, g, u)) AS actor_signature_per_project_family
+FROM p
+"""
+
+ORACLE["mediarequest_backfill"] = MEDIAREQUEST_BACKFILL_SQL
+ORACLE["actor_signatures"] = ACTOR_SIGNATURES_SQL

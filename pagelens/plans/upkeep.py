@@ -63,3 +63,11 @@ def import_wiki_snapshot(spark: SparkSession, base: str, source_snapshot: str =
     src = read_table(spark, base, "revisions").filter(F.col("snapshot") == source_snapshot)
     return upkeep.import_snapshot(src, REVISION_IMPORT_COLUMNS, snapshot, "rev_timestamp", since, until,
                                   REVISION_RETIRED)
+
+IMPORT_WIKI_SNAPSHOT_SQL = """
+SELECT rev_id, rev_page, rev_parent_id, rev_actor, rev_timestamp, rev_len, rev_sha1, rev_deleted, rev_minor_edit, wiki_db,
+       CAST(NULL AS VARCHAR) AS rev_content_model, CAST(NULL AS VARCHAR) AS rev_content_format, '2026-03' AS snapshot
+FROM revisions WHERE snapshot = '2026-02' AND rev_timestamp >= '20230101000000' AND rev_timestamp < '20260301000000'
+"""
+
+ORACLE["import_wiki_snapshot"] = IMPORT_WIKI_SNAPSHOT_SQL

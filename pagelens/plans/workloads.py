@@ -66,3 +66,22 @@ def snapshot_to_edit_metrics(spark: SparkSession, base: str, prev: str = "2026-0
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _edit_metrics_sql() -> str:
+    from pagelens.plans.editing import DAILY_EDITORS_SQL, DAILY_EDITS_SQL
+    from pagelens.plans.history import EDIT_HOURLY_CUBE_SQL, HISTORY_TIMESERIES_SQL
+    return f"""
+SELECT dt, metric, wiki_db, value FROM ({DAILY_EDITS_SQL})
+UNION ALL SELECT dt, metric, wiki_db, value FROM ({DAILY_EDITORS_SQL})
+UNION ALL SELECT day AS dt, metric, wiki_db, value FROM ({HISTORY_TIMESERIES_SQL.replace("FROM edit_history WHERE",
+                                                                                       "FROM edit_history WHERE snapshot = '2026-02' AND")})
+UNION ALL SELECT strftime(hour, '%Y-%m-%d') AS dt, 'cube_edits' AS metric, wiki_db, CAST(sum(edit_count) AS BIGINT) AS value
+FROM ({EDIT_HOURLY_CUBE_SQL.replace("WHERE event_entity = 'revision'", "WHERE snapshot = '2026-02' AND event_entity = 'revision'")})
+GROUP BY 1, 3
+"""
+
+
+SNAPSHOT_TO_EDIT_METRICS_SQL = _edit_metrics_sql()
+
+ORACLE = {"snapshot_to_edit_metrics": SNAPSHOT_TO_EDIT_METRICS_SQL}
