@@ -43,7 +43,9 @@ def asof_states(events: DataFrame, event_id: str, keys: list[str], ts_col: str,
         s["_e"].isNull() | (e[ts_col] < s["_e"]),
     ]
     j = e.join(s, cond, "left")
-    w = Window.partitionBy(event_id).orderBy(F.col("_s").desc_nulls_last())
+    # Partitioned by the join keys as well, so the window reuses the join's
+    # partitioning instead of shuffling every event again.
+    w = Window.partitionBy(*[e[k] for k in keys], e["_em"], e[event_id]).orderBy(F.col("_s").desc_nulls_last())
     j = j.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") == 1)
     out = j.select(*[e[c] for c in events.columns], *[F.col(f"_v_{v}").alias(v) for v in values])
     return out
