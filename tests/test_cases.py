@@ -255,3 +255,48 @@ def test_nearest_rank_percentiles_match_sorting(spark):
         vals = sorted(v for k, v in rows if k == g and v is not None)
         for name, p in ps.items():
             assert getattr(got[g], name) == vals[max(math.ceil(len(vals) * p), 1) - 1]
+
+
+def test_edit_on_a_state_boundary_takes_the_later_state(spark):
+    from pagelens.functions.intervals import asof_states
+    events = spark.createDataFrame([(1, "w", 5, dt.datetime(2026, 2, 10, 12)), (2, "w", 5, dt.datetime(2026, 2, 11)),
+                                    (3, "w", 9, dt.datetime(2026, 2, 11))],
+                                   "id bigint, wiki_db string, user bigint, ts timestamp")
+    states = spark.createDataFrame([("w", 5, None, dt.datetime(2026, 2, 10, 12), ["name"]),
+                                    ("w", 5, dt.datetime(2026, 2, 10, 12), None, [])],
+                                   "wiki_db string, user_id bigint, s timestamp, e timestamp, bots array<string>")
+    got = {r.id: r.bots for r in asof_states(events, "id", ["wiki_db", "user"], "ts", states, ["wiki_db", "user_id"],
+                                             "s", "e", ["bots"]).collect()}
+    assert got == {1: [], 2: [], 3: None}
+
+
+def test_new_and_surviving_editor_thresholds(spark):
+    from pagelens.operators import editors
+    created = "2026-01-01 00:00:00.0"
+    rows = [("w", "revision", "create", "2026-01-02 00:00:00.0", 1, True, created, "2026-02"),
+            ("w", "revision", "create", "2026-01-31 00:00:00.0", 1, True, created, "2026-02"),
+            ("w", "revision", "create", "2026-01-02 00:00:01.0", 2, True, created, "2026-02")]
+    h = spark.createDataFrame(rows, "wiki_db string, event_entity string, event_type string, event_timestamp string, "
+                                    "event_user_id bigint, event_user_is_created_by_self boolean, "
+                                    "event_user_creation_timestamp string, snapshot string")
+    new = editors.new_editors(h).first()
+    surviving = editors.surviving_editors(h).first()
+    assert (new.dt, new.value) == ("2026-01-01", 1) and surviving.value == 1
+
+
+def test_session_length_histograms(spark):
+    import json
+    from pagelens.operators import streams
+    from pagelens.streaming.messages import MESSAGE_SCHEMA
+
+    def tick(i, t, wiki):
+        value = {"normalized_host": {"project": wiki, "project_family": "pedia"}, "tick": t,
+                 "is_own_domain": True, "test": None, "meta": {"dt": "2026-03-01T10:00:00Z"}}
+        return ("session_tick", 0, i, dt.datetime(2026, 3, 1, 10), json.dumps(value))
+
+    rows = [tick(i, t, "en") for i, t in enumerate([0, 0, 0, 1, 1, 2])]
+    rows += [tick(100 + i, t, "de") for i, t in enumerate([0, 2, 2])]
+    rows.append(rows[0])  # a redelivered message counts once
+    out = streams.session_lengths(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+    assert _rows(out, "wiki", "session_length", "session_count") == [
+        ("de.pedia", 2, 20), ("en.pedia", 0, 10), ("en.pedia", 1, 10), ("en.pedia", 2, 10)]
