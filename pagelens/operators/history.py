@@ -117,7 +117,7 @@ def snapshot_retention(df: DataFrame, keep: int = 6) -> DataFrame:
 def retain_snapshots(df: DataFrame, keep: int = 6) -> DataFrame:
     """Rows of the ``keep`` newest standard snapshots and of every non-standard snapshot."""
     kept = snapshot_retention(df, keep).filter(F.col("kept")).select("snapshot")
-    return df.join(F.broadcast(kept), "snapshot", "left_semi")
+    return df.join(F.broadcast(kept), "snapshot", "left_semi").select(*df.columns)
 
 
 TENURE_BUCKETS = [(1, "0-1 days"), (7, "1-7 days"), (30, "7-30 days"), (90, "30-90 days"), (365, "90-365 days"),
