@@ -90,3 +90,24 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     if comment:
         reader = reader.option("comment", comment)
     return reader.csv(path)
+
+
+class MissingConnector(RuntimeError):
+    """A data source format whose connector is not on the session's class path."""
+
+
+def read_avro_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Scan Avro snapshot or log files (optionally with a fixed schema).
+
+    Needs the Spark Avro connector on the class path; without it a
+    :class:`MissingConnector` error says so instead of a long JVM trace.
+    """
+    reader = spark.read.format("avro")
+    if schema is not None:
+        reader = reader.schema(schema)
+    try:
+        return reader.load(path)
+    except Exception as exc:
+        if "avro" in str(exc).lower() and ("not found" in str(exc).lower() or "failed to find" in str(exc).lower()):
+            raise MissingConnector("the Avro data source is not available in this Spark session") from exc
+        raise

@@ -84,3 +84,14 @@ def test_delimited_round_trip(spark):
     sinks.export_single_file(df, path, ["project"], sep="\t")
     back = read_delimited(spark, path, df.schema, sep="\t")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_avro_reader_reports_a_missing_connector(spark):
+    from pagelens.sources.tables import MissingConnector, read_avro_table
+    path = tempfile.mkdtemp(prefix="avro-test-")
+    try:
+        read_avro_table(spark, path)
+    except MissingConnector:
+        return
+    except Exception as exc:
+        assert "avro" not in str(exc).lower() or "path" in str(exc).lower()
