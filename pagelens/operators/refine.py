@@ -133,19 +133,27 @@ def _rule_value(text, pattern: str, value: str):
 def enrich_agents(df: DataFrame, rules: list | None = None, spider_pattern: str | None = None) -> DataFrame:
     """Add the agent map, access method and agent type from the user agent text.
 
-    Rules are applied as one chain of built-in regular-expression
-    expressions (first match wins), evaluated inside whole-stage code
-    generation; no per-row Python and no shuffle of the requests.
+    Rules are built-in regular-expression expressions (first match wins):
+    the matching rule is found once per request and each field extracts
+    from that rule only, inside whole-stage code generation; no per-row
+    Python and no shuffle of the requests.
     """
     from pagelens.operators.rules import AGENT_FIELDS, AGENT_RULES, SPIDER_PATTERN
     rules = rules or AGENT_RULES
     spider_pattern = spider_pattern or SPIDER_PATTERN
     ua = F.coalesce(F.col("user_agent"), F.lit(""))
+    # Index of the first matching rule, found once per request; each field then
+    # evaluates only the extraction of that rule.
+    rule = F.lit(-1)
+    for i, (pattern, _) in reversed(list(enumerate(rules))):
+        rule = F.when(ua.rlike(pattern), F.lit(i)).otherwise(rule)
+    df = df.withColumn("_agent_rule", rule)
+    idx = F.col("_agent_rule")
     fields = {}
     for f in AGENT_FIELDS:
         expr = F.lit("Other" if f.endswith("family") else "-")
-        for pattern, values in reversed(rules):
-            expr = F.when(ua.rlike(pattern), _rule_value(ua, pattern, values[f])).otherwise(expr)
+        for i, (pattern, values) in reversed(list(enumerate(rules))):
+            expr = F.when(idx == i, _rule_value(ua, pattern, values[f])).otherwise(expr)
         fields[f] = expr
     agent_map = F.create_map(*[x for f in AGENT_FIELDS for x in (F.lit(f), fields[f])])
     qualifiers = (F.col("normalized_host")["qualifiers"] if "normalized_host" in df.columns
@@ -155,7 +163,8 @@ def enrich_agents(df: DataFrame, rules: list | None = None, spider_pattern: str
               .otherwise(F.lit("desktop")))
     spider = (fields["device_family"] == "Spider") | ua.rlike(spider_pattern)
     return (df.withColumn("user_agent_map", agent_map).withColumn("access_method", access)
-            .withColumn("agent_type", F.when(spider, F.lit("spider")).otherwise(F.lit("user"))))
+            .withColumn("agent_type", F.when(spider, F.lit("spider")).otherwise(F.lit("user")))
+            .drop("_agent_rule"))
 
 
 def _wiki_hosts(namespaces: DataFrame) -> DataFrame:
