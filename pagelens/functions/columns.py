@@ -81,3 +81,22 @@ def entropy_bits(count_col: str | Column, total_col: str | Column) -> Column:
 
 def md5_hex(*cols: Column) -> Column:
     return F.md5(F.concat(*[F.coalesce(c, F.lit("")) for c in cols]))
+
+
+def query_map(query: str | Column) -> Column:
+    """Parameters of a URL query string (with or without '?') as a map; the first value of a key wins.
+
+    Only ``key=value`` entries count; values stay URL-encoded (see
+    :func:`decoded`). A NULL query gives NULL.
+    """
+    q = F.regexp_replace(col_or(query), r"^\?", "")
+    entries = F.filter(F.split(q, "&"), lambda e: F.instr(e, "=") > 0)
+    kv = F.transform(entries, lambda e: F.struct(F.substring_index(e, "=", 1).alias("key"),
+                                                 F.substr(e, F.instr(e, "=") + 1).alias("value")))
+    first = F.filter(kv, lambda x, i: ~F.exists(F.slice(kv, 1, i), lambda y: y["key"] == x["key"]))
+    return F.map_from_entries(first)
+
+
+def decoded(value: str | Column) -> Column:
+    """URL-decode a parameter value, keeping a literal '+' as '+'."""
+    return F.try_url_decode(F.regexp_replace(col_or(value), r"\+", "%2B"))

@@ -154,16 +154,20 @@ BANNER_PARAMS = ["campaign", "banner", "project", "uselang", "bucket", "anonymou
 
 
 def banner_activity(requests: DataFrame) -> DataFrame:
-    """Per minute, user banner impressions by campaign parameters and region, normalized by sample rate."""
-    from pagelens.functions.columns import url_param
+    """Per minute, user banner impressions by campaign parameters and region, normalized by sample rate.
+
+    The query string is parsed once per beacon into a parameter map.
+    """
+    from pagelens.functions.columns import decoded, query_map
     rows = requests.filter((F.col("uri_path") == "/beacon/impression") & (F.col("agent_type") == "user"))
-    rate = url_param("uri_query", "recordImpressionSampleRate").try_cast("double")
+    rows = rows.withColumn("_q", query_map("uri_query"))
+    q = F.col("_q")
+    rate = decoded(q["recordImpressionSampleRate"]).try_cast("double")
     rows = (rows.withColumn("_rate", rate)
-            .filter((url_param("uri_query", "debug") == "false") & (F.col("_rate") > 0)
+            .filter((decoded(q["debug"]) == "false") & (F.col("_rate") > 0)
                     & ~F.isnan("_rate") & (F.col("_rate") != float("inf"))))
-    params = [url_param("uri_query", p).alias("status_code" if p == "statusCode" else p) for p in BANNER_PARAMS]
-    matches = (url_param("uri_query", "country") == F.col("geocoded_data")["country_code"]).alias(
-        "country_matches_geocode")
+    params = [decoded(q[p]).alias("status_code" if p == "statusCode" else p) for p in BANNER_PARAMS]
+    matches = (decoded(q["country"]) == F.col("geocoded_data")["country_code"]).alias("country_matches_geocode")
     keyed = rows.select(F.date_trunc("minute", "ts").alias("minute"), *params, matches, "_rate")
     out = keyed.groupBy("minute", *["status_code" if p == "statusCode" else p for p in BANNER_PARAMS],
                         "country_matches_geocode").agg(

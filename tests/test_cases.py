@@ -300,3 +300,14 @@ def test_session_length_histograms(spark):
     out = streams.session_lengths(spark.createDataFrame(rows, MESSAGE_SCHEMA))
     assert _rows(out, "wiki", "session_length", "session_count") == [
         ("de.pedia", 2, 20), ("en.pedia", 0, 10), ("en.pedia", 1, 10), ("en.pedia", 2, 10)]
+
+
+def test_query_map_first_value_and_plus(spark):
+    from pagelens.functions.columns import decoded, query_map
+    df = spark.createDataFrame([("?a=1&a=2&b=C%2B%2B&c&d=x+y",), (None,), ("",)], "q string")
+    rows = df.select(query_map("q").alias("m")).collect()
+    m = rows[0].m
+    assert m["a"] == "1" and "c" not in m
+    got = df.select(decoded(query_map("q")["b"]).alias("b"), decoded(query_map("q")["d"]).alias("d")).first()
+    assert (got.b, got.d) == ("C++", "x+y")
+    assert rows[1].m is None and rows[2].m == {}
