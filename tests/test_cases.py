@@ -311,3 +311,27 @@ def test_query_map_first_value_and_plus(spark):
     got = df.select(decoded(query_map("q")["b"]).alias("b"), decoded(query_map("q")["d"]).alias("d")).first()
     assert (got.b, got.d) == ("C++", "x+y")
     assert rows[1].m is None and rows[2].m == {}
+
+
+def test_asof_lookup_matches_brute_force_over_long_ranges(spark):
+    import random
+    from pagelens.functions.intervals import asof_states
+    rng = random.Random(3)
+    base = dt.datetime(2019, 1, 1)
+    states, events = [], []
+    for key in range(4):
+        t = base
+        for _ in range(5):
+            end = t + dt.timedelta(days=rng.randint(30, 900))
+            states.append((key, t, end if rng.random() < 0.8 else None, f"{key}@{t:%Y%m%d}"))
+            t = end
+        for i in range(40):
+            events.append((key * 100 + i, key, base + dt.timedelta(days=rng.randint(-30, 2600), hours=rng.randint(0, 23))))
+    for months in (1000, 6):
+        ev = spark.createDataFrame(events, "id bigint, k bigint, ts timestamp")
+        st = spark.createDataFrame(states, "k bigint, s timestamp, e timestamp, v string")
+        got = {r.id: r.v for r in asof_states(ev, "id", ["k"], "ts", st, ["k"], "s", "e", ["v"], max_months=months).collect()}
+        for eid, k, ts in events:
+            cover = [(s, v) for kk, s, e, v in states if kk == k and s <= ts and (e is None or ts < e)]
+            want = max(cover)[1] if cover else None
+            assert got[eid] == want, (eid, months)
