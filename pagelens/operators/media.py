@@ -36,7 +36,7 @@ def parse_media_path(df: DataFrame) -> DataFrame:
     kind = F.regexp_extract(p, MEDIA_PATH, 1)
     derived = F.regexp_extract(p, MEDIA_PATH, 3)
     base = F.try_url_decode(F.regexp_replace(F.regexp_extract(p, MEDIA_PATH, 2), r"\+", "%2B"))
-    width = F.when(kind == "thumb", F.regexp_extract(derived, r"^(?:[a-z]+-)?([0-9]+)px-", 1).try_cast("int"))
+    width = F.when(kind == "thumb", F.regexp_extract(derived, r"([0-9]+)px-", 1).try_cast("int"))
     height = F.when(kind == "transcoded", F.regexp_extract(derived, r"\.([0-9]+)p\.[^.]+$", 1).try_cast("int"))
     ext = F.lower(F.regexp_extract(base, r"\.([^.]+)$", 1))
     cls = F.lit("other")

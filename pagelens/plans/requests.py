@@ -427,7 +427,7 @@ WITH r0 AS (SELECT *, regexp_extract(uri_path, '^/media/[^/]+/(?:(thumb|transcod
             WHERE uri_host = 'upload.media.example' AND starts_with(uri_path, '/media/')
               AND (http_status = '200' OR coalesce(http_status = '206' AND starts_with(range, 'bytes=0-') AND range <> 'bytes=0-0', false))),
 mr AS (SELECT *, url_decode(replace(b, '+', '%2B')) AS base_name, CASE WHEN k = '' THEN 'original' ELSE k END AS kind,
-              CASE WHEN k = 'thumb' THEN try_cast(regexp_extract(dv, '^(?:[a-z]+-)?([0-9]+)px-', 1) AS INTEGER) END AS w,
+              CASE WHEN k = 'thumb' THEN try_cast(regexp_extract(dv, '([0-9]+)px-', 1) AS INTEGER) END AS w,
               CASE WHEN k = 'transcoded' THEN try_cast(regexp_extract(dv, '\\.([0-9]+)p\\.[^.]+$', 1) AS INTEGER) END AS h,
               lower(regexp_extract(url_decode(replace(b, '+', '%2B')), '\\.([^.]+)$', 1)) AS file_type
        FROM r0),

@@ -335,3 +335,17 @@ def test_asof_lookup_matches_brute_force_over_long_ranges(spark):
             cover = [(s, v) for kk, s, e, v in states if kk == k and s <= ts and (e is None or ts < e)]
             want = max(cover)[1] if cover else None
             assert got[eid] == want, (eid, months)
+
+
+def test_media_path_parsing(spark):
+    paths = ["/media/commons/a/ab/F%C3%A9e.jpg", "/media/commons/thumb/a/ab/Doc.pdf/page1-320px-Doc.pdf.jpg",
+             "/media/commons/thumb/a/ab/P.png/1200px-P.png", "/media/commons/transcoded/a/ab/V.webm/V.webm.480p.webm",
+             "/media/commons/transcoded/a/ab/S.ogg/S.ogg.mp3"]
+    df = spark.createDataFrame([(p,) for p in paths], "uri_path string")
+    got = {r.uri_path: (r.base_name, r._kind, r._width, r._height, r.media_classification)
+           for r in media.parse_media_path(df).collect()}
+    assert got[paths[0]] == ("Fée.jpg", "original", None, None, "image")
+    assert got[paths[1]] == ("Doc.pdf", "thumb", 320, None, "document")
+    assert got[paths[2]][2] == 1200
+    assert got[paths[3]][1:4] == ("transcoded", None, 480)
+    assert got[paths[4]][1:4] == ("transcoded", None, None)
