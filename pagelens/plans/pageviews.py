@@ -389,3 +389,13 @@ SELECT dt, metric, value, baseline, deviation, deviation > 10 AS is_anomaly FROM
 """
 
 ORACLE["metric_anomalies"] = METRIC_ANOMALIES_SQL
+
+
+def pageview_cube_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly title-less page views with family and namespace facts."""
+    return traffic.pageview_cube(_pv(spark, base), read_table(spark, base, "wiki_namespaces"), "hour")
+
+
+PAGEVIEW_CUBE_HOURLY_SQL = PAGEVIEW_CUBE_DAILY_SQL.replace(
+    "SELECT make_date(year, month, day) AS date,", "SELECT make_timestamp(year, month, day, hour, 0, 0) AS hour,")
+ORACLE["pageview_cube_hourly"] = PAGEVIEW_CUBE_HOURLY_SQL
