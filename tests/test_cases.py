@@ -1,4 +1,7 @@
-"""Hand-worked cases for thresholds, ties and NULL rules, on rows built by each test."""
+"""Hand-worked cases for thresholds, ties and NULL rules, on rows built by each test.
+
+All addresses, agents, titles and users in these rows are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Output steps: reruns replace partitions, published folders are written once, gates and reports."""
+"""Output steps: reruns replace partitions, published folders are written once, gates and reports.
+
+The rows written here are made up for the tests.
+"""
 
 import os
 import tempfile

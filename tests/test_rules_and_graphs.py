@@ -1,4 +1,7 @@
-"""Rule-based refinement, graph walks, privacy steps, anomaly flags and retention, on rows built here."""
+"""Rule-based refinement, graph walks, privacy steps, anomaly flags and retention, on rows built here.
+
+All hosts, agents, addresses and referrers in these rows are made up for the tests.
+"""
 
 import datetime as dt
 
