@@ -97,14 +97,15 @@ def date_layout(uniques: DataFrame) -> DataFrame:
                           *[c for c in uniques.columns if c not in DAY_COLS])
 
 
-def app_uniques(requests: DataFrame) -> DataFrame:
-    """Daily distinct app installs per platform from app content requests."""
+def app_uniques(requests: DataFrame, grain: str = "daily") -> DataFrame:
+    """Distinct app installs per platform and day (or month) from app content requests."""
     from pagelens.functions.columns import url_param
     rows = requests.filter((F.col("access_method") == "mobile app")
                            & F.col("uri_path").startswith("/api/rest_v1/page/") & F.col("ts").isNotNull())
     install = F.coalesce(F.col("x_analytics_map")["app_uuid"], url_param("uri_query", "appInstallID"))
     ua = F.col("user_agent")
     platform = F.when(ua.contains("iOS") | ua.contains("iPhone"), "iOS").otherwise("Android")
-    return (rows.select(F.to_date("ts").alias("date"), platform.alias("platform"), install.alias("_id"))
+    period = F.to_date("ts") if grain == "daily" else F.trunc(F.to_date("ts"), "month")
+    return (rows.select(period.alias("date"), platform.alias("platform"), install.alias("_id"))
             .filter(F.col("_id").isNotNull())
             .groupBy("date", "platform").agg(F.count_distinct("_id").alias("unique_count")))

@@ -738,3 +738,13 @@ FROM p
 
 ORACLE["mediarequest_backfill"] = MEDIAREQUEST_BACKFILL_SQL
 ORACLE["actor_signatures"] = ACTOR_SIGNATURES_SQL
+
+
+def mobile_app_uniques_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly distinct app installs per platform (date is the month's first day)."""
+    return devices.app_uniques(_wr(spark, base), "monthly")
+
+
+MOBILE_APP_UNIQUES_MONTHLY_SQL = MOBILE_APP_UNIQUES_SQL.replace(
+    "SELECT CAST(ts AS DATE) AS date,", "SELECT CAST(date_trunc('month', CAST(ts AS DATE)) AS DATE) AS date,")
+ORACLE["mobile_app_uniques_monthly"] = MOBILE_APP_UNIQUES_MONTHLY_SQL

@@ -77,9 +77,33 @@ def replace_period(new_rows: DataFrame, existing: DataFrame | None, period_cond:
     return merged.sparkSession.read.parquet(staged)
 
 
-def write_serving_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append serving rows to a key-value style table."""
-    df.write.mode("append").format(fmt).save(path)
+def serving_rows(df: DataFrame, constants: dict[str, str] | None = None, granularity: str | None = None,
+                 stamp_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Add constant key columns, a granularity and a ``yyyyMMddHH`` stamp built from period columns.
+
+    ``stamp_cols`` are (year, month[, day[, hour]]) columns; missing parts are
+    written as 01 for days and 00 for hours.
+    """
+    out = df
+    for name, value in (constants or {}).items():
+        out = out.withColumn(name, F.lit(value))
+    if granularity:
+        out = out.withColumn("granularity", F.lit(granularity))
+    if stamp_cols:
+        parts = list(stamp_cols) + [None] * (4 - len(stamp_cols))
+        year, month, day, hour = parts
+        out = out.withColumn("timestamp", F.format_string(
+            "%04d%02d%02d%02d", F.col(year), F.col(month),
+            F.col(day) if day else F.lit(1), F.col(hour) if hour else F.lit(0)))
+    return out
+
+
+def write_serving_rows(df: DataFrame, table: str) -> None:
+    """Append serving rows to a key-value style catalog table (created on first write)."""
+    if df.sparkSession.catalog.tableExists(table):
+        df.write.insertInto(table)
+    else:
+        df.write.format("parquet").saveAsTable(table)
 
 
 def upsert_report(old: DataFrame | None, new: DataFrame, period_col: str, sort_by: list[str]) -> DataFrame:

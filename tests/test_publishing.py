@@ -98,3 +98,13 @@ def test_avro_reader_reports_a_missing_connector(spark):
         return
     except Exception as exc:
         assert "avro" not in str(exc).lower() or "path" in str(exc).lower()
+
+
+def test_serving_rows_get_keys_and_stamp(spark):
+    df = spark.createDataFrame([(2026, 3, 1, 7)], "year int, month int, day int, views bigint")
+    out = sinks.serving_rows(df, {"agent": "user"}, "daily", ("year", "month", "day")).first()
+    assert (out.agent, out.granularity, out.timestamp) == ("user", "daily", "2026030100")
+    table = f"serving_{uuid.uuid4().hex}"
+    sinks.write_serving_rows(df, table)
+    sinks.write_serving_rows(df, table)
+    assert spark.table(table).count() == 2
