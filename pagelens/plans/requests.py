@@ -748,3 +748,29 @@ def mobile_app_uniques_monthly(spark: SparkSession, base: str) -> DataFrame:
 MOBILE_APP_UNIQUES_MONTHLY_SQL = MOBILE_APP_UNIQUES_SQL.replace(
     "SELECT CAST(ts AS DATE) AS date,", "SELECT CAST(date_trunc('month', CAST(ts AS DATE)) AS DATE) AS date,")
 ORACLE["mobile_app_uniques_monthly"] = MOBILE_APP_UNIQUES_MONTHLY_SQL
+
+
+CLICKSTREAM_MONTHLY_SQL = """
+WITH p AS (SELECT DISTINCT regexp_replace(hostname, '\\.[^.]*$', '') AS project FROM wiki_namespaces
+           WHERE database_group = 'pedia'),
+r AS (SELECT w.*, pageview_info['project'] AS project,
+             nullif(lower(regexp_extract(referer, '^[a-zA-Z][a-zA-Z0-9+.-]*://([^/:?#]+)', 1)), '') AS h,
+             regexp_extract(referer, '^[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*(/[^?#]*)', 1) AS rp
+      FROM webrequest w WHERE is_pageview AND agent_type = 'user' AND pageview_info['page_title'] IS NOT NULL
+        AND pageview_info['project'] IN (SELECT project FROM p)),
+k AS (SELECT *, coalesce(referer_class = 'internal' AND regexp_replace(replace(h, '.m.', '.'), '\\.[^.]*$', '') = project
+                         AND starts_with(rp, '/wiki/'), false) AS article FROM r),
+t AS (SELECT printf('%04d-%02d', year, month) AS month, project,
+             CASE WHEN article THEN CASE WHEN NOT regexp_matches(substr(rp, 7), '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+                                         THEN replace(url_decode(replace(substr(rp, 7), '+', '%2B')), ' ', '_') END
+                  WHEN referer_class = 'internal' THEN 'other-internal'
+                  WHEN referer_class = 'external (search engine)' THEN 'other-search'
+                  WHEN starts_with(referer_class, 'external') THEN 'other-external'
+                  WHEN referer_class = 'none' THEN 'other-empty' ELSE 'other-other' END AS prev,
+             pageview_info['page_title'] AS curr,
+             CASE WHEN article THEN 'link' WHEN starts_with(referer_class, 'external') THEN 'external' ELSE 'other' END AS type
+      FROM k)
+SELECT month, project, prev, curr, type, count(*) AS n FROM t GROUP BY ALL HAVING count(*) >= 10
+"""
+
+ORACLE["clickstream_monthly"] = CLICKSTREAM_MONTHLY_SQL
