@@ -85,3 +85,51 @@ GROUP BY 1, 3
 SNAPSHOT_TO_EDIT_METRICS_SQL = _edit_metrics_sql()
 
 ORACLE = {"snapshot_to_edit_metrics": SNAPSHOT_TO_EDIT_METRICS_SQL}
+
+
+def _top_lists_sql() -> str:
+    from pagelens.plans.raw_log import DATA_LOSS_ALARMS_SQL
+    from pagelens.plans.requests import ACTOR_LABELS_SQL, _POPULATION_SQL
+    labels = ACTOR_LABELS_SQL.replace("FROM webrequest WHERE", "FROM gated WHERE")
+    return f"""
+WITH alarms AS ({DATA_LOSS_ALARMS_SQL}),
+gated AS (SELECT * FROM webrequest w WHERE NOT EXISTS (
+            SELECT 1 FROM alarms a WHERE a.webrequest_source = w.webrequest_source AND a.year = w.year
+              AND a.month = w.month AND a.day = w.day AND a.hour = w.hour)),
+auto AS (SELECT DISTINCT ip, user_agent, accept_language, domain, year, month, day, hour FROM ({labels})
+         WHERE label = 'automated'),
+gp AS (SELECT *, {_POPULATION_SQL.replace(chr(10), ' ')} AS in_pop FROM gated),
+v AS (SELECT g.*, CASE WHEN g.in_pop AND a.year IS NOT NULL THEN 'automated' ELSE g.agent_type END AS agent
+      FROM gp g LEFT JOIN auto a ON g.ip IS NOT DISTINCT FROM a.ip AND g.user_agent IS NOT DISTINCT FROM a.user_agent
+        AND g.accept_language IS NOT DISTINCT FROM a.accept_language AND lower(g.uri_host) IS NOT DISTINCT FROM a.domain
+        AND g.year = a.year AND g.month = a.month AND g.day = a.day AND g.hour = a.hour
+      WHERE g.is_pageview AND g.pageview_info['project'] IS NOT NULL AND g.pageview_info['project'] <> ''),
+pv AS (SELECT year, month, day, pageview_info['project'] AS project, pageview_info['page_title'] AS page_title,
+              access_method, agent, count(*) AS view_count FROM v GROUP BY ALL),
+r AS (SELECT * FROM pv WHERE agent = 'user' AND page_title <> '-'),
+s AS (SELECT year, month, day, project, access_method AS access, page_title AS article, sum(view_count) AS views
+      FROM r GROUP BY ALL
+      UNION ALL
+      SELECT year, month, day, project, 'all-access', page_title, sum(view_count) FROM r GROUP BY ALL),
+k AS (SELECT *, rank() OVER (PARTITION BY year, month, day, project, access ORDER BY views DESC) AS rank,
+             count(*) OVER (PARTITION BY year, month, day, project, access, views) AS ties FROM s),
+top AS (SELECT * FROM k WHERE rank + ties - 1 <= 1000),
+lists AS (SELECT 'top_articles' AS product, make_date(year, month, day) AS day, project, access, 'user' AS agent,
+                 to_json(list(struct_pack(article := article, views := views, rank := CAST(rank AS INTEGER))
+                              ORDER BY rank, article)) AS payload
+          FROM top GROUP BY year, month, day, project, access),
+tot AS (SELECT year, month, day,
+               CASE WHEN grouping(project) = 1 THEN 'all-projects' ELSE project END AS project,
+               CASE WHEN grouping(access_method) = 1 THEN 'all-access' ELSE replace(access_method, ' ', '-') END AS access,
+               CASE WHEN grouping(agent) = 1 THEN 'all-agents' ELSE agent END AS agent, sum(view_count) AS views
+        FROM pv GROUP BY GROUPING SETS ((year, month, day, project, access_method, agent), (year, month, day, project, access_method),
+          (year, month, day, project, agent), (year, month, day, access_method, agent), (year, month, day, project),
+          (year, month, day, access_method), (year, month, day, agent), (year, month, day)))
+SELECT product, day, project, access, agent, CAST(payload AS VARCHAR) AS payload FROM lists
+UNION ALL
+SELECT 'project_totals', make_date(year, month, day), project, access, agent, CAST(views AS VARCHAR) FROM tot
+"""
+
+
+REQUEST_LOG_TO_TOP_LISTS_SQL = _top_lists_sql()
+ORACLE["request_log_to_top_lists"] = REQUEST_LOG_TO_TOP_LISTS_SQL
