@@ -323,3 +323,37 @@ FROM s LEFT JOIN c ON c.wiki_db = s.wiki_db AND c.user_id = s.user_id
 
 ORACLE["page_history_rebuild"] = PAGE_HISTORY_REBUILD_SQL
 ORACLE["user_history_rebuild"] = USER_HISTORY_REBUILD_SQL
+
+
+def _reduced_sql() -> str:
+    digests = []
+    for entity, key in (("user_digest", "CASE WHEN event_user_id IS NOT NULL THEN CAST(event_user_id AS VARCHAR) "
+                                        "ELSE event_user_text END"),
+                        ("page_digest", "CAST(page_id AS VARCHAR)")):
+        for period, length in (("daily", 10), ("monthly", 7)):
+            digests.append(f"""
+SELECT wiki_db, '{entity}' AS event_entity, '{period}' AS event_type, CAST(NULL AS VARCHAR) AS event_timestamp,
+       CASE WHEN grouping(user_type) = 1 THEN 'all' ELSE user_type END AS user_type,
+       CASE WHEN grouping(page_type) = 1 THEN 'all' ELSE page_type END AS page_type,
+       sum(b) AS text_bytes_diff, period, sum(n) AS edits
+FROM (SELECT wiki_db, substr(event_timestamp, 1, {length}) AS period, k, user_type, page_type, count(*) AS n,
+             sum(revision_text_bytes_diff) AS b
+      FROM (SELECT *, {key} AS k FROM ev WHERE event_entity = 'revision' AND event_type = 'create')
+      WHERE k IS NOT NULL GROUP BY ALL)
+GROUP BY GROUPING SETS ((wiki_db, period, k, user_type, page_type), (wiki_db, period, k, user_type),
+                        (wiki_db, period, k, page_type), (wiki_db, period, k))""")
+    return """
+WITH ev AS (SELECT *,
+    CASE WHEN coalesce(event_user_is_anonymous, false) THEN 'anonymous'
+         WHEN list_contains(coalesce(event_user_is_bot_by_historical, []::VARCHAR[]), 'group') THEN 'group_bot'
+         WHEN list_contains(coalesce(event_user_is_bot_by_historical, []::VARCHAR[]), 'name') THEN 'name_bot'
+         ELSE 'user' END AS user_type,
+    CASE WHEN coalesce(page_namespace_is_content, false) THEN 'content' ELSE 'non_content' END AS page_type
+  FROM edit_history WHERE NOT coalesce(revision_is_deleted_by_page_deletion, false) AND event_timestamp IS NOT NULL)
+SELECT wiki_db, event_entity, event_type, event_timestamp, user_type, page_type,
+       revision_text_bytes_diff AS text_bytes_diff, CAST(NULL AS VARCHAR) AS period, CAST(NULL AS BIGINT) AS edits FROM ev
+""" + "".join("UNION ALL" + d for d in digests)
+
+
+HISTORY_REDUCED_SQL = _reduced_sql()
+ORACLE["history_reduced"] = HISTORY_REDUCED_SQL
