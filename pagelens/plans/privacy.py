@@ -50,3 +50,25 @@ def pseudonymize_events(spark: SparkSession, base: str, secret: str = "salt-secr
     salts = privacy.period_salts(SALT_START, months_per_period, periods, secret, spark)
     return privacy.pseudonymize(ev, "event_time", ["ip_src", "ip_dst"], salts, SALT_START, months_per_period) \
         .withColumnRenamed("_period", "salt_period")
+
+
+PSEUDONYMIZE_EVENTS_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM stream_messages WHERE topic = 'netflow'),
+e AS (SELECT kafka_partition, kafka_offset,
+             try_cast(json_extract_string(value, '$.stamp_inserted') AS TIMESTAMP) AS event_time,
+             json_extract_string(value, '$.ip_src') AS ip_src, json_extract_string(value, '$.ip_dst') AS ip_dst,
+             CAST(json_extract(value, '$.bytes') AS BIGINT) AS bytes
+      FROM m WHERE json_valid(value)),
+p AS (SELECT *, CAST(floor(((year(event_time) - 2026) * 12 + month(event_time) - 1) / 2.0) AS INTEGER) AS salt_period
+      FROM e WHERE event_time IS NOT NULL),
+s AS (SELECT CAST(i AS INTEGER) AS salt_period,
+             sha256('salt-secret' || strftime(TIMESTAMP '2026-01-01 00:00:00' + to_months(CAST(i * 2 AS INTEGER)),
+                                              '%Y-%m-%d %H:%M:%S')) AS salt
+      FROM range(12) t(i))
+SELECT p.salt_period, kafka_partition, kafka_offset, event_time,
+       CASE WHEN s.salt IS NOT NULL THEN sha256(s.salt || ip_src) END AS ip_src,
+       CASE WHEN s.salt IS NOT NULL THEN sha256(s.salt || ip_dst) END AS ip_dst, bytes
+FROM p LEFT JOIN s ON s.salt_period = p.salt_period
+"""
+
+ORACLE = {"pseudonymize_events": PSEUDONYMIZE_EVENTS_SQL}
