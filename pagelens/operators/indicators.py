@@ -14,12 +14,19 @@ def _trend(yearly: DataFrame, year: int, value: str) -> DataFrame:
     return yearly.groupBy("country_code").agg(F.coalesce(F.when(before != 0, t), F.lit(1.0)).alias("trend"))
 
 
+def _weighted(usd: str):
+    """Cents times the trend (a multiple of 0.002), computed in decimals so halves of a cent round the same way."""
+    cents = F.round(F.col(usd), 2).cast("decimal(20,2)")
+    return F.round(cents * F.col("trend").cast("decimal(6,3)"), 2).cast("double")
+
+
 def grant_indicators(grants: DataFrame, year: int, affiliate_type: str = "affiliate") -> DataFrame:
     """Per country: annual and to-date grant sums and counts, and trend-weighted amounts, for all and affiliate grants.
 
     ``grants``: country_code, calendar_year, org_type, usd_over_grant_life.
     The historical count counts the years with grants, as the source
-    metric does; it is named for what it is.
+    metric does; it is named for what it is. Dollar amounts are published
+    rounded to cents.
     """
     out = None
     for prefix, rows in (("all", grants), ("affiliate", grants.filter(F.col("org_type") == affiliate_type))):
@@ -31,10 +38,12 @@ def grant_indicators(grants: DataFrame, year: int, affiliate_type: str = "affili
             F.sum(F.when(F.col("calendar_year") <= year, F.col("usd")).otherwise(0)).alias(f"{prefix}_to_date_usd"),
             F.sum(F.when(F.col("calendar_year") == year, F.col("n")).otherwise(0)).alias(f"{prefix}_annual_count"),
             F.count(F.when(F.col("calendar_year") <= year, 1)).alias(f"{prefix}_years_with_grants"))
+        usd = [f"{prefix}_annual_usd", f"{prefix}_to_date_usd"]
         agg = agg.join(trend, "country_code").select(
-            "*", (F.col(f"{prefix}_annual_usd") * F.col("trend")).alias(f"{prefix}_annual_weighted_usd"),
-            (F.col(f"{prefix}_to_date_usd") * F.col("trend")).alias(f"{prefix}_to_date_weighted_usd")
-        ).withColumnRenamed("trend", f"{prefix}_trend")
+            "country_code", *[F.round(c, 2).alias(c) for c in usd], f"{prefix}_annual_count",
+            f"{prefix}_years_with_grants", F.col("trend").alias(f"{prefix}_trend"),
+            _weighted(f"{prefix}_annual_usd").alias(f"{prefix}_annual_weighted_usd"),
+            _weighted(f"{prefix}_to_date_usd").alias(f"{prefix}_to_date_weighted_usd"))
         out = agg if out is None else out.join(agg, "country_code", "full")
     return out
 

@@ -54,8 +54,9 @@ def user_states(history: DataFrame, users: DataFrame) -> DataFrame:
                   .alias("user_groups_historical"),
                   F.coalesce("event_user_is_bot_by_historical", F.array().cast("array<string>"))
                   .alias("is_bot_by_historical")))
-    w = Window.partitionBy("wiki_db", "user_id").orderBy(F.col("_ts").asc_nulls_first(), "event_type",
-                                                          "user_text_historical")
+    w = Window.partitionBy("wiki_db", "user_id").orderBy(
+        F.col("_ts").asc_nulls_first(), "event_type", "user_text_historical",
+        F.array_join("user_groups_historical", ","), F.array_join("is_bot_by_historical", ","))
     current = (users.filter(F.col("end_timestamp").isNull())
                .select("wiki_db", "user_id", "user_text", "created_by_self")
                .dropDuplicates(["wiki_db", "user_id"]))

@@ -311,7 +311,8 @@ WITH e AS (SELECT wiki_db, event_user_id AS user_id, try_cast(event_timestamp AS
                   coalesce(event_user_is_bot_by_historical, []::VARCHAR[]) AS is_bot_by_historical
            FROM edit_history WHERE event_entity = 'user' AND event_user_id IS NOT NULL),
 s AS (SELECT *, lead(ts) OVER (PARTITION BY wiki_db, user_id ORDER BY ts ASC NULLS FIRST, event_type,
-                                             user_text_historical) AS te FROM e),
+                                             user_text_historical, array_to_string(user_groups_historical, ','),
+                                             array_to_string(is_bot_by_historical, ',')) AS te FROM e),
 c AS (SELECT DISTINCT ON (wiki_db, user_id) wiki_db, user_id, user_text, created_by_self FROM user_history
       WHERE end_timestamp IS NULL)
 SELECT s.wiki_db, s.user_id, coalesce(c.user_text, s.user_text_historical) AS user_text, s.user_text_historical,
