@@ -56,7 +56,10 @@ def asof_states(events: DataFrame, event_id: str, keys: list[str], ts_col: str,
     j = e.join(s, cond, "left")
     # Partitioned by the join keys as well, so the window reuses the join's
     # partitioning instead of shuffling every event again.
-    w = Window.partitionBy(*[e[k] for k in keys], e["_em"], e[event_id]).orderBy(F.col("_s").desc_nulls_last())
+    # Latest start wins; among equal starts the longer state, then the state values as text.
+    tiebreak = F.concat_ws("\u0001", *[F.col(f"_v_{v}").cast("string") for v in values])
+    w = Window.partitionBy(*[e[k] for k in keys], e["_em"], e[event_id]).orderBy(
+        F.col("_s").desc_nulls_last(), F.col("_e").desc_nulls_first(), tiebreak.desc())
     j = j.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") == 1)
     out = j.select(*[e[c] for c in events.columns], *[F.col(f"_v_{v}").alias(v) for v in values])
     return out

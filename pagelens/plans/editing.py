@@ -319,7 +319,9 @@ g AS (SELECT c.cuc_id, g.country_code, g.network_origin,
              row_number() OVER (PARTITION BY c.cuc_id ORDER BY g.range_end - g.range_start, g.range_start DESC) AS k
       FROM c JOIN geo_ranges g ON c.n BETWEEN g.range_start AND g.range_end),
 u AS (SELECT c.cuc_id, h.is_bot_by_historical,
-             row_number() OVER (PARTITION BY c.cuc_id ORDER BY try_cast(h.start_timestamp AS TIMESTAMP) DESC NULLS LAST) AS k
+             row_number() OVER (PARTITION BY c.cuc_id ORDER BY try_cast(h.start_timestamp AS TIMESTAMP) DESC NULLS LAST,
+                                try_cast(h.end_timestamp AS TIMESTAMP) DESC NULLS FIRST,
+                                coalesce(CAST(h.is_bot_by_historical AS VARCHAR), '') DESC) AS k
       FROM c JOIN user_history h ON h.wiki_db = c.wiki_db AND h.user_id = c.cuc_user
         AND (h.start_timestamp IS NULL OR try_cast(h.start_timestamp AS TIMESTAMP) <= c.ts)
         AND (h.end_timestamp IS NULL OR c.ts < try_cast(h.end_timestamp AS TIMESTAMP))),
