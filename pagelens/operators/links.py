@@ -46,7 +46,8 @@ def item_page_links(entities: DataFrame, page_states: DataFrame, namespaces: Dat
     titles become underscores.
     """
     w = Window.partitionBy("wiki_db", "page_id").orderBy(F.col("start_timestamp").desc_nulls_last(),
-                                                          F.col("caused_by_event_type").desc())
+                                                          F.col("caused_by_event_type").desc(),
+                                                          F.col("page_title_historical").desc())
     latest = (page_states.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
               .filter(~F.coalesce(F.col("page_is_deleted"), F.lit(False))))
     ns = namespaces.select(F.col("dbname").alias("wiki_db"), F.col("namespace").alias("page_namespace_historical"),

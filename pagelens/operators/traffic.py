@@ -219,7 +219,7 @@ def app_session_metrics(requests: DataFrame, start: str, end: str, gap_seconds:
     micros = F.unix_micros("ts")
     partial = rows.groupBy("user", F.date_trunc("hour", "ts").alias("_h"), F.session_window("ts", gap).alias("_s")).agg(
         F.count(F.lit(1)).alias("_views"), F.min(micros).alias("_first"), F.max(micros).alias("_last"),
-        F.min_by("_os", "ts").alias("_os"))
+        F.min_by("_os", F.struct("ts", "_os")).alias("_os"))
     w = Window.partitionBy("user").orderBy("_first")
     gap_us = gap_seconds * 1000000
     merged = (partial.withColumn("_new", F.when(F.col("_first") - F.lag("_last").over(w) <= gap_us, 0).otherwise(1))

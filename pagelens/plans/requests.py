@@ -388,7 +388,7 @@ g AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY u ORDER BY ts) IS NULL
                        OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY u ORDER BY ts)) > 1800000000 THEN 1 ELSE 0 END AS n
       FROM r),
 s1 AS (SELECT *, sum(n) OVER (PARTITION BY u ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid,
-              first_value(o) OVER (PARTITION BY u ORDER BY ts) AS os FROM g),
+              first_value(o) OVER (PARTITION BY u ORDER BY ts, o) AS os FROM g),
 s AS (SELECT u, os, sid, count(*) AS views, (epoch_us(max(ts)) - epoch_us(min(ts))) / 1000000.0 AS len FROM s1 GROUP BY ALL),
 v AS (SELECT os, 'sessions_per_user' AS metric, CAST(count(*) AS DOUBLE) AS v FROM s GROUP BY u, os
       UNION ALL SELECT os, 'pageviews_per_session', CAST(views AS DOUBLE) FROM s
