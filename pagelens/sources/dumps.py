@@ -27,7 +27,8 @@ def load_revision_dump(spark: SparkSession, path: str, wiki_db: str | None = Non
     """Parse XML page dumps (one ``<page>`` per row tag) into one row per revision.
 
     Works for full-history and current-only dumps. Hidden parts (a
-    ``deleted`` attribute) become flags with NULL content.
+    ``deleted`` attribute) become flags with NULL content; an empty hash
+    element is an unknown (NULL) hash.
     """
     pages = (spark.read.format("xml").option("rowTag", "page").option("attributePrefix", "_")
              .option("valueTag", "_VALUE").schema(PAGE_DUMP_SCHEMA).load(path))
@@ -46,7 +47,7 @@ def load_revision_dump(spark: SparkSession, path: str, wiki_db: str | None = Non
         r["comment"]["_VALUE"].alias("revision_comment"), r["comment"]["_deleted"].isNotNull().alias("comment_hidden"),
         r["text"]["_VALUE"].alias("revision_text"), r["text"]["_bytes"].alias("revision_text_bytes"),
         r["text"]["_deleted"].isNotNull().alias("text_hidden"),
-        r["sha1"].alias("revision_text_sha1"), r["model"].alias("revision_content_model"),
+        F.nullif(r["sha1"], F.lit("")).alias("revision_text_sha1"), r["model"].alias("revision_content_model"),
         r["format"].alias("revision_content_format"),
     )
 
