@@ -44,7 +44,7 @@ def user_states(history: DataFrame, users: DataFrame) -> DataFrame:
 
     Each user event (creation, rename, group change) starts a state that lasts
     until the user's next event. The current name and the way the account was
-    made come from the user table's open state.
+    made come from the user table's open state (the latest one, if several).
     """
     ev = (history.filter((F.col("event_entity") == "user") & F.col("event_user_id").isNotNull())
           .select("wiki_db", F.col("event_user_id").alias("user_id"),
@@ -58,8 +58,11 @@ def user_states(history: DataFrame, users: DataFrame) -> DataFrame:
         F.col("_ts").asc_nulls_first(), "event_type", "user_text_historical",
         F.array_join("user_groups_historical", ","), F.array_join("is_bot_by_historical", ","))
     current = (users.filter(F.col("end_timestamp").isNull())
-               .select("wiki_db", "user_id", "user_text", "created_by_self")
-               .dropDuplicates(["wiki_db", "user_id"]))
+               .groupBy("wiki_db", "user_id")
+               .agg(F.max_by(F.struct("user_text", "created_by_self"),
+                             F.struct(F.coalesce("start_timestamp", F.lit("")), "user_text", "created_by_self"))
+                    .alias("_c"))
+               .select("wiki_db", "user_id", "_c.user_text", "_c.created_by_self"))
     states = ev.withColumn("_end", F.lead("_ts").over(w)).join(current, ["wiki_db", "user_id"], "left")
     return states.select(
         "wiki_db", "user_id", F.coalesce("user_text", "user_text_historical").alias("user_text"),

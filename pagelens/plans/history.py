@@ -313,8 +313,10 @@ WITH e AS (SELECT wiki_db, event_user_id AS user_id, try_cast(event_timestamp AS
 s AS (SELECT *, lead(ts) OVER (PARTITION BY wiki_db, user_id ORDER BY ts ASC NULLS FIRST, event_type,
                                              user_text_historical, array_to_string(user_groups_historical, ','),
                                              array_to_string(is_bot_by_historical, ',')) AS te FROM e),
-c AS (SELECT DISTINCT ON (wiki_db, user_id) wiki_db, user_id, user_text, created_by_self FROM user_history
-      WHERE end_timestamp IS NULL)
+c AS (SELECT wiki_db, user_id,
+             arg_max(user_text, (coalesce(start_timestamp, ''), user_text, created_by_self)) AS user_text,
+             arg_max(created_by_self, (coalesce(start_timestamp, ''), user_text, created_by_self)) AS created_by_self
+      FROM user_history WHERE end_timestamp IS NULL GROUP BY ALL)
 SELECT s.wiki_db, s.user_id, coalesce(c.user_text, s.user_text_historical) AS user_text, s.user_text_historical,
        s.user_groups_historical, s.is_bot_by_historical, coalesce(c.created_by_self, false) AS created_by_self,
        strftime(ts, '%Y-%m-%d %H:%M:%S') || '.0' AS start_timestamp, strftime(te, '%Y-%m-%d %H:%M:%S') || '.0' AS end_timestamp,
