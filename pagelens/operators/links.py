@@ -12,13 +12,17 @@ def most_transcluded(template_links: DataFrame, targets: DataFrame, n: int = 500
     ``template_links`` has ``(from_page, target_id)``; ``targets`` has
     ``(target_id, namespace, title)``. Counting is a distributed aggregation;
     only the final ``n`` rows (a fixed bound) are gathered into the list.
+    Unknown titles sort last and are written as JSON nulls.
     """
     counts = template_links.groupBy("target_id").agg(F.count_distinct("from_page").alias("value"))
-    top = counts.join(targets, "target_id").orderBy(F.col("value").desc(), F.col("namespace"), F.col("title")).limit(n)
+    top = (counts.join(targets, "target_id")
+           .orderBy(F.col("value").desc(), F.col("namespace").asc_nulls_last(), F.col("title").asc_nulls_last())
+           .limit(n))
     item = F.struct(F.col("value"), F.col("namespace"), F.col("title"))
-    return top.agg(F.to_json(F.transform(
-        F.array_sort(F.collect_list(F.struct(-F.col("value"), F.col("namespace"), F.col("title"), item.alias("i")))),
-        lambda x: x["i"])).alias("results"))
+    key = F.struct(-F.col("value"), F.col("namespace").isNull(), F.col("namespace"), F.col("title").isNull(),
+                   F.col("title"), item.alias("i"))
+    return top.agg(F.to_json(F.transform(F.array_sort(F.collect_list(key)), lambda x: x["i"]),
+                             {"ignoreNullFields": "false"}).alias("results"))
 
 
 def content_gap_rows(gaps: DataFrame, metrics: list[str]) -> DataFrame:
