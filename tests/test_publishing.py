@@ -108,3 +108,10 @@ def test_serving_rows_get_keys_and_stamp(spark):
     sinks.write_serving_rows(df, table)
     sinks.write_serving_rows(df, table)
     assert spark.table(table).count() == 2
+
+
+def test_scale_conf_sizes_partitions():
+    from pagelens.session import scale_conf
+    conf = scale_conf(100 * 1024 ** 4, executor_cores=4000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert scale_conf(1024, executor_cores=8)["spark.sql.shuffle.partitions"] == "8"
