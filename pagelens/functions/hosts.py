@@ -21,12 +21,12 @@ def normalize_host(host: str | Column) -> Column:
     parts = F.split(h, r"\.")
     n = F.size(parts)
     valid = h.isNotNull() & (h != "-") & (n >= 3)
-    family = F.element_at(parts, -2)
+    family = F.try_element_at(parts, F.lit(-2))
     return F.struct(
         F.when(valid, family).alias("project_class"),
-        F.when(valid, F.element_at(parts, 1)).alias("project"),
+        F.when(valid, F.try_element_at(parts, F.lit(1))).alias("project"),
         F.when(valid, F.slice(parts, 2, n - 3)).otherwise(F.array().cast("array<string>")).alias("qualifiers"),
-        F.when(valid, F.element_at(parts, -1)).alias("tld"),
+        F.when(valid, F.try_element_at(parts, F.lit(-1))).alias("tld"),
         F.when(valid, family).alias("project_family"),
     )
 

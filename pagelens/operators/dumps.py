@@ -89,9 +89,9 @@ def expand_codes(dump: DataFrame, code_col: str = "code") -> DataFrame:
     suffixes give a NULL project and the row is dropped.
     """
     parts = F.split(F.col(code_col), r"\.")
-    lang = F.element_at(parts, 1)
+    lang = F.try_element_at(parts, F.lit(1))
     mobile = F.array_contains(parts, "m") | F.array_contains(parts, "mw")
-    suffix = F.element_at(F.filter(parts, lambda p: ~p.isin("m", "mw")), -1)
+    suffix = F.try_element_at(F.filter(parts, lambda p: ~p.isin("m", "mw")), F.lit(-1))
     n_rest = F.size(F.filter(parts, lambda p: ~p.isin("m", "mw")))
     inverse = {v.lstrip("."): k for k, v in LEGACY_FAMILY_SUFFIX.items() if v}
     family = F.when(n_rest == 1, F.lit("pedia"))

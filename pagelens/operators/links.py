@@ -111,7 +111,7 @@ def category_article_views(paths: DataFrame, image_links: DataFrame, pages: Data
     file's first path (shortest, then smallest).
     """
     usage = _file_usage(paths, image_links, pages, views)
-    first = _first_paths(paths).select(F.col("node").alias("file"), F.element_at("path", 2).alias("_direct"))
+    first = _first_paths(paths).select(F.col("node").alias("file"), F.try_element_at("path", F.lit(2)).alias("_direct"))
     ancestors = paths.select(F.col("node").alias("file"),
                              F.explode(F.slice("path", F.lit(2), F.size("path"))).alias("category")).distinct()
     j = usage.join(ancestors, "file").join(first, "file", "left")
@@ -159,7 +159,7 @@ def file_summary(paths: DataFrame, image_links: DataFrame, pages: DataFrame, vie
     usage = _file_usage(paths, image_links, pages, views)
     struct = paths.groupBy(F.col("node").alias("file")).agg(
         F.array_sort(F.collect_set("root")).alias("roots"),
-        F.array_sort(F.collect_set(F.element_at("path", 2))).alias("parents"))
+        F.array_sort(F.collect_set(F.try_element_at("path", F.lit(2)))).alias("parents"))
     use = usage.groupBy("file").agg(F.count_distinct("wiki_db").alias("wikis"),
                                     F.count_distinct(F.concat_ws("\u0001", "wiki_db", "page_title")).alias("articles"))
     out = struct.join(use, "file", "left").join(media_types, "file", "left")

@@ -186,8 +186,8 @@ def language_switches(requests: DataFrame) -> DataFrame:
     nh = F.col("normalized_host")
     rows = rows.select(F.to_date("ts").alias("date"), F.lower(nh["project_family"]).alias("project_family"),
                        F.lower(nh["project"]).alias("current_project"),
-                       F.when(ok, F.element_at(parts, 1)).alias("previous_project"),
-                       F.when(ok, F.element_at(parts, 2)).alias("_ref_family"))
+                       F.when(ok, F.try_element_at(parts, F.lit(1))).alias("previous_project"),
+                       F.when(ok, F.try_element_at(parts, F.lit(2))).alias("_ref_family"))
     rows = rows.filter((F.col("_ref_family") == F.col("project_family"))
                        & (F.col("previous_project") != F.col("current_project")))
     return (rows.groupBy("date", "project_family", "current_project", "previous_project")
