@@ -4,8 +4,9 @@ A text is parsed into phrases level by level. Deterministic coin tossing gives e
 label that depends on a few symbols before it only, and phrases start at local minima of the labels.
 So equal substrings are parsed alike, wherever they lie, but for a few symbols at their edges. A
 phrase's name is the hash of its symbols, and names are the symbols of the next level. The
-fingerprint keeps, for each of its slots, the smallest name that falls there among the phrases of
-the chosen level; the share of equal slots estimates how many phrases two texts have in common.
+fingerprint covers the two top levels, the lower one for short texts and small changes, the upper one
+for long texts. It keeps, for each of its slots, the smallest phrase name that falls there; the share
+of equal slots estimates how many phrases two texts have in common.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pagelens.llm.text import RangeHashes, mix, slices, utf8
 
 SLOTS, DIGITS = 64, 8
-LEVELS = 4
+LEVELS = 3
 _ABSENT = "." * DIGITS
 _BYTE_NAMES = mix(np.arange(1001, 1257, dtype=np.uint64))
 _LOWEST_BIT = np.array([(v & -v).bit_length() - 1 if v else 0 for v in range(256)], np.uint8)
@@ -59,11 +60,11 @@ def run_starts(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def phrases(column: pa.Array, levels: int = LEVELS) -> tuple[np.ndarray, np.ndarray]:
-    """Phrase names of the top level, and the text that each belongs to."""
+def phrases(column: pa.Array, levels: int = LEVELS) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each level: phrase names, and the text that each belongs to."""
     symbols, offsets = utf8(column)
     texts = np.flatnonzero(np.diff(offsets))
-    first = offsets[texts]
+    first, found = offsets[texts], []
     for level in range(levels if len(symbols) else 0):
         at = run_starts(symbols, first)
         size = np.diff(np.append(at, len(symbols)))
@@ -74,14 +75,16 @@ def phrases(column: pa.Array, levels: int = LEVELS) -> tuple[np.ndarray, np.ndar
         starts = phrase_starts(labels(symbols) if level else symbols, first)
         symbols = RangeHashes(names).of(starts, np.append(starts[1:], len(names)))
         first = np.searchsorted(starts, first)
-    return symbols, np.repeat(texts, np.diff(np.append(first, len(symbols))))
+        found.append((symbols, np.repeat(texts, np.diff(np.append(first, len(symbols))))))
+    return found
 
 
 def fingerprints(column: pa.Array) -> list[str]:
-    names, text = phrases(column)
-    slot = text * SLOTS + (names & np.uint64(SLOTS - 1)).astype(np.int64)
-    smallest = np.full(len(column) * SLOTS, 1 << 32, np.int64)
-    np.minimum.at(smallest, slot, (names >> np.uint64(32)).astype(np.int64))
+    """The fingerprint of each text, as hexadecimal digits; a slot without a phrase has points."""
+    smallest, half = np.full(len(column) * SLOTS, 1 << 32, np.int64), SLOTS // 2
+    for part, (names, text) in enumerate(phrases(column)[-2:]):
+        slot = text * SLOTS + part * half + (names & np.uint64(half - 1)).astype(np.int64)
+        np.minimum.at(smallest, slot, (names >> np.uint64(32)).astype(np.int64))
     digits = np.where(smallest < 1 << 32, smallest, 0).astype(">u4").tobytes().hex()
     size = SLOTS * DIGITS
     empty = smallest == 1 << 32

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelens.llm.text import RangeHashes, Words, as_whole, joined, slices, strings, utf8
+from pagelens.llm.text import SEPARATOR, RangeHashes, Words, as_whole, joined, slices, strings, utf8
 
 ANCHOR_WORDS = 8
 
@@ -113,13 +113,14 @@ def repeated_runs(docs: DataFrame, length: int, anchor: int) -> DataFrame:
     return runs.join(masks, ["seed", "run"]).select("_id", "_row", "first", "windows", "mask")
 
 
-def remove_repeats(docs: DataFrame, length: int = 35, key: str = "doc_id", text: str = "text", anchor: int = ANCHOR_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 35, key: str = "doc_id", text: str = "text", anchor: int = ANCHOR_WORDS, one_blank: bool = False) -> DataFrame:
     """Remove every word that lies in a run of ``length`` words found elsewhere in the table.
 
-    Returns the columns of ``docs`` with the kept words, joined by one space, as the text, and adds
-    ``n_words`` and ``n_removed`` (columns of these names are replaced). Words are what lies between
-    blanks, tabs and line breaks, unchanged. All windows are judged on the input. A null text has no
-    words and becomes empty. Repeated rows count as separate documents and so repeat each other.
+    Returns the columns of ``docs`` with the shortened text, and adds ``n_words`` and ``n_removed``
+    (columns of these names are replaced). Words are what lies between blanks, tabs and line breaks,
+    unchanged. A removed word takes the white space after it along; with ``one_blank`` the kept words
+    are joined by one blank instead. All windows are judged on the input. A null text has no words and
+    becomes empty, and so does one of white space only. Repeated rows count as separate documents and so repeat each other.
     At most 64 windows can share an anchor: ``length - anchor`` must stay below 64.
     """
     if not anchor <= length < anchor + 64:
@@ -143,16 +144,20 @@ def remove_repeats(docs: DataFrame, length: int = 35, key: str = "doc_id", text:
                 np.add.at(cover, hit, 1)
                 np.add.at(cover, hit + length, -1)
             kept = np.cumsum(cover[:-1]) == 0
-            # Each kept word brings the byte after it, made a blank; a text's last one loses it again.
             n_kept = np.add.reduceat(np.append(kept, False), words.first[:-1]) * (words.counts > 0) if len(words.counts) else words.counts
-            starts, ends = words.starts[kept], words.ends[kept]
-            padded = np.append(data, np.uint8(0x20))
-            out = joined(padded, starts, ends + 1)
-            size = ends - starts + 1
-            out[np.cumsum(size) - 1] = 0x20
-            last = np.cumsum(n_kept)[n_kept > 0] - 1
-            out = np.delete(out, np.cumsum(size)[last] - 1)
-            size[last] -= 1
+            # Each kept word brings what follows it, up to the next word.
+            starts = words.starts.copy()
+            opening = words.first[:-1][words.counts > 0]
+            starts[opening] = offsets[:-1][words.counts > 0]
+            ends = np.append(starts[1:], 0)
+            ends[words.first[1:][words.counts > 0] - 1] = offsets[1:][words.counts > 0]
+            if one_blank:
+                last = np.flatnonzero(kept)[np.cumsum(n_kept)[n_kept > 0] - 1]
+                starts, ends = words.starts, words.ends + 1
+                ends[last] -= 1
+                data = np.where(SEPARATOR[np.append(data, np.uint8(0x20))], np.uint8(0x20), np.append(data, np.uint8(0x20)))
+            size = ends[kept] - starts[kept]
+            out = joined(data, starts[kept], ends[kept])
             cuts = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(n_kept)])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_doc"), strings(out, cuts), pa.array(words.counts), pa.array(words.counts - n_kept)], ["_doc", "_text", "_words", "_removed"])
