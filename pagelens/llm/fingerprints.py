@@ -113,7 +113,8 @@ def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprin
 
 def likeness(one: Column, other: Column) -> Column:
     """Estimated share of common phrases, from 0 to 1: equal slots among those that either text fills."""
-    part = lambda c, i: F.substring(c, i * DIGITS + 1, DIGITS)
-    equal = sum(((part(one, i) == part(other, i)) & (part(one, i) != _ABSENT)).cast("int") for i in range(SLOTS))
-    filled = sum(((part(one, i) != _ABSENT) | (part(other, i) != _ABSENT)).cast("int") for i in range(SLOTS))
+    part = lambda c, i: F.substring(c, i * DIGITS + 1, F.lit(DIGITS))
+    slots = F.array(*[F.lit(i) for i in range(SLOTS)])
+    equal = F.size(F.filter(slots, lambda i: (part(one, i) == part(other, i)) & (part(one, i) != _ABSENT)))
+    filled = F.size(F.filter(slots, lambda i: (part(one, i) != _ABSENT) | (part(other, i) != _ABSENT)))
     return F.when(one == other, F.lit(1.0)).otherwise(equal / F.greatest(filled, F.lit(1)))
