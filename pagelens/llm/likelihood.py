@@ -41,7 +41,7 @@ class TokenShares:
     """What the corpus counts say: each token's input row, group and share of its group."""
 
     def __init__(self, counts: np.ndarray):
-        counts = counts + 1.0  # a bucket that no document fills keeps a small share
+        counts = counts + 0.01  # a bucket that no document fills keeps a small share
         order = np.argsort(-counts, kind="stable")
         size = len(counts)
         self.row = (OWN_ROWS + np.arange(size) % SHARED_ROWS).astype(np.int32)
@@ -125,7 +125,7 @@ def _shaped(flat: np.ndarray) -> dict[str, np.ndarray]:
     return {name: part.reshape(shape).astype(np.float32) for (name, shape), part in zip(SHAPES.items(), np.split(flat, cuts[:-1]))}
 
 
-def train_round(docs: DataFrame, shares: TokenShares, start: np.ndarray, rate: float) -> np.ndarray:
+def train_round(docs: DataFrame, shares: TokenShares, start: np.ndarray, rate: float, every: int = EVERY) -> np.ndarray:
     """Train a copy of the network in every task and return the average weights."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,8 +135,8 @@ def train_round(docs: DataFrame, shares: TokenShares, start: np.ndarray, rate: f
             text = TokenText(batch.column("text"))
             document = text.words.documents()
             # Each text starts at its own offset, so short ones are trained on as often as others.
-            offset = (mix(np.bincount(document, text.tokens, len(batch)).astype(np.uint64)) % np.uint64(EVERY)).astype(np.int64)
-            at = np.flatnonzero((np.arange(len(document)) - text.words.first[document] - offset[document]) % EVERY == 0)
+            offset = (mix(np.bincount(document, text.tokens, len(batch)).astype(np.uint64)) % np.uint64(every)).astype(np.int64)
+            at = np.flatnonzero((np.arange(len(document)) - text.words.first[document] - offset[document]) % every == 0)
             at = np.random.default_rng(len(at)).permutation(at)
             for begin in range(0, len(at), BATCH):
                 chosen = at[begin:begin + BATCH]
@@ -154,10 +154,11 @@ def train_round(docs: DataFrame, shares: TokenShares, start: np.ndarray, rate: f
     return new
 
 
-def score_likelihood(docs: DataFrame, rounds: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_likelihood(docs: DataFrame, rounds: int = 2, every: int = EVERY, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Train on the documents and score them: ``key, n_tokens, log_likelihood, mean_log_likelihood``.
 
-    Words are case-folded in A-Z. Every token of every text is scored. A null or empty text has no
+    The network is trained on one position in ``every`` of each text. Words are case-folded in A-Z.
+    Every token of every text is scored. A null or empty text has no
     token and sums to 0. Equal texts have equal scores; repeated rows count again in training and are
     scored again; other columns are ignored. What reaches the driver is one count per token bucket
     and one value per weight, whatever the size of the corpus.
@@ -172,7 +173,7 @@ def score_likelihood(docs: DataFrame, rounds: int = 2, key: str = "doc_id", text
     w["base"] += shares.log_group
     flat = _flat(w)
     for i in range(rounds):
-        flat = train_round(texts, shares, flat, 0.1 / (i + 1))
+        flat = train_round(texts, shares, flat, 0.1 / (i + 1), every)
     trained = _shaped(flat)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelens.llm.text import RangeHashes, as_whole, byte_hashes, joined, slices, strings, utf8
+from pagelens.llm.text import RangeHashes, as_whole, byte_hashes, joined, slices, strings, unpacked, utf8, written
 
 #: Lines that the rolling hash covers; one boundary in so many places.
 ROLLING, SPREAD = 2, 3
@@ -47,8 +47,7 @@ class Chunks:
         self.text = np.searchsorted(offsets, self.start, side="right") - 1
         self.first = np.searchsorted(self.start, offsets)
         self.number = np.arange(len(begin)) - self.first[self.text]
-        last = np.append(begin[1:], len(starts)) - 1
-        self.content_end = content[last] if len(last) else last
+        self.content_end = content[np.append(begin[1:], len(starts))[:len(begin)] - 1]
         self.hash = ranges.of(self.start, self.content_end)
 
 
@@ -81,7 +80,7 @@ def repeated_chunks(rows: DataFrame) -> DataFrame:
 
     contents = texts.join(owners, ["_id", "_row"]).mapInArrow(read, "hash long, content string").dropDuplicates(["hash"])
     later = chunks.join(known.select("hash", "kept"), "hash").filter(F.struct("_id", "_row", "number") != F.col("kept"))
-    return later.select("_id", "_row", "number", "hash").join(contents, "hash").select("_id", "_row", "number", "content")
+    return written(later.select("_id", "_row", "number", "hash").join(contents, "hash").select("_id", "_row", "number", "content"))
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -117,5 +116,4 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     schema = f"_doc {rows.schema['_doc'].dataType.simpleString()}, _text string, _lines long, _removed long"
     out = rows.join(found, ["_id", "_row"], "left").select("_doc", "_text", "_found").mapInArrow(keep, schema)
-    others = [F.col("_doc").getField(c).alias(c) if c != text else F.col("_text").alias(text) for c in docs.columns if c not in ("n_lines", "n_removed_lines")]
-    return out.select(*others, F.col("_lines").alias("n_lines"), F.col("_removed").alias("n_removed_lines"))
+    return out.select(*unpacked(docs, text, ("n_lines", "n_removed_lines")), F.col("_lines").alias("n_lines"), F.col("_removed").alias("n_removed_lines"))

@@ -15,19 +15,17 @@ compared then, so a large group of copies is never expanded into its pairs, and
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelens.llm.text import LOWER, RangeHashes, Words, as_whole, mix, slices, utf8
-from pagelens.session import checkpoint_dir
+from pagelens.llm.text import LOWER, RangeHashes, Words, as_whole, mix, slices, unpacked, utf8, written
 
 #: Texts whose n-grams tell which ones are common, and how many common ones are remembered. Both
 #: concern speed alone: results are the same in any order of n-grams.
-SAMPLE_TEXTS, COMMON = 20_000, 200_000
+SAMPLE_TEXTS, COMMON = 20_000, 500_000
 #: Positions in one block of an index list.
 POSITIONS = 4
 
@@ -51,13 +49,6 @@ def shingle_sets(column: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndar
     return names[new], text[new]
 
 
-def _written(df: DataFrame, folder: str) -> DataFrame:
-    """The same rows, read back from a table in the shared folder, so that later steps don't repeat the work."""
-    path = f"{folder}/shingles-{uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def common_shingles(rows: DataFrame, words_each: int) -> np.ndarray:
     """N-grams that occur in several texts of a bounded sample, the most frequent ones last."""
     total = rows.count()
@@ -68,20 +59,20 @@ def common_shingles(rows: DataFrame, words_each: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(batch.column("_text"), words_each)[0].view(np.int64))], ["name"])
 
     texts = rows.select("_row", "_text").filter(F.pmod("_row", F.lit(every)) == 0)
-    found = texts.mapInArrow(run, "name long").groupBy("name").count().filter("count > 2").orderBy(F.desc("count"), "name").limit(COMMON)
-    return found.toPandas()["name"].to_numpy(np.int64)[::-1].view(np.uint64)
+    found = texts.mapInArrow(run, "name long").groupBy("name").count().filter("count > 1").orderBy(F.desc("count"), "name").limit(COMMON)
+    return written(found).toPandas().sort_values(["count", "name"], ascending=[False, True])["name"].to_numpy(np.int64)[::-1].view(np.uint64)
 
 
-def components(links: DataFrame, folder: str) -> DataFrame:
+def components(links: DataFrame) -> DataFrame:
     """The smallest member of each node's group, ``node, group``, for links ``a, b``."""
-    both = _written(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), folder)
-    groups = _written(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("group")), folder)
+    both = written(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    groups = written(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("group")))
     while True:
         near = both.join(groups.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("group").alias("near"))
         low = groups.join(near, "node").select("node", F.least("group", "near").alias("next"), F.col("group").alias("old"))
         # Jump: a group's name is a node too, and that node may know a smaller one by now.
         jump = low.select(F.col("node").alias("next"), F.col("next").alias("far"))
-        new = _written(low.join(jump, "next", "left").select("node", F.least("next", F.coalesce("far", "next")).alias("group"), (F.col("old") != F.least("next", F.coalesce("far", "next"))).alias("moved")), folder)
+        new = written(low.join(jump, "next", "left").select("node", F.least("next", F.coalesce("far", "next")).alias("group"), (F.col("old") != F.least("next", F.coalesce("far", "next"))).alias("moved")))
         groups = new.select("node", "group")
         if new.filter("moved").isEmpty():
             return groups
@@ -93,14 +84,6 @@ def _room(percent: int, size: Column, place: Column, other_size: Column, other_p
     return most * (100 + percent) >= percent * (size + other_size)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of sets that reach the threshold, by exact intersection."""
-    a, b = (sets.select(F.col("class").alias(side), F.col("names").alias(f"names_{side}")) for side in "ab")
-    common = F.size(F.array_intersect("names_a", "names_b"))
-    both = pairs.join(a, "a").join(b, "b")
-    return both.filter(common * (100 + percent) >= percent * (F.size("names_a") + F.size("names_b"))).select("a", "b")
-
-
 def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents joined by links of at least ``percent`` Jaccard similarity.
 
@@ -111,7 +94,6 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, key:
     texts always link, repeated rows and repeated keys too. Null keys count as largest. Sets are told
     apart by 64-bit names; billions of different sets are needed before two may share one.
     """
-    folder = checkpoint_dir(docs.sparkSession)
     rows = as_whole(docs, key, text).select("_id", "_row", "_text", F.col("_doc").getField(key).alias("_key"))
     common = common_shingles(rows, words_each)
     by_name = np.argsort(common)
@@ -140,47 +122,52 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, key:
                                              ["_id", "_row", "_key", "n", "class", "prefix"])
 
     kind = docs.schema[key].dataType.simpleString()
-    indexed = _written(rows.mapInArrow(index, f"_id long, _row long, _key {kind}, n long, class long, prefix array<long>"), folder)
+    indexed = written(rows.mapInArrow(index, f"_id long, _row long, _key {kind}, n long, class long, prefix array<long>"))
     filled = indexed.filter("n > 0")
-    classes = filled.groupBy("class").agg(F.min(F.struct("_id", "_row")).alias("one"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    postings = classes.select("class", "n", F.posexplode("prefix").alias("place", "name"))
+    classes = filled.groupBy("class").agg(F.min(F.struct("_id", "_row")).alias("one"))
+    copies = filled.groupBy("class").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    postings = copies.select("class", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "name"))
     shared = postings.groupBy("name").agg(F.count("*").alias("sets")).filter("sets > 1").select("name")
-    lists = _written(postings.join(shared, "name"), folder)
+    lists = written(postings.join(shared, "name"))
 
-    # Whole sets, of those documents alone that share an index list.
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
             names, owner = shingle_sets(batch.column("_text"), words_each)
             cuts = np.searchsorted(owner, np.arange(len(batch) + 1))
             yield pa.RecordBatch.from_arrays([batch.column("class"), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(names.view(np.int64)))], ["class", "names"])
 
-    wanted = filled.join(lists.select("class").distinct(), "class").groupBy("class").agg(F.min(F.struct("_id", "_row")).alias("one")).select("class", "one.*")
-    sets = _written(rows.select("_id", "_row", "_text").join(wanted, ["_id", "_row"]).mapInArrow(whole, "class long, names array<long>").dropDuplicates(["class"]), folder)
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs ``a, b`` that reach the threshold, by the exact intersection of their whole sets."""
+        wanted = classes.select("class", "one.*").join(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class")
+        sets = written(rows.select("_id", "_row", "_text").join(wanted, ["_id", "_row"]).mapInArrow(whole, "class long, names array<long>"))
+        a, b = (sets.select(F.col("class").alias(side), F.col("names").alias(f"names_{side}")) for side in "ab")
+        both = pairs.join(a, "a").join(b, "b")
+        enough = F.size(F.array_intersect("names_a", "names_b")) * (100 + percent) >= percent * (F.size("names_a") + F.size("names_b"))
+        return written(both.filter(enough).select("a", "b").distinct())
 
     # First every set against the leader of each of its lists.
     leaders = lists.groupBy("name").agg(F.min(F.struct("place", "class", "n")).alias("leader"))
     fits = _room(percent, F.col("n"), F.col("place"), F.col("leader.n"), F.col("leader.place"))
     pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-    with_leader = _written(lists.join(leaders, "name").filter((F.col("class") != F.col("leader.class")) & fits).select(*pair("class", "leader.class")).distinct(), folder)
-    links = _written(_linked(with_leader, sets, percent), folder)
-    groups = components(links, folder)
+    with_leader = written(lists.join(leaders, "name").filter((F.col("class") != F.col("leader.class")) & fits).select(*pair("class", "leader.class")).distinct())
+    links = linked(with_leader)
+    groups = components(links)
 
     # Then the pairs that no group joins yet, by blocks of index lists.
     grouped = lists.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumns({"group": F.coalesce("group", "class"), "block": F.expr(f"place div {POSITIONS}")})
     open_lists = grouped.groupBy("name").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high").select("name")
-    grouped = _written(grouped.join(open_lists, "name"), folder)
+    grouped = written(grouped.join(open_lists, "name"))
     blocks = grouped.groupBy("name", "group", "block").agg(F.struct(F.max(F.col("n") - F.col("place")).alias("room"), F.min("n").alias("least"), F.max("n").alias("most")).alias("has"))
     side = lambda df, s, *columns: df.select("name", F.struct("group", "block").alias(f"block_{s}"), F.struct(*columns).alias(s))
-    near = _written(side(blocks, "a", "group", "has").join(side(blocks, "b", "group", "has"), "name").filter(
+    near = written(side(blocks, "a", "group", "has").join(side(blocks, "b", "group", "has"), "name").filter(
         (F.col("a.group") < F.col("b.group")) & (F.col("a.has.most") * 100 >= percent * F.col("b.has.least")) & (F.col("b.has.most") * 100 >= percent * F.col("a.has.least"))
-        & (F.least("a.has.room", "b.has.room") * (100 + percent) >= percent * (F.col("a.has.least") + F.col("b.has.least")))).select("name", "block_a", "block_b"), folder)
+        & (F.least("a.has.room", "b.has.room") * (100 + percent) >= percent * (F.col("a.has.least") + F.col("b.has.least")))).select("name", "block_a", "block_b"))
     members = [side(grouped, s, "class", "n", "place") for s in "ab"]
     fits = _room(percent, F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"))
     rest = near.join(members[0], ["name", "block_a"]).join(members[1], ["name", "block_b"]).filter(fits).select(*pair("a.class", "b.class")).distinct()
-    rest = _written(rest.join(with_leader, ["a", "b"], "left_anti"), folder)
-    more = _written(_linked(rest, sets, percent), folder)
-    if not more.isEmpty():
-        groups = components(links.unionByName(more), folder)
+    rest = written(rest.join(with_leader, ["a", "b"], "left_anti"))
+    if not rest.isEmpty():
+        groups = components(links.unionByName(linked(rest)))
 
     named = indexed.join(groups.withColumnRenamed("node", "class"), "class", "left")
     # Documents without n-grams are groups of their own.
@@ -200,4 +187,4 @@ def keep_first_of_groups(docs: DataFrame, words_each: int = 5, percent: int = 80
     kept = rows.filter(~empty).join(later, ["_id", "_row"], "left_semi")
     once = Window.partitionBy("_id", "_row").orderBy("_id")
     kept = kept.withColumn("_copy", F.row_number().over(once)).filter("_copy = 1")
-    return kept.select("_doc.*").unionByName(rows.filter(empty).select("_doc.*"))
+    return kept.select(*unpacked(docs, text)).unionByName(rows.filter(empty).select(*unpacked(docs, text)))

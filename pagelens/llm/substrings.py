@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelens.llm.text import SEPARATOR, RangeHashes, Words, as_whole, joined, slices, strings, utf8
+from pagelens.llm.text import SEPARATOR, RangeHashes, Words, as_whole, joined, slices, strings, unpacked, utf8, written
 
 ANCHOR_WORDS = 8
 
@@ -78,7 +78,10 @@ def repeated_runs(docs: DataFrame, length: int, anchor: int) -> DataFrame:
                 [batch.column("_id").take(doc), batch.column("_row").take(doc), _signed(seed), _signed(run), pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32))],
                 ["_id", "_row", "seed", "run", "first", "windows"])
 
-    runs = texts.mapInArrow(runs_of, "_id long, _row long, seed long, run long, first int, windows int")
+    every_run = texts.mapInArrow(runs_of, "_id long, _row long, seed long, run long, first int, windows int")
+    # All that follows works on the runs of anchors that occur twice at least.
+    repeated = every_run.groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1").select("seed")
+    runs = written(every_run.join(repeated, "seed"))
     different = runs.groupBy("seed", "run").agg(F.count("*").alias("copies"), F.min(F.struct("_id", "_row", "first", "windows")).alias("one"))
     whole = different.filter("copies > 1").select("seed", "run", F.expr("shiftright(-1L, 0)").alias("mask"))
 
@@ -110,7 +113,7 @@ def repeated_runs(docs: DataFrame, length: int, anchor: int) -> DataFrame:
     parts = windows.filter("copies = 1").join(shared, ["seed", "window"]).groupBy("seed", "run").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("mask"))
 
     masks = whole.unionByName(parts)
-    return runs.join(masks, ["seed", "run"]).select("_id", "_row", "first", "windows", "mask")
+    return written(runs.join(masks, ["seed", "run"]).select("_id", "_row", "first", "windows", "mask"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 35, key: str = "doc_id", text: str = "text", anchor: int = ANCHOR_WORDS, one_blank: bool = False) -> DataFrame:
@@ -165,5 +168,4 @@ def remove_repeats(docs: DataFrame, length: int = 35, key: str = "doc_id", text:
     joined_rows = rows.join(found, ["_id", "_row"], "left").select("_doc", "_text", "_runs")
     schema = f"_doc {rows.schema['_doc'].dataType.simpleString()}, _text string, _words long, _removed long"
     out = joined_rows.mapInArrow(keep, schema)
-    others = [F.col("_doc").getField(c).alias(c) if c != text else F.col("_text").alias(text) for c in docs.columns if c not in ("n_words", "n_removed")]
-    return out.select(*others, F.col("_words").alias("n_words"), F.col("_removed").alias("n_removed"))
+    return out.select(*unpacked(docs, text, ("n_words", "n_removed")), F.col("_words").alias("n_words"), F.col("_removed").alias("n_removed"))

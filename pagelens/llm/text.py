@@ -8,6 +8,7 @@ memory: a task holds the arrays of a few megabytes of text (or of one longer doc
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagelens.session import checkpoint_dir
+
 SLICE_BYTES = 1 << 21
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = np.ones(1, np.uint64)
@@ -131,5 +134,30 @@ def row_key(key: str = "doc_id", text: str = "text") -> list[Column]:
 
 
 def as_whole(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Row key, text, and all columns packed in ``_doc``, so that no added name can clash with theirs."""
-    return docs.select(*row_key(key, text), F.col(text).alias("_text"), F.struct("*").alias("_doc"))
+    """Row key, text, and the other columns packed in ``_doc``, so that no added name can clash with theirs."""
+    return docs.select(*row_key(key, text), F.col(text).alias("_text"), F.struct(*[c for c in docs.columns if c != text]).alias("_doc"))
+
+
+def unpacked(docs: DataFrame, text: str = "text", without: tuple[str, ...] = ()) -> list[Column]:
+    """The columns of ``docs``, in their order, from rows packed by ``as_whole``."""
+    return [F.col("_text").alias(c) if c == text else F.col("_doc").getField(c).alias(c) for c in docs.columns if c not in without]
+
+
+#: Spark's setting to drop a query's shuffle files once it has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def written(df: DataFrame) -> DataFrame:
+    """The same rows, read back from a table in the shared checkpoint folder.
+
+    Later steps then neither repeat the work nor lose it with an executor, and the shuffle files that
+    led to the rows are dropped at once.
+    """
+    spark = df.sparkSession
+    path, before = f"{checkpoint_dir(spark)}/{uuid4().hex}", spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
