@@ -15,14 +15,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelens.llm.text import RangeHashes, mix, slices, utf8
 
 SLOTS, DIGITS = 64, 8
 LEVELS = 3
-_ABSENT = "." * DIGITS
+_ABSENT = b"." * DIGITS
 _BYTE_NAMES = mix(np.arange(1001, 1257, dtype=np.uint64))
 _LOWEST_BIT = np.array([(v & -v).bit_length() - 1 if v else 0 for v in range(256)], np.uint8)
 
@@ -111,10 +111,24 @@ def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprin
     return out.select(*[F.col("_doc").getField(c).alias(c) for c in docs.columns if c != name], F.col("_print").alias(name))
 
 
-def likeness(one: Column, other: Column) -> Column:
+def likeness(one: pa.Array, other: pa.Array) -> np.ndarray:
     """Estimated share of common phrases, from 0 to 1: equal slots among those that either text fills."""
-    part = lambda c, i: F.substring(c, i * DIGITS + 1, F.lit(DIGITS))
-    slots = F.array(*[F.lit(i) for i in range(SLOTS)])
-    equal = F.size(F.filter(slots, lambda i: (part(one, i) == part(other, i)) & (part(one, i) != _ABSENT)))
-    filled = F.size(F.filter(slots, lambda i: (part(one, i) != _ABSENT) | (part(other, i) != _ABSENT)))
-    return F.when(one == other, F.lit(1.0)).otherwise(equal / F.greatest(filled, F.lit(1)))
+    slots = lambda column: utf8(column)[0].reshape(-1, SLOTS, DIGITS).view(f"S{DIGITS}")[:, :, 0]
+    a, b = slots(one), slots(other)
+    filled = (a != _ABSENT) | (b != _ABSENT)
+    return np.where(filled.any(1), ((a == b) & filled).sum(1) / np.maximum(filled.sum(1), 1), 1.0)
+
+
+def add_likeness(rows: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
+    """All columns of ``rows``, and for each new name the likeness of two fingerprint columns.
+
+    Two texts without any phrase are alike (1). Fingerprints must not be null.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [pa.array(likeness(batch.column(one), batch.column(other))) for one, other in pairs.values()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, *pairs])
+
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema] + [f"`{name}` double" for name in pairs])
+    return rows.mapInArrow(run, schema)

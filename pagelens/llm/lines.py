@@ -38,7 +38,8 @@ class Chunks:
         opening = np.zeros(len(starts), bool)
         opening[first] = True
         at = np.arange(len(starts))
-        rolling = RangeHashes(lines).of(np.maximum(at - ROLLING + 1, 0), at + 1)
+        # The hash never reaches into the text before, whatever lies there.
+        rolling = RangeHashes(lines).of(np.maximum(at - ROLLING + 1, np.maximum.accumulate(np.where(opening, at, 0))), at + 1)
         begins = opening.copy()
         begins[1:] |= rolling[:-1] % np.uint64(SPREAD) == 0
         begin = np.flatnonzero(begins)
