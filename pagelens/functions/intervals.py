@@ -4,8 +4,7 @@ A state ``[start, end)`` is copied to every time bucket it overlaps within the
 events' time range, and events join the states of their key and bucket with
 the time condition. A busy key (a bot with a third of all edits) is thus
 spread over its buckets, and each event meets only the few states of its own
-bucket. Buckets are months when the events span at most three years and
-years otherwise, so long-lived states are copied a bounded number of times.
+bucket. Buckets are months, whatever time the events span.
 """
 
 from __future__ import annotations
@@ -18,13 +17,8 @@ def _month_index(ts) -> F.Column:
     return F.year(ts) * 12 + F.month(ts) - 1
 
 
-def _year_index(ts) -> F.Column:
-    return F.year(ts)
-
-
 def asof_states(events: DataFrame, event_id: str, keys: list[str], ts_col: str, states: DataFrame,
-                state_keys: list[str], start_col: str, end_col: str, values: list[str],
-                max_months: int = 36) -> DataFrame:
+                state_keys: list[str], start_col: str, end_col: str, values: list[str]) -> DataFrame:
     """Add ``values`` of the state of the event's key whose ``[start, end)`` holds the event time.
 
     ``ts_col``, ``start_col`` and ``end_col`` are timestamps; a NULL start
@@ -38,9 +32,6 @@ def asof_states(events: DataFrame, event_id: str, keys: list[str], ts_col: str,
         return events.select("*", *[F.lit(None).alias(v) for v in values])
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     bucket = _month_index
-    if hi - lo > max_months:
-        bucket = _year_index
-        lo, hi = lo // 12, hi // 12
     s = states.select(*[F.col(a).alias(f"_k{i}") for i, a in enumerate(state_keys)],
                       F.col(start_col).alias("_s"), F.col(end_col).alias("_e"),
                       *[F.col(v).alias(f"_v_{v}") for v in values])

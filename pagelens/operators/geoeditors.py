@@ -31,8 +31,10 @@ def editor_days(changes: DataFrame, user_states: DataFrame, ranges: DataFrame) -
     c = lookup_ip(c, "cuc_ip", narrowest_range_segments(ranges), ["country_code", "network_origin"])
     states = user_states.select("wiki_db", "user_id", F.try_to_timestamp(F.col("start_timestamp")).alias("_st"),
                                 F.try_to_timestamp(F.col("end_timestamp")).alias("_en"), "is_bot_by_historical")
-    c = asof_states(c, "cuc_id", ["wiki_db", "cuc_user"], "_ts", states, ["wiki_db", "user_id"], "_st", "_en",
-                    ["is_bot_by_historical"])
+    # Anonymous editors share one number and have no state, so they stay out of the lookup.
+    nobody = c.filter(F.col("user_is_anonymous")).withColumn("is_bot_by_historical", F.lit(None).cast("array<string>"))
+    c = asof_states(c.filter(~F.coalesce("user_is_anonymous", F.lit(False))), "cuc_id", ["wiki_db", "cuc_user"], "_ts", states,
+                    ["wiki_db", "user_id"], "_st", "_en", ["is_bot_by_historical"]).unionByName(nobody)
     keyed = c.select(
         "wiki_db", F.coalesce("country_code", F.lit("--")).alias("country_code"), "user_fingerprint_or_name",
         "user_is_anonymous", F.to_date("_ts").alias("date"),

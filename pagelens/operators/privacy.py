@@ -40,9 +40,9 @@ def sanitize(events: DataFrame, event_col: str, schema: T.StructType, allowlist:
     return events.withColumn(event_col, _sanitize_struct(F.col(event_col), schema, rules, F.lit(salt)))
 
 
-def period_salts(start: datetime, months_per_period: int, periods: int, secret: str, spark) -> DataFrame:
-    """Salt table ``(period, period_start, salt)``: one salt per period counted from ``start``."""
-    rows = spark.range(periods).select(
+def period_salts(start: datetime, months_per_period: int, periods: int, secret: str, spark, first: int = 0) -> DataFrame:
+    """Salt table ``(period, period_start, salt)``: one salt per period counted from ``start``, from number ``first`` on."""
+    rows = spark.range(first, first + periods).select(
         F.col("id").cast("int").alias("period"),
         F.add_months(F.lit(start).cast("timestamp"), F.col("id").cast("int") * months_per_period)
         .cast("timestamp").alias("period_start"))

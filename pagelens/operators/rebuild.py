@@ -107,7 +107,8 @@ def denormalize(revisions: DataFrame, users: DataFrame, history: DataFrame, snap
         _fmt(F.col("_ts")).alias("event_timestamp"), F.col("rev_actor").alias("event_user_id"),
         "event_user_text", "event_user_text_historical", "event_user_groups_historical",
         "event_user_is_bot_by_historical",
-        F.col("event_user_text").isNull().alias("event_user_is_anonymous"),
+        # An author without a known state is still a registered user.
+        (F.coalesce("rev_actor", F.lit(0)) == 0).alias("event_user_is_anonymous"),
         F.col("rev_page").alias("page_id"), "page_title", "page_title_historical", "page_namespace",
         "page_namespace_historical", F.col("rev_id").alias("revision_id"),
         F.col("rev_parent_id").alias("revision_parent_id"), F.col("rev_minor_edit").alias("revision_minor_edit"),

@@ -273,9 +273,8 @@ def clickstream(requests: DataFrame, projects: DataFrame, min_count: int = 10,
     pairs = rows.select(F.format_string("%04d-%02d", "year", "month").alias("month"), "project",
                         prev.alias("prev"), pi["page_title"].alias("curr"), kind.alias("type"))
     if redirects is not None:
-        r = redirects.select("project", F.col("from").alias("_f"), F.col("to").alias("_t"))
         for side in ("prev", "curr"):
-            pairs = (pairs.join(F.broadcast(r), (pairs["project"] == r["project"]) & (pairs[side] == r["_f"]), "left")
-                     .drop(r["project"]).withColumn(side, F.coalesce("_t", side)).drop("_f", "_t"))
+            target = redirects.select("project", F.col("from").alias(side), F.col("to").alias("_to")).dropDuplicates(["project", side])
+            pairs = pairs.join(target, ["project", side], "left").withColumn(side, F.coalesce("_to", side)).drop("_to")
     return (pairs.groupBy("month", "project", "prev", "curr", "type").agg(F.count(F.lit(1)).alias("n"))
             .filter(F.col("n") >= min_count))

@@ -57,13 +57,14 @@ def import_snapshot(source: DataFrame, columns: dict[str, str], snapshot: str, t
     return d.select(*cols, F.lit(snapshot).alias("snapshot"))
 
 
-def storage_usage(inodes: DataFrame, max_depth: int = 64) -> DataFrame:
+def storage_usage(inodes: DataFrame) -> DataFrame:
     """Per directory: path, depth, and recursive file, block and byte totals with mean file size.
 
     ``inodes`` has ``id, parent_id, name, is_dir, blocks, bytes`` (the root
     has a NULL parent). The ancestors of every inode are found by doubling
     (each round joins an inode's farthest known ancestor with that ancestor's
-    own ancestors), so a tree of depth d needs about log2(d) rounds. Each
+    own ancestors), so a tree of depth d needs about log2(d) rounds, however
+    deep it is; a cycle ends when it shows no new ancestor. Each
     file is then charged to all of its ancestor directories with one
     ``explode`` and one aggregation.
     """
@@ -78,9 +79,9 @@ def storage_usage(inodes: DataFrame, max_depth: int = 64) -> DataFrame:
         return (pairs.join(j, pairs["ancestor"] == j["_jid"]).filter(F.col("_janc") != F.col("id"))
                 .select("id", F.col("_janc").alias("ancestor"), (F.col("dist") + F.col("_jd")).alias("dist")))
 
-    for _ in range(max_depth.bit_length()):
+    while True:
         # Each round reuses the previous tables twice; checkpointing keeps the plan from doubling.
-        ext = extend(anc, hop).checkpoint()
+        ext = extend(anc, hop).join(anc.select("id", "ancestor"), ["id", "ancestor"], "left_anti").checkpoint()
         if ext.isEmpty():
             break
         anc = anc.unionByName(ext).checkpoint()

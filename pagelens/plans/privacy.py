@@ -38,16 +38,18 @@ def sanitize_events(spark: SparkSession, base: str, salt: str = "sanitize-salt")
     return out
 
 
-def pseudonymize_events(spark: SparkSession, base: str, secret: str = "salt-secret", months_per_period: int = 2,
-                        periods: int = 12) -> DataFrame:
-    """Flow events with addresses replaced by hashes salted per two-month period."""
+def pseudonymize_events(spark: SparkSession, base: str, secret: str = "salt-secret", months_per_period: int = 2) -> DataFrame:
+    """Flow events with addresses replaced by hashes salted per two-month period, for all periods with events."""
     msgs = dedupe_redeliveries(read_table(spark, base, "stream_messages").filter(F.col("topic") == "netflow"))
     ev = parse_value(msgs, NETFLOW).filter(F.col("m").isNotNull())
     ev = ev.select("kafka_partition", "kafka_offset",
                    parse_time(F.col("m")["stamp_inserted"]).alias("event_time"),
                    F.col("m")["ip_src"].alias("ip_src"), F.col("m")["ip_dst"].alias("ip_dst"),
                    F.col("m")["bytes"].alias("bytes")).filter(F.col("event_time").isNotNull())
-    salts = privacy.period_salts(SALT_START, months_per_period, periods, secret, spark)
+    months = F.floor(F.months_between("event_time", F.lit(SALT_START).cast("timestamp")) / months_per_period)
+    first, last = ev.agg(F.min(months), F.max(months)).first()
+    first, last = first or 0, last or 0
+    salts = privacy.period_salts(SALT_START, months_per_period, last - first + 1, secret, spark, first)
     return privacy.pseudonymize(ev, "event_time", ["ip_src", "ip_dst"], salts, SALT_START, months_per_period) \
         .withColumnRenamed("_period", "salt_period")
 

@@ -56,8 +56,8 @@ REVISION_RETIRED = {"rev_content_model": "string", "rev_content_format": "string
 
 
 def import_wiki_snapshot(spark: SparkSession, base: str, source_snapshot: str = "2026-02",
-                         snapshot: str = "2026-03", since: str = "20230101000000",
-                         until: str = "20260301000000") -> DataFrame:
+                         snapshot: str = "2026-03", since: str | None = None,
+                         until: str | None = None) -> DataFrame:
     """The revision table copied into a new snapshot with projection, types, NULL stand-ins and a time range."""
     from pyspark.sql import functions as F
     src = read_table(spark, base, "revisions").filter(F.col("snapshot") == source_snapshot)
@@ -67,7 +67,7 @@ def import_wiki_snapshot(spark: SparkSession, base: str, source_snapshot: str =
 IMPORT_WIKI_SNAPSHOT_SQL = """
 SELECT rev_id, rev_page, rev_parent_id, rev_actor, rev_timestamp, rev_len, rev_sha1, rev_deleted, rev_minor_edit, wiki_db,
        CAST(NULL AS VARCHAR) AS rev_content_model, CAST(NULL AS VARCHAR) AS rev_content_format, '2026-03' AS snapshot
-FROM revisions WHERE snapshot = '2026-02' AND rev_timestamp >= '20230101000000' AND rev_timestamp < '20260301000000'
+FROM revisions WHERE snapshot = '2026-02'
 """
 
 ORACLE["import_wiki_snapshot"] = IMPORT_WIKI_SNAPSHOT_SQL

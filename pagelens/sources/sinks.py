@@ -25,11 +25,11 @@ def overwrite_partitions(df: DataFrame, table: str, partition_cols: list[str], s
     writes insert with dynamic partition overwrite, so a rerun of an hour
     replaces that hour and leaves the others. The catalog manages the files.
     Rows are clustered by the partition columns first, so each task writes
-    few files per partition.
+    few files per partition; a large partition is split among several tasks.
     """
     cols = [c for c in df.columns if c not in partition_cols] + partition_cols
     out = df.select(*cols)
-    out = out.repartition(*[F.col(c) for c in partition_cols]) if partition_cols else out
+    out = out.hint("rebalance", *partition_cols) if partition_cols else out
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     if df.sparkSession.catalog.tableExists(table):
@@ -133,10 +133,9 @@ def register_partitions(spark, table: str) -> None:
 
 
 def rewrite_by_date(df: DataFrame, table: str, date_col: str, sort_by: list[str]) -> None:
-    """Write rows keyed by one date column into ``table``, clustered by year and sorted within files.
+    """Write rows keyed by one date column into ``table``, sorted within files.
 
     The write replaces only the dates present (dynamic partition overwrite on
     the date column), so a day at a time can be rewritten.
     """
-    out = (df.repartition(F.year(F.col(date_col))).sortWithinPartitions(date_col, *sort_by))
-    overwrite_partitions(out, table, [date_col])
+    overwrite_partitions(df, table, [date_col], sort_within=[date_col, *sort_by])

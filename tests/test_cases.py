@@ -330,14 +330,13 @@ def test_asof_lookup_matches_brute_force_over_long_ranges(spark):
             t = end
         for i in range(40):
             events.append((key * 100 + i, key, base + dt.timedelta(days=rng.randint(-30, 2600), hours=rng.randint(0, 23))))
-    for months in (1000, 6):
-        ev = spark.createDataFrame(events, "id bigint, k bigint, ts timestamp")
-        st = spark.createDataFrame(states, "k bigint, s timestamp, e timestamp, v string")
-        got = {r.id: r.v for r in asof_states(ev, "id", ["k"], "ts", st, ["k"], "s", "e", ["v"], max_months=months).collect()}
-        for eid, k, ts in events:
-            cover = [(s, v) for kk, s, e, v in states if kk == k and s <= ts and (e is None or ts < e)]
-            want = max(cover)[1] if cover else None
-            assert got[eid] == want, (eid, months)
+    ev = spark.createDataFrame(events, "id bigint, k bigint, ts timestamp")
+    st = spark.createDataFrame(states, "k bigint, s timestamp, e timestamp, v string")
+    got = {r.id: r.v for r in asof_states(ev, "id", ["k"], "ts", st, ["k"], "s", "e", ["v"]).collect()}
+    for eid, k, ts in events:
+        cover = [(s, v) for kk, s, e, v in states if kk == k and s <= ts and (e is None or ts < e)]
+        want = max(cover)[1] if cover else None
+        assert got[eid] == want, eid
 
 
 def test_media_path_parsing(spark):
