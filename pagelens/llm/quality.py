@@ -65,7 +65,9 @@ class QualityModel:
 def fit(texts: pa.Array, y: np.ndarray, cost: float = 1.0, rounds: int = 12) -> QualityModel:
     """Fit the model on labelled texts."""
     size = 1 << FEATURE_BITS
-    document, feature = features(texts)
+    parts = [features(texts.slice(i, 200)) for i in range(0, len(texts), 200)]  # few texts at a time bound the memory
+    document = np.concatenate([np.zeros(0, np.int64), *(found[0] + 200 * i for i, found in enumerate(parts))])
+    feature = np.concatenate([np.zeros(0, np.int64), *(found[1] for found in parts)])
     positive = y[document] == 1
     yes, no = np.bincount(feature[positive], minlength=size) + 1.0, np.bincount(feature[~positive], minlength=size) + 1.0
     ratios = np.log(yes / (y.sum() + 2)) - np.log(no / (len(y) - y.sum() + 2))
