@@ -3,7 +3,9 @@
 Two sets can only reach the threshold if they share an n-gram among the first few of each, in any
 fixed order of all n-grams. These first few are the index; the order puts n-grams that many documents
 share last, so index lists stay short. Index lists are cut into blocks by position and size, and a
-pair of blocks is skipped when no pair of its sets can still overlap enough.
+pair of blocks is skipped when no pair of its sets can still overlap enough. Each set also has a short
+parity sketch: where two sketches differ, so do the sets, which rules out most pairs that are merely
+related before any whole set is read.
 
 Relations between sets save the rest of the work. Equal sets are one class from the start. In each
 index list, the set that has the fewest n-grams of its own is the leader, and the others are compared
@@ -28,6 +30,8 @@ from pagelens.llm.text import LOWER, RangeHashes, Words, as_whole, mix, slices,
 SAMPLE_TEXTS, COMMON = 20_000, 500_000
 #: Positions in one block of an index list.
 POSITIONS = 4
+#: 64-bit numbers in a set's sketch.
+SKETCH_LONGS = 8
 
 
 def shingle_sets(column: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,6 +53,16 @@ def shingle_sets(column: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndar
     return names[new], text[new]
 
 
+def sketches(names: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """One row of ``SKETCH_LONGS`` numbers for each text: every n-gram flips one bit.
+
+    The bits in which two sketches differ are at most the n-grams that only one of the sets has.
+    """
+    bits = 64 * SKETCH_LONGS
+    flips = np.bincount(owner * bits + (mix(names) % np.uint64(bits)).astype(np.int64), minlength=texts * bits)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(texts, SKETCH_LONGS)
+
+
 def common_shingles(rows: DataFrame, words_each: int) -> np.ndarray:
     """N-grams that occur in several texts of a bounded sample, the most frequent ones last."""
     total = rows.count()
@@ -84,6 +98,12 @@ def _room(percent: int, size: Column, place: Column, other_size: Column, other_p
     return most * (100 + percent) >= percent * (size + other_size)
 
 
+def _alike(percent: int, size: Column, sketch: Column, other_size: Column, other_sketch: Column) -> Column:
+    """Whether two sets can reach the threshold by what their sketches tell of their difference."""
+    apart = sum(F.bit_count(sketch[i].bitwiseXOR(other_sketch[i])) for i in range(SKETCH_LONGS))
+    return apart * (100 + percent) <= (100 - percent) * (size + other_size)
+
+
 def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents joined by links of at least ``percent`` Jaccard similarity.
 
@@ -118,14 +138,16 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, key:
             kept[n == 0] = 0
             first = names[order][place < kept[owner]]
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(kept)]), pa.int32()), pa.array(first.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("_row"), batch.column("_key"), pa.array(n), pa.array(name.view(np.int64)), lists],
-                                             ["_id", "_row", "_key", "n", "class", "prefix"])
+            sketch = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * SKETCH_LONGS, pa.int32()), pa.array(sketches(names, owner, len(batch)).ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("_row"), batch.column("_key"), pa.array(n), pa.array(name.view(np.int64)), lists, sketch],
+                                             ["_id", "_row", "_key", "n", "class", "prefix", "sketch"])
 
     kind = docs.schema[key].dataType.simpleString()
-    indexed = written(rows.mapInArrow(index, f"_id long, _row long, _key {kind}, n long, class long, prefix array<long>"))
+    indexed = written(rows.mapInArrow(index, f"_id long, _row long, _key {kind}, n long, class long, prefix array<long>, sketch array<long>"))
     filled = indexed.filter("n > 0")
     classes = filled.groupBy("class").agg(F.min(F.struct("_id", "_row")).alias("one"))
     copies = filled.groupBy("class").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    sketched = filled.groupBy("class").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     postings = copies.select("class", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "name"))
     shared = postings.groupBy("name").agg(F.count("*").alias("sets")).filter("sets > 1").select("name")
     lists = written(postings.join(shared, "name"))
@@ -149,21 +171,24 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, key:
     leaders = lists.groupBy("name").agg(F.min(F.struct("place", "class", "n")).alias("leader"))
     fits = _room(percent, F.col("n"), F.col("place"), F.col("leader.n"), F.col("leader.place"))
     pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-    with_leader = written(lists.join(leaders, "name").filter((F.col("class") != F.col("leader.class")) & fits).select(*pair("class", "leader.class")).distinct())
+    with_leader = lists.join(leaders, "name").filter((F.col("class") != F.col("leader.class")) & fits).select(*pair("class", "leader.class")).distinct()
+    a, b = (sketched.select(F.col("class").alias(s), F.col("n").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}")) for s in "ab")
+    with_leader = written(with_leader.join(a, "a").join(b, "b").filter(_alike(percent, *map(F.col, ("n_a", "sketch_a", "n_b", "sketch_b")))).select("a", "b"))
     links = linked(with_leader)
     groups = components(links)
 
     # Then the pairs that no group joins yet, by blocks of index lists.
     grouped = lists.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumns({"group": F.coalesce("group", "class"), "block": F.expr(f"place div {POSITIONS}")})
     open_lists = grouped.groupBy("name").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high").select("name")
-    grouped = written(grouped.join(open_lists, "name"))
+    grouped = written(grouped.join(open_lists, "name").join(sketched.select("class", "sketch"), "class"))
     blocks = grouped.groupBy("name", "group", "block").agg(F.struct(F.max(F.col("n") - F.col("place")).alias("room"), F.min("n").alias("least"), F.max("n").alias("most")).alias("has"))
     side = lambda df, s, *columns: df.select("name", F.struct("group", "block").alias(f"block_{s}"), F.struct(*columns).alias(s))
     near = written(side(blocks, "a", "group", "has").join(side(blocks, "b", "group", "has"), "name").filter(
         (F.col("a.group") < F.col("b.group")) & (F.col("a.has.most") * 100 >= percent * F.col("b.has.least")) & (F.col("b.has.most") * 100 >= percent * F.col("a.has.least"))
         & (F.least("a.has.room", "b.has.room") * (100 + percent) >= percent * (F.col("a.has.least") + F.col("b.has.least")))).select("name", "block_a", "block_b"))
-    members = [side(grouped, s, "class", "n", "place") for s in "ab"]
-    fits = _room(percent, F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"))
+    members = [side(grouped, s, "class", "n", "place", "sketch") for s in "ab"]
+    fits = (_room(percent, F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"))
+            & _alike(percent, F.col("a.n"), F.col("a.sketch"), F.col("b.n"), F.col("b.sketch")))
     rest = near.join(members[0], ["name", "block_a"]).join(members[1], ["name", "block_b"]).filter(fits).select(*pair("a.class", "b.class")).distinct()
     rest = written(rest.join(with_leader, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
@@ -171,7 +196,7 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, key:
 
     named = indexed.join(groups.withColumnRenamed("node", "class"), "class", "left")
     # Documents without n-grams are groups of their own.
-    named = named.withColumn("group", F.when(F.col("n") > 0, F.coalesce("group", "class"))).drop("class", "prefix")
+    named = named.withColumn("group", F.when(F.col("n") > 0, F.coalesce("group", "class"))).drop("class", "prefix", "sketch")
     heads = named.filter("n > 0").groupBy("group").agg(F.min("_key").alias("head"), F.min(F.struct(F.col("_key").isNull(), "_id", "_row")).alias("one"))
     out = named.join(heads, "group", "left")
     alone = F.col("n") == 0

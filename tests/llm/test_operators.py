@@ -18,7 +18,7 @@ from pagelens.llm.bpe import ByteBpe, encode_texts
 from pagelens.llm.likelihood import score_likelihood
 from pagelens.llm.lines import remove_repeated_lines
 from pagelens.llm.packing import pack_documents
-from pagelens.llm.shingles import keep_first_of_groups, similar_groups
+from pagelens.llm.shingles import keep_first_of_groups, similar_groups, sketches
 from pagelens.llm.substrings import remove_repeats
 from pagelens.llm.text import utf8
 from pagelens.llm.topk import top_k
@@ -131,6 +131,19 @@ def test_similar_groups_equal_brute_force(docs, words_each, percent):
     assert kept.columns == docs.columns and kept.count() == filled + sum(not s for s in sets)
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    chance = np.random.default_rng(3)
+    names = np.arange(1, 3001, dtype=np.uint64)
+    for size, changed in ((1, 1), (40, 3), (900, 60), (2000, 1000), (5, 0)):
+        a, b = names[:size], np.concatenate([names[changed:size], chance.choice(names[2000:], changed, replace=False)])
+        sets = np.concatenate([a, b])
+        found = sketches(sets, np.repeat([0, 1], [len(a), len(b)]), 3)
+        apart = int(np.bitwise_count((found[0] ^ found[1]).view(np.uint64)).sum())
+        assert apart <= len(set(a.tolist()) ^ set(b.tolist()))
+        assert not found[2].any()  # a text without n-grams
+    assert apart == 0
+
+
 def test_repeated_lines_keep_their_first_place(spark):
     block = "".join(f"shared line {i}\n" for i in range(12))
     rows = [(1, "own a\n" + block + "end a", "x"), (2, "own b\nmore b\n" + block + "end b", "x"), (3, "own c\nonly c", "x"), (4, None, None), (5, "", "x")]
