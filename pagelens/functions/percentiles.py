@@ -1,11 +1,12 @@
 """Exact nearest-rank percentiles computed without sending a whole group to one task.
 
-Each group's values are split into ordered buckets whose edges come from an
-approximate quantile sketch (bounded memory per group). Counting values per
-bucket gives, through a window over the few hundred buckets of a group, how
-many values lie below each bucket; the bucket that holds a wanted rank is
-then the only one whose values are sorted, and it holds about n / buckets
-values. The answer is exact: the sketch only decides where buckets split.
+Equal values are counted first, so a value that most rows share is one row.
+Each group's distinct values are split into ordered buckets whose edges come
+from an approximate quantile sketch (bounded memory per group). Adding the
+counts per bucket gives, through a window over the few hundred buckets of a
+group, how many values lie below each bucket; the bucket that holds a wanted
+rank is then the only one whose values are sorted, and it holds about one of
+``buckets`` equal parts of the distinct values. The answer is exact: the sketch only decides where buckets split.
 """
 
 from __future__ import annotations
@@ -30,12 +31,13 @@ def nearest_rank(df: DataFrame, keys: list[str], value: str, ps: dict[str, float
     for p in ps.values():
         _check(p)
     vals = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    vals = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_times"))
     probs = [i / buckets for i in range(1, buckets)]
     edges = vals.groupBy(*keys).agg(F.percentile_approx("_v", probs, 10000).alias("_edges"))
     # Bucket id = number of distinct edges strictly below the value; order-preserving by construction.
     tagged = (vals.join(edges, keys)
               .withColumn("_b", F.size(F.filter(F.array_distinct("_edges"), lambda e: e < F.col("_v")))))
-    counts = tagged.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    counts = tagged.groupBy(*keys, "_b").agg(F.sum("_times").alias("_c"))
     wb = Window.partitionBy(*keys).orderBy("_b")
     counts = (counts.withColumn("_below", F.coalesce(F.sum("_c").over(wb.rowsBetween(Window.unboundedPreceding, -1)),
                                                      F.lit(0)))
@@ -47,6 +49,7 @@ def nearest_rank(df: DataFrame, keys: list[str], value: str, ps: dict[str, float
     targets = targets.select(*keys, "_b", "_below", F.col("_t._name").alias("_name"), F.col("_t._rank").alias("_rank"))
     inside = tagged.join(targets.select(*keys, "_b").distinct(), [*keys, "_b"])
     wv = Window.partitionBy(*keys, "_b").orderBy("_v")
-    ranked = inside.withColumn("_pos", F.row_number().over(wv))
-    picked = ranked.join(targets, [*keys, "_b"]).filter(F.col("_pos") == F.col("_rank") - F.col("_below"))
+    ranked = inside.withColumn("_upto", F.sum("_times").over(wv))
+    picked = ranked.join(targets, [*keys, "_b"]).filter(
+        (F.col("_rank") - F.col("_below")).between(F.col("_upto") - F.col("_times") + 1, F.col("_upto")))
     return picked.groupBy(*keys).pivot("_name", list(ps)).agg(F.first("_v"))

@@ -12,17 +12,19 @@ def top_n_tie_safe(df: DataFrame, partition_cols: list[str], value_col: str, n:
 
     rank = 1 + rows with a larger value. A row is kept iff
     ``rank + ties - 1 <= n``, where ``ties`` counts rows with its value, so a tie
-    group that would cross the cut is dropped whole. ``rank <= n`` is filtered
-    first, which Spark turns into a per-partition limit before the shuffle
-    (WindowGroupLimit), keeping each window small even for huge partitions.
+    group that would cross the cut is dropped whole. The cut is found from the
+    number of rows per value, so a huge tie group is only counted and never
+    meets in one task; at most ``n`` values of each partition remain to select rows.
     """
-    w = Window.partitionBy(*partition_cols).orderBy(F.col(value_col).desc())
-    ranked = df.withColumn(rank_col, F.rank().over(w)).filter(F.col(rank_col) <= n)
-    ties = Window.partitionBy(*partition_cols, value_col)
-    return (ranked.withColumn("_ties", F.count(F.lit(1)).over(ties))
-            .filter(F.col(rank_col) + F.col("_ties") - 1 <= n)
-            .drop("_ties")
-            .withColumn(rank_col, F.col(rank_col).cast("int")))
+    keys = [*partition_cols, value_col]
+    counts = df.groupBy(*[F.col(c).alias(f"_cut_{c}") for c in keys]).agg(F.count(F.lit(1)).alias("_ties"))
+    w = Window.partitionBy(*[f"_cut_{c}" for c in partition_cols]).orderBy(F.col(f"_cut_{value_col}").desc())
+    # A value outside the n largest can't fit; Spark drops those before the windows' shuffle (WindowGroupLimit).
+    largest = counts.withColumn("_place", F.row_number().over(w)).filter(F.col("_place") <= n).drop("_place")
+    cut = (largest.withColumn("_upto", F.sum("_ties").over(w)).filter(F.col("_upto") <= n)
+           .withColumn(rank_col, (F.col("_upto") - F.col("_ties") + 1).cast("int")).drop("_upto", "_ties"))
+    same = [F.col(c).eqNullSafe(F.col(f"_cut_{c}")) for c in keys]
+    return df.join(cut, same).select(*df.columns, rank_col)
 
 
 def top_n_rows(df: DataFrame, partition_cols: list[str], order: list[Column], n: int,

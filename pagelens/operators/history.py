@@ -16,15 +16,18 @@ def _rev_seconds(c: str = "rev_timestamp") -> Column:
 def revision_features(revisions: DataFrame, snapshot: str = "2026-02") -> DataFrame:
     """Per revision: byte change against the parent, hidden parts, and running counts and gaps.
 
-    The parent lookup is an equi-join on (wiki, revision id). Running counts
+    The parent lookup is an equi-join on (wiki, revision id); first revisions
+    have no parent and are spread by their own id. Running counts
     per actor and per page use skew-safe positions (split by hour), so a very
     busy bot or page does not end up in one task.
     """
     revs = revisions.filter(F.col("snapshot") == snapshot).select(
         "wiki_db", "rev_id", "rev_page", "rev_parent_id", "rev_actor", "rev_timestamp", "rev_len", "rev_deleted")
     revs = revs.withColumn("_secs", _rev_seconds()).withColumn("_hour_bucket", F.substring("rev_timestamp", 1, 10))
-    parents = revs.select("wiki_db", F.col("rev_id").alias("rev_parent_id"), F.col("rev_len").alias("_parent_len"))
-    revs = revs.join(parents, ["wiki_db", "rev_parent_id"], "left")
+    parents = revs.select("wiki_db", F.col("rev_id").alias("_parent"), F.col("rev_len").alias("_parent_len"))
+    no_parent = F.coalesce("rev_parent_id", F.lit(0)) == 0
+    revs = revs.withColumn("_parent", F.when(no_parent, -F.col("rev_id")).otherwise(F.col("rev_parent_id"))).join(
+        parents, ["wiki_db", "_parent"], "left")
     order = ["rev_timestamp", "rev_id"]
     revs = running_position(revs, ["wiki_db", "rev_actor"], "_hour_bucket", order, "actor_revision_count", ["_secs"]) \
         .withColumnRenamed("_secs_prev", "_actor_prev")

@@ -138,6 +138,23 @@ def test_top_n_drops_crossing_tie_group(spark):
     assert _rows(four, "article", "rank") == [("a", 1), ("b", 2), ("c", 3), ("d", 3)]
 
 
+def test_top_n_with_null_keys_and_a_huge_tie_group(spark):
+    from pagelens.functions.ranking import top_n_tie_safe
+
+    rows = [(None, "a", 9), (None, "b", 9), (None, "c", 3), ("x", "d", 5), ("x", "e", None)]
+    df = spark.createDataFrame(rows + [("x", f"t{i}", 1) for i in range(500)], "project string, title string, views long")
+    got = {(r.project, r.title, r["rank"]) for r in top_n_tie_safe(df, ["project"], "views", 3).collect()}
+    assert got == {(None, "a", 1), (None, "b", 1), (None, "c", 3), ("x", "d", 1)}
+
+
+def test_percentiles_of_mostly_equal_values(spark):
+    from pagelens.functions.percentiles import nearest_rank
+
+    df = spark.createDataFrame([("g", 0.0)] * 90 + [("g", float(i)) for i in range(1, 11)], "g string, v double")
+    row = nearest_rank(df, ["g"], "v", {"p50": 0.5, "p90": 0.9, "p91": 0.91, "p99": 0.99}, buckets=4).first()
+    assert (row.p50, row.p90, row.p91, row.p99) == (0.0, 0.0, 1.0, 9.0)
+
+
 def test_top_countries_rank_then_drop_protected(spark):
     pv = spark.createDataFrame([(c, v) for c, v in [("PP", 5000), ("AA", 1001), ("BB", 100), ("CC", 99)]],
                                "country_code string, view_count bigint")
