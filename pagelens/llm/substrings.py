@@ -10,8 +10,9 @@ their windows at once, however often they occur. Where one anchor has several di
 it, each different run is hashed once, window by window, and windows found in two runs are repeats
 too. The union of all repeated windows of a document is the union of its maximal repeats.
 
-Every step groups by hashes with partial aggregation, and joins only against one row per hash, so a
-passage shared by a third of all documents needs no list or pair of its holders.
+Every step groups by hashes with partial aggregation, and joins only against one row per hash, with
+the rows of frequent hashes dealt over many tasks. A passage shared by a third of all documents needs
+no list or pair of its holders.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelens.llm.text import SEPARATOR, RangeHashes, Words, as_whole, joined, slices, strings, unpacked, utf8, written
+from pagelens.llm.text import SEPARATOR, RangeHashes, Words, as_whole, join_spread, joined, slices, strings, unpacked, utf8, written
 
 ANCHOR_WORDS = 8
 
@@ -80,10 +81,11 @@ def repeated_runs(docs: DataFrame, length: int, anchor: int) -> DataFrame:
 
     every_run = texts.mapInArrow(runs_of, "_id long, _row long, seed long, run long, first int, windows int")
     # All that follows works on the runs of anchors that occur twice at least.
-    repeated = every_run.groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1").select("seed")
-    runs = written(every_run.join(repeated, "seed"))
+    repeated = written(every_run.groupBy("seed").agg(F.count("*").alias("copies")).filter("copies > 1"))
+    place = ["_id", "_row", "first"]
+    runs = written(join_spread(every_run, repeated, ["seed"], "copies", place))
     different = runs.groupBy("seed", "run").agg(F.count("*").alias("copies"), F.min(F.struct("_id", "_row", "first", "windows")).alias("one"))
-    whole = different.filter("copies > 1").select("seed", "run", F.expr("shiftright(-1L, 0)").alias("mask"))
+    whole = different.filter("copies > 1").select("seed", "run", "copies", F.lit(-1).cast("long").alias("mask"))
 
     # Anchors with several different runs: look at each run's windows, once per run.
     several = different.groupBy("seed").agg(F.count("*").alias("runs")).filter("runs > 1").select("seed")
@@ -112,8 +114,8 @@ def repeated_runs(docs: DataFrame, length: int, anchor: int) -> DataFrame:
     shared = windows.groupBy("seed", "window").agg(F.sum("copies").alias("copies")).filter("copies > 1").select("seed", "window")
     parts = windows.filter("copies = 1").join(shared, ["seed", "window"]).groupBy("seed", "run").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("mask"))
 
-    masks = whole.unionByName(parts)
-    return written(runs.join(masks, ["seed", "run"]).select("_id", "_row", "first", "windows", "mask"))
+    masks = written(whole.unionByName(parts.withColumn("copies", F.lit(1).cast("long"))))
+    return written(join_spread(runs, masks, ["seed", "run"], "copies", place).select("_id", "_row", "first", "windows", "mask"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 35, key: str = "doc_id", text: str = "text", anchor: int = ANCHOR_WORDS, one_blank: bool = False) -> DataFrame:

@@ -161,3 +161,22 @@ def written(df: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: A key that holds more than one row in this many is dealt over several tasks.
+SPREAD = 1000
+
+
+def join_spread(rows: DataFrame, answers: DataFrame, keys: list[str], copies: str, by: list[str]) -> DataFrame:
+    """Inner join of ``rows`` with ``answers``, one row per key, in which frequent keys don't end up in one task.
+
+    ``answers`` is a written table whose column ``copies`` counts the key's rows. A frequent key gets parts
+    in proportion to its rows; the columns ``by`` choose a row's part. At most ``SPREAD`` keys can be
+    frequent, so their list is broadcast.
+    """
+    total = max(answers.agg(F.sum(copies)).first()[0] or 0, 1)
+    dealt = answers.withColumn("_parts", F.expr(f"{copies} * {SPREAD}L div {total}L + 1")).drop(copies)
+    frequent = F.broadcast(dealt.filter("_parts > 1").select(*keys, "_parts"))
+    spread = rows.join(frequent, keys, "left").withColumn("_part", F.coalesce(F.pmod(F.xxhash64(*by), "_parts"), F.lit(0))).drop("_parts")
+    dealt = dealt.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).drop("_parts")
+    return spread.join(dealt, [*keys, "_part"]).drop("_part")
