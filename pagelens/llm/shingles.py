@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelens.llm.text import LOWER, RangeHashes, Words, as_whole, mix, slices, unpacked, utf8, written
+from pagelens.llm.text import LOWER, RangeHashes, Words, as_whole, join_spread, mix, slices, unpacked, utf8, written
 
 #: Texts whose n-grams tell which ones are common, and how many common ones are remembered. Both
 #: concern speed alone: results are the same in any order of n-grams.
@@ -194,14 +194,17 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, key:
     if not rest.isEmpty():
         groups = components(links.unionByName(linked(rest)))
 
-    named = indexed.join(groups.withColumnRenamed("node", "class"), "class", "left")
+    # A group's first member is found among its classes; only then do the documents learn of it.
+    order = F.struct(F.col("_key").isNull(), "_id", "_row")
+    members = filled.groupBy("class").agg(F.count("*").alias("copies"), F.min("_key").alias("low"), F.min(order).alias("one"))
+    members = members.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("group", F.coalesce("group", "class"))
+    members = written(members)
+    heads = members.groupBy("group").agg(F.min("low").alias("head"), F.min("one").alias("one"))
+    answers = written(members.select("class", "group", "copies").join(heads, "group").drop("group"))
+    found = join_spread(filled, answers, ["class"], "copies", ["_id", "_row"])
+    shown = lambda df, component, first: df.select("_id", "_row", F.col("_key").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), first.alias("first"))
     # Documents without n-grams are groups of their own.
-    named = named.withColumn("group", F.when(F.col("n") > 0, F.coalesce("group", "class"))).drop("class", "prefix", "sketch")
-    heads = named.filter("n > 0").groupBy("group").agg(F.min("_key").alias("head"), F.min(F.struct(F.col("_key").isNull(), "_id", "_row")).alias("one"))
-    out = named.join(heads, "group", "left")
-    alone = F.col("n") == 0
-    return out.select("_id", "_row", F.col("_key").alias(key), F.col("n").alias("n_shingles"), F.when(alone, F.col("_key")).otherwise(F.col("head")).alias("component_id"),
-                      (alone | (F.struct(F.col("_key").isNull(), "_id", "_row") == F.col("one"))).alias("first"))
+    return shown(found, F.col("head"), order == F.col("one")).unionByName(shown(indexed.filter("n = 0"), F.col("_key"), F.lit(True)))
 
 
 def keep_first_of_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
