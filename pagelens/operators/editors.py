@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -140,3 +140,26 @@ def coeditors(history: DataFrame, namespaces: DataFrame, hub: str = "kbhub", gro
     on_wikis = rows.join(F.broadcast(wikis), "wiki_db", "left_semi")
     both = on_wikis.join(hub_editors, ["month", "event_user_text"], "left_semi")
     return both.groupBy("month", "wiki_db").agg(F.count_distinct("event_user_text").alias("coeditors"))
+
+
+def retention_cohorts(history: DataFrame) -> DataFrame:
+    """Per wiki and month of first edit, how many of those editors edit in each month up to the latest one.
+
+    An editor's months are gathered in one grouping (there are few). The latest month is taken over the
+    counts, which have one row per wiki and cohort.
+    """
+    month = F.substring("event_timestamp", 1, 7)
+    number = lambda c: F.substring(c, 1, 4).cast("int") * 12 + F.substring(c, 6, 2).cast("int")
+    edits = history.filter((F.col("event_entity") == "revision") & (F.col("event_type") == "create")
+                           & F.col("event_user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+    months = edits.groupBy("wiki_db", "event_user_id").agg(F.collect_set(month).alias("months"))
+    active = (months.select("wiki_db", F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+              .groupBy("wiki_db", "cohort", "month").agg(F.count("*").alias("n")))
+    cohorts = active.groupBy("wiki_db", "cohort").agg(
+        F.max(F.when(F.col("month") == F.col("cohort"), F.col("n"))).alias("cohort_size"), F.max("month").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct(number("month") - number("cohort"), "n"))).alias("by_month"))
+    latest = cohorts.withColumn("last", F.max("last").over(Window.partitionBy()))
+    rows = latest.withColumn("months_since", F.explode(F.sequence(F.lit(0), number("last") - number("cohort"))))
+    rows = rows.withColumn("active_editors", F.coalesce(F.try_element_at("by_month", "months_since"), F.lit(0)))
+    return rows.select("wiki_db", "cohort", "months_since", "cohort_size", "active_editors",
+                       (F.col("active_editors") / F.col("cohort_size")).alias("retention"))

@@ -265,3 +265,54 @@ def history_top(history: DataFrame, entity: str, metric: str, n: int = 100) -> D
     agg = rows.groupBy("month", "wiki_db", key).agg(value.alias(metric))
     out = top_n_rows(agg, ["month", "wiki_db"], [F.col(metric).desc(), F.col(key).asc()], n)
     return out.select("month", "wiki_db", key, F.col(metric).cast("bigint").alias(metric), "rank")
+
+
+def snapshot_changes(revisions: DataFrame) -> DataFrame:
+    """Revisions added, removed or changed between each snapshot and the one before it.
+
+    Every revision is compared in one grouping: it counts as the later state of its own snapshot and as
+    the earlier state of the next. The list of snapshots is one row per snapshot name. If a snapshot
+    holds several different rows of a revision, the largest stands for it.
+    """
+    order = Window.orderBy("snapshot")
+    names = (revisions.select("snapshot").distinct().filter(F.col("snapshot").isNotNull())
+             .withColumns({"_next": F.lead("snapshot").over(order), "_first": F.lag("snapshot").over(order).isNull()}))
+    keys = ["wiki_db", "rev_id"]
+    values = ["rev_page", "rev_parent_id", "rev_actor", "rev_timestamp", "rev_len", "rev_sha1", "rev_deleted", "rev_minor_edit"]
+    own = F.struct(F.when(~F.col("_first"), F.col("snapshot")).alias("snapshot"), F.lit(True).alias("later"))
+    following = F.struct(F.col("_next").alias("snapshot"), F.lit(False).alias("later"))
+    states = (revisions.join(F.broadcast(names), "snapshot")
+              .select(*keys, F.struct(*values).alias("row"), F.explode(F.array(own, following)).alias("at"))
+              .filter(F.col("at.snapshot").isNotNull()))
+    both = states.groupBy(F.col("at.snapshot").alias("snapshot"), *keys).agg(
+        F.max(F.when(F.col("at.later"), F.col("row"))).alias("new"), F.max(F.when(~F.col("at.later"), F.col("row"))).alias("old"))
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in sorted(values)]))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(F.size(differing) > 0, "changed"))
+    return (both.withColumn("change", change).filter(F.col("change").isNotNull())
+            .select("snapshot", *keys, "change",
+                    F.when(F.col("change") == "changed", differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+                    *[F.coalesce("new", "old")[c].alias(c) for c in values]))
+
+
+def article_upkeep(views: DataFrame, history: DataFrame, namespaces: DataFrame) -> DataFrame:
+    """Views by users, edits, reverted edits, editors and last edit of every page viewed or edited.
+
+    Both sides are summed per page before they meet in one grouping, in which a missing page id is a
+    group of its own per wiki. Projects without a wiki are left out.
+    """
+    keys = ["wiki_db", "page_id"]
+    wikis = namespaces.select(F.col("dbname").alias("wiki_db"), F.regexp_replace("hostname", r"\.[^.]*$", "").alias("project")).distinct()
+    seen = (views.filter(F.col("agent_type") == "user").join(wikis, "project").groupBy(*keys)
+            .agg(F.max("page_title").alias("page_title"), F.sum("view_count").alias("views")))
+    anonymous = F.coalesce("event_user_is_anonymous", F.lit(False))
+    edited = (history.filter((F.col("event_entity") == "revision") & (F.col("event_type") == "create")).groupBy(*keys)
+              .agg(F.max("page_title").alias("page_title"), F.count("*").alias("edits"),
+                   F.count_if("revision_is_identity_reverted").alias("reverted_edits"),
+                   (F.count_distinct(F.when(~anonymous, F.col("event_user_id")))
+                    + F.count_distinct(F.when(anonymous, F.col("event_user_text")))).alias("editors"),
+                   F.max(F.try_to_timestamp("event_timestamp")).alias("last_edit")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    return seen.unionByName(edited, allowMissingColumns=True).groupBy(*keys).agg(
+        F.max("page_title").alias("page_title"), total("views"), total("edits"), total("reverted_edits"), total("editors"),
+        F.max("last_edit").alias("last_edit"))

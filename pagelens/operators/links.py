@@ -129,28 +129,31 @@ def file_article_views(paths: DataFrame, image_links: DataFrame, pages: DataFram
     return usage.join(cats, "file", "left").select("file", "wiki_db", "page_title", "views", "categories")
 
 
-def category_summary(paths: DataFrame, image_links: DataFrame, pages: DataFrame, views: DataFrame) -> DataFrame:
+def category_summary(paths: DataFrame, image_links: DataFrame, pages: DataFrame, views: DataFrame,
+                     categories: DataFrame) -> DataFrame:
     """Per category: its roots, and distinct files, used files, wikis and articles, directly and in its subtree.
 
-    Categories with no file keep a row with zero counts (left join from the
-    category list).
+    ``categories`` (category) tells categories from files. Categories with no
+    file keep a row with zero counts.
     """
+    listed = categories.select("category").distinct()
+    roots = (paths.join(listed, F.col("node") == F.col("category")).groupBy("category")
+             .agg(F.array_sort(F.collect_set("root")).alias("roots")))
+    paths = paths.join(listed, F.col("node") == F.col("category"), "left_anti")
     usage = _file_usage(paths, image_links, pages, views)
-    anc = paths.select(F.col("node").alias("file"), "root",
+    anc = paths.select(F.col("node").alias("file"),
                        F.posexplode(F.slice("path", F.lit(2), F.size("path"))).alias("_pos", "category"))
     anc = anc.withColumn("_direct", F.col("_pos") == 0)
     used = usage.select("file", "wiki_db", "page_title")
     j = anc.join(used, "file", "left")
     art = F.when(F.col("page_title").isNotNull(), F.concat_ws("\u0001", "wiki_db", "page_title"))
     summary = j.groupBy("category").agg(
-        F.array_sort(F.collect_set("root")).alias("roots"),
         F.count_distinct(F.when(F.col("_direct"), F.col("file"))).alias("direct_files"),
         F.count_distinct("file").alias("subtree_files"),
         F.count_distinct(F.when(F.col("_direct") & F.col("wiki_db").isNotNull(), F.col("file"))).alias("direct_used_files"),
         F.count_distinct(F.when(F.col("wiki_db").isNotNull(), F.col("file"))).alias("subtree_used_files"),
         F.count_distinct("wiki_db").alias("subtree_wikis"), F.count_distinct(art).alias("subtree_articles"))
-    categories = paths.select(F.explode(F.slice("path", F.lit(2), F.size("path"))).alias("category")).distinct()
-    return categories.join(summary, "category", "left").fillna(0)
+    return roots.join(summary, "category", "left").fillna(0)
 
 
 def file_summary(paths: DataFrame, image_links: DataFrame, pages: DataFrame, views: DataFrame,
@@ -167,16 +170,17 @@ def file_summary(paths: DataFrame, image_links: DataFrame, pages: DataFrame, vie
                       F.coalesce("wikis", F.lit(0)).alias("wikis"), F.coalesce("articles", F.lit(0)).alias("articles"))
 
 
-def file_edits(paths: DataFrame, revisions: DataFrame) -> DataFrame:
+def file_edits(paths: DataFrame, revisions: DataFrame, wiki: str) -> DataFrame:
     """Each edit of a tracked file with the file's categories; 'create' when it has no parent, else 'update'.
 
+    Files are pages of one wiki, ``wiki``; other wikis use the same page ids for other pages.
     The editor is 'anonymous' when the actor is unknown or hidden (bit 4 of
     the deletion flags).
     """
     cats = (paths.select(F.col("node").alias("rev_page"),
                          F.explode(F.slice("path", F.lit(2), F.size("path"))).alias("c"))
             .groupBy("rev_page").agg(F.array_sort(F.collect_set("c")).alias("categories")))
-    r = revisions.join(cats, "rev_page")
+    r = revisions.filter(F.col("wiki_db") == wiki).join(cats, "rev_page")
     hidden = F.col("rev_deleted").bitwiseAND(4) != 0
     return r.select("wiki_db", F.col("rev_page").alias("file"), "rev_id",
                     F.to_timestamp("rev_timestamp", "yyyyMMddHHmmss").alias("edit_time"),

@@ -30,6 +30,18 @@ def served_media(requests: DataFrame, host: str = "upload.media.example") -> Col
             & ((F.col("http_status") == "200") | F.coalesce(partial, F.lit(False))))
 
 
+def file_extension(name: Column) -> Column:
+    return F.lower(F.regexp_extract(name, r"\.([^.]+)$", 1))
+
+
+def media_class(extension: Column) -> Column:
+    """Image, audio, video, document or other."""
+    found = F.lit("other")
+    for name, extensions in reversed(list(MEDIA_CLASSES.items())):
+        found = F.when(extension.isin(extensions), F.lit(name)).otherwise(found)
+    return found
+
+
 def parse_media_path(df: DataFrame) -> DataFrame:
     """Add base file name, kind (original, thumb, transcoded), width, height, type and class."""
     p = F.col("uri_path")
@@ -38,14 +50,11 @@ def parse_media_path(df: DataFrame) -> DataFrame:
     base = F.try_url_decode(F.regexp_replace(F.regexp_extract(p, MEDIA_PATH, 2), r"\+", "%2B"))
     width = F.when(kind == "thumb", F.regexp_extract(derived, r"([0-9]+)px-", 1).try_cast("int"))
     height = F.when(kind == "transcoded", F.regexp_extract(derived, r"\.([0-9]+)p\.[^.]+$", 1).try_cast("int"))
-    ext = F.lower(F.regexp_extract(base, r"\.([^.]+)$", 1))
-    cls = F.lit("other")
-    for name, exts in reversed(list(MEDIA_CLASSES.items())):
-        cls = F.when(ext.isin(exts), F.lit(name)).otherwise(cls)
+    ext = file_extension(base)
     return (df.withColumn("base_name", base)
             .withColumn("_kind", F.when(kind == "", F.lit("original")).otherwise(kind))
             .withColumn("_width", width).withColumn("_height", height)
-            .withColumn("file_type", ext).withColumn("media_classification", cls))
+            .withColumn("file_type", ext).withColumn("media_classification", media_class(ext)))
 
 
 def media_counts(requests: DataFrame) -> DataFrame:
@@ -151,9 +160,33 @@ def media_backfill(counts: DataFrame) -> DataFrame:
         F.struct(F.lit("external").alias("referer"), F.col("referer_external").alias("request_count")),
         F.struct(F.lit("unknown").alias("referer"), F.col("referer_unknown").alias("request_count")),
     )).alias("r")).select(*HOUR_COLS, "base_name", "r.referer", "r.request_count")
-    ext = F.lower(F.regexp_extract("base_name", r"\.([^.]+)$", 1))
-    cls = F.lit("other")
-    for name, exts in reversed(list(MEDIA_CLASSES.items())):
-        cls = F.when(ext.isin(exts), F.lit(name)).otherwise(cls)
     return (long.filter(F.col("request_count") > 0)
-            .withColumn("media_classification", cls).withColumn("agent_type", F.lit("all-agents")))
+            .withColumn("media_classification", media_class(file_extension(F.col("base_name")))).withColumn("agent_type", F.lit("all-agents")))
+
+
+# Referrer names of the serving rows, and the columns of the wide counts that hold their requests.
+COUNTED_REFERERS = {"all-referers": "total", "internal": "referer_internal", "external": "referer_external",
+                    "unknown": "referer_unknown"}
+
+
+def _by_referer(sums: DataFrame, keys: list[str]) -> DataFrame:
+    rows = F.array(*[F.struct(F.lit(name).alias("referer"), F.col(column).alias("requests")) for name, column in COUNTED_REFERERS.items()])
+    return sums.select(*keys, F.inline(rows))
+
+
+def backfill_per_file(counts: DataFrame) -> DataFrame:
+    """Daily per-file serving rows from the wide hourly counts; spiders' requests are part of ``user``."""
+    keys = [*DAY_COLS, "base_name"]
+    sums = counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in COUNTED_REFERERS.values()])
+    return _by_referer(sums, keys).select(*keys, "referer", F.lit(0).cast("bigint").alias("spider"), F.col("requests").alias("user"))
+
+
+def backfill_per_referer(counts: DataFrame) -> DataFrame:
+    """Daily requests per referrer and media class, and over all classes, from the wide hourly counts."""
+    columns = list(COUNTED_REFERERS.values())
+    classed = counts.withColumn("media_classification", media_class(file_extension(F.col("base_name"))))
+    sums = classed.groupBy(*DAY_COLS, "media_classification").agg(*[F.sum(c).alias(c) for c in columns])
+    every = labelled_grouping_sets(sums, DAY_COLS, {"media_classification": "all-media-types"}, [["media_classification"], []],
+                                   [F.sum(c).alias(c) for c in columns])
+    return _by_referer(every, [*DAY_COLS, "media_classification"]).select(
+        *DAY_COLS, "referer", "media_classification", F.lit("all-agents").alias("agent_type"), "requests")

@@ -96,7 +96,10 @@ def lookup_ip(df: DataFrame, ip_col: str, segments: DataFrame, attrs: list[str],
     buckets that hold very many requests. Each address matches at most one
     segment, so no row is multiplied.
     """
-    d = df.withColumn("_ipn", ipv4_to_long(F.col(ip_col))).withColumn("_b", F.shiftright("_ipn", bucket_bits))
+    d = df.withColumn("_ipn", ipv4_to_long(F.col(ip_col)))
+    # Rows without an IPv4 address match nothing; negative prefixes spread them over the tasks of the join.
+    spread = -1 - F.pmod(F.xxhash64(*[c for c, kind in df.dtypes if "map<" not in kind]), F.lit(1000))
+    d = d.withColumn("_b", F.coalesce(F.shiftright("_ipn", bucket_bits), spread))
     seg = segments.select("_b", "seg_start", "seg_end", *[F.col(a).alias(f"_geo_{a}") for a in attrs])
     j = d.join(seg, (d["_b"] == seg["_b"]) & d["_ipn"].between(seg["seg_start"], seg["seg_end"]), "left")
     out = j.drop(seg["_b"]).drop(d["_b"]).drop("seg_start", "seg_end", "_ipn")

@@ -359,3 +359,25 @@ ORACLE = {
     "active_editor_share": ACTIVE_EDITOR_SHARE_SQL,
     "project_mix_yearly": PROJECT_MIX_YEARLY_SQL,
 }
+
+
+def editor_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each month's new editors who still edit in later months."""
+    return editors.retention_cohorts(read_table(spark, base, "edit_history"))
+
+
+RETENTION_COHORTS_SQL = """
+WITH e AS (SELECT DISTINCT wiki_db, event_user_id AS u, substr(event_timestamp, 1, 7) AS m FROM edit_history
+           WHERE event_entity = 'revision' AND event_type = 'create' AND event_user_id IS NOT NULL AND event_timestamp IS NOT NULL),
+c AS (SELECT wiki_db, u, min(m) AS cohort FROM e GROUP BY ALL),
+s AS (SELECT wiki_db, cohort, count(*) AS cohort_size FROM c GROUP BY ALL),
+g AS (SELECT s.*, unnest(range(0, 1 + datediff('month', CAST(cohort || '-01' AS DATE),
+                                             CAST((SELECT max(m) FROM e) || '-01' AS DATE)))) AS months_since FROM s),
+a AS (SELECT wiki_db, cohort, datediff('month', CAST(cohort || '-01' AS DATE), CAST(m || '-01' AS DATE)) AS months_since, count(*) AS n
+      FROM e JOIN c USING (wiki_db, u) GROUP BY ALL)
+SELECT wiki_db, cohort, CAST(months_since AS INTEGER) AS months_since, cohort_size, coalesce(n, 0) AS active_editors,
+       coalesce(n, 0) / cohort_size AS retention
+FROM g LEFT JOIN a USING (wiki_db, cohort, months_since)
+"""
+
+ORACLE["editor_retention_cohorts"] = RETENTION_COHORTS_SQL

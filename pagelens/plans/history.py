@@ -360,3 +360,32 @@ SELECT wiki_db, event_entity, event_type, event_timestamp, user_type, page_type,
 
 HISTORY_REDUCED_SQL = _reduced_sql()
 ORACLE["history_reduced"] = HISTORY_REDUCED_SQL
+
+
+def snapshot_change_log(spark: SparkSession, base: str) -> DataFrame:
+    """What changed between successive snapshots, so that copies can be updated without a full reload."""
+    return history.snapshot_changes(read_table(spark, base, "revisions"))
+
+
+def article_views_and_edits(spark: SparkSession, base: str) -> DataFrame:
+    """Readership of each page beside its upkeep."""
+    return history.article_upkeep(*(read_table(spark, base, t) for t in ("pageview_hourly", "edit_history", "wiki_namespaces")))
+
+
+_COMPARED = ["rev_actor", "rev_deleted", "rev_len", "rev_minor_edit", "rev_page", "rev_parent_id", "rev_sha1", "rev_timestamp"]
+
+SNAPSHOT_CHANGE_LOG_SQL = f"""
+WITH n AS (SELECT snapshot, lag(snapshot) OVER (ORDER BY snapshot) AS before FROM (SELECT DISTINCT snapshot FROM revisions)),
+r AS (SELECT DISTINCT * FROM revisions),
+a AS (SELECT n.snapshot AS s, r.* FROM r JOIN n ON r.snapshot = n.snapshot WHERE n.before IS NOT NULL),
+b AS (SELECT n.snapshot AS s, r.* FROM r JOIN n ON r.snapshot = n.before),
+j AS (SELECT coalesce(a.s, b.s) AS snapshot, coalesce(a.wiki_db, b.wiki_db) AS wiki_db, coalesce(a.rev_id, b.rev_id) AS rev_id,
+             CASE WHEN b.s IS NULL THEN 'added' WHEN a.s IS NULL THEN 'removed' ELSE 'changed' END AS change,
+             CASE WHEN a.s IS NULL OR b.s IS NULL THEN []::VARCHAR[] ELSE list_filter([{", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _COMPARED)}], lambda x: x IS NOT NULL) END AS changed_columns,
+             {", ".join(f"CASE WHEN a.s IS NULL THEN b.{c} ELSE a.{c} END AS {c}" for c in _COMPARED)}
+      FROM a FULL JOIN b ON a.s = b.s AND a.wiki_db = b.wiki_db AND a.rev_id = b.rev_id)
+SELECT snapshot, wiki_db, rev_id, change, changed_columns, rev_page, rev_parent_id, rev_actor, rev_timestamp, rev_len, rev_sha1,
+       rev_deleted, rev_minor_edit FROM j WHERE change <> 'changed' OR len(changed_columns) > 0
+"""
+
+ORACLE["snapshot_change_log"] = SNAPSHOT_CHANGE_LOG_SQL

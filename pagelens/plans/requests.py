@@ -774,3 +774,34 @@ SELECT month, project, prev, curr, type, count(*) AS n FROM t GROUP BY ALL HAVIN
 """
 
 ORACLE["clickstream_monthly"] = CLICKSTREAM_MONTHLY_SQL
+
+
+def mediarequest_backfill_per_file(spark: SparkSession, base: str) -> DataFrame:
+    """Daily per-file serving rows rebuilt from the wide hourly media counts."""
+    return media.backfill_per_file(media.media_counts(_wr(spark, base)))
+
+
+def mediarequest_backfill_per_referer(spark: SparkSession, base: str) -> DataFrame:
+    """Daily per-referrer serving rows by media class rebuilt from the wide hourly media counts."""
+    return media.backfill_per_referer(media.media_counts(_wr(spark, base)))
+
+
+_REFERERS = [("all-referers", "total"), ("internal", "referer_internal"), ("external", "referer_external"), ("unknown", "referer_unknown")]
+
+BACKFILL_PER_FILE_SQL = f"WITH h AS ({MEDIACOUNTS_HOURLY_SQL})" + " UNION ALL ".join(f"""
+SELECT year, month, day, base_name, '{name}' AS referer, CAST(0 AS BIGINT) AS spider, sum({column}) AS user FROM h GROUP BY year, month, day, base_name
+""" for name, column in _REFERERS)
+
+BACKFILL_PER_REFERER_SQL = f"""
+WITH h AS ({MEDIACOUNTS_HOURLY_SQL}),
+x AS (SELECT *, lower(regexp_extract(base_name, '\\.([^.]+)$', 1)) AS ext FROM h),
+c AS (SELECT *, CASE WHEN ext IN ('jpg', 'jpeg', 'png', 'gif', 'svg', 'tif', 'tiff', 'webp') THEN 'image'
+                     WHEN ext IN ('ogg', 'oga', 'mp3', 'wav', 'flac') THEN 'audio' WHEN ext IN ('webm', 'ogv', 'mp4') THEN 'video'
+                     WHEN ext IN ('pdf', 'djvu') THEN 'document' ELSE 'other' END AS k FROM x)
+""" + " UNION ALL ".join(f"""
+SELECT year, month, day, '{name}' AS referer, CASE WHEN grouping(k) = 1 THEN 'all-media-types' ELSE k END AS media_classification,
+       'all-agents' AS agent_type, sum({column}) AS requests FROM c GROUP BY GROUPING SETS ((year, month, day, k), (year, month, day))
+""" for name, column in _REFERERS)
+
+ORACLE["mediarequest_backfill_per_file"] = BACKFILL_PER_FILE_SQL
+ORACLE["mediarequest_backfill_per_referer"] = BACKFILL_PER_REFERER_SQL
