@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelens.operators import actors, editors, history, publish, quality, traffic
 from pagelens.functions.ranking import json_list
-from pagelens.sources.tables import read_table
+from pagelens.sources.sinks import replace_partition
+from pagelens.sources.tables import read_period, read_table
 
 GATE_KEYS = ["webrequest_source", "year", "month", "day", "hour"]
 
@@ -133,3 +137,49 @@ SELECT 'project_totals', make_date(year, month, day), project, access, agent, CA
 
 REQUEST_LOG_TO_TOP_LISTS_SQL = _top_lists_sql()
 ORACLE["request_log_to_top_lists"] = REQUEST_LOG_TO_TOP_LISTS_SQL
+
+
+def traffic_hour_refresh(spark: SparkSession, base: str, hour: datetime = datetime(2026, 3, 3),
+                         tables: str | None = None) -> DataFrame:
+    """The page-view chain for one hour: measure and label actors, relabel their views and count them.
+
+    Only the 24 hours that end with ``hour`` are read. Each step replaces this hour in its own catalog
+    table and goes on from there; other hours stay as they are. ``tables`` is the prefix of the tables'
+    names, to be kept from run to run; without it the run makes new ones. Returns the hour's view counts.
+    """
+    prefix = tables or f"traffic_{uuid4().hex}"
+    at = {"year": hour.year, "month": hour.month, "day": hour.day, "hour": hour.hour}
+    replace = lambda df, name: replace_partition(df, f"{prefix}_{name}", at)
+    after = hour + timedelta(hours=1)
+    this_hour = lambda df: read_period(df, f"{hour:%Y-%m-%d %H}", f"{after:%Y-%m-%d %H}")
+    requests = read_period(read_table(spark, base, "webrequest"), f"{after - timedelta(hours=24):%Y-%m-%d %H}", f"{after:%Y-%m-%d %H}")
+    metrics = actors.actor_metrics(requests)
+    replace(this_hour(metrics), "actor_metrics")
+    rollup = replace(actors.actor_rollup(metrics, target=hour), "actor_rollup")
+    labels = replace(actors.label_actors(rollup), "actor_labels")
+    views = replace(actors.actor_pageviews(this_hour(requests), labels), "actor_views")
+    project = F.col("pageview_info")["project"]
+    counts = views.filter(project.isNotNull() & (project != "")).groupBy(
+        *GATE_KEYS[1:], project.alias("project"), F.col("pageview_info")["page_title"].alias("page_title"), "access_method",
+        "agent_type", F.col("geocoded_data")["country_code"].alias("country_code")).agg(F.count("*").alias("view_count"))
+    return replace(counts, "view_counts").select(*counts.columns)
+
+
+def _hour_refresh_sql() -> str:
+    from pagelens.plans.requests import ACTOR_LABELS_SQL, _POPULATION_SQL
+    return f"""
+WITH auto AS (SELECT DISTINCT ip, user_agent, accept_language, domain, year, month, day, hour FROM ({ACTOR_LABELS_SQL})
+              WHERE label = 'automated'),
+g AS (SELECT *, {_POPULATION_SQL.replace(chr(10), ' ')} AS in_pop FROM webrequest),
+v AS (SELECT g.*, CASE WHEN g.in_pop AND a.year IS NOT NULL THEN 'automated' ELSE g.agent_type END AS agent
+      FROM g LEFT JOIN auto a ON g.ip IS NOT DISTINCT FROM a.ip AND g.user_agent IS NOT DISTINCT FROM a.user_agent
+        AND g.accept_language IS NOT DISTINCT FROM a.accept_language AND lower(g.uri_host) IS NOT DISTINCT FROM a.domain
+        AND g.year = a.year AND g.month = a.month AND g.day = a.day AND g.hour = a.hour
+      WHERE g.is_pageview AND g.pageview_info['project'] <> '' AND g.year = 2026 AND g.month = 3 AND g.day = 3 AND g.hour = 0)
+SELECT year, month, day, hour, pageview_info['project'] AS project, pageview_info['page_title'] AS page_title, access_method,
+       agent AS agent_type, geocoded_data['country_code'] AS country_code, count(*) AS view_count FROM v GROUP BY ALL
+"""
+
+
+TRAFFIC_HOUR_REFRESH_SQL = _hour_refresh_sql()
+ORACLE["traffic_hour_refresh"] = TRAFFIC_HOUR_REFRESH_SQL

@@ -139,3 +139,22 @@ def rewrite_by_date(df: DataFrame, table: str, date_col: str, sort_by: list[str]
     the date column), so a day at a time can be rewritten.
     """
     overwrite_partitions(df, table, [date_col], sort_within=[date_col, *sort_by])
+
+
+def replace_partition(df: DataFrame, table: str, partition: dict[str, int | str]) -> DataFrame:
+    """Make ``df`` the content of one partition of the catalog table ``table`` and return it read back.
+
+    ``partition`` names a value for each partition column. The old rows of the partition go even if ``df``
+    is empty; all other partitions stay. The first call creates the table.
+    """
+    spark, names = df.sparkSession, list(partition)
+    rows = df.select(*[c for c in df.columns if c not in names])
+    if not spark.catalog.tableExists(table):
+        df.select(*rows.columns, *names).limit(0).write.partitionBy(*names).format("parquet").saveAsTable(table)
+    place = ", ".join(f"{name} = {value!r}" for name, value in partition.items())
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({place}) SELECT * FROM {{rows}}", rows=rows)
+    spark.catalog.refreshTable(table)
+    one = F.lit(True)
+    for name, value in partition.items():
+        one = one & (F.col(name) == value)
+    return spark.table(table).filter(one)
