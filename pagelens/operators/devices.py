@@ -15,7 +15,7 @@ DAY_COLS = ["year", "month", "day"]
 UNIQUES = ["uniques_underestimate", "uniques_offset", "uniques_estimate"]
 
 
-def _estimate(requests: DataFrame, group_col: str, group_expr, cookie_key: str, countries: DataFrame,
+def _estimate(requests: DataFrame, group_col: str, group_expr, cookie_key: str, countries: DataFrame | None,
               grain: str = "daily") -> DataFrame:
     period = DAY_COLS if grain == "daily" else ["year", "month"]
     start = (F.make_date("year", "month", "day") if grain == "daily"
@@ -37,6 +37,8 @@ def _estimate(requests: DataFrame, group_col: str, group_expr, cookie_key: str,
     per_key = per_actor.groupBy(*keys).agg(
         F.sum("_under").alias("uniques_underestimate"),
         F.count(F.when(F.col("_nc_rows") == 1, 1)).alias("uniques_offset"))
+    if countries is None:
+        return per_key.withColumn("uniques_estimate", F.col("uniques_underestimate") + F.col("uniques_offset"))
     names = countries.select(F.col("country_code").alias("_cc"), F.col("country_name").alias("_cn"))
     j = per_key.join(F.broadcast(names), per_key["country_code"] == names["_cc"], "left")
     return j.select(*period, group_col, F.coalesce("_cn", F.lit("(missing country name)")).alias("country"),
@@ -70,23 +72,24 @@ def cube_rows(uniques: DataFrame, group_col: str = "domain", minimum: int = 1000
 
 
 def serving_rows(by_domain: DataFrame, by_family: DataFrame, minimum: int = 1000) -> DataFrame:
-    """Serving rows per project and site, all-sites totals of the kept rows, and family rows."""
-    d = by_domain.groupBy(*DAY_COLS, "domain").agg(*[F.sum(c).alias(c) for c in UNIQUES])
+    """Serving rows per project and site, all-sites totals of the kept rows, and family rows; per day or month."""
+    period = [c for c in DAY_COLS if c in by_domain.columns]
+    d = by_domain.groupBy(*period, "domain").agg(*[F.sum(c).alias(c) for c in UNIQUES])
     mobile = F.col("domain").rlike(r"^[^.]+\.m\.[^.]+\.[^.]+$")
     project = F.when(mobile, F.regexp_replace("domain", r"^([^.]+)\.m\.([^.]+)\.[^.]+$", "$1.$2")) \
         .otherwise(F.regexp_replace("domain", r"\.[^.]*$", ""))
     site = F.when(mobile, F.lit("mobile-site")).otherwise(F.lit("desktop-site"))
-    sites = (d.groupBy(*DAY_COLS, project.alias("project"), site.alias("access_site"))
+    sites = (d.groupBy(*period, project.alias("project"), site.alias("access_site"))
              .agg(*[F.sum(c).alias(c) for c in UNIQUES])
              .filter(F.col("uniques_estimate") > minimum))
-    all_sites = (sites.groupBy(*DAY_COLS, "project").agg(*[F.sum(c).alias(c) for c in UNIQUES])
+    all_sites = (sites.groupBy(*period, "project").agg(*[F.sum(c).alias(c) for c in UNIQUES])
                  .withColumn("access_site", F.lit("all-sites")))
-    fam = (by_family.groupBy(*DAY_COLS, "project_family").agg(*[F.sum(c).alias(c) for c in UNIQUES])
+    fam = (by_family.groupBy(*period, "project_family").agg(*[F.sum(c).alias(c) for c in UNIQUES])
            .filter(F.col("uniques_estimate") > minimum)
-           .select(*DAY_COLS, F.concat(F.lit("all-"), F.col("project_family"), F.lit("-projects")).alias("project"),
+           .select(*period, F.concat(F.lit("all-"), F.col("project_family"), F.lit("-projects")).alias("project"),
                    F.lit("all-sites").alias("access_site"), *UNIQUES))
     out = sites.unionByName(all_sites).unionByName(fam)
-    return out.select(*DAY_COLS, "project", "access_site", F.col("uniques_estimate").cast("bigint").alias("devices"),
+    return out.select(*period, "project", "access_site", F.col("uniques_estimate").cast("bigint").alias("devices"),
                       F.col("uniques_offset").cast("bigint").alias("offset"),
                       F.col("uniques_underestimate").cast("bigint").alias("underestimate"))
 

@@ -805,3 +805,32 @@ SELECT year, month, day, '{name}' AS referer, CASE WHEN grouping(k) = 1 THEN 'al
 
 ORACLE["mediarequest_backfill_per_file"] = BACKFILL_PER_FILE_SQL
 ORACLE["mediarequest_backfill_per_referer"] = BACKFILL_PER_REFERER_SQL
+
+
+def unique_devices_serving_monthly(spark: SparkSession, base: str, minimum: int = 1000) -> DataFrame:
+    """Monthly unique devices per project and site with all-sites totals and family rows."""
+    domains = devices.unique_devices_by_domain(_wr(spark, base), None, "monthly")
+    families = devices.unique_devices_by_family(_wr(spark, base), None, "monthly")
+    return devices.serving_rows(domains.filter(F.col("domain").rlike(r"^[^.]+\.(m\.)?[^.]+\.[^.]+$")),
+                                families.filter(F.col("project_family").isNotNull()), minimum)
+
+
+def _serving_monthly_sql() -> str:
+    one_name = "(SELECT country_code, any_value(country_name) AS country_name FROM country_info GROUP BY country_code) c"
+    domains, families = (sql.replace("country_info c", one_name) for sql in (UNIQUES_DOMAIN_MONTHLY_SQL, UNIQUES_FAMILY_MONTHLY_SQL))
+    return f"""
+WITH d AS (SELECT year, month, string_split(domain, '.') AS p, uniques_estimate AS e, uniques_offset AS o, uniques_underestimate AS u
+           FROM ({domains})),
+s AS (SELECT year, month, p[1] || '.' || p[-2] AS project, CASE len(p) WHEN 4 THEN 'mobile-site' ELSE 'desktop-site' END AS access_site,
+             sum(e) AS e, sum(o) AS o, sum(u) AS u
+      FROM d WHERE len(p) = 3 OR (len(p) = 4 AND p[2] = 'm') GROUP BY ALL HAVING sum(e) > 1000)
+SELECT year, month, project, access_site, e AS devices, o AS offset, u AS underestimate FROM s
+UNION ALL SELECT year, month, project, 'all-sites', sum(e), sum(o), sum(u) FROM s GROUP BY year, month, project
+UNION ALL SELECT year, month, 'all-' || project_family || '-projects', 'all-sites', sum(uniques_estimate), sum(uniques_offset),
+                 sum(uniques_underestimate)
+          FROM ({families}) WHERE project_family IS NOT NULL GROUP BY year, month, project_family HAVING sum(uniques_estimate) > 1000
+"""
+
+
+UNIQUES_SERVING_MONTHLY_SQL = _serving_monthly_sql()
+ORACLE["unique_devices_serving_monthly"] = UNIQUES_SERVING_MONTHLY_SQL
