@@ -149,11 +149,35 @@ def test_repeated_lines_keep_their_first_place(spark):
     rows = [(1, "own a\n" + block + "end a", "x"), (2, "own b\nmore b\n" + block + "end b", "x"), (3, "own c\nonly c", "x"), (4, None, None), (5, "", "x")]
     got = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got[1].text == rows[0][1] and got[3].text == rows[2][1] and got[4].text == got[5].text == ""
-    assert got[2].n_removed_lines >= 6 and got[2].text.startswith("own b\n") and got[2].text.endswith("end b")
+    assert got[2].n_removed_lines == 12 and got[2].text.startswith("own b\n") and got[2].text.endswith("end b")
     left = got[2].text.split("\n")
     assert [line for line in rows[1][1].split("\n") if line in left] == left
 
 
+def test_repeated_groups_of_lines_equal_brute_force(spark):
+    draw = random.Random(12)
+    shared = [[f"passage {i} line {j}" for j in range(draw.randint(1, 9))] for i in range(12)]
+    texts = []
+    for i in range(80):
+        lines = [f"own {i} {j}" for j in range(draw.randint(0, 5))]
+        for passage in draw.sample(shared, 3):
+            begin = draw.randrange(len(passage))
+            lines += [*passage[begin:begin + draw.randint(1, 9)], *draw.choice([[], ["", ""], ["common"], [f"between {i}"]])]
+        texts.append("\n".join(lines) + draw.choice(["", "\n"]))
+    texts += ["same\n" * 5, "\n\n\n", "", None, texts[3]]
+    seen, want = set(), {}
+    for key, text in enumerate(texts):
+        lines = (text or "").splitlines(keepends=True)
+        gone = set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            pair = pair[0], pair[1].rstrip("\n")
+            gone |= {i, i + 1} if pair in seen else set()
+            seen.add(pair)
+        want[key] = len(lines), len(gone), "".join(line for i, line in enumerate(lines) if i not in gone)
+    got = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    assert {r.doc_id: (r.n_lines, r.n_removed_lines, r.text) for r in got.collect()} == want
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.integers(-99, 99, (300, 16)).tolist()
