@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelens.llm.text import as_whole, byte_hashes, joined, slices, strings, unpacked, utf8, written
+from pagelens.llm.text import as_whole, byte_hashes, join_spread, joined, slices, strings, unpacked, utf8, written
 
 #: One pair of lines in so many ends a chunk.
 SPREAD = 3
@@ -85,8 +85,9 @@ def repeated_places(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([items.field("hash"), content], ["hash", "content"])
 
     contents = texts.join(owners, ["_id", "_row"]).mapInArrow(read, "hash long, content string").dropDuplicates(["hash"])
-    later = places.join(known.select("hash", "kept"), "hash").filter(F.struct("_id", "_row", "first", "lines") != F.col("kept"))
-    return written(later.join(contents, "hash").select("_id", "_row", "first", "lines", "content"))
+    # The places of a frequent group are dealt over many tasks.
+    found = join_spread(places, written(known.join(contents, "hash")), ["hash"], "copies", ["_id", "_row", "first"])
+    return written(found.filter(F.struct("_id", "_row", "first", "lines") != F.col("kept")).select("_id", "_row", "first", "lines", "content"))
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from pagelens.llm.lines import repeated_places
 from pagelens.llm.shingles import keep_first_of_groups
-from pagelens.llm.text import join_spread, written
+from pagelens.llm.text import as_whole, join_spread, written
 
 
 def test_rows_of_a_frequent_key_are_dealt_and_none_is_lost(spark):
@@ -19,3 +20,19 @@ def test_one_of_many_copies_stays(spark):
     docs = spark.createDataFrame([(i, "the same seven words in every copy") for i in range(300)] + [(900, "a text of its own with other words"), (901, None), (902, "")],
                                  "doc_id long, text string")
     assert sorted(r.doc_id for r in keep_first_of_groups(docs).collect()) == [0, 900, 901, 902]
+
+
+def test_places_of_a_frequent_group_of_lines_are_dealt(spark):
+    docs = spark.createDataFrame([(i, f"own {i}\nshared a\nshared b\nend {i}") for i in range(400)], "doc_id long, text string")
+    # Without these, such small tables are broadcast or gathered in one task anyway.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = repeated_places(as_whole(docs)).filter("content = 'shared a\\nshared b'")
+        assert found.select("_id").distinct().count() == 399
+        assert found.select(F.input_file_name()).distinct().count() > 4
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
