@@ -3,8 +3,9 @@
 Every token is predicted from the words on both sides of it, as if it were masked; the sum of the
 conditional log-probabilities scores the document. Tokens are words hashed into a fixed number of
 buckets. A window network, trained in numpy, predicts the token's group from two words to the left
-and two to the right; within its group a token has the share that it holds in the whole corpus. So
-the probabilities of all tokens sum to one in every context.
+and two to the right. Below a group of several tokens stands a binary tree, and the same context
+predicts every turn down to the token, starting from the shares that the tokens hold in the corpus.
+So the probabilities of all tokens sum to one in every context.
 
 Token counts come from all documents. The network is trained where the documents are: each task
 trains a copy on its own texts, on a fixed share of the positions of every document, and Spark
@@ -31,14 +32,22 @@ GROUPS = ALONE + SHARED
 #: Frequent tokens with an input vector each, and vectors that the rest share.
 OWN_ROWS, SHARED_ROWS = 1024, 1024
 ROWS = OWN_ROWS + SHARED_ROWS + 1
-HIDDEN, BATCH = 16, 512
+#: Frequent nodes of the trees with a vector each, and vectors that the rest share.
+OWN_NODES, SHARED_NODES = 8192, 4096
+HIDDEN = 16
+#: Positions in a training step: few at first, more once a task has seen many.
+BATCH, LARGEST_BATCH = 512, 4096
 #: One position in so many is trained on; the first one depends on the text.
 EVERY = 16
-SHAPES = {"in": (len(BESIDE) * ROWS, HIDDEN), "hidden": (HIDDEN,), "out": (HIDDEN, GROUPS), "base": (GROUPS,)}
+SHAPES = {"in": (len(BESIDE) * ROWS, HIDDEN), "hidden": (HIDDEN,), "out": (HIDDEN, GROUPS), "base": (GROUPS,), "node": (OWN_NODES + SHARED_NODES, HIDDEN)}
 
 
 class TokenShares:
-    """What the corpus counts say: each token's input row, group and share of its group."""
+    """What the corpus counts say: each token's input row and group, and the trees in the groups.
+
+    Tokens stand in the order of their frequency. A node is named by the place where it splits them, so
+    the tokens from that place on lie to its right; 0 stands for no node.
+    """
 
     def __init__(self, counts: np.ndarray):
         counts = counts + 0.01  # a bucket that no document fills keeps a small share
@@ -51,10 +60,40 @@ class TokenShares:
         mass = np.cumsum(counts[order[ALONE:]])
         self.group[order[ALONE:]] = ALONE + np.minimum((mass / mass[-1] * SHARED).astype(np.int32), SHARED - 1)
         total = np.bincount(self.group, counts, GROUPS)
-        self.log_share = np.log(counts / total[self.group]).astype(np.float32)
+        self.place = np.empty(size, np.int32)
+        self.place[order] = np.arange(size)
+        self._grow_trees(np.concatenate([[0], np.cumsum(counts[order])]), np.concatenate([[0], np.cumsum(np.bincount(self.group, minlength=GROUPS))]))
         self.log_group = np.log(np.maximum(total, 1) / total.sum()).astype(np.float32)
 
 
+    def _grow_trees(self, mass: np.ndarray, borders: np.ndarray) -> None:
+        """Split each group, and each part again, where its occurrences are halved."""
+        size = len(mass) - 1
+        self.below = np.zeros((2, size), np.int32)
+        self.root, self.log_odds, weight = np.zeros(GROUPS, np.int32), np.zeros(size, np.float32), np.zeros(size)
+        low, high = borders[:-1], borders[1:]
+        several = high - low > 1
+        low, high = low[several], high[several]
+        node = self._split(mass, low, high, weight)
+        self.root[several] = node
+        while len(node):
+            parts = []
+            for side, (begin, end) in enumerate(((low, node), (node, high))):
+                several = end - begin > 1
+                begin, end = begin[several], end[several]
+                parts.append((begin, end, self._split(mass, begin, end, weight)))
+                self.below[side, node[several]] = parts[-1][2]
+            low, high, node = (np.concatenate(x) for x in zip(*parts))
+        self.node_row = (OWN_NODES + np.arange(size) % SHARED_NODES).astype(np.uint16)
+        self.node_row[np.argsort(-weight, kind="stable")[:OWN_NODES]] = np.arange(min(OWN_NODES, size))
+
+    def _split(self, mass: np.ndarray, low: np.ndarray, high: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        node = np.clip(np.searchsorted(mass, (mass[low] + mass[high]) / 2), low + 1, high - 1)
+        self.log_odds[node] = np.log((mass[high] - mass[node]) / (mass[node] - mass[low]))
+        weight[node] = mass[high] - mass[low]
+        return node
+
+
 class TokenText:
     """Tokens of several texts and, for each, the input rows beside it (the last row: no word there)."""
 
@@ -75,9 +114,9 @@ class TokenText:
 
 
 def _forward(w: dict[str, np.ndarray], beside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    total = w["hidden"] + w["in"][beside[:, 0]]
+    total = w["hidden"] + w["in"].take(beside[:, 0], 0)
     for i in range(1, len(BESIDE)):
-        total += w["in"][beside[:, i]]
+        total += w["in"].take(beside[:, i], 0)
     hidden = np.tanh(total)
     logits = hidden @ w["out"] + w["base"]
     logits -= logits.max(1, keepdims=True)
@@ -85,17 +124,56 @@ def _forward(w: dict[str, np.ndarray], beside: np.ndarray) -> tuple[np.ndarray,
     return hidden, logits, chance
 
 
-def _train(w: dict[str, np.ndarray], seen: dict[str, np.ndarray], beside: np.ndarray, group: np.ndarray, rate: float) -> None:
+def _turns(w: dict[str, np.ndarray], shares: TokenShares, hidden: np.ndarray, token: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Level by level, the nodes above the tokens: positions, their hidden states, node rows and vectors, logits of a right turn, and whether it is one."""
+    node = shares.root[shares.group[token]]
+    at = np.flatnonzero(node)
+    node, place = node[at], shares.place[token[at]]
+    while len(at):
+        right, row = place >= node, shares.node_row[node]
+        states, vectors = hidden.take(at, 0), w["node"].take(row, 0)
+        yield at, states, row, vectors, shares.log_odds[node] + np.einsum("ij,ij->i", states, vectors), right
+        node = shares.below[right.astype(np.int8), node]
+        more = np.flatnonzero(node)
+        at, node, place = at[more], node[more], place[more]
+
+
+def _log_chance(w: dict[str, np.ndarray], shares: TokenShares, beside: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """Log-probability of each token between the words beside it."""
+    hidden, logits, chance = _forward(w, beside)
+    log = logits[np.arange(len(token)), shares.group[token]] - np.log(chance.sum(1))
+    for at, _, _, _, logit, right in _turns(w, shares, hidden, token):
+        log[at] -= np.logaddexp(0, np.where(right, -logit, logit))
+    return log
+
+
+def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows and the sum of the values of each; the values repeat if there are more rows."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    rows = rows[order]
+    begin = np.flatnonzero(np.diff(rows.astype(np.int64), prepend=-1))
+    return rows[begin], np.add.reduceat(values.take(order % len(values), 0), begin, axis=0)
+
+
+def _train(w: dict[str, np.ndarray], seen: dict[str, np.ndarray], shares: TokenShares, beside: np.ndarray, token: np.ndarray, rate: float) -> None:
     """One step of Adagrad on a batch; ``seen`` holds the squared gradients so far."""
     hidden, _, chance = _forward(w, beside)
+    group = shares.group[token]
     error = chance / chance.sum(1, keepdims=True)
     error[np.arange(len(group)), group] -= 1
     error /= len(group)
-    d = (error @ w["out"].T) * (1 - hidden * hidden)
-    rows, back = np.unique(beside, return_inverse=True)
-    by_row = np.zeros((len(rows), HIDDEN), np.float32)
-    np.add.at(by_row, back.reshape(beside.shape).T.ravel(), np.tile(d, (len(BESIDE), 1)))
-    for name, at, gradient in (("in", rows, by_row), ("hidden", slice(None), d.sum(0)), ("out", slice(None), hidden.T @ error), ("base", slice(None), error.sum(0))):
+    d = error @ w["out"].T
+    nodes, turns = [], []
+    for at, states, row, vectors, logit, right in _turns(w, shares, hidden, token):
+        wrong = ((0.5 * np.tanh(0.5 * logit) + 0.5 - right) / len(token)).astype(np.float32)[:, None]
+        d[at] += wrong * vectors
+        nodes.append(row)
+        turns.append(wrong * states)
+    d *= 1 - hidden * hidden
+    steps = [("in", *_sums(beside.T.ravel(), d)), ("hidden", slice(None), d.sum(0)), ("out", slice(None), hidden.T @ error), ("base", slice(None), error.sum(0))]
+    if nodes:
+        steps.append(("node", *_sums(np.concatenate(nodes), np.concatenate(turns))))
+    for name, at, gradient in steps:
         seen[name][at] += gradient * gradient
         w[name][at] -= rate * gradient / np.sqrt(seen[name][at] + 1e-6)
 
@@ -138,10 +216,12 @@ def train_round(docs: DataFrame, shares: TokenShares, start: np.ndarray, rate: f
             offset = (mix(np.bincount(document, text.tokens, len(batch)).astype(np.uint64)) % np.uint64(every)).astype(np.int64)
             at = np.flatnonzero((np.arange(len(document)) - text.words.first[document] - offset[document]) % every == 0)
             at = np.random.default_rng(len(at)).permutation(at)
-            for begin in range(0, len(at), BATCH):
-                chosen = at[begin:begin + BATCH]
-                _train(w, seen, text.beside(shares, chosen, document[chosen]), shares.group[text.tokens[chosen]], rate)
-            used += len(at)
+            begin = 0
+            while begin < len(at):
+                chosen = at[begin:begin + min(max(BATCH, used // 16), LARGEST_BATCH)]
+                _train(w, seen, shares, text.beside(shares, chosen, document[chosen]), text.tokens[chosen], rate)
+                begin += len(chosen)
+                used += len(chosen)
         if used:
             flat = _flat(w)
             changed = np.flatnonzero(flat != start)
@@ -182,9 +262,7 @@ def score_likelihood(docs: DataFrame, rounds: int = 2, every: int = EVERY, key:
             document, total = content.words.documents(), np.zeros(len(batch))
             for begin in range(0, len(document), 1 << 14):
                 at = np.arange(begin, min(begin + (1 << 14), len(document)))
-                token = content.tokens[at]
-                _, logits, chance = _forward(trained, content.beside(shares, at, document[at]))
-                log = logits[np.arange(len(at)), shares.group[token]] - np.log(chance.sum(1)) + shares.log_share[token]
+                log = _log_chance(trained, shares, content.beside(shares, at, document[at]), content.tokens[at])
                 total += np.bincount(document[at], log, len(batch))
             n = content.words.counts
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(n), pa.array(total), pa.array(total / np.maximum(n, 1))], ["key", "n", "total", "mean"])

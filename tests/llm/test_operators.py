@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from pagelens.llm import fingerprints, quality, toxicity
+from pagelens.llm import fingerprints, likelihood, quality, toxicity
 from pagelens.llm.bpe import ByteBpe, encode_texts
 from pagelens.llm.likelihood import score_likelihood
 from pagelens.llm.lines import remove_repeated_lines
@@ -225,6 +225,23 @@ def test_likelihood_prefers_order_it_has_seen(spark):
     assert got[0].n_tokens == 320 and got[0].log_likelihood > got[100].log_likelihood + 50
 
 
+def test_context_tells_tokens_of_one_group_apart():
+    counts = np.ones(1 << likelihood.TOKEN_BITS)
+    counts[:400] = 10_000 - np.arange(400)
+    shares = likelihood.TokenShares(counts)
+    one, other = next((i, i + 1) for i in range(100, 399) if shares.group[i] == shares.group[i + 1])
+    w = {name: np.random.default_rng(1).normal(0, 0.1, shape).astype(np.float32) for name, shape in likelihood.SHAPES.items()}
+    seen = {name: np.zeros_like(value) for name, value in w.items()}
+    beside = np.repeat([[5, 6, 7, 8], [9, 10, 11, 12]], 50, 0) + np.arange(4) * likelihood.ROWS
+    token = np.repeat([one, other], 50)
+    for _ in range(60):
+        likelihood._train(w, seen, shares, beside, token, 0.1)
+    right, wrong = (likelihood._log_chance(w, shares, beside, t) for t in (token, token[::-1]))
+    assert (right > wrong + 2).all()
+    every = np.arange(len(counts))
+    assert abs(np.exp(likelihood._log_chance(w, shares, np.tile(beside[:1], (len(every), 1)), every).astype(float)).sum() - 1) < 1e-3
+
+
 def test_empty_tables(spark, tokenizer_file):
     none = spark.createDataFrame([], SCHEMA)
     for result in (encode_texts(none, tokenizer_file), pack_documents(none, tokenizer_file), remove_repeats(none), remove_repeated_lines(none),
