@@ -8,7 +8,7 @@ predicts every turn down to the token, starting from the shares that the tokens
 So the probabilities of all tokens sum to one in every context.
 
 Token counts come from all documents. The network is trained where the documents are: each task
-trains a copy on its own texts, on a fixed share of the positions of every document, and Spark
+trains a copy on its own texts, on every position of every document, and Spark
 averages the copies by the number of positions. This repeats for a few rounds.
 """
 
@@ -37,8 +37,6 @@ OWN_NODES, SHARED_NODES = 8192, 4096
 HIDDEN = 16
 #: Positions in a training step: few at first, more once a task has seen many.
 BATCH, LARGEST_BATCH = 512, 4096
-#: One position in so many is trained on; the first one depends on the text.
-EVERY = 16
 SHAPES = {"in": (len(BESIDE) * ROWS, HIDDEN), "hidden": (HIDDEN,), "out": (HIDDEN, GROUPS), "base": (GROUPS,), "node": (OWN_NODES + SHARED_NODES, HIDDEN)}
 
 
@@ -203,7 +201,7 @@ def _shaped(flat: np.ndarray) -> dict[str, np.ndarray]:
     return {name: part.reshape(shape).astype(np.float32) for (name, shape), part in zip(SHAPES.items(), np.split(flat, cuts[:-1]))}
 
 
-def train_round(docs: DataFrame, shares: TokenShares, start: np.ndarray, rate: float, every: int = EVERY) -> np.ndarray:
+def train_round(docs: DataFrame, shares: TokenShares, start: np.ndarray, rate: float, every: int = 1) -> np.ndarray:
     """Train a copy of the network in every task and return the average weights."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,10 +232,10 @@ def train_round(docs: DataFrame, shares: TokenShares, start: np.ndarray, rate: f
     return new
 
 
-def score_likelihood(docs: DataFrame, rounds: int = 2, every: int = EVERY, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_likelihood(docs: DataFrame, rounds: int = 2, every: int = 1, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Train on the documents and score them: ``key, n_tokens, log_likelihood, mean_log_likelihood``.
 
-    The network is trained on one position in ``every`` of each text. Words are case-folded in A-Z.
+    The network is trained on all positions of each text, or on one in ``every``. Words are case-folded in A-Z.
     Every token of every text is scored. A null or empty text has no
     token and sums to 0. Equal texts have equal scores; repeated rows count again in training and are
     scored again; other columns are ignored. What reaches the driver is one count per token bucket

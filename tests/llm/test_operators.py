@@ -220,11 +220,21 @@ def test_likelihood_prefers_order_it_has_seen(spark):
     order = ["the", "small", "cat", "sat", "on", "a", "red", "mat"]
     draw = random.Random(8)
     rows = [(i, " ".join(order * 40)) for i in range(60)] + [(100, " ".join(draw.sample(order * 40, 320))), (101, None), (102, "")]
-    got = {r.doc_id: r for r in score_likelihood(spark.createDataFrame(rows, "doc_id long, text string"), every=1).collect()}
+    got = {r.doc_id: r for r in score_likelihood(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert len(got) == len(rows) and got[101].n_tokens == got[102].n_tokens == got[102].log_likelihood == 0
     assert got[0].n_tokens == 320 and got[0].log_likelihood > got[100].log_likelihood + 50
 
 
+def test_every_position_of_a_short_text_is_learnt(spark):
+    docs = spark.createDataFrame([("one two three four five six seven eight nine ten",)], "text string")
+    shares = likelihood.TokenShares(likelihood.count_tokens(docs))
+    start = np.random.default_rng(1).normal(0, 0.1, sum(int(np.prod(shape)) for shape in likelihood.SHAPES.values())).astype(np.float32)
+    new = likelihood.train_round(docs, shares, start, 0.1)
+    changed = (likelihood._shaped(new)["in"] != likelihood._shaped(start)["in"]).any(1).reshape(len(likelihood.BESIDE), -1)
+    # On each side all words but the outermost stand beside another one; the last row means that none does.
+    assert changed.sum(1).tolist() == [9, 10, 10, 9]
+
+
 def test_context_tells_tokens_of_one_group_apart():
     counts = np.ones(1 << likelihood.TOKEN_BITS)
     counts[:400] = 10_000 - np.arange(400)
