@@ -1,10 +1,11 @@
 """Toxicity by a bidirectional gated recurrent network with attention pooling, written in numpy.
 
-The network reads windows of words that overlap, so every phrase is seen whole. A word enters as its
-own vector, if it was frequent enough in training, and as the mean of the vectors of its byte
-triples, so unseen spellings count too. Two gated recurrent layers run over the window in both
-directions, attention weights their states, and a linear layer gives the window's logit. A text is
-as toxic as its worst window; training follows the same rule, so labels of whole texts suffice.
+The network reads windows of 32 words that overlap by half, so every phrase of up to 17 words is seen
+whole; a longer one may be split. A word enters as its own vector, if it was frequent enough in
+training, and as the mean of the vectors of its byte triples, so unseen spellings count too. Two gated
+recurrent layers run over the window in both directions, attention weights their states, and a linear
+layer gives the window's logit. A text is as toxic as its worst window; training follows the same
+rule, so labels of whole texts suffice.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pagelens.llm.labelled import labelled_sample
 from pagelens.llm.text import LOWER, Words, byte_hashes, slices, utf8
 
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 16
 HIDDEN, WORD_SIZE, TRIPLE_SIZE, TRIPLES = 8, 10, 6, 1 << 12
 #: Words need this many training texts for a vector of their own; the vocabulary's size is bounded too.
 LEAST_TEXTS, VOCABULARY = 15, 20_000

@@ -216,6 +216,13 @@ def test_models_know_held_out_texts():
     assert good[-1] == good[-2] and bad[-1] == bad[-2] and np.isfinite(bad).all()
 
 
+def test_windows_hold_phrases_of_half_their_size_whole():
+    for n in (17, 33, 100, 321):
+        reader = toxicity.Reader(pa.array([" ".join(f"w{i}" for i in range(n))]))
+        for phrase in range(n - 16):
+            assert ((reader.start <= phrase) & (reader.start + reader.size >= phrase + 17)).any()
+
+
 def test_likelihood_prefers_order_it_has_seen(spark):
     order = ["the", "small", "cat", "sat", "on", "a", "red", "mat"]
     draw = random.Random(8)
