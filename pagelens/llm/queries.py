@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelens.llm.bpe import encode_texts
+from pagelens.llm.contamination import find_benchmark
 from pagelens.llm.likelihood import score_likelihood
 from pagelens.llm.lines import remove_repeated_lines
 from pagelens.llm.packing import pack_documents
@@ -86,3 +87,12 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their distinct sequences of four words."""
     groups = similar_groups(read_table(spark, base, "documents"), words_each=4, percent=85)
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """Words of each document that repeat a passage of a benchmark item, and a digest of those items."""
+    found = find_benchmark(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"), size=10)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["begin"])
+    items = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))

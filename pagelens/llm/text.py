@@ -89,9 +89,9 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = S
 class Words:
     """The words of several texts: byte ranges, and for each text its range of words."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = SEPARATOR):
         n = len(data)
-        letter = ~SEPARATOR[data]
+        letter = ~separator[data]
         begins, ends = letter.copy(), letter.copy()
         begins[1:] &= ~letter[:-1]
         ends[:-1] &= ~letter[1:]
