@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelens.llm.bpe import encode_texts
+from pagelens.llm.collocations import mine_phrases
 from pagelens.llm.contamination import find_benchmark
 from pagelens.llm.likelihood import score_likelihood
 from pagelens.llm.lines import remove_repeated_lines
@@ -96,3 +97,8 @@ def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
     items = F.array_sort(F.transform("items", lambda i: i.cast("string")))
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
                         (F.size("spans") > 0).alias("contaminated"))
+
+
+def collocated_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most firmly."""
+    return mine_phrases(read_table(spark, base, "documents"), longest=4, least=30, best=2000)
