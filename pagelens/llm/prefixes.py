@@ -58,23 +58,22 @@ def blocks_of_turns(turns: DataFrame, key: str, turn: str, role: str, text: str)
     return written(running(blocks, "block", ["x1", "x2"], F.bit_xor, lambda a, b: a.bitwiseXOR(b)))
 
 
+def _before_turn(number: Column | int, x: str) -> Column:
+    """Part ``x`` of the name of all turns before the block's turn of this number: later ones are taken out again."""
+    return F.aggregate(F.slice("turns", number, F.size("turns")), F.col(x), lambda name, turn: name.bitwiseXOR(turn[x]))
+
+
 def _each_turn(blocks: DataFrame, *columns: str) -> DataFrame:
     """One row per turn of each block: the node it leads to, the node above, and the words of the turn."""
-    def name(i: Column, x: str, more: int) -> Column:
-        # A later turn's hash is taken out of the block's name again.
-        return F.aggregate(F.slice("turns", i + 1 + more, F.size("turns")), F.col(x), lambda a, t: a.bitwiseXOR(t[x]))
-
-    nodes = F.transform("turns", lambda t, i: F.struct(t["depth"].alias("depth"), name(i, "x1", 1).alias("x1"), name(i, "x2", 1).alias("x2"),
-                                                       (t["depth"] - 1).alias("above_depth"), name(i, "x1", 0).alias("above_x1"), name(i, "x2", 0).alias("above_x2"), t["words"].alias("words")))
+    nodes = F.transform("turns", lambda t, i: F.struct(t["depth"].alias("depth"), _before_turn(i + 2, "x1").alias("x1"), _before_turn(i + 2, "x2").alias("x2"),
+                                                       (t["depth"] - 1).alias("above_depth"), _before_turn(i + 1, "x1").alias("above_x1"), _before_turn(i + 1, "x2").alias("above_x2"), t["words"].alias("words")))
     return blocks.select(*columns, F.explode(nodes).alias("node")).select(*columns, "node.*")
 
 
 def prefix_nodes(blocks: DataFrame) -> DataFrame:
     """All distinct beginnings of one turn or more: name, name above, ``words``, ``members`` and ``conv`` (smallest member)."""
-    first = F.col("turns")[0]
-    own = {x: F.aggregate("turns", F.col(x), lambda a, t, x=x: a.bitwiseXOR(t[x])) for x in ("x1", "x2")}
     classes = written(blocks.groupBy(*NAME).agg(F.count("*").alias("members"), F.min("conv").alias("conv"), F.first("turns").alias("turns"))
-                      .withColumns({"above_depth": first["depth"] - 1, "above_x1": own["x1"], "above_x2": own["x2"]}))
+                      .withColumns({"above_depth": F.col("turns")[0]["depth"] - 1, "above_x1": _before_turn(1, "x1"), "above_x2": _before_turn(1, "x2")}))
     siblings = written(classes.groupBy(*ABOVE).agg(F.count("*").alias("copies"), (F.count("*") == 1).alias("alone")))
     classes = join_spread(classes, siblings, ABOVE, "copies", ["x1"]).drop(*ABOVE)
     columns = ["conv", "members"]
