@@ -30,7 +30,7 @@ MARKS[[*b".,;:!?\n\x0b\x0c\r"]] = True
 ENDS_WORD = MARKS.copy()
 ENDS_WORD[[0x20, 0x09]] = True
 #: Bytes of text in a block, and for each hash partition.
-BLOCK_BYTES, PART_BYTES = 1 << 22, 1 << 23
+BLOCK_BYTES, PART_BYTES = 1 << 21, 1 << 23
 #: The group of texts without one.
 UNKNOWN = "und"
 
@@ -47,19 +47,19 @@ class Sequences:
         ranges = RangeHashes(self.words.hashes(self.data[:-1]))
         letters, cuts = utf8(groups)
         group = byte_hashes(letters).of(cuts[:-1], cuts[1:])
-        first, size, names = [], [], []
+        # Filled in place: these are by far the largest arrays of a task.
+        room = longest * len(self.document)
+        self.first, self.size, self.names, used = np.empty(room, np.int32), np.empty(room, np.uint8), np.empty(room, np.uint64), 0
         for n in range(1, longest + 1):
-            last = np.arange(n - 1, len(self.document))
-            at = last - n + 1
-            at = at[(self.document[at] == self.document[last]) & (piece[at] == piece[last])]
-            first.append(at)
-            size.append(np.full(len(at), n))
-            names.append(mix(ranges.of(at, at + n) + group[self.document[at]]))
-        self.first, self.size, self.names = map(np.concatenate, (first, size, names))
+            at = np.arange(len(self.document) - n + 1)
+            at = at[(self.document[n - 1:] == self.document[at]) & (piece[n - 1:] == piece[at])] if len(at) else at
+            new = slice(used, used := used + len(at))
+            self.first[new], self.size[new], self.names[new] = at, n, mix(ranges.of(at, at + n) + group[self.document[at]])
+        self.first, self.size, self.names = self.first[:used], self.size[:used], self.names[:used]
 
     def phrases(self, chosen: np.ndarray) -> pa.Array:
         """The words of the chosen sequences, joined by one blank."""
-        size = self.size[chosen]
+        size = self.size[chosen].astype(np.int64)
         before = np.cumsum(size) - size
         word = np.repeat(self.first[chosen] - before, size) + np.arange(size.sum())
         ends = self.words.ends[word] + 1
@@ -105,30 +105,32 @@ def frequent_sequences(docs: DataFrame, group: str, text: str, longest: int, lea
 
     Columns ``group, phrase, size, a``. The empty phrase, of size 0, counts all words of its group.
     """
-    rows = docs.select(F.coalesce(F.col(group).cast("string"), F.lit(UNKNOWN)).alias("groups"), F.coalesce(F.col(text), F.lit("")).alias("texts"))
+    rows = docs.select(F.coalesce(F.col(group).cast("string"), F.lit(UNKNOWN)).alias("group"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for batch in slices(batches, "texts", BLOCK_BYTES):
-            whole = [pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch.column(name)) for name in ("groups", "texts")]
-            yield pa.RecordBatch.from_arrays([pa.array([block]), *whole], ["block", "groups", "texts"])
+        for batch in slices(batches, "text", BLOCK_BYTES):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), block)), *batch.columns], ["block", "group", "text"])
             block += 1
 
-    blocks = written(rows.mapInArrow(pack, "block long, groups array<string>, texts array<string>"))
-    size = F.aggregate("texts", F.lit(0).cast("long"), lambda n, t: n + F.octet_length(t))
-    parts = max(1, math.ceil((blocks.agg(F.sum(size)).first()[0] or 0) / PART_BYTES))
+    blocks = written(rows.mapInArrow(number, "block long, group string, text string"))
+    parts = max(1, math.ceil((blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / PART_BYTES))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, block in enumerate(batch.column("block").to_pylist()):
-                names = np.sort(placed(Sequences(batch["groups"][i].values, batch["texts"][i].values, longest).names, parts))
+            numbers = batch["block"].to_numpy()
+            starts = np.append(np.flatnonzero(np.diff(numbers, prepend=-1)), len(numbers))
+            for begin, end in zip(starts[:-1], starts[1:]):  # a block that lies in two batches sends two parts
+                some = batch.slice(begin, end - begin)
+                names = placed(Sequences(some["group"], some["text"], longest).names, parts)
+                names.sort()
                 new = np.flatnonzero(np.append(True, names[1:] != names[:-1])[:len(names)])
                 counts, names = np.diff(np.append(new, len(names))).astype(np.uint32), names[new]
                 part = (names >> np.uint64(32)).astype(np.int32)
                 cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-                short = names.astype(np.uint32)
                 piece = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]]), pa.array(np.full(len(cuts) - 1, block)), piece(short), piece(counts)], ["part", "block", "names", "counts"])
+                yield pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]]), pa.array(np.full(len(cuts) - 1, numbers[begin])), piece(names.astype(np.uint32)), piece(counts)],
+                                                 ["part", "block", "names", "counts"])
 
     def sift(table: pa.Table) -> pa.Table:
         names, counts = _rows(table["names"], np.uint32), _rows(table["counts"], np.uint32)
@@ -144,30 +146,22 @@ def frequent_sequences(docs: DataFrame, group: str, text: str, longest: int, lea
         back = pa.table({"block": table["block"], "part": table["part"], "names": pa.array([k.tobytes() for k in kept], pa.binary())})
         return back.filter(pa.array([len(k) > 0 for k in kept], pa.bool_()))
 
-    counted = blocks.mapInArrow(count, "part int, block long, names binary, counts binary")
-    sifted = counted.groupBy("part").applyInArrow(sift, "block long, part int, names binary")
-    wanted = written(sifted.groupBy("block").agg(F.collect_list(F.struct("part", "names")).alias("wanted")))
-
-    def recount(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                groups = batch["groups"][i].values
-                found = Sequences(groups, batch["texts"][i].values, longest)
-                lists = batch["wanted"][i].values
-                wanted = [np.uint64(part) << np.uint64(32) | np.frombuffer(names, np.uint32).astype(np.uint64)
-                          for part, names in zip(lists.field("part").to_pylist(), lists.field("names").to_pylist())] if lists is not None else []
-                wanted = np.sort(np.concatenate([np.zeros(0, np.uint64), *wanted]))
-                names = placed(found.names, parts)
-                kept = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, names), len(wanted) - 1)] == names) if len(wanted) else names[:0].astype(np.int64)
-                _, one, counts = np.unique(found.names[kept], return_index=True, return_counts=True)
-                one = kept[one]
-                yield pa.RecordBatch.from_arrays([groups.take(pa.array(found.document[found.first[one]])), found.phrases(one), pa.array(found.size[one].astype(np.int32)), pa.array(counts)],
-                                                 ["group", "phrase", "size", "a"])
-                total = pa.table({"group": groups, "a": found.words.counts}).group_by("group").aggregate([("a", "sum")]).combine_chunks()
-                yield pa.RecordBatch.from_arrays([total["group"].combine_chunks(), pa.array([""] * len(total)), pa.array([0] * len(total), pa.int32()), total["a_sum"].combine_chunks()],
-                                                 ["group", "phrase", "size", "a"])
-
-    again = blocks.join(wanted, "block", "left").mapInArrow(recount, "group string, phrase string, size int, a long")
+    def recount(texts: pa.Table, left: pa.Table) -> pa.Table:
+        groups = texts["group"].combine_chunks()
+        found = Sequences(groups, texts["text"].combine_chunks(), longest)
+        wanted = [np.uint64(part) << np.uint64(32) | some.astype(np.uint64) for part, some in zip(left["part"].to_pylist(), _rows(left["names"], np.uint32))]
+        wanted = np.sort(np.concatenate([*wanted, placed(found.names[:0], parts)]))
+        names = placed(found.names, parts)
+        kept = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, names), len(wanted) - 1)] == names) if len(wanted) else np.zeros(0, np.int64)
+        _, one, counts = np.unique(found.names[kept], return_index=True, return_counts=True)
+        one = kept[one]
+        phrases = pa.table({"group": groups.take(pa.array(found.document[found.first[one]])), "phrase": found.phrases(one), "size": found.size[one].astype(np.int32), "a": counts})
+        words = pa.table({"group": groups, "a": found.words.counts}).group_by("group").aggregate([("a", "sum")])
+        nothing = pa.array([""] * len(words)), pa.array([0] * len(words), pa.int32())
+        return pa.concat_tables([phrases, pa.table([words["group"], *nothing, words["a_sum"]], phrases.schema)])
+
+    sifted = blocks.mapInArrow(count, "part int, block long, names binary, counts binary").groupBy("part").applyInArrow(sift, "block long, part int, names binary")
+    again = blocks.groupBy("block").cogroup(sifted.groupBy("block")).applyInArrow(recount, "group string, phrase string, size int, a long")
     exact = again.groupBy("group", "phrase", "size").agg(F.sum("a").alias("a"))
     return written(exact.filter((F.col("size") == 0) | (F.col("a") >= least)))
 
