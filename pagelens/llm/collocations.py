@@ -22,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelens.llm.text import LOWER, RangeHashes, Words, byte_hashes, join_spread, joined, mix, slices, strings, utf8, written
+from pagelens.functions.spread import join_spread, written
+from pagelens.llm.text import LOWER, RangeHashes, Words, byte_hashes, joined, mix, slices, strings, utf8
 
 #: Marks and line breaks that no phrase reaches across; words end there and at blanks and tabs.
 MARKS = np.zeros(256, bool)
@@ -160,7 +161,8 @@ def frequent_sequences(docs: DataFrame, group: str, text: str, longest: int, lea
         nothing = pa.array([""] * len(words)), pa.array([0] * len(words), pa.int32())
         return pa.concat_tables([phrases, pa.table([words["group"], *nothing, words["a_sum"]], phrases.schema)])
 
-    sifted = blocks.mapInArrow(count, "part int, block long, names binary, counts binary").groupBy("part").applyInArrow(sift, "block long, part int, names binary")
+    counted = blocks.mapInArrow(count, "part int, block long, names binary, counts binary")
+    sifted = counted.groupBy("part").applyInArrow(sift, "block long, part int, names binary")
     again = blocks.groupBy("block").cogroup(sifted.groupBy("block")).applyInArrow(recount, "group string, phrase string, size int, a long")
     exact = again.groupBy("group", "phrase", "size").agg(F.sum("a").alias("a"))
     return written(exact.filter((F.col("size") == 0) | (F.col("a") >= least)))

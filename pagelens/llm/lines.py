@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelens.llm.text import as_whole, byte_hashes, join_spread, joined, slices, strings, unpacked, utf8, written
+from pagelens.functions.spread import join_spread, written
+from pagelens.llm.text import as_whole, byte_hashes, joined, slices, strings, unpacked, utf8
 
 #: One pair of lines in so many ends a chunk.
 SPREAD = 3

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelens.functions.positions import running_position
-from pagelens.llm.text import join_spread, written
+from pagelens.functions.spread import join_spread, written
 
 #: Turns in a block; rows of a conversation that one window handles; keys in one piece of a list.
 BLOCK, PAGE, PIECE = 4, 1024, 1 << 16

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelens.llm.text import LOWER, RangeHashes, Words, as_whole, join_spread, mix, slices, unpacked, utf8, written
+from pagelens.functions.spread import join_spread, written
+from pagelens.llm.text import LOWER, RangeHashes, Words, as_whole, mix, slices, unpacked, utf8
 
 #: Texts whose n-grams tell which ones are common, and how many common ones are remembered. Both
 #: concern speed alone: results are the same in any order of n-grams.

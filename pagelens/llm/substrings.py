@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelens.llm.text import SEPARATOR, RangeHashes, Words, as_whole, join_spread, joined, slices, strings, unpacked, utf8, written
+from pagelens.functions.spread import join_spread, written
+from pagelens.llm.text import SEPARATOR, RangeHashes, Words, as_whole, joined, slices, strings, unpacked, utf8
 
 ANCHOR_WORDS = 8
 

@@ -8,7 +8,6 @@ memory: a task holds the arrays of a few megabytes of text (or of one longer doc
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelens.session import checkpoint_dir
-
 SLICE_BYTES = 1 << 21
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = np.ones(1, np.uint64)
@@ -141,42 +138,3 @@ def as_whole(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
 def unpacked(docs: DataFrame, text: str = "text", without: tuple[str, ...] = ()) -> list[Column]:
     """The columns of ``docs``, in their order, from rows packed by ``as_whole``."""
     return [F.col("_text").alias(c) if c == text else F.col("_doc").getField(c).alias(c) for c in docs.columns if c not in without]
-
-
-#: Spark's setting to drop a query's shuffle files once it has ended.
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def written(df: DataFrame) -> DataFrame:
-    """The same rows, read back from a table in the shared checkpoint folder.
-
-    Later steps then neither repeat the work nor lose it with an executor, and the shuffle files that
-    led to the rows are dropped at once.
-    """
-    spark = df.sparkSession
-    path, before = f"{checkpoint_dir(spark)}/{uuid4().hex}", spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-#: A key that holds more than one row in this many is dealt over several tasks.
-SPREAD = 1000
-
-
-def join_spread(rows: DataFrame, answers: DataFrame, keys: list[str], copies: str, by: list[str]) -> DataFrame:
-    """Inner join of ``rows`` with ``answers``, one row per key, in which frequent keys don't end up in one task.
-
-    ``answers`` is a written table whose column ``copies`` counts the key's rows. A frequent key gets parts
-    in proportion to its rows; the columns ``by`` choose a row's part. At most ``SPREAD`` keys can be
-    frequent, so their list is broadcast.
-    """
-    total = max(answers.agg(F.sum(copies)).first()[0] or 0, 1)
-    dealt = answers.withColumn("_parts", F.expr(f"{copies} * {SPREAD}L div {total}L + 1")).drop(copies)
-    frequent = F.broadcast(dealt.filter("_parts > 1").select(*keys, "_parts"))
-    spread = rows.join(frequent, keys, "left").withColumn("_part", F.coalesce(F.pmod(F.xxhash64(*by), "_parts"), F.lit(0))).drop("_parts")
-    dealt = dealt.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).drop("_parts")
-    return spread.join(dealt, [*keys, "_part"]).drop("_part")

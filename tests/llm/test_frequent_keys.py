@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from pagelens.functions.spread import join_spread, written
 from pagelens.llm.lines import repeated_places
 from pagelens.llm.shingles import keep_first_of_groups
-from pagelens.llm.text import as_whole, join_spread, written
+from pagelens.llm.text import as_whole
 
 
 def test_rows_of_a_frequent_key_are_dealt_and_none_is_lost(spark):
