@@ -1,26 +1,31 @@
-"""Articles that the same people read."""
+"""What readers read together, and how many different readers there are."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagelens.functions.cubes import rollup_cube
 from pagelens.functions.spread import join_spread, written
+from pagelens.sources.tables import hour_start
 
 #: From this number of articles a day on, a reader counts as very active.
 BUSY = 200
 ARTICLE = ["project", "page_title"]
 
 
+def _all_parts(names: list[str]) -> list[Column]:
+    """The columns to hash, each with whether it is NULL, because hashes skip NULL values."""
+    return [part for name in names for part in (F.col(name).isNull(), F.col(name))]
+
+
 def article_readers(requests: DataFrame) -> DataFrame:
     """Who read which article: ``project, page_title, reader``, each once.
 
     A reader is an address, agent and language on one day, of which any may be NULL, named by 128 bits.
     """
     project, title = F.col("pageview_info")["project"], F.col("pageview_info")["page_title"]
-    parts = []
-    for name in ("ip", "user_agent", "accept_language", "year", "month", "day"):
-        parts += [F.col(name).isNull(), F.col(name)]  # hashes skip NULL values
+    parts = _all_parts(["ip", "user_agent", "accept_language", "year", "month", "day"])
     views = requests.filter(F.col("is_pageview") & (F.col("agent_type") == "user") & (project != "") & (title != ""))
     return views.select(project.alias("project"), title.alias("page_title"), F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b")).alias("reader")).distinct()
 
@@ -80,3 +85,32 @@ def related_articles(readers: DataFrame, minimum: int = 10, n: int = 10, busy: i
     both = found.select("project", sides.alias("side"), "shared_readers", "similarity").select("project", "side.*", "shared_readers", "similarity")
     best = Window.partitionBy(*ARTICLE).orderBy(F.desc("similarity"), "related_title")
     return both.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n)
+
+
+HOUR = ["year", "month", "day", "hour"]
+ALL_PROJECTS = "all-projects"
+
+
+def hourly_readers(requests: DataFrame) -> DataFrame:
+    """One summary per project and hour, to be stored: ``project, views, readers`` and the hour's columns.
+
+    ``readers`` can be merged over hours and projects; it holds no names or addresses.
+    """
+    project = F.col("pageview_info")["project"]
+    views = requests.filter(F.col("is_pageview") & (F.col("agent_type") == "user") & (project != ""))
+    views = views.select(project.alias("project"), hour_start().alias("period_start"), F.xxhash64(*_all_parts(["ip", "user_agent", "accept_language"])).alias("reader"))
+    hours = rollup_cube(views, "period_start", "hour", ["project"], {"views": "count"}, {"readers": "reader"})
+    return hours.select("project", "views", "readers", *[F.date_part(F.lit(part), "period_start").cast("int").alias(part) for part in HOUR])
+
+
+def reach(hours: DataFrame) -> DataFrame:
+    """Readers and views per hour, day and month, of each project and of all together, from hourly summaries alone."""
+    level = hours.select(hour_start().alias("period_start"), "project", "views", "readers")
+    found = None
+    for period in ("hour", "day", "month"):
+        # Each period is merged from the next shorter one.
+        level = written(rollup_cube(level, "period_start", period, ["project"], {"views": "views"}, {"readers": "readers"}))
+        whole = rollup_cube(level, "period_start", period, [], {"views": "views"}, {"readers": "readers"}).withColumn("project", F.lit(ALL_PROJECTS))
+        rows = level.unionByName(whole).select(F.lit(period).alias("period"), "period_start", "project", F.hll_sketch_estimate("readers").alias("readers"), "views")
+        found = rows if found is None else found.unionByName(rows)
+    return found

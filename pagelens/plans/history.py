@@ -389,3 +389,29 @@ SELECT snapshot, wiki_db, rev_id, change, changed_columns, rev_page, rev_parent_
 """
 
 ORACLE["snapshot_change_log"] = SNAPSHOT_CHANGE_LOG_SQL
+
+
+def user_block_periods(spark: SparkSession, base: str) -> DataFrame:
+    """When each user or address was blocked, with blocks that were changed, lifted or ran out."""
+    from pagelens.operators import blocks
+    return blocks.block_periods(read_table(spark, base, "block_log"))
+
+
+USER_BLOCK_PERIODS_SQL = """
+WITH r AS (SELECT wiki_db, target_user_id AS user_id, CASE WHEN target_user_id IS NULL THEN target_text END AS address, log_id, log_action,
+                  try_strptime(log_timestamp, '%Y%m%d%H%M%S') AS t,
+                  CASE WHEN log_expiry <> 'infinity' THEN try_strptime(log_expiry, '%Y%m%d%H%M%S') END AS e
+           FROM block_log WHERE log_action IN ('block', 'reblock', 'unblock') AND try_strptime(log_timestamp, '%Y%m%d%H%M%S') IS NOT NULL),
+s AS (SELECT *, lead(t) OVER w AS next_t, lead(log_action) OVER w AS next_action FROM r WINDOW w AS (PARTITION BY wiki_db, user_id, address ORDER BY t, log_id)),
+b AS (SELECT *, least(e, next_t) AS until, CASE WHEN next_action = 'unblock' AND (e IS NULL OR next_t < e) THEN 'unblock' WHEN least(e, next_t) IS NOT NULL THEN 'expiry' END AS how
+      FROM s WHERE log_action <> 'unblock' AND (e IS NULL OR e > t)),
+g AS (SELECT *, CASE WHEN lag(until) OVER w = t THEN 0 ELSE 1 END AS opens FROM b WINDOW w AS (PARTITION BY wiki_db, user_id, address ORDER BY t, log_id)),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY wiki_db, user_id, address ORDER BY t, log_id) AS period FROM g)
+SELECT wiki_db, user_id, address, min(t) AS blocked_from, arg_max(until, (t, log_id)) AS blocked_until, arg_max(how, (t, log_id)) AS ended_by
+FROM (SELECT * REPLACE (coalesce(until, TIMESTAMP '9999-01-01') AS until, coalesce(how, '') AS how) FROM n)
+GROUP BY wiki_db, user_id, address, period HAVING arg_max(until, (t, log_id)) > min(t)
+"""
+USER_BLOCK_PERIODS_SQL = f"""
+SELECT * REPLACE (nullif(blocked_until, TIMESTAMP '9999-01-01') AS blocked_until, nullif(ended_by, '') AS ended_by) FROM ({USER_BLOCK_PERIODS_SQL})
+"""
+ORACLE["user_block_periods"] = USER_BLOCK_PERIODS_SQL

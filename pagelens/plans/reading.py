@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagelens.operators import reading
-from pagelens.sources.tables import read_table
+from pagelens.sources.sinks import overwrite_partitions
+from pagelens.sources.tables import read_period, read_table
 
 
 def related_articles_by_readers(spark: SparkSession, base: str, minimum: int = 10, n: int = 10) -> DataFrame:
@@ -13,6 +16,18 @@ def related_articles_by_readers(spark: SparkSession, base: str, minimum: int = 1
     return reading.related_articles(reading.article_readers(read_table(spark, base, "webrequest")), minimum, n)
 
 
+def reader_reach(spark: SparkSession, base: str, table: str | None = None, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Estimated readers per hour, day and month of each project, from stored hourly summaries.
+
+    Summaries of the hours from ``start`` to ``end`` (default: all) replace those of the same hours in the
+    catalog table ``table``, to be kept from run to run; without it the run makes a new one.
+    """
+    table = table or f"hourly_readers_{uuid4().hex}"
+    requests = read_period(read_table(spark, base, "webrequest"), start, end)
+    overwrite_partitions(reading.hourly_readers(requests), table, reading.HOUR)
+    return reading.reach(spark.table(table))
+
+
 RELATED_ARTICLES_SQL = """
 WITH v AS (SELECT DISTINCT pageview_info['project'] AS project, pageview_info['page_title'] AS page_title,
                   {'a': ip, 'b': user_agent, 'c': accept_language, 'd': year, 'e': month, 'f': day} AS reader
