@@ -319,7 +319,7 @@ ORACLE = {
 
 
 def metric_anomalies(spark: SparkSession, base: str, threshold: float = 10.0) -> DataFrame:
-    """Hourly data-quality series with robust seasonal deviations and anomaly flags."""
+    """Hourly data-quality series with their deviations from a robust low-rank fit, and anomaly flags."""
     from pagelens.operators import anomalies
     series = anomalies.hourly_quality_series(_pv(spark, base), read_table(spark, base, "webrequest"))
     return anomalies.flag_anomalies(series, threshold)
@@ -365,32 +365,6 @@ ORACLE["top_articles_monthly"] = TOP_ARTICLES_MONTHLY_SQL
 ORACLE["pageview_per_project_totals_monthly"] = PER_PROJECT_TOTALS_MONTHLY_SQL
 
 
-METRIC_ANOMALIES_SQL = """
-WITH pv AS (SELECT make_timestamp(year, month, day, hour, 0, 0) AS dt, CAST(sum(view_count) AS DOUBLE) AS pageviews,
-                   CAST(sum(CASE WHEN agent_type = 'spider' THEN view_count ELSE 0 END) AS DOUBLE) / nullif(sum(view_count), 0)
-                     AS spider_share,
-                   CAST(sum(CASE WHEN access_method = 'mobile web' THEN view_count ELSE 0 END) AS DOUBLE) / nullif(sum(view_count), 0)
-                     AS mobile_web_share,
-                   CAST(count(DISTINCT country_code) AS DOUBLE) AS countries
-            FROM pageview_hourly GROUP BY 1),
-rq AS (SELECT make_timestamp(year, month, day, hour, 0, 0) AS dt, CAST(count(*) AS DOUBLE) AS requests,
-              avg(CAST(starts_with(http_status, '5') AS DOUBLE)) AS server_error_rate FROM webrequest GROUP BY 1),
-s AS (SELECT dt, metric, value FROM (UNPIVOT pv ON pageviews, spider_share, mobile_web_share, countries
-                                      INTO NAME metric VALUE value)
-      UNION ALL
-      SELECT dt, metric, value FROM (UNPIVOT rq ON requests, server_error_rate INTO NAME metric VALUE value)),
-b AS (SELECT metric, hour(dt) AS ph, median(value) AS baseline FROM s GROUP BY ALL),
-r AS (SELECT s.*, b.baseline, s.value - b.baseline AS residual FROM s JOIN b ON b.metric = s.metric AND b.ph = hour(s.dt)),
-m AS (SELECT metric, median(abs(residual)) * 1.4826 AS scale FROM r GROUP BY ALL),
-d AS (SELECT r.*, CASE WHEN m.scale > 0 THEN abs(residual) / m.scale
-                       WHEN residual <> 0 THEN 'inf'::DOUBLE ELSE 0.0 END AS deviation
-      FROM r JOIN m USING (metric))
-SELECT dt, metric, value, baseline, deviation, deviation > 10 AS is_anomaly FROM d
-"""
-
-ORACLE["metric_anomalies"] = METRIC_ANOMALIES_SQL
-
-
 def pageview_cube_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Hourly title-less page views with family and namespace facts."""
     return traffic.pageview_cube(_pv(spark, base), read_table(spark, base, "wiki_namespaces"), "hour")
