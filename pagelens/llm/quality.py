@@ -62,12 +62,19 @@ class QualityModel:
         return 1 / (1 + np.exp(-(self.slope * self.margins(column) + self.intercept)))
 
 
-def fit(texts: pa.Array, y: np.ndarray, cost: float = 1.0, rounds: int = 12) -> QualityModel:
-    """Fit the model on labelled texts."""
+def feature_lists(column: pa.Array) -> pa.ListArray:
+    """Distinct features of each text, as lists."""
+    document, feature = features(column)
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(document, np.arange(len(column) + 1)), pa.int32()), pa.array(feature.astype(np.int32)))
+
+
+def fit(lists: pa.ListArray, y: np.ndarray, cost: float = 1.0, rounds: int = 12) -> QualityModel:
+    """Fit the model on the features of labelled texts. Without any text every score is 0.5."""
     size = 1 << FEATURE_BITS
-    parts = [features(texts.slice(i, 200)) for i in range(0, len(texts), 200)]  # few texts at a time bound the memory
-    document = np.concatenate([np.zeros(0, np.int64), *(found[0] + 200 * i for i, found in enumerate(parts))])
-    feature = np.concatenate([np.zeros(0, np.int64), *(found[1] for found in parts)])
+    if not len(y):
+        return QualityModel(np.zeros(size, np.float32), np.zeros(size, np.float32), 1.0, 0.0)
+    feature = lists.flatten().to_numpy()
+    document = np.repeat(np.arange(len(y)), lists.value_lengths().to_numpy())
     positive = y[document] == 1
     yes, no = np.bincount(feature[positive], minlength=size) + 1.0, np.bincount(feature[~positive], minlength=size) + 1.0
     ratios = np.log(yes / (y.sum() + 2)) - np.log(no / (len(y) - y.sum() + 2))
@@ -101,8 +108,8 @@ def fit(texts: pa.Array, y: np.ndarray, cost: float = 1.0, rounds: int = 12) ->
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", learnable: Column | None = None,
                 rows_per_class: int = ROWS_PER_CLASS, key: str = "doc_id", text: str = "text") -> QualityModel:
     """Fit on a bounded sample of the labelled documents (``rows_per_class`` of each class at most)."""
-    texts, y, shift = labelled_sample(docs, labels, label, F.lit(True) if learnable is None else learnable, rows_per_class, key, text)
-    model = fit(texts, y)
+    lists, y, shift = labelled_sample(docs, labels, label, F.lit(True) if learnable is None else learnable, rows_per_class, feature_lists, "array<int>", key, text)
+    model = fit(lists, y)
     model.intercept += shift
     return model
 

@@ -190,7 +190,7 @@ def train(texts: pa.Array, y: np.ndarray, rounds: int = 6, batch: int = 64, rate
 def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", learnable: Column | None = None,
                    rows_per_class: int = ROWS_PER_CLASS, key: str = "doc_id", text: str = "text") -> Network:
     """Train on a bounded sample of the labelled documents (``rows_per_class`` of each class at most)."""
-    texts, y, shift = labelled_sample(docs, labels, label, F.lit(True) if learnable is None else learnable, rows_per_class, key, text, characters=6000)
+    texts, y, shift = labelled_sample(docs, labels, label, F.lit(True) if learnable is None else learnable, rows_per_class, lambda texts: texts, "string", key, text)
     network = train(texts, y.astype(np.float32))
     network.w["base"] += np.float32(shift)
     return network

@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pagelens.llm import fingerprints, likelihood, quality, toxicity
@@ -190,6 +191,31 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, top_k(table, table.filter("vec_id % 50 = 0 and vec_id < 300")).collect())) == want
 
 
+def test_top_k_of_large_and_uneven_vectors_equals_brute_force(spark):
+    draw = random.Random(9)
+    # Components beyond 32 bits, sums beyond what floats hold exactly, many ties, and vectors of odd lengths.
+    big = [[draw.choice([0, 1, -3, 1 << 29, (1 << 29) + draw.randrange(3), -(1 << 30)]) for _ in range(draw.choice([0, 3, 8, 8, 8]))] for _ in range(200)]
+    big += [[1 << 33, 1]] + [big[5]] * 40
+    product = lambda a, b: sum(x * y for x, y in zip(a, b))
+    want = []
+    for q in range(0, len(big), 20):
+        best = sorted((-product(big[q], v), i) for i, v in enumerate(big) if i != q)[:5]
+        want += [(q, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
+    table = spark.createDataFrame(list(enumerate(big)), "vec_id long, vector array<long>").repartition(3)
+    assert sorted(map(tuple, top_k(table, table.filter("vec_id % 20 = 0")).collect())) == want
+
+
+def test_quality_without_labels_is_even(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality long")
+    for known in (labels.limit(0), labels.withColumn("doc_id", F.col("doc_id") + 7)):
+        assert {r.score for r in quality.score_quality(docs, quality.fit_quality(docs, known)).collect()} == {0.5}
+    untaught = toxicity.train_toxicity(docs, labels.withColumnRenamed("quality", "toxic").limit(0))
+    assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(docs, untaught).collect())
+    one_class = [r.score for r in quality.score_quality(docs, quality.fit_quality(docs, labels)).collect()]
+    assert all(0 <= score <= 1 for score in one_class)
+
+
 def test_fingerprints_see_shared_parts():
     draw = random.Random(1)
     one, other = prose(800, draw), prose(800, draw)
@@ -210,7 +236,7 @@ def test_models_know_held_out_texts():
     y = np.arange(900) % 2
     texts = [marked(4 * label, ["zork", "blimp", "quux"], draw) for label in y]
     test, truth = pa.array([*texts[600:], "", None]), y[600:]
-    good = quality.fit(pa.array(texts[:600]), y[:600]).scores(test)
+    good = quality.fit(quality.feature_lists(pa.array(texts[:600])), y[:600]).scores(test)
     bad = toxicity.train(pa.array(texts[:600]), y[:600].astype(np.float32)).logits(test)
     assert ((good[:-2] > 0.5) == truth).mean() > 0.95 and ((bad[:-2] > 0) == truth).mean() > 0.95
     assert good[-1] == good[-2] and bad[-1] == bad[-2] and np.isfinite(bad).all()
