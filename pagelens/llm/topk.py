@@ -1,11 +1,12 @@
 """Exact top-k search by inner product, score at a time over an impact-ordered index.
 
-A block's index holds its vectors' components as postings, in segments of descending quantised
-impact: the first segment has the components of the largest size, each next one those of half that
-size. Segments add to all scores at once. What the unread segments can still add to a score is at
-most the product of the lengths of query and unread components. Reading stops only when this bound
-proves that few vectors can be among the first k; those are scored again exactly, with all their
-components. If the proof never comes, all segments are read and the scores are exact by themselves.
+A block's index holds its vectors' components as postings: which vector has which value in which
+component. Postings are stored in segments of descending quantised impact; the first segment has the
+largest values, each next one those of half that size. Queries read segment after segment and add every
+posting to its vector's score. What the unread segments can still add to a score is at most the product
+of the lengths of query and unread components. Reading stops only when this bound proves that few
+vectors can be among the first k; those are scored again exactly, in whole numbers. If the proof never
+comes, all segments are read.
 
 Queries and vectors meet block by block. Each block pair returns its k best rows for each query, and
 Spark keeps the best k of those.
@@ -21,36 +22,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK, QUERIES = 4096, 512
+#: Vectors and queries in a block, and queries that read the index together.
+BLOCK, QUERIES, TOGETHER = 4096, 8192, 64
 
 
 class ImpactIndex:
-    """Segments of a block of integer vectors, and how long the part after each segment is."""
+    """Postings of a block of integer vectors, by descending impact."""
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        size = np.abs(vectors)
-        level = np.where(size > 0, np.frexp(size.astype(np.float64))[1], 0)
-        self.segments, left = [], vectors.astype(np.float64)
-        for impact in range(int(level.max(initial=0)), 0, -1):
-            part = np.where(level == impact, vectors, 0).astype(np.float64)
-            left = left - part
-            self.segments.append((part.T.copy(), np.sqrt((left * left).sum(1))))
+        vector, component = np.nonzero(vectors)
+        value = vectors[vector, component].astype(np.float64)
+        impact = np.frexp(np.abs(value))[1]
+        order = np.lexsort((vector, -impact))
+        vector, component, value = vector[order], component[order], value[order]
+        cuts = np.append(np.flatnonzero(np.diff(-impact[order], prepend=1 << 20)), len(order))
+        self.segments, left = [], np.zeros(len(vectors))
+        for begin, end in reversed(list(zip(cuts[:-1], cuts[1:]))):
+            first = np.flatnonzero(np.diff(vector[begin:end], prepend=-1))
+            self.segments.append((vector[begin:end][first], first, component[begin:end], value[begin:end], np.sqrt(left)))
+            left = left + np.bincount(vector[begin:end], value[begin:end] ** 2, len(vectors))
+        self.segments.reverse()
+        #: What rounding can change in a score, for a query of length 1.
+        self.rounding = np.sqrt(left) * 1e-15 * (vectors.shape[1] + 8)
 
     def search(self, queries: np.ndarray, excluded: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query number, vector number and exact score of all vectors that may be among the best k.
 
         ``excluded`` marks pairs that take no part.
         """
-        exact = queries.astype(np.float64)
-        length = np.sqrt((exact * exact).sum(1))[:, None]
-        scores = np.where(excluded, -np.inf, 0.0)
-        possible = ~excluded
-        for part, left in self.segments:
-            scores += exact @ part
+        asked = queries.astype(np.float64)
+        length = np.sqrt((asked * asked).sum(1))[:, None]
+        scores, possible = np.where(excluded, -np.inf, 0.0), ~excluded
+        for vector, first, component, value, left in self.segments:
+            scores[:, vector] += np.add.reduceat(asked[:, component] * value, first, axis=1)
             if len(self.vectors) <= k:
                 continue
-            unread = length * left + 1e-6
+            unread = length * (left + self.rounding)
             sure = np.partition(scores - unread, -k, 1)[:, -k, None]
             possible = (scores + unread >= sure) & ~excluded
             if possible.sum() <= 8 * k * len(queries):
@@ -59,17 +67,27 @@ class ImpactIndex:
         return query, vector, np.einsum("ij,ij->i", queries[query], self.vectors[vector])
 
 
+def as_matrix(column: pa.ListArray) -> np.ndarray:
+    """Vectors as rows; shorter ones end with zeros."""
+    sizes = column.value_lengths().to_numpy()
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    matrix = np.zeros((len(sizes), max(1, sizes.max(initial=0))), np.int64)
+    matrix[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = column.flatten().to_numpy()
+    return matrix
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "vector") -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest integer inner product for each row of ``queries``.
 
-    Vectors are arrays of integers of one length. Returns ``query_id, rank, key, score``; a query's
+    Vectors are arrays of 64-bit integers; a shorter one counts as if it went on with zeros, so an empty
+    one scores 0 with every other. Scores must fit 64 bits. Returns ``query_id, rank, key, score``; a query's
     own key is not among its answers, ties go to the smaller key, and fewer rows are returned where
     there are fewer. Rows whose key or vector is null, or holds a null, take no part. Repeated query
     rows give one answer, repeated vectors an answer each. Other columns are ignored.
     """
     usable = lambda df: df.filter(F.col(key).isNotNull() & F.col(vector).isNotNull() & ~F.exists(vector, lambda x: x.isNull()))
-    rows = usable(vectors).select(F.col(key).cast("long").alias("key"), F.col(vector).cast("array<int>").alias("vector"))
-    asked = usable(queries).select(F.col(key).cast("long").alias("key"), F.col(vector).cast("array<int>").alias("vector")).dropDuplicates(["key"])
+    rows = usable(vectors).select(F.col(key).cast("long").alias("key"), F.col(vector).cast("array<bigint>").alias("vector"))
+    asked = usable(queries).select(F.col(key).cast("long").alias("key"), F.col(vector).cast("array<bigint>").alias("vector")).dropDuplicates(["key"])
     across, down = max(1, math.ceil(rows.count() / BLOCK)), max(1, math.ceil(asked.count() / QUERIES))
     # Row numbers inside partitions spread rows evenly, whatever their keys are.
     spread = lambda n: F.pmod(F.xxhash64("key", F.monotonically_increasing_id()), F.lit(n)).cast("int")
@@ -78,12 +96,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id
 
     def search(table: pa.Table) -> pa.Table:
         keys, asks = table["key"].to_numpy(), table["asks"].to_numpy()
-        matrix = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(keys), -1).astype(np.int64)
+        matrix = as_matrix(table["vector"].combine_chunks())
         index, own = ImpactIndex(matrix[~asks]), keys[~asks]
         found = []
         where = np.flatnonzero(asks)
-        for begin in range(0, len(where) if len(own) else 0, QUERIES):
-            chosen = where[begin:begin + QUERIES]
+        for begin in range(0, len(where) if len(own) else 0, TOGETHER):
+            chosen = where[begin:begin + TOGETHER]
             query, row, score = index.search(matrix[chosen], own == keys[chosen][:, None], k)
             order = np.lexsort((own[row], -score, query))
             query, row, score = query[order], row[order], score[order]
