@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pagelens.functions.spread import join_spread, written
 from pagelens.llm.text import LOWER, RangeHashes, Words, as_whole, mix, slices, unpacked, utf8
 
-#: Texts whose n-grams tell which ones are common, and how many common ones are remembered. Both
-#: concern speed alone: results are the same in any order of n-grams.
-SAMPLE_TEXTS, COMMON = 20_000, 500_000
+#: Counters that tell which n-grams are common, as a power of two, and the parts they are added up in.
+#: They concern speed alone: results are the same in any order of n-grams.
+COUNTER_BITS, COUNTER_PARTS = 23, 64
 #: Positions in one block of an index list.
 POSITIONS = 4
 #: 64-bit numbers in a set's sketch.
@@ -64,18 +64,38 @@ def sketches(names: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
     return np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(texts, SKETCH_LONGS)
 
 
-def common_shingles(rows: DataFrame, words_each: int) -> np.ndarray:
-    """N-grams that occur in several texts of a bounded sample, the most frequent ones last."""
-    total = rows.count()
-    every = max(1, total // SAMPLE_TEXTS)
+def counted_shingles(rows: DataFrame, words_each: int) -> np.ndarray:
+    """How common n-grams are among all texts, on a logarithmic scale of bytes, by the first bits of their names.
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text"):
-            yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(batch.column("_text"), words_each)[0].view(np.int64))], ["name"])
+    N-grams that share a counter are taken for more common than they are. Counters are added up part by
+    part in Spark; only the scale reaches the driver, and its size is fixed.
+    """
+    part_size = (1 << COUNTER_BITS) // COUNTER_PARTS
 
-    texts = rows.select("_row", "_text").filter(F.pmod("_row", F.lit(every)) == 0)
-    found = texts.mapInArrow(run, "name long").groupBy("name").count().filter("count > 1").orderBy(F.desc("count"), "name").limit(COMMON)
-    return written(found).toPandas().sort_values(["count", "name"], ascending=[False, True])["name"].to_numpy(np.int64)[::-1].view(np.uint64)
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.uint32)
+        for batch in slices(batches, "_text"):
+            names = shingle_sets(batch.column("_text"), words_each)[0]
+            counter, times = np.unique((names >> np.uint64(64 - COUNTER_BITS)).astype(np.int32), return_counts=True)
+            counts[counter] += times.astype(np.uint32)
+        for part, some in enumerate(np.split(counts, COUNTER_PARTS)):
+            if some.any():
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([some.tobytes()])], ["part", "counts"])
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, some in zip(batch["part"].to_pylist(), batch["counts"]):
+                totals.setdefault(part, np.zeros(part_size, np.int64))
+                totals[part] += np.frombuffer(some.as_buffer(), np.uint32)
+        for part, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.minimum(8 * np.log2(1 + total), 255).astype(np.uint8).tobytes()])], ["part", "counts"])
+
+    counted = rows.select("_text").mapInArrow(count, "part long, counts binary").repartition(COUNTER_PARTS, "part").mapInArrow(add_up, "part long, counts binary")
+    scale = np.zeros((COUNTER_PARTS, part_size), np.uint8)
+    for part, some in written(counted).toLocalIterator():
+        scale[part] = np.frombuffer(some, np.uint8)
+    return scale.ravel()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -116,9 +136,7 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, key:
     apart by 64-bit names; billions of different sets are needed before two may share one.
     """
     rows = as_whole(docs, key, text).select("_id", "_row", "_text", F.col("_doc").getField(key).alias("_key"))
-    common = common_shingles(rows, words_each)
-    by_name = np.argsort(common)
-    sorted_common = common[by_name]
+    scale = counted_shingles(rows, words_each)
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
@@ -129,11 +147,7 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, key:
             total = np.concatenate([[np.uint64(0)], np.cumsum(mix(names))])
             name = mix(total[before[1:]] - total[before[:-1]] + n.astype(np.uint64))
             # Rare n-grams first, common ones after them by how common they are.
-            rank = np.zeros(len(names), np.int64)
-            if len(common):
-                at = np.minimum(np.searchsorted(sorted_common, names), len(common) - 1)
-                rank = np.where(sorted_common[at] == names, by_name[at] + 1, 0)
-            order = np.lexsort((rank, owner))
+            order = np.lexsort((scale[(names >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)], owner))
             place = np.arange(len(names)) - before[owner]
             kept = n - -(-percent * n // 100) + 1
             kept[n == 0] = 0
