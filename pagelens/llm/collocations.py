@@ -162,7 +162,7 @@ def frequent_sequences(docs: DataFrame, group: str, text: str, longest: int, lea
         return pa.concat_tables([phrases, pa.table([words["group"], *nothing, words["a_sum"]], phrases.schema)])
 
     counted = blocks.mapInArrow(count, "part int, block long, names binary, counts binary")
-    sifted = counted.groupBy("part").applyInArrow(sift, "block long, part int, names binary")
+    sifted = written(counted.groupBy("part").applyInArrow(sift, "block long, part int, names binary"))
     again = blocks.groupBy("block").cogroup(sifted.groupBy("block")).applyInArrow(recount, "group string, phrase string, size int, a long")
     exact = again.groupBy("group", "phrase", "size").agg(F.sum("a").alias("a"))
     return written(exact.filter((F.col("size") == 0) | (F.col("a") >= least)))
