@@ -200,11 +200,16 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, key:
     side = lambda df, s, *columns: df.select("name", F.struct("group", "block").alias(f"block_{s}"), F.struct(*columns).alias(s))
     near = written(side(blocks, "a", "group", "has").join(side(blocks, "b", "group", "has"), "name").filter(
         (F.col("a.group") < F.col("b.group")) & (F.col("a.has.most") * 100 >= percent * F.col("b.has.least")) & (F.col("b.has.most") * 100 >= percent * F.col("a.has.least"))
-        & (F.least("a.has.room", "b.has.room") * (100 + percent) >= percent * (F.col("a.has.least") + F.col("b.has.least")))).select("name", "block_a", "block_b"))
+        & (F.least("a.has.room", "b.has.room") * (100 + percent) >= percent * (F.col("a.has.least") + F.col("b.has.least")))).select("name", "block_a", "block_b", F.col("b.has").alias("has")))
     members = [side(grouped, s, "class", "n", "place", "sketch") for s in "ab"]
+    # A set meets the other block's sets only if it can reach the threshold with one of them.
+    room = F.least(F.col("a.n") - F.col("a.place"), "near.has.room") * (100 + percent) >= percent * (F.col("a.n") + F.col("near.has.least"))
+    sizes = (F.col("a.n") * 100 >= percent * F.col("near.has.least")) & (F.col("near.has.most") * 100 >= percent * F.col("a.n"))
+    same = (F.col("near.name") == F.col("one.name")) & (F.col("near.block_a") == F.col("one.block_a"))
+    near = near.alias("near").join(members[0].alias("one"), same & room & sizes).select("near.name", "near.block_b", "a")
     fits = (_room(percent, F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"))
             & _alike(percent, F.col("a.n"), F.col("a.sketch"), F.col("b.n"), F.col("b.sketch")))
-    rest = near.join(members[0], ["name", "block_a"]).join(members[1], ["name", "block_b"]).filter(fits).select(*pair("a.class", "b.class")).distinct()
+    rest = near.join(members[1], ["name", "block_b"]).filter(fits).select(*pair("a.class", "b.class")).distinct()
     rest = written(rest.join(with_leader, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
         groups = components(links.unionByName(linked(rest)))
