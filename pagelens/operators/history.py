@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagelens.functions.covers import first_cover
 from pagelens.functions.positions import running_position
 from pagelens.functions.ranking import top_n_rows
+from pagelens.functions.spread import written
 
 
 def _rev_seconds(c: str = "rev_timestamp") -> Column:
@@ -44,36 +46,59 @@ def revision_features(revisions: DataFrame, snapshot: str = "2026-02") -> DataFr
         "page_revision_count", (F.col("_secs") - F.col("_page_prev")).alias("page_seconds_since_previous"))
 
 
-def identity_reverts(revisions: DataFrame, snapshot: str = "2026-02") -> DataFrame:
+#: Revisions of a page that one task looks at together when it searches for their reverts.
+REVERT_BLOCK = 2 ** 18
+
+
+def identity_reverts(revisions: DataFrame, snapshot: str = "2026-02", block: int = REVERT_BLOCK) -> DataFrame:
     """Flag revisions restoring an earlier content hash of their page, and the revisions they undo.
 
-    Positions within each page, and the position of the latest earlier
-    revision with the same hash, come from skew-safe running positions (split
-    by hour), so a busy page restored many times is not one task. Each revert
-    covers the positions strictly between the two; those
-    are generated per revert (their number is the size of the answer) and
-    the earliest covering revert is kept per position.
+    Positions within each page, and the position of the latest earlier revision with the same hash, come from
+    skew-safe running positions (split by hour). A revert spans the positions strictly between the two, and
+    each revision takes the first revert over it from a backward pass, so overlapping reverts add no rows.
+
+    Pages are swept in blocks of ``block`` positions, so a busy page is many tasks. A revert that starts in an
+    earlier block is sent there as well; of those that span a block whole, only the first matters, and a pass over
+    the numbers of the blocks finds it. A block thus gets at most as many foreign reverts as it has revisions, and one.
     """
     revs = revisions.filter(F.col("snapshot") == snapshot).select(
-        "wiki_db", "rev_id", "rev_page", "rev_timestamp", "rev_sha1").withColumn("_secs", _rev_seconds()) \
+        "wiki_db", "rev_id", "rev_page", "rev_timestamp", "rev_sha1").withColumn("secs", _rev_seconds()) \
         .withColumn("_hour_bucket", F.substring("rev_timestamp", 1, 10))
-    revs = running_position(revs, ["wiki_db", "rev_page"], "_hour_bucket", ["rev_timestamp", "rev_id"], "_pos")
+    revs = running_position(revs, ["wiki_db", "rev_page"], "_hour_bucket", ["rev_timestamp", "rev_id"], "at")
     revs = running_position(revs, ["wiki_db", "rev_page", "rev_sha1"], "_hour_bucket", ["rev_timestamp", "rev_id"],
-                            "_hash_n", ["_pos"])
-    revs = revs.withColumn("_prev_pos", F.when(F.col("rev_sha1").isNotNull(), F.col("_pos_prev")))
-    is_revert = F.coalesce(F.col("_pos") - F.col("_prev_pos") > 1, F.lit(False))
-    revs = revs.withColumn("is_identity_revert", is_revert)
-    covered = (revs.filter(F.col("is_identity_revert"))
-               .select("wiki_db", "rev_page", F.col("_pos").alias("_rpos"), F.col("rev_id").alias("_rid"),
-                       F.col("_secs").alias("_rsecs"),
-                       F.explode(F.sequence(F.col("_prev_pos") + 1, F.col("_pos") - 1)).alias("_pos"))
-               .groupBy("wiki_db", "rev_page", "_pos")
-               .agg(F.min_by(F.struct("_rid", "_rsecs"), "_rpos").alias("_first")))
-    j = revs.join(covered, ["wiki_db", "rev_page", "_pos"], "left")
-    return j.select("wiki_db", "rev_id", "is_identity_revert",
-                    F.col("_first").isNotNull().alias("is_identity_reverted"),
-                    F.col("_first._rid").alias("reverting_rev_id"),
-                    (F.col("_first._rsecs") - F.col("_secs")).alias("seconds_to_revert"))
+                            "_hash_n", ["at"])
+    page, values = ["wiki_db", "rev_page"], ["rev_id", "secs"]
+    reach = F.when(F.col("rev_sha1").isNotNull() & (F.col("at") - F.col("at_prev") > 1), F.col("at_prev"))
+    revs = written(revs.withColumn("reach", reach).select(
+        *page, *values, "at", "reach", F.expr(f"at div {block}").alias("block"),
+        F.expr(f"reach div {block}").alias("from_block")))
+
+    crossing = revs.filter("from_block < block")
+    whole = (crossing.filter("from_block < block - 1").groupBy(*page, "block", "from_block")
+             .agg(F.min(F.struct("at", "reach", *values)).alias("_r"))
+             .select(*page, F.col("block").alias("_to"), "from_block", F.col("_r.at").alias("end"),
+                     F.col("_r.reach").alias("start"), "_r.rev_id", "_r.secs"))
+    spans = whole.select(*page, F.col("_to").alias("at"), F.col("from_block").alias("reach"),
+                         F.lit(False).alias("point"), "end", "start", *values)
+    blocks = whole.groupBy(*page).agg(F.max("_to").alias("_last")).select(
+        *page, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_last"))).alias("at"),
+        F.lit(None).cast("bigint").alias("reach"), F.lit(True).alias("point"),
+        *[F.lit(None).cast("bigint").alias(c) for c in ("end", "start", *values)])
+    over_blocks = first_cover(spans.unionByName(blocks), page, ["end", "start", *values]) \
+        .filter(F.col("first_end").isNotNull()).select(
+        *page, F.col("at").alias("block"), F.col("first_end").alias("at"), F.col("first_start").alias("reach"),
+        F.col("first_rev_id").alias("rev_id"), F.col("first_secs").alias("secs"), F.lit(False).alias("point"))
+
+    columns = [*page, "block", "at", "reach", *values]
+    rows = (revs.select(*columns, F.lit(True).alias("point"))
+            .unionByName(crossing.drop("block").withColumnRenamed("from_block", "block")
+                         .select(*columns, F.lit(False).alias("point")))
+            .unionByName(over_blocks))
+    found = first_cover(rows, [*page, "block"], values)
+    return found.select("wiki_db", "rev_id", F.col("reach").isNotNull().alias("is_identity_revert"),
+                        F.col("first_rev_id").isNotNull().alias("is_identity_reverted"),
+                        F.col("first_rev_id").alias("reverting_rev_id"),
+                        (F.col("first_secs") - F.col("secs")).alias("seconds_to_revert"))
 
 
 def compare_snapshots(revisions: DataFrame, prev: str = "2026-01", new: str = "2026-02", top: int = 50,
