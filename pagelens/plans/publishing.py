@@ -7,8 +7,6 @@ once and never replaced.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,20 +50,17 @@ def top_lists(top: DataFrame, keys: list[str], items: list[str], order: list[str
     return json_list(top, keys, items, order, "items")
 
 
-def gate_hours(alarms: DataFrame, alarm_path: str, flag_dir: str) -> bool:
-    """Write the alarm lines; mark the hours done (a flag file) only when there is no alarm.
+def gate_hours(hourly: DataFrame, alarms: DataFrame, path: str) -> None:
+    """Write the alarm lines, and mark each source and hour of ``hourly`` that has no alarm as done.
 
-    Returns True when the flag was written.
+    ``path``/alarms is a tab-separated file. ``path``/done has one folder per source and hour, such as
+    ``webrequest_source=text/year=2026/month=3/day=1/hour=0``: a later job starts once the folder of its hour
+    exists. Spark writes both, so ``path`` may lie on any storage that it reaches.
     """
-    has_alarm = not alarms.isEmpty()
-    if has_alarm:
-        sinks.export_single_file(alarms, alarm_path, ["webrequest_source", *HOUR], sep="\t")
-        return False
-    os.makedirs(flag_dir, exist_ok=True)
-    flag = os.path.join(flag_dir, "_DONE")
-    with open(flag, "x", encoding="utf-8"):
-        pass
-    return True
+    keys = ["webrequest_source", *HOUR]
+    sinks.export_single_file(alarms, f"{path}/alarms", keys, sep="\t")
+    (hourly.join(alarms, keys, "left_anti").select(*keys, "count_actual")
+     .write.mode("errorifexists").partitionBy(*keys).parquet(f"{path}/done"))
 
 
 def day_archive(df: DataFrame, path: str, sort_col: str, final_name: str) -> str:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelens.functions.hosts import normalize_host
+from pagelens.functions.spread import written
 from pagelens.operators import quality, refine
+from pagelens.plans.publishing import gate_hours
+from pagelens.session import checkpoint_dir
 from pagelens.sources.tables import read_table
 
 RECHECK_HOUR = datetime(2026, 3, 2, 0)
@@ -27,9 +31,16 @@ def webrequest_sequence_stats_hourly(spark: SparkSession, base: str) -> DataFram
 
 
 def webrequest_data_loss_alarms(spark: SparkSession, base: str, loss_limit: float = 2.0,
-                                incomplete_limit: float = 2.0) -> DataFrame:
-    """Alarm rows for hours whose loss or incomplete share is above its limit."""
-    return quality.loss_alarms(webrequest_sequence_stats_hourly(spark, base), loss_limit, incomplete_limit)
+                                incomplete_limit: float = 2.0, path: str | None = None) -> DataFrame:
+    """Alarm rows for hours whose loss or incomplete share is above its limit.
+
+    The alarm lines, and a mark for each source and hour without one, are written to the new folder ``path``
+    (by default one in the shared checkpoint folder).
+    """
+    hourly = written(webrequest_sequence_stats_hourly(spark, base))
+    alarms = quality.loss_alarms(hourly, loss_limit, incomplete_limit)
+    gate_hours(hourly, alarms, path or f"{checkpoint_dir(spark)}/loss-{uuid4().hex}")
+    return alarms
 
 
 def webrequest_missing_runs(spark: SparkSession, base: str) -> DataFrame:

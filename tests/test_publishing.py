@@ -35,14 +35,14 @@ def test_published_folders_are_never_replaced(spark):
         sinks.export_single_file(df, path, ["v"])
 
 
-def test_gate_writes_flag_only_without_alarms(spark):
-    run = tempfile.mkdtemp(prefix="gate-test-")
-    empty = spark.createDataFrame([], "webrequest_source string, year int, month int, day int, hour int")
-    assert publishing.gate_hours(empty, os.path.join(run, "alarms"), os.path.join(run, "ok"))
-    assert os.path.exists(os.path.join(run, "ok", "_DONE"))
-    alarm = spark.createDataFrame([("text", 2026, 3, 1, 0)], "webrequest_source string, year int, month int, day int, hour int")
-    assert not publishing.gate_hours(alarm, os.path.join(run, "alarms"), os.path.join(run, "bad"))
-    assert not os.path.exists(os.path.join(run, "bad"))
+def test_only_hours_without_alarm_are_marked_done(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="gate-test-"), "run")
+    hours = spark.createDataFrame([("text", 2026, 3, 1, 0, 5), ("text", 2026, 3, 1, 1, 5), ("upload", 2026, 3, 1, 1, 5)],
+                                  "webrequest_source string, year int, month int, day int, hour int, count_actual bigint")
+    publishing.gate_hours(hours, hours.filter("webrequest_source = 'text' AND hour = 1").drop("count_actual"), path)
+    done = {(r.webrequest_source, r.hour) for r in spark.read.parquet(f"{path}/done").collect()}
+    assert done == {("text", 0), ("upload", 1)}
+    assert [r.value for r in spark.read.text(f"{path}/alarms").collect()] == ["text\t2026\t3\t1\t1"]
 
 
 def test_running_report_replaces_dates(spark):
