@@ -135,54 +135,78 @@ def denormalize(revisions: DataFrame, users: DataFrame, history: DataFrame, snap
 
 
 def _user_type() -> Column:
-    bot = F.coalesce(F.col("event_user_is_bot_by_historical"), F.array().cast("array<string>"))
-    return (F.when(F.coalesce(F.col("event_user_is_anonymous"), F.lit(False)), F.lit("anonymous"))
+    bot = F.coalesce(F.col("event_user_is_bot_by"), F.col("event_user_is_bot_by_historical"))
+    return (F.when(F.col("event_user_is_anonymous"), F.lit("anonymous"))
             .when(F.array_contains(bot, "group"), F.lit("group_bot"))
             .when(F.array_contains(bot, "name"), F.lit("name_bot"))
             .otherwise(F.lit("user")))
 
 
-def reduce_history(history: DataFrame) -> DataFrame:
-    """Slim events plus nameless daily and monthly digests per user and per page.
+def reduce_history(history: DataFrame, namespaces: DataFrame) -> DataFrame:
+    """Slim events, and nameless daily and monthly digests per user and per page.
 
-    A digest row stands for one user (or page) in one period, without its
-    name or id, so a distinct count of editors (or edited pages) becomes a
-    count of digest rows. Digests are produced for every subset of
-    (user type, page type) with 'all' for the totalled dimension.
+    Events keep user names, full page titles, tags and byte changes. A digest row stands for one user (or page)
+    in one day or month without naming it, so a distinct count of editors (or edited pages) becomes a count of
+    digest rows. Digests exist for every subset of (user type, page type), with 'all' for the totalled ones;
+    redirects have no page digests.
+
+    Deleted pages and revisions that went with their page are left out, as are events without a time. Wikis
+    missing from ``namespaces`` stand under their database name. Edits whose user (or page) is unknown share one
+    digest. Digests come from one daily aggregate per user and page, so the grouping sets never meet single edits.
     """
-    ev = history.filter(~F.coalesce(F.col("revision_is_deleted_by_page_deletion"), F.lit(False))
-                        & F.col("event_timestamp").isNotNull())
-    ev = ev.withColumn("user_type", _user_type()).withColumn(
-        "page_type", F.when(F.coalesce(F.col("page_namespace_is_content"), F.lit(False)), "content")
-        .otherwise("non_content"))
-    slim = ev.select("wiki_db", "event_entity", "event_type", "event_timestamp", "user_type", "page_type",
-                     F.col("revision_text_bytes_diff").alias("text_bytes_diff"),
-                     F.lit(None).cast("string").alias("period"), F.lit(None).cast("bigint").alias("edits"))
-    edits = ev.filter((F.col("event_entity") == "revision") & (F.col("event_type") == "create"))
-    editor = F.when(F.col("event_user_id").isNotNull(), F.col("event_user_id").cast("string")) \
-        .otherwise(F.col("event_user_text"))
-    digests = []
-    for entity, key in (("user_digest", editor), ("page_digest", F.col("page_id").cast("string"))):
-        for period, length in (("daily", 10), ("monthly", 7)):
-            per = (edits.withColumn("_k", key).filter(F.col("_k").isNotNull())
-                   .withColumn("period", F.substring("event_timestamp", 1, length)))
-            pre = per.groupBy("wiki_db", "period", "_k", "user_type", "page_type").agg(
-                F.count(F.lit(1)).alias("_n"), F.sum("revision_text_bytes_diff").alias("_b"))
-            sets = [["user_type", "page_type"], ["user_type"], ["page_type"], []]
-            g = pre.groupingSets([[F.col("wiki_db"), F.col("period"), F.col("_k")] + [F.col(c) for c in s]
-                                  for s in sets], "wiki_db", "period", "_k", "user_type", "page_type").agg(
-                F.sum("_n").alias("edits"), F.sum("_b").alias("text_bytes_diff"),
-                F.grouping("user_type").alias("_gu"), F.grouping("page_type").alias("_gp"))
-            digests.append(g.select(
-                "wiki_db", F.lit(entity).alias("event_entity"), F.lit(period).alias("event_type"),
-                F.lit(None).cast("string").alias("event_timestamp"),
-                F.when(F.col("_gu") == 1, "all").otherwise(F.col("user_type")).alias("user_type"),
-                F.when(F.col("_gp") == 1, "all").otherwise(F.col("page_type")).alias("page_type"),
-                "text_bytes_diff", "period", "edits"))
-    out = slim
-    for d in digests:
-        out = out.unionByName(d)
-    return out
+    def flag(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(False))
+
+    projects = namespaces.groupBy(F.col("dbname").alias("wiki_db")).agg(
+        F.regexp_replace(F.min("hostname"), r"^www\.|\.[^.]+$", "").alias("_project"))
+    prefixes = namespaces.filter(F.col("namespace_canonical_name") != "").groupBy(
+        F.col("dbname").alias("wiki_db"), F.col("namespace").alias("_namespace")).agg(
+        F.concat(F.min("namespace_canonical_name"), F.lit(":")).alias("_prefix"))
+    gone = ((F.col("event_entity") == "page") & flag("page_is_deleted")
+            | (F.col("event_entity") == "revision") & flag("revision_is_deleted_by_page_deletion"))
+    events = (history.filter(F.col("event_timestamp").isNotNull() & ~gone)
+              .withColumn("_namespace", F.coalesce("page_namespace", "page_namespace_historical"))
+              .join(projects, "wiki_db", "left").join(prefixes, ["wiki_db", "_namespace"], "left")
+              .select(
+                  F.coalesce("_project", "wiki_db").alias("project"), "event_entity", "event_type", "event_timestamp",
+                  F.coalesce("event_user_text", "event_user_text_historical").alias("user_text"),
+                  _user_type().alias("user_type"),
+                  F.concat(F.coalesce("_prefix", F.lit("")), F.coalesce("page_title", "page_title_historical"))
+                  .alias("page_title"),
+                  "page_namespace",
+                  F.when(flag("page_namespace_is_content"), "content").otherwise("non_content").alias("page_type"),
+                  F.array_compact(F.array(F.when(flag("page_is_redirect"), F.lit("redirect")),
+                                          F.when(flag("event_user_is_created_by_self"), F.lit("self_created"))))
+                  .alias("other_tags"),
+                  F.col("revision_text_bytes_diff").alias("text_bytes_diff"),
+                  F.abs("revision_text_bytes_diff").alias("text_bytes_diff_abs"),
+                  F.when(F.col("event_entity") == "revision", 1).otherwise(0).cast("bigint").alias("revisions"),
+                  "event_user_id", "page_id"))
+
+    editor = F.coalesce(F.concat(F.lit("id:"), F.col("event_user_id")), F.concat(F.lit("name:"), F.col("user_text")))
+    of_user = F.struct(F.lit("user").alias("entity"), editor.alias("key"))
+    of_page = F.struct(F.lit("page").alias("entity"), F.col("page_id").cast("string").alias("key"))
+    redirect = F.array_contains("other_tags", "redirect")
+    daily = (events.filter((F.col("event_entity") == "revision") & (F.col("event_type") == "create"))
+             .withColumn("_of", F.explode(F.when(redirect, F.array(of_user)).otherwise(F.array(of_user, of_page))))
+             .groupBy("project", F.col("_of.entity").alias("entity"), F.coalesce("_of.key", F.lit("")).alias("key"),
+                      F.substring("event_timestamp", 1, 10).alias("day"), "user_type", "page_type")
+             .agg(*[F.sum(c).alias(c) for c in ("text_bytes_diff", "text_bytes_diff_abs", "revisions")])
+             .withColumn("month", F.substring("day", 1, 7)))
+    fixed, types = ["project", "entity", "key"], [["user_type", "page_type"], ["user_type"], ["page_type"], []]
+    sets = [[F.col(c) for c in [*fixed, period, *some]] for period in ("day", "month") for some in types]
+    monthly = F.grouping("day") == 1
+    digests = daily.groupingSets(sets, *fixed, "day", "month", "user_type", "page_type").agg(
+        *[F.sum(c).alias(c) for c in ("text_bytes_diff", "text_bytes_diff_abs", "revisions")],
+        F.when(monthly, "monthly_digest").otherwise("daily_digest").alias("event_type"),
+        F.when(monthly, F.concat("month", F.lit("-01 00:00:00.0"))).otherwise(F.concat("day", F.lit(" 00:00:00.0")))
+        .alias("event_timestamp")).withColumn("event_entity", F.col("entity"))
+    digests = digests.select(
+        "project", "event_entity", "event_type", "event_timestamp", F.lit(None).cast("string").alias("user_text"),
+        F.coalesce("user_type", F.lit("all")).alias("user_type"), F.lit(None).cast("string").alias("page_title"),
+        F.lit(None).cast("int").alias("page_namespace"), F.coalesce("page_type", F.lit("all")).alias("page_type"),
+        F.array().cast("array<string>").alias("other_tags"), "text_bytes_diff", "text_bytes_diff_abs", "revisions")
+    return events.drop("event_user_id", "page_id").unionByName(digests)
 
 
 def export_lines(history: DataFrame, big_share: float = 0.1, medium_share: float = 0.01) -> DataFrame:

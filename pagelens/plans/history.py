@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagelens.functions.spread import written
 from pagelens.operators import history
 from pagelens.sources.tables import read_table
 
@@ -22,8 +23,10 @@ def identity_reverts(spark: SparkSession, base: str, snapshot: str = SNAPSHOT) -
 
 def snapshot_growth_check(spark: SparkSession, base: str, prev: str = "2026-01", new: str = SNAPSHOT,
                           top: int = 50) -> DataFrame:
-    """Growth of counts between two snapshots for the most active wikis."""
-    return history.compare_snapshots(read_table(spark, base, "revisions"), prev, new, top)
+    """Growth of counts between two snapshots for the most active wikis; fails when too many are out of range."""
+    comparison = written(history.compare_snapshots(read_table(spark, base, "revisions"), prev, new, top))
+    history.check_growth(comparison)
+    return comparison
 
 
 def retain_snapshots(spark: SparkSession, base: str, keep: int = 6) -> DataFrame:
@@ -214,7 +217,7 @@ def denormalize_edit_history(spark: SparkSession, base: str, snapshot: str = SNA
 def history_reduced(spark: SparkSession, base: str) -> DataFrame:
     """Slim events with nameless daily and monthly digests per user and per page."""
     from pagelens.operators import rebuild
-    return rebuild.reduce_history(read_table(spark, base, "edit_history"))
+    return rebuild.reduce_history(read_table(spark, base, "edit_history"), read_table(spark, base, "wiki_namespaces"))
 
 
 def export_history_dumps(spark: SparkSession, base: str) -> DataFrame:
@@ -328,37 +331,39 @@ ORACLE["page_history_rebuild"] = PAGE_HISTORY_REBUILD_SQL
 ORACLE["user_history_rebuild"] = USER_HISTORY_REBUILD_SQL
 
 
-def _reduced_sql() -> str:
-    digests = []
-    for entity, key in (("user_digest", "CASE WHEN event_user_id IS NOT NULL THEN CAST(event_user_id AS VARCHAR) "
-                                        "ELSE event_user_text END"),
-                        ("page_digest", "CAST(page_id AS VARCHAR)")):
-        for period, length in (("daily", 10), ("monthly", 7)):
-            digests.append(f"""
-SELECT wiki_db, '{entity}' AS event_entity, '{period}' AS event_type, CAST(NULL AS VARCHAR) AS event_timestamp,
-       CASE WHEN grouping(user_type) = 1 THEN 'all' ELSE user_type END AS user_type,
-       CASE WHEN grouping(page_type) = 1 THEN 'all' ELSE page_type END AS page_type,
-       sum(b) AS text_bytes_diff, period, sum(n) AS edits
-FROM (SELECT wiki_db, substr(event_timestamp, 1, {length}) AS period, k, user_type, page_type, count(*) AS n,
-             sum(revision_text_bytes_diff) AS b
-      FROM (SELECT *, {key} AS k FROM ev WHERE event_entity = 'revision' AND event_type = 'create')
-      WHERE k IS NOT NULL GROUP BY ALL)
-GROUP BY GROUPING SETS ((wiki_db, period, k, user_type, page_type), (wiki_db, period, k, user_type),
-                        (wiki_db, period, k, page_type), (wiki_db, period, k))""")
-    return """
-WITH ev AS (SELECT *,
-    CASE WHEN coalesce(event_user_is_anonymous, false) THEN 'anonymous'
-         WHEN list_contains(coalesce(event_user_is_bot_by_historical, []::VARCHAR[]), 'group') THEN 'group_bot'
-         WHEN list_contains(coalesce(event_user_is_bot_by_historical, []::VARCHAR[]), 'name') THEN 'name_bot'
-         ELSE 'user' END AS user_type,
-    CASE WHEN coalesce(page_namespace_is_content, false) THEN 'content' ELSE 'non_content' END AS page_type
-  FROM edit_history WHERE NOT coalesce(revision_is_deleted_by_page_deletion, false) AND event_timestamp IS NOT NULL)
-SELECT wiki_db, event_entity, event_type, event_timestamp, user_type, page_type,
-       revision_text_bytes_diff AS text_bytes_diff, CAST(NULL AS VARCHAR) AS period, CAST(NULL AS BIGINT) AS edits FROM ev
-""" + "".join("UNION ALL" + d for d in digests)
-
-
-HISTORY_REDUCED_SQL = _reduced_sql()
+HISTORY_REDUCED_SQL = r"""
+WITH projects AS (SELECT dbname, regexp_replace(min(hostname), '^www\.|\.[^.]+$', '', 'g') AS project FROM wiki_namespaces GROUP BY dbname),
+prefixes AS (SELECT dbname, namespace, min(namespace_canonical_name) || ':' AS prefix FROM wiki_namespaces
+             WHERE namespace_canonical_name <> '' GROUP BY dbname, namespace),
+events AS (
+  SELECT coalesce(p.project, h.wiki_db) AS project, event_entity, event_type, event_timestamp,
+         coalesce(event_user_text, event_user_text_historical) AS user_text,
+         CASE WHEN event_user_is_anonymous THEN 'anonymous'
+              WHEN list_contains(coalesce(event_user_is_bot_by, event_user_is_bot_by_historical), 'group') THEN 'group_bot'
+              WHEN list_contains(coalesce(event_user_is_bot_by, event_user_is_bot_by_historical), 'name') THEN 'name_bot'
+              ELSE 'user' END AS user_type,
+         coalesce(x.prefix, '') || coalesce(page_title, page_title_historical) AS page_title, page_namespace,
+         CASE WHEN page_namespace_is_content THEN 'content' ELSE 'non_content' END AS page_type,
+         list_filter([CASE WHEN page_is_redirect THEN 'redirect' END, CASE WHEN event_user_is_created_by_self THEN 'self_created' END],
+                     lambda t: t IS NOT NULL) AS other_tags,
+         revision_text_bytes_diff AS text_bytes_diff, abs(revision_text_bytes_diff) AS text_bytes_diff_abs,
+         CAST(event_entity = 'revision' AS BIGINT) AS revisions, event_user_id, page_id
+  FROM edit_history h LEFT JOIN projects p ON p.dbname = h.wiki_db
+       LEFT JOIN prefixes x ON x.dbname = h.wiki_db AND x.namespace = coalesce(page_namespace, page_namespace_historical)
+  WHERE event_timestamp IS NOT NULL AND NOT (event_entity = 'page' AND coalesce(page_is_deleted, false))
+        AND NOT (event_entity = 'revision' AND coalesce(revision_is_deleted_by_page_deletion, false))),
+edits AS (SELECT * FROM events WHERE event_entity = 'revision' AND event_type = 'create'),
+keyed AS (SELECT *, 'user' AS entity, coalesce('id:' || event_user_id, 'name:' || user_text, '') AS k FROM edits
+          UNION ALL SELECT *, 'page', coalesce(CAST(page_id AS VARCHAR), '') FROM edits WHERE NOT list_contains(other_tags, 'redirect')),
+timed AS (SELECT *, 'daily_digest' AS digest, substr(event_timestamp, 1, 10) || ' 00:00:00.0' AS start FROM keyed
+          UNION ALL SELECT *, 'monthly_digest', substr(event_timestamp, 1, 7) || '-01 00:00:00.0' FROM keyed)
+SELECT * EXCLUDE (event_user_id, page_id) FROM events
+UNION ALL
+SELECT project, entity, digest, start, NULL, coalesce(user_type, 'all'), NULL, NULL, coalesce(page_type, 'all'), []::VARCHAR[],
+       sum(text_bytes_diff), sum(text_bytes_diff_abs), sum(revisions)
+FROM timed GROUP BY GROUPING SETS ((project, entity, digest, start, k, user_type, page_type), (project, entity, digest, start, k, user_type),
+                                   (project, entity, digest, start, k, page_type), (project, entity, digest, start, k))
+"""
 ORACLE["history_reduced"] = HISTORY_REDUCED_SQL
 
 
