@@ -47,32 +47,42 @@ def actor_metrics(requests: DataFrame) -> DataFrame:
                       "distinct_pages_visited_count")
 
 
+def _windows(metrics: DataFrame, hours: int) -> DataFrame:
+    """Each hourly row once for every hour with data (``_t``) whose last ``hours`` hours hold it.
+
+    The period is cut into blocks of ``hours`` hours, so a window lies in its own block and the one before. Each row
+    is shuffled to these two only; there all windows of an actor and block meet, and grouping them needs no other
+    shuffle. The hours with data are one row per block of the input period and are broadcast.
+    """
+    start = F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0))
+    hourly = metrics.withColumn("_at", F.floor(F.unix_seconds(start) / 3600))
+    block = F.floor(F.col("_at") / hours)
+    present = hourly.select("_at").distinct().groupBy(block.alias("_block")).agg(F.collect_set("_at").alias("_hours"))
+    return (hourly.withColumn("_block", F.explode(F.array(block, block + 1)))
+            .repartition(*ACTOR_COLS, "_block").join(F.broadcast(present), "_block")
+            .withColumn("_hour", F.explode("_hours"))
+            .filter((F.col("_hour") >= F.col("_at")) & (F.col("_hour") < F.col("_at") + hours))
+            .withColumn("_t", F.timestamp_seconds(F.col("_hour") * 3600)))
+
+
 def actor_rollup(metrics: DataFrame, hours: int = 24, target: datetime | None = None) -> DataFrame:
     """Roll each actor's hourly metrics over the ``hours`` hours ending at each hour.
 
-    Each hourly row is copied to the hours it contributes to (itself and the
-    next ``hours - 1``), kept only where that hour has data at all, and then
-    aggregated per (actor, hour). Actors idle in an hour still get a row. The
-    list of hours with data is one row per hour of the input period and is
-    broadcast. With ``target`` only that hour is produced: its window is read
-    with a filter on the partition columns and nothing is copied.
+    Every hour that has data at all gets a row for each actor seen in its window, idle in that hour or not.
+    With ``target`` only that hour is produced, and its window is read with a filter on the partition columns.
     """
-    start = F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0))
-    if target is not None:
+    if target is None:
+        rows = _windows(metrics, hours)
+    else:
         lo = target - timedelta(hours=hours - 1)
         keys = F.col("year") * 1000000 + F.col("month") * 10000 + F.col("day") * 100 + F.col("hour")
 
         def key(t: datetime) -> int:
             return t.year * 1000000 + t.month * 10000 + t.day * 100 + t.hour
 
-        spread = metrics.filter(keys.between(key(lo), key(target))).withColumn("_t", F.lit(target).cast("timestamp"))
-    else:
-        present = (metrics.select(start.alias("_t")).distinct())
-        spread = (metrics.withColumn("_h0", start)
-                  .withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
-                  .withColumn("_t", F.col("_h0") + F.make_interval(hours=F.col("_k"))))
-        spread = spread.join(F.broadcast(present), "_t", "left_semi")
-    agg = spread.groupBy(*ACTOR_COLS, "_t").agg(
+        rows = metrics.filter(keys.between(key(lo), key(target))).select(
+            "*", F.lit(target).cast("timestamp").alias("_t"), F.lit(0).alias("_block"))
+    agg = rows.groupBy(*ACTOR_COLS, "_block", "_t").agg(
         F.min("first_interaction_dt").alias("first_interaction_dt"),
         F.max("last_interaction_dt").alias("last_interaction_dt"),
         F.sum("pageview_count").alias("pageview_count"),
