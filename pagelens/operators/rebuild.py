@@ -78,7 +78,9 @@ def denormalize(revisions: DataFrame, users: DataFrame, history: DataFrame, snap
     Revision events carry the user state valid at the edit (an as-of lookup
     bucketed by month, so busy users spread out), the page state valid at the
     edit, byte differences, and identity-revert flags; page and user events
-    come from the rebuilt state histories.
+    come from the rebuilt state histories. A page whose last event is a deletion
+    is marked deleted on all its events, and its revisions as gone with it,
+    whenever they were made; a restored page is not.
     """
     revs = revisions.filter(F.col("snapshot") == snapshot).withColumn(
         "_ts", F.to_timestamp(F.col("rev_timestamp"), "yyyyMMddHHmmss")).withColumn(
@@ -95,13 +97,19 @@ def denormalize(revisions: DataFrame, users: DataFrame, history: DataFrame, snap
     r = asof_states(revs, "_rid", ["wiki_db", "rev_actor"], "_ts", ustates, ["wiki_db", "user_id"], "_s", "_e",
                     ["event_user_text_historical", "event_user_text", "event_user_groups_historical",
                      "event_user_is_bot_by_historical"])
-    pstates = page_states(history).select(
+    pages = page_states(history)
+    deleted = (pages.filter(F.col("end_timestamp").isNull()).groupBy("wiki_db", "page_id")
+               .agg(F.max_by("page_is_deleted", F.coalesce("start_timestamp", F.lit(""))).alias("page_is_deleted"))
+               .filter("page_is_deleted"))
+    pstates = pages.select(
         "wiki_db", "page_id", F.try_to_timestamp(F.col("start_timestamp")).alias("_s"),
         F.try_to_timestamp(F.col("end_timestamp")).alias("_e"), "page_title", "page_title_historical",
         "page_namespace", "page_namespace_historical")
     r = asof_states(r, "_rid", ["wiki_db", "rev_page"], "_ts", pstates, ["wiki_db", "page_id"], "_s", "_e",
                     ["page_title", "page_title_historical", "page_namespace", "page_namespace_historical"])
-    r = r.join(feats, ["wiki_db", "rev_id"], "left").join(reverts, ["wiki_db", "rev_id"], "left")
+    r = r.join(feats, ["wiki_db", "rev_id"], "left").join(reverts, ["wiki_db", "rev_id"], "left").join(
+        deleted.withColumnRenamed("page_id", "rev_page"), ["wiki_db", "rev_page"], "left")
+    is_deleted = F.coalesce("page_is_deleted", F.lit(False))
     rev_events = r.select(
         "wiki_db", F.lit("revision").alias("event_entity"), F.lit("create").alias("event_type"),
         _fmt(F.col("_ts")).alias("event_timestamp"), F.col("rev_actor").alias("event_user_id"),
@@ -110,19 +118,21 @@ def denormalize(revisions: DataFrame, users: DataFrame, history: DataFrame, snap
         # An author without a known state is still a registered user.
         (F.coalesce("rev_actor", F.lit(0)) == 0).alias("event_user_is_anonymous"),
         F.col("rev_page").alias("page_id"), "page_title", "page_title_historical", "page_namespace",
-        "page_namespace_historical", F.col("rev_id").alias("revision_id"),
+        "page_namespace_historical", is_deleted.alias("page_is_deleted"), F.col("rev_id").alias("revision_id"),
         F.col("rev_parent_id").alias("revision_parent_id"), F.col("rev_minor_edit").alias("revision_minor_edit"),
         F.col("rev_len").alias("revision_text_bytes"), F.col("bytes_diff").alias("revision_text_bytes_diff"),
         F.col("rev_sha1").alias("revision_text_sha1"),
         F.col("rev_deleted").bitwiseAND(1).cast("boolean").alias("revision_text_is_hidden"),
+        is_deleted.alias("revision_is_deleted_by_page_deletion"),
         F.col("is_identity_reverted").alias("revision_is_identity_reverted"),
         F.col("is_identity_revert").alias("revision_is_identity_revert"),
         F.col("seconds_to_revert").alias("revision_seconds_to_identity_revert"),
         F.lit(snapshot).alias("snapshot"))
-    page_events = page_states(history).select(
+    page_events = pages.drop("page_is_deleted").join(deleted, ["wiki_db", "page_id"], "left").select(
         "wiki_db", F.lit("page").alias("event_entity"), F.col("caused_by_event_type").alias("event_type"),
         F.col("start_timestamp").alias("event_timestamp"), "page_id", "page_title", "page_title_historical",
-        "page_namespace", "page_namespace_historical", F.lit(snapshot).alias("snapshot"))
+        "page_namespace", "page_namespace_historical", is_deleted.alias("page_is_deleted"),
+        F.lit(snapshot).alias("snapshot"))
     user_events = user_states(history, users).select(
         "wiki_db", F.lit("user").alias("event_entity"), F.col("caused_by_event_type").alias("event_type"),
         F.col("start_timestamp").alias("event_timestamp"), F.col("user_id").alias("event_user_id"),

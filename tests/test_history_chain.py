@@ -59,3 +59,27 @@ def test_digests_count_editors_and_pages(spark, data_dir):
     assert digest("user", "monthly_digest", month, "content") == [(2, 2, 8), (2, 8, 8)]
     assert digest("page", "monthly_digest", month) == [(1, 2, 2), (3, 9, 15)]
     assert digest("user", "daily_digest", day) == digest("page", "daily_digest", day) == [(1, -3, 3)]
+
+
+def test_edits_take_the_states_of_their_time(spark, data_dir):
+    """A page made, renamed and deleted, and one deleted and restored; edits before, within and between their states."""
+    base = os.path.join(data_dir, "sf0.001")
+    events = spark.createDataFrame(
+        [(7, "create", "2026-01-10", "Old"), (7, "move", "2026-01-20", "New"), (7, "delete", "2026-02-10", "New"),
+         (8, "create", "2026-01-10", "Back"), (8, "delete", "2026-01-12", "Back"), (8, "restore", "2026-01-15", "Back")],
+        "page_id bigint, event_type string, day string, page_title_historical string").select(
+        "page_id", "event_type", "page_title_historical", F.concat("day", F.lit(" 00:00:00.0")).alias("event_timestamp"),
+        F.lit("aw").alias("wiki_db"), F.lit("page").alias("event_entity"), F.lit(0).alias("page_namespace_historical"))
+    edits = spark.createDataFrame(
+        [(1, 7, "20260109120000"), (2, 7, "20260110000000"), (3, 7, "20260119235959"), (4, 7, "20260120000000"),
+         (5, 8, "20260113000000"), (6, 9, "20260113000000")], "rev_id bigint, rev_page bigint, rev_timestamp string").select(
+        "*", F.lit("aw").alias("wiki_db"), F.lit("2026-02").alias("snapshot"), F.lit(3).cast("bigint").alias("rev_actor"))
+    empty = {t: read_table(spark, base, t).limit(0) for t in ("revisions", "user_history", "edit_history")}
+    out = rebuild.denormalize(empty["revisions"].unionByName(edits, allowMissingColumns=True), empty["user_history"],
+                              empty["edit_history"].unionByName(events, allowMissingColumns=True))
+    got = {r.revision_id: (r.page_title_historical, r.page_title, r.revision_is_deleted_by_page_deletion)
+           for r in out.filter("event_entity = 'revision'").collect()}
+    assert got == {1: (None, None, True), 2: ("Old", "New", True), 3: ("Old", "New", True), 4: ("New", "New", True),
+                   5: ("Back", "Back", False), 6: (None, None, False)}
+    pages = {(r.page_id, r.page_is_deleted) for r in out.filter("event_entity = 'page'").collect()}
+    assert pages == {(7, True), (8, False)}
