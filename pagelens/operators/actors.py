@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 HOUR_COLS = ["year", "month", "day", "hour"]
 ACTOR_COLS = ["ip", "user_agent", "accept_language", "domain"]
+MEASURES = ["first_interaction_dt", "last_interaction_dt", "pageview_count", "nocookies", "user_agent_length",
+            "distinct_pages_visited_count"]
 
 
 def _rate(count: Column, first: Column, last: Column) -> Column:
@@ -48,21 +50,32 @@ def actor_metrics(requests: DataFrame) -> DataFrame:
 
 
 def _windows(metrics: DataFrame, hours: int) -> DataFrame:
-    """Each hourly row once for every hour with data (``_t``) whose last ``hours`` hours hold it.
+    """For each actor and hour with data (``_t``), the actor's hourly rows of the last ``hours`` hours (``_rows``).
 
     The period is cut into blocks of ``hours`` hours, so a window lies in its own block and the one before. Each row
-    is shuffled to these two only; there all windows of an actor and block meet, and grouping them needs no other
-    shuffle. The hours with data are one row per block of the input period and are broadcast.
+    is shuffled to these two only, where the rows of an actor and block are gathered once: at most two blocks of
+    hours. Their windows are cut from that short list one actor after the other, so a task never holds the windows
+    of all its actors. The hours with data are one row per block of the input period and are broadcast.
     """
     start = F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0))
     hourly = metrics.withColumn("_at", F.floor(F.unix_seconds(start) / 3600))
     block = F.floor(F.col("_at") / hours)
     present = hourly.select("_at").distinct().groupBy(block.alias("_block")).agg(F.collect_set("_at").alias("_hours"))
-    return (hourly.withColumn("_block", F.explode(F.array(block, block + 1)))
-            .repartition(*ACTOR_COLS, "_block").join(F.broadcast(present), "_block")
-            .withColumn("_hour", F.explode("_hours"))
-            .filter((F.col("_hour") >= F.col("_at")) & (F.col("_hour") < F.col("_at") + hours))
-            .withColumn("_t", F.timestamp_seconds(F.col("_hour") * 3600)))
+    gathered = (hourly.withColumn("_block", F.explode(F.array(block, block + 1)))
+                .repartition(*ACTOR_COLS, "_block").groupBy(*ACTOR_COLS, "_block")
+                .agg(F.collect_list(F.struct("_at", *MEASURES)).alias("_rows")))
+
+    def window(hour: Column) -> Column:
+        rows = F.filter("_rows", lambda r: (r["_at"] <= hour) & (r["_at"] > hour - hours))
+        return F.struct(F.timestamp_seconds(hour * 3600).alias("_t"), rows.alias("_rows"))
+
+    windows = F.filter(F.transform("_hours", window), lambda w: F.size(w["_rows"]) > 0)
+    return gathered.join(F.broadcast(present), "_block").select(*ACTOR_COLS, F.inline(windows))
+
+
+def _total(values: Column) -> Column:
+    """Sum of the values that are not NULL; NULL if there are none."""
+    return F.aggregate(values, F.lit(None).cast("bigint"), lambda total, v: F.coalesce(total + v, total, v))
 
 
 def actor_rollup(metrics: DataFrame, hours: int = 24, target: datetime | None = None) -> DataFrame:
@@ -80,16 +93,20 @@ def actor_rollup(metrics: DataFrame, hours: int = 24, target: datetime | None =
         def key(t: datetime) -> int:
             return t.year * 1000000 + t.month * 10000 + t.day * 100 + t.hour
 
-        rows = metrics.filter(keys.between(key(lo), key(target))).select(
-            "*", F.lit(target).cast("timestamp").alias("_t"), F.lit(0).alias("_block"))
-    agg = rows.groupBy(*ACTOR_COLS, "_block", "_t").agg(
-        F.min("first_interaction_dt").alias("first_interaction_dt"),
-        F.max("last_interaction_dt").alias("last_interaction_dt"),
-        F.sum("pageview_count").alias("pageview_count"),
-        F.sum("nocookies").alias("nocookies"),
-        F.max("user_agent_length").alias("user_agent_length"),
-        F.avg("distinct_pages_visited_count").alias("avg_distinct_pages_visited_count"),
-        F.count(F.when(F.col("distinct_pages_visited_count") >= 1, 1)).alias("hours_with_pageviews"),
+        rows = (metrics.filter(keys.between(key(lo), key(target))).groupBy(*ACTOR_COLS)
+                .agg(F.collect_list(F.struct(*MEASURES)).alias("_rows"))
+                .withColumn("_t", F.lit(target).cast("timestamp")))
+    of = F.col("_rows").getField
+    pages = of("distinct_pages_visited_count")
+    agg = rows.select(
+        *ACTOR_COLS, "_t",
+        F.array_min(of("first_interaction_dt")).alias("first_interaction_dt"),
+        F.array_max(of("last_interaction_dt")).alias("last_interaction_dt"),
+        _total(of("pageview_count")).alias("pageview_count"),
+        _total(of("nocookies")).alias("nocookies"),
+        F.array_max(of("user_agent_length")).alias("user_agent_length"),
+        (_total(pages) / F.nullif(F.size(F.array_compact(pages)), F.lit(0))).alias("avg_distinct_pages_visited_count"),
+        F.size(F.filter(pages, lambda n: n >= 1)).cast("bigint").alias("hours_with_pageviews"),
     )
     return agg.select(
         *ACTOR_COLS, F.year("_t").alias("year"), F.month("_t").alias("month"), F.dayofmonth("_t").alias("day"),

@@ -34,3 +34,15 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 def test_top_lists_limit_before_the_shuffle(spark, data_dir):
     plan = _plan(pageviews.top_articles_daily(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def _steps_after_windows(df) -> str:
+    """The part of the plan that runs on the windows: what stands above the step that makes them."""
+    above, made, _ = _plan(df).partition("Generate inline")
+    assert made, "the windows are not cut from gathered rows"
+    return above
+
+
+def test_actor_labels_hold_no_windows_in_memory(spark, data_dir):
+    """Each hourly row lies in up to 24 windows, so grouping those would need many times the memory of the rows."""
+    assert "Aggregate" not in _steps_after_windows(requests.actor_labels_hourly(spark, os.path.join(data_dir, "sf0.001")))
