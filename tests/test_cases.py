@@ -368,3 +368,17 @@ def test_media_path_parsing(spark):
     assert got[paths[2]][2] == 1200
     assert got[paths[3]][1:4] == ("transcoded", None, 480)
     assert got[paths[4]][1:4] == ("transcoded", None, None)
+
+
+def test_rollup_leaves_out_unknown_values(spark):
+    m = _metrics_df(spark, [
+        _metrics_row(spark, ip="a", hour=0, pageview_count=3, nocookies=None, user_agent_length=None, distinct_pages_visited_count=2),
+        _metrics_row(spark, ip="a", hour=1, pageview_count=1, nocookies=4, distinct_pages_visited_count=None),
+        _metrics_row(spark, ip=None, hour=0, pageview_count=5, nocookies=None, distinct_pages_visited_count=None),
+    ]).drop("avg_distinct_pages_visited_count", "hours_with_pageviews")
+    cols = ["pageview_count", "nocookies", "user_agent_length", "avg_distinct_pages_visited_count", "hours_with_pageviews"]
+    expected = {("a", 4, 4, 100, 2.0, 1), (None, 5, None, 100, None, 0)}
+    last = actors.actor_rollup(m).filter("hour = 1")
+    assert {tuple(r) for r in last.select("ip", *cols).collect()} == expected
+    one = actors.actor_rollup(m, target=dt.datetime(2026, 3, 1, 1))
+    assert {tuple(r) for r in one.select("ip", *cols).collect()} == expected

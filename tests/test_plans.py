@@ -46,3 +46,7 @@ def _steps_after_windows(df) -> str:
 def test_actor_labels_hold_no_windows_in_memory(spark, data_dir):
     """Each hourly row lies in up to 24 windows, so grouping those would need many times the memory of the rows."""
     assert "Aggregate" not in _steps_after_windows(requests.actor_labels_hourly(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_actor_rollup_holds_no_windows_in_memory(spark, data_dir):
+    assert "Aggregate" not in _steps_after_windows(requests.actor_metrics_rollup(spark, os.path.join(data_dir, "sf0.001")))
