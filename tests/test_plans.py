@@ -50,3 +50,9 @@ def test_actor_labels_hold_no_windows_in_memory(spark, data_dir):
 
 def test_actor_rollup_holds_no_windows_in_memory(spark, data_dir):
     assert "Aggregate" not in _steps_after_windows(requests.actor_metrics_rollup(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_relabelled_views_group_only_automated_windows(spark, data_dir):
+    """One label per actor and hour is kept, but only automated ones are compared for that."""
+    above = _steps_after_windows(requests.pageview_actor_hourly(spark, os.path.join(data_dir, "sf0.001")))
+    assert "Filter" in above[above.rindex("Aggregate"):]
