@@ -74,7 +74,10 @@ class TokenShares:
         low, high = low[several], high[several]
         node = self._split(mass, low, high, weight)
         self.root[several] = node
+        deeper = np.zeros(size + 1, np.int64)  # how many more nodes a place has above it than the place before
         while len(node):
+            deeper[low] += 1
+            deeper[high] -= 1
             parts = []
             for side, (begin, end) in enumerate(((low, node), (node, high))):
                 several = end - begin > 1
@@ -82,6 +85,7 @@ class TokenShares:
                 parts.append((begin, end, self._split(mass, begin, end, weight)))
                 self.below[side, node[several]] = parts[-1][2]
             low, high, node = (np.concatenate(x) for x in zip(*parts))
+        self.depth = np.cumsum(deeper)[self.place]
         self.node_row = (OWN_NODES + np.arange(size) % SHARED_NODES).astype(np.uint16)
         self.node_row[np.argsort(-weight, kind="stable")[:OWN_NODES]] = np.arange(min(OWN_NODES, size))
 
@@ -112,68 +116,80 @@ class TokenText:
 
 
 def _forward(w: dict[str, np.ndarray], beside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hidden states, logits and unscaled chances of the groups, with a column for each position."""
     total = w["hidden"] + w["in"].take(beside[:, 0], 0)
     for i in range(1, len(BESIDE)):
         total += w["in"].take(beside[:, i], 0)
-    hidden = np.tanh(total)
-    logits = hidden @ w["out"] + w["base"]
-    logits -= logits.max(1, keepdims=True)
-    chance = np.exp(logits)
-    return hidden, logits, chance
+    hidden = np.tanh(np.ascontiguousarray(total.T))
+    logits = w["out"].T @ hidden + w["base"][:, None]
+    logits -= logits.max(0)
+    return hidden, logits, np.exp(logits)
+
+
+def _deepest_first(shares: TokenShares, token: np.ndarray) -> np.ndarray:
+    """An order of the tokens in which those that have a node on some level of the trees come first, for every level; neighbours share most nodes."""
+    return np.argsort(shares.place[token] - shares.depth[token] * len(shares.place))
 
 
 def _turns(w: dict[str, np.ndarray], shares: TokenShares, hidden: np.ndarray, token: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Level by level, the nodes above the tokens: positions, their hidden states, node rows and vectors, logits of a right turn, and whether it is one."""
-    node = shares.root[shares.group[token]]
-    at = np.flatnonzero(node)
-    node, place = node[at], shares.place[token[at]]
-    while len(at):
-        right, row = place >= node, shares.node_row[node]
-        states, vectors = hidden.take(at, 0), w["node"].take(row, 0)
-        yield at, states, row, vectors, shares.log_odds[node] + np.einsum("ij,ij->i", states, vectors), right
-        node = shares.below[right.astype(np.int8), node]
-        more = np.flatnonzero(node)
-        at, node, place = at[more], node[more], place[more]
+    """Level by level, the nodes above the first tokens, deepest first: node rows and vectors, logits of a right turn, and whether it is one."""
+    node, place = shares.root[shares.group[token]].astype(np.intp), shares.place[token]
+    below = shares.below.ravel()
+    for n in len(token) - np.cumsum(np.bincount(shares.depth[token]))[:-1]:
+        node = node[:n]
+        right, row = place[:n] >= node, shares.node_row.take(node)
+        vectors = np.ascontiguousarray(w["node"].take(row, 0).T)
+        yield row, vectors, shares.log_odds.take(node) + (hidden[:, :n] * vectors).sum(0), right
+        node = below.take(node + right * len(shares.place)).astype(np.intp)
 
 
 def _log_chance(w: dict[str, np.ndarray], shares: TokenShares, beside: np.ndarray, token: np.ndarray) -> np.ndarray:
     """Log-probability of each token between the words beside it."""
-    hidden, logits, chance = _forward(w, beside)
-    log = logits[np.arange(len(token)), shares.group[token]] - np.log(chance.sum(1))
-    for at, _, _, _, logit, right in _turns(w, shares, hidden, token):
-        log[at] -= np.logaddexp(0, np.where(right, -logit, logit))
-    return log
-
-
-def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct rows and the sum of the values of each; the values repeat if there are more rows."""
-    order = np.argsort(rows.astype(np.uint16), kind="stable")
-    rows = rows[order]
-    begin = np.flatnonzero(np.diff(rows.astype(np.int64), prepend=-1))
-    return rows[begin], np.add.reduceat(values.take(order % len(values), 0), begin, axis=0)
+    order = _deepest_first(shares, token)
+    token = token[order]
+    hidden, logits, chance = _forward(w, beside[order])
+    log = logits[shares.group[token], np.arange(len(token))] - np.log(chance.sum(0))
+    for _, _, logit, right in _turns(w, shares, hidden, token):
+        away = np.where(right, -logit, logit)
+        log[:len(away)] -= np.maximum(away, 0) + np.log1p(np.exp(-np.abs(away)))
+    found = np.empty_like(log)
+    found[order] = log
+    return found
+
+
+def _sums(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` rows, the sum of its values; they stand in columns."""
+    rows, total = rows.astype(np.int64), np.empty((size, len(values)), np.float32)
+    for i, value in enumerate(values):
+        total[:, i] = np.bincount(rows, value, size)
+    return total
 
 
 def _train(w: dict[str, np.ndarray], seen: dict[str, np.ndarray], shares: TokenShares, beside: np.ndarray, token: np.ndarray, rate: float) -> None:
     """One step of Adagrad on a batch; ``seen`` holds the squared gradients so far."""
-    hidden, _, chance = _forward(w, beside)
-    group = shares.group[token]
-    error = chance / chance.sum(1, keepdims=True)
-    error[np.arange(len(group)), group] -= 1
-    error /= len(group)
-    d = error @ w["out"].T
+    order = _deepest_first(shares, token)
+    beside, token = beside[order], token[order]
+    hidden, _, error = _forward(w, beside)
+    size = np.float32(len(token))
+    error /= error.sum(0) * size
+    error[shares.group[token], np.arange(len(token))] -= 1 / size
+    d = w["out"] @ error
     nodes, turns = [], []
-    for at, states, row, vectors, logit, right in _turns(w, shares, hidden, token):
-        wrong = ((0.5 * np.tanh(0.5 * logit) + 0.5 - right) / len(token)).astype(np.float32)[:, None]
-        d[at] += wrong * vectors
+    for row, vectors, logit, right in _turns(w, shares, hidden, token):
+        wrong = (np.float32(0.5) * np.tanh(np.float32(0.5) * logit) + (np.float32(0.5) - right)) / size
+        vectors *= wrong
+        d[:, :len(row)] += vectors
         nodes.append(row)
-        turns.append(wrong * states)
+        turns.append(wrong * hidden[:, :len(row)])
     d *= 1 - hidden * hidden
-    steps = [("in", *_sums(beside.T.ravel(), d)), ("hidden", slice(None), d.sum(0)), ("out", slice(None), hidden.T @ error), ("base", slice(None), error.sum(0))]
+    gradients = {"in": np.concatenate([_sums(rows - i * ROWS, d, ROWS) for i, rows in enumerate(beside.T)]), "hidden": d.sum(1), "out": hidden @ error.T, "base": error.sum(1)}
     if nodes:
-        steps.append(("node", *_sums(np.concatenate(nodes), np.concatenate(turns))))
-    for name, at, gradient in steps:
-        seen[name][at] += gradient * gradient
-        w[name][at] -= rate * gradient / np.sqrt(seen[name][at] + 1e-6)
+        gradients["node"] = _sums(np.concatenate(nodes), np.concatenate(turns, 1), len(w["node"]))
+    for name, gradient in gradients.items():
+        seen[name] += gradient * gradient
+        gradient *= np.float32(rate)
+        gradient /= np.sqrt(seen[name] + np.float32(1e-6))
+        w[name] -= gradient
 
 
 def count_tokens(docs: DataFrame) -> np.ndarray:

@@ -285,6 +285,37 @@ def test_context_tells_tokens_of_one_group_apart():
     assert abs(np.exp(likelihood._log_chance(w, shares, np.tile(beside[:1], (len(every), 1)), every).astype(float)).sum() - 1) < 1e-3
 
 
+def test_tokens_with_a_node_on_a_level_stand_first():
+    """So a level of the trees is one range of the batch, and nothing is picked out or put back position by position."""
+    shares = likelihood.TokenShares(np.random.default_rng(2).zipf(1.3, 1 << likelihood.TOKEN_BITS).clip(max=10 ** 6))
+    token = np.random.default_rng(3).integers(0, 1 << likelihood.TOKEN_BITS, 3000)
+    token = token[likelihood._deepest_first(shares, token)]
+    node, levels = shares.root[shares.group[token]], 0
+    while node.any():
+        assert node[:np.count_nonzero(node)].all()
+        node = np.where(node > 0, shares.below[(shares.place[token] >= node).astype(int), node], 0)
+        levels += 1
+    assert levels == shares.depth[token[0]] > 10
+
+
+def test_training_follows_the_gradient():
+    draw = np.random.default_rng(5)
+    shares = likelihood.TokenShares(draw.zipf(1.3, 1 << likelihood.TOKEN_BITS).clip(max=10 ** 6))
+    w = {name: draw.normal(0, 0.3, shape).astype(np.float32) for name, shape in likelihood.SHAPES.items()}
+    token = draw.integers(0, 1 << likelihood.TOKEN_BITS, 20)
+    beside = draw.integers(0, 5, (20, 4)) + np.arange(4) * likelihood.ROWS
+    squared = {name: np.zeros_like(value) for name, value in w.items()}
+    likelihood._train({name: value.copy() for name, value in w.items()}, squared, shares, beside, token, 0.1)
+    for name, value in w.items():
+        at = np.unravel_index(squared[name].argmax(), value.shape)
+        loss = []
+        for step in (0.01, -0.01):
+            moved = value.copy()
+            moved[at] += step
+            loss.append(-likelihood._log_chance(w | {name: moved}, shares, beside, token).astype(float).mean())
+        assert abs(loss[0] - loss[1]) / 0.02 == pytest.approx(np.sqrt(squared[name][at]), rel=0.02), name
+
+
 def test_empty_tables(spark, tokenizer_file):
     none = spark.createDataFrame([], SCHEMA)
     for result in (encode_texts(none, tokenizer_file), pack_documents(none, tokenizer_file), remove_repeats(none), remove_repeated_lines(none),
