@@ -24,46 +24,65 @@ from pyspark.sql import functions as F
 
 #: Vectors and queries in a block, and queries that read the index together.
 BLOCK, QUERIES, TOGETHER = 4096, 8192, 64
+#: A posting list with one vector in so many, or more, is kept as a whole column.
+WHOLE = 16
 
 
 class ImpactIndex:
-    """Postings of a block of integer vectors, by descending impact."""
+    """Postings of a block of integer vectors, by descending impact.
+
+    A segment has one list for each component: the vectors with such a value there, and the values. Lists
+    that hold at least one vector in ``WHOLE`` are kept as whole columns, because many queries add those faster
+    in one product than posting by posting.
+    """
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
         vector, component = np.nonzero(vectors)
         value = vectors[vector, component].astype(np.float64)
         impact = np.frexp(np.abs(value))[1]
-        order = np.lexsort((vector, -impact))
-        vector, component, value = vector[order], component[order], value[order]
-        cuts = np.append(np.flatnonzero(np.diff(-impact[order], prepend=1 << 20)), len(order))
+        order = np.lexsort((vector, component, -impact))
+        vector, component, value, impact = vector[order], component[order], value[order], impact[order]
+        begins = np.flatnonzero((np.diff(component, prepend=-1) != 0) | (np.diff(impact, prepend=1 << 20) != 0))
+        ends = np.append(begins[1:], len(order))
+        whole = (ends - begins) * WHOLE >= len(vectors)
         self.segments, left = [], np.zeros(len(vectors))
-        for begin, end in reversed(list(zip(cuts[:-1], cuts[1:]))):
-            first = np.flatnonzero(np.diff(vector[begin:end], prepend=-1))
-            self.segments.append((vector[begin:end][first], first, component[begin:end], value[begin:end], np.sqrt(left)))
-            left = left + np.bincount(vector[begin:end], value[begin:end] ** 2, len(vectors))
+        for level in np.unique(impact):
+            here = impact[begins] == level
+            lists = [(component[b], vector[b:e], value[b:e, None]) for b, e in zip(begins[here & ~whole], ends[here & ~whole])]
+            columns = np.zeros((len(vectors), np.count_nonzero(here & whole)))
+            for i, (b, e) in enumerate(zip(begins[here & whole], ends[here & whole])):
+                columns[vector[b:e], i] = value[b:e]
+            self.segments.append((lists, component[begins[here & whole]], columns, np.sqrt(left)[:, None]))
+            left = left + np.bincount(vector[impact == level], value[impact == level] ** 2, len(vectors))
         self.segments.reverse()
         #: What rounding can change in a score, for a query of length 1.
-        self.rounding = np.sqrt(left) * 1e-15 * (vectors.shape[1] + 8)
+        self.rounding = np.sqrt(left)[:, None] * 1e-15 * (vectors.shape[1] + 8)
 
     def search(self, queries: np.ndarray, excluded: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query number, vector number and exact score of all vectors that may be among the best k.
 
         ``excluded`` marks pairs that take no part.
         """
-        asked = queries.astype(np.float64)
-        length = np.sqrt((asked * asked).sum(1))[:, None]
-        scores, possible = np.where(excluded, -np.inf, 0.0), ~excluded
-        for vector, first, component, value, left in self.segments:
-            scores[:, vector] += np.add.reduceat(asked[:, component] * value, first, axis=1)
+        asked = np.ascontiguousarray(queries.T, np.float64)
+        length = np.sqrt((asked * asked).sum(0))
+        possible = ~excluded.T
+        scores = np.where(possible, 0.0, -np.inf)
+        for lists, whole, columns, left in self.segments:
+            for component, vector, value in lists:
+                scores[vector] += value * asked[component]
+            if len(whole):
+                scores += columns @ asked[whole]
             if len(self.vectors) <= k:
                 continue
-            unread = length * (left + self.rounding)
-            sure = np.partition(scores - unread, -k, 1)[:, -k, None]
-            possible = (scores + unread >= sure) & ~excluded
-            if possible.sum() <= 8 * k * len(queries):
+            unread = (left + self.rounding) * length
+            # The best of k or more groups of vectors: the k-th of them is reached by k vectors.
+            best = np.stack([group.max(0) for group in np.array_split(scores - unread, min(16 * k, len(scores)))])
+            unread += scores
+            possible = (unread >= np.partition(best, -k, 0)[-k]) & ~excluded.T
+            if np.count_nonzero(possible) <= 8 * k * len(queries):
                 break
-        query, vector = np.nonzero(possible)
+        vector, query = np.nonzero(possible)
         return query, vector, np.einsum("ij,ij->i", queries[query], self.vectors[vector])
 
 

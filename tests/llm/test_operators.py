@@ -22,7 +22,7 @@ from pagelens.llm.packing import pack_documents
 from pagelens.llm.shingles import keep_first_of_groups, similar_groups, sketches
 from pagelens.llm.substrings import remove_repeats
 from pagelens.llm.text import utf8
-from pagelens.llm.topk import top_k
+from pagelens.llm.topk import WHOLE, ImpactIndex, top_k
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 DRAW = random.Random(4)
@@ -205,6 +205,25 @@ def test_top_k_of_large_and_uneven_vectors_equals_brute_force(spark):
     assert sorted(map(tuple, top_k(table, table.filter("vec_id % 20 = 0")).collect())) == want
 
 
+def test_frequent_components_are_read_as_whole_columns():
+    draw = np.random.default_rng(4)
+    vectors = draw.integers(-99, 99, (320, 12))
+    vectors[:, 8:] *= draw.random((320, 4)) < 0.02
+    index = ImpactIndex(vectors)
+    read = np.zeros_like(vectors)
+    for lists, whole, columns, _ in index.segments:
+        read[:, whole] += columns.astype(np.int64)
+        for component, vector, value in lists:
+            assert len(vector) * WHOLE < len(vectors)
+            read[vector, component] += value[:, 0].astype(np.int64)
+    assert (read == vectors).all() and {c for _, whole, _, _ in index.segments for c in whole} == set(range(8))
+    scores, own = vectors[:40] @ vectors.T, np.arange(320) == np.arange(40)[:, None]
+    query, vector, score = index.search(vectors[:40], own, 5)
+    assert (score == scores[query, vector]).all() and not own[query, vector].any() and len(score) < scores.size / 2
+    for q in range(40):
+        assert sorted(score[query == q])[-5:] == sorted(scores[q][~own[q]])[-5:]
+
+
 def test_quality_without_labels_is_even(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1)], "doc_id long, quality long")
