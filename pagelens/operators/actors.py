@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR_COLS = ["year", "month", "day", "hour"]
@@ -52,25 +52,27 @@ def actor_metrics(requests: DataFrame) -> DataFrame:
 def _windows(metrics: DataFrame, hours: int) -> DataFrame:
     """For each actor and hour with data (``_t``), the actor's hourly rows of the last ``hours`` hours (``_rows``).
 
-    The period is cut into blocks of ``hours`` hours, so a window lies in its own block and the one before. Each row
-    is shuffled to these two only, where the rows of an actor and block are gathered once: at most two blocks of
-    hours. Their windows are cut from that short list one actor after the other, so a task never holds the windows
-    of all its actors. The hours with data are one row per block of the input period and are broadcast.
+    Each hourly row is shuffled and sorted once, by actor and time, and takes up the actor's rows of the last ``hours``
+    hours: a short list. From it are cut the windows of this hour and of the idle hours before the actor's next row.
+    So a task holds neither copies of its rows nor the windows of all its actors. The hours with data are broadcast,
+    one row per block of ``hours`` hours; a row's windows end in its own block or the next.
     """
     start = F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0))
-    hourly = metrics.withColumn("_at", F.floor(F.unix_seconds(start) / 3600))
-    block = F.floor(F.col("_at") / hours)
-    present = hourly.select("_at").distinct().groupBy(block.alias("_block")).agg(F.collect_set("_at").alias("_hours"))
-    gathered = (hourly.withColumn("_block", F.explode(F.array(block, block + 1)))
-                .repartition(*ACTOR_COLS, "_block").groupBy(*ACTOR_COLS, "_block")
-                .agg(F.collect_list(F.struct("_at", *MEASURES)).alias("_rows")))
+    hourly = metrics.withColumn("_at", F.floor(F.unix_seconds(start) / 3600)).filter(F.col("_at").isNotNull())
+    at, block = F.col("_at"), F.floor(F.col("_at") / hours)
+    present = (hourly.select("_at").distinct().select("_at", F.explode(F.array(block - 1, block)).alias("_block"))
+               .groupBy("_block").agg(F.collect_set("_at").alias("_hours")))
+    by_time = Window.partitionBy(*ACTOR_COLS).orderBy("_at")
+    gathered = hourly.select(
+        *ACTOR_COLS, "_at", block.alias("_block"), F.lead("_at").over(by_time).alias("_next"),
+        F.collect_list(F.struct("_at", *MEASURES)).over(by_time.rangeBetween(1 - hours, 0)).alias("_rows"))
 
     def window(hour: Column) -> Column:
-        rows = F.filter("_rows", lambda r: (r["_at"] <= hour) & (r["_at"] > hour - hours))
+        rows = F.filter("_rows", lambda r: r["_at"] > hour - hours)
         return F.struct(F.timestamp_seconds(hour * 3600).alias("_t"), rows.alias("_rows"))
 
-    windows = F.filter(F.transform("_hours", window), lambda w: F.size(w["_rows"]) > 0)
-    return gathered.join(F.broadcast(present), "_block").select(*ACTOR_COLS, F.inline(windows))
+    ends = F.filter("_hours", lambda hour: (hour >= at) & (hour < F.least("_next", at + hours)))
+    return gathered.join(F.broadcast(present), "_block").select(*ACTOR_COLS, F.inline(F.transform(ends, window)))
 
 
 def _total(values: Column) -> Column:
