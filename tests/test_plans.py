@@ -52,7 +52,7 @@ def test_actor_rollup_holds_no_windows_in_memory(spark, data_dir):
     assert "Aggregate" not in _steps_after_windows(requests.actor_metrics_rollup(spark, os.path.join(data_dir, "sf0.001")))
 
 
-@pytest.mark.parametrize("job", [requests.actor_metrics_rollup])
+@pytest.mark.parametrize("job", [requests.actor_metrics_rollup, requests.pageview_actor_hourly])
 def test_hourly_rows_are_not_gathered_by_grouping(spark, data_dir, job):
     """Grouping would hold all hourly rows of a task at once, twice over; a window takes up one actor after the other."""
     lists = [line for line in _plan(job(spark, os.path.join(data_dir, "sf0.001"))).splitlines() if "collect_list(" in line]
