top_articles_by_country_daily: count the actors of articles once

Symptom: The job shuffled almost three times as much as it read, 81 MB written and 95 MB read for 0.03 GB of requests.
Evidence: The top list reads the articles above the threshold twice. Spark can't reuse a shuffle above grouping sets, so it counted the distinct actors of all requests twice (25 and 9 MB each time), after a further shuffle of 14 MB that grouped the same requests by actor.
Fix: Articles above the threshold are written once to the shared checkpoint folder and ranked from there, so a cluster needs spark.checkpoint.dir for this job. The extra grouping is gone, since a distinct count already groups by actor before it shuffles, and an actor's digest is 32 bytes instead of 64 characters.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 263 -> 190 s, shuffle 0.68 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 75 -> 80 MB; at 6 GB of input CPU 594 -> 360 s, shuffle 4.33 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 386 -> 336 MB; with hot keys, at 1 GB of input CPU 268 -> 197 s, shuffle 0.68 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 75 -> 80 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagelens.functions.columns import ceil_to
 from pagelens.functions.ranking import all_subsets, labelled_grouping_sets, top_n_tie_safe
+from pagelens.functions.spread import written
 
 DAY_COLS = ["year", "month", "day"]
 
@@ -155,28 +156,29 @@ def top_articles_by_country(requests: DataFrame, countries: DataFrame, n: int =
     Protected and unknown countries and denied titles go first. Distinct
     actors are counted at each level (all-access is not a sum of the access
     methods). Ranks use exact views; views are published rounded up.
+
+    The top list reads the articles above the threshold twice; they are
+    written once, so requests are read and actors counted a single time.
     """
     pi = F.col("pageview_info")
     rows = requests.filter(F.col("is_pageview") & (F.col("agent_type") == "user") & pi["project"].isNotNull()
                            & pi["page_title"].isNotNull() & (pi["page_title"] != "-"))
     rows = rows.select(*DAY_COLS, F.col("geocoded_data")["country_code"].alias("country_code"), "access_method",
                        pi["project"].alias("project"), pi["page_title"].alias("article"),
-                       F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("")) for c in
-                                                      ("ip", "user_agent", "accept_language")],
-                                          F.coalesce(F.lower("uri_host"), F.lit("")),
-                                          *[F.when(F.col(c).isNull(), F.lit("n")).otherwise(F.lit("v"))
-                                            for c in ("ip", "user_agent", "accept_language", "uri_host")]),
-                              256).alias("_actor"))
+                       F.unhex(F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("")) for c in
+                                                              ("ip", "user_agent", "accept_language")],
+                                                  F.coalesce(F.lower("uri_host"), F.lit("")),
+                                                  *[F.when(F.col(c).isNull(), F.lit("n")).otherwise(F.lit("v"))
+                                                    for c in ("ip", "user_agent", "accept_language", "uri_host")]),
+                                      256)).alias("_actor"))
     rows = rows.filter(F.col("country_code").isNotNull() & (F.col("country_code") != "--"))
     protected = countries.filter(F.col("is_protected")).select("country_code")
     rows = rows.join(F.broadcast(protected), "country_code", "left_anti")
     rows = _denied_anti_join(rows, denied, "project", "article")
-    pre = rows.groupBy(*DAY_COLS, "country_code", "project", "article", "access_method", "_actor").agg(
-        F.count(F.lit(1)).alias("_v"))
-    sums = labelled_grouping_sets(pre, [*DAY_COLS, "country_code", "project", "article"],
+    sums = labelled_grouping_sets(rows, [*DAY_COLS, "country_code", "project", "article"],
                                   {"access_method": "all-access"}, [["access_method"], []],
-                                  [F.sum("_v").alias("views"), F.count_distinct("_actor").alias("actors")])
-    sums = sums.filter(F.col("actors") > min_actors)
+                                  [F.count(F.lit(1)).alias("views"), F.count_distinct("_actor").alias("actors")])
+    sums = written(sums.filter(F.col("actors") > min_actors).drop("actors"))
     ranked = top_n_tie_safe(sums, [*DAY_COLS, "country_code", "access_method"], "views", n)
     return ranked.select(*DAY_COLS, "country_code", F.col("access_method").alias("access"), "project", "article",
                          ceil_to("views", round_to).alias("views_ceil"), "rank")

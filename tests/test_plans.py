@@ -36,6 +36,12 @@ def test_top_lists_limit_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan
 
 
+def test_actors_of_articles_are_counted_once(spark, data_dir):
+    """The top list reads its rows twice; counting the actors of all requests for each would double the shuffle."""
+    plan = _plan(requests.top_articles_by_country_daily(spark, os.path.join(data_dir, "sf0.001")))
+    assert "WindowGroupLimit" in plan and "Expand" not in plan
+
+
 def _steps_after_windows(df) -> str:
     """The part of the plan that runs on the windows: what stands above the step that makes them."""
     above, made, _ = _plan(df).partition("Generate inline")
