op10_similar_documents: shuffle only texts that may be compared

Symptom: The job shuffled six times as much as it read, 3191 MB written for 0.51 GB of documents.
Evidence: To compare candidate pairs exactly, all texts were shuffled to find the few that belong to a pair, and this happened twice. One such join read 566 MB and kept 16880 texts.
Fix: The wanted texts are listed first, and a left semi join on a table of marks drops nearly all others before the shuffle. The table has at most 524288 rows at any input size; the exact join still follows, so results are the same. With 33 million marks, the filter passes more unneeded texts once tens of millions are wanted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 972 -> 929 s, shuffle 3.67 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.16 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 4218 -> 3972 s, shuffle 41.83 -> 26.35 GB, spill 0.00 -> 0.00 GB, read 37.85 -> 36.11 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 675 -> 709 MB; with hot keys, at 0.6 GB of input CPU 571 -> 658 s, shuffle 1.03 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.99 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 221 -> 221 MB.

@@ -46,3 +46,19 @@ def join_spread(rows: DataFrame, answers: DataFrame, keys: list[str], copies: st
     spread = rows.join(frequent, keys, "left").withColumn("_part", F.coalesce(F.pmod(F.xxhash64(*by), "_parts"), F.lit(0))).drop("_parts")
     dealt = dealt.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).drop("_parts")
     return spread.join(dealt, [*keys, "_part"]).drop("_part")
+
+
+#: Numbers of 64 bits in which ``with_likely_partner`` marks keys. They bound what is broadcast: some 20 MB for any number of keys.
+MARKS = 1 << 19
+
+
+def with_likely_partner(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows that may have a partner in ``wanted``, to be joined with it next; ``key`` is a 64-bit hash in both.
+
+    Wide rows without a partner are so dropped before the join shuffles them. Every key of ``wanted`` sets one bit,
+    and rows whose bit is set stay: all that have a partner, and a few more, the more keys there are.
+    """
+    place = F.expr(f"pmod({key}, {MARKS}L)")
+    bit = F.expr(f"shiftleft(1L, cast(pmod({key} div {MARKS}L, 64) as int))")
+    marks = wanted.groupBy(place.alias("_place")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(marks), (place == F.col("_place")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")

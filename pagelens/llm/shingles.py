@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelens.functions.spread import join_spread, written
+from pagelens.functions.spread import join_spread, with_likely_partner, written
 from pagelens.llm.text import LOWER, RangeHashes, Words, as_whole, mix, slices, unpacked, utf8
 
 #: Counters that tell which n-grams are common, as a power of two, and the parts they are added up in.
@@ -175,8 +175,9 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, key:
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` that reach the threshold, by the exact intersection of their whole sets."""
-        wanted = classes.select("class", "one.*").join(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class")
-        sets = written(rows.select("_id", "_row", "_text").join(wanted, ["_id", "_row"]).mapInArrow(whole, "class long, names array<long>"))
+        wanted = written(classes.select("class", "one.*").join(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class"))
+        texts = with_likely_partner(rows.select("_id", "_row", "_text"), wanted, "_row")
+        sets = written(texts.join(wanted, ["_id", "_row"]).mapInArrow(whole, "class long, names array<long>"))
         a, b = (sets.select(F.col("class").alias(side), F.col("names").alias(f"names_{side}")) for side in "ab")
         both = pairs.join(a, "a").join(b, "b")
         enough = F.size(F.array_intersect("names_a", "names_b")) * (100 + percent) >= percent * (F.size("names_a") + F.size("names_b"))

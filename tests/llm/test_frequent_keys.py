@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from pagelens.functions.spread import join_spread, written
+from pagelens.functions import spread
+from pagelens.functions.spread import join_spread, with_likely_partner, written
+from pagelens.llm import shingles
 from pagelens.llm.lines import repeated_places
-from pagelens.llm.shingles import keep_first_of_groups
+from pagelens.llm.shingles import keep_first_of_groups, similar_groups
 from pagelens.llm.text import as_whole
 
 
@@ -37,3 +39,33 @@ def test_places_of_a_frequent_group_of_lines_are_dealt(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_rows_with_a_partner_pass_and_most_others_do_not(spark):
+    rows = spark.range(20000).select("id", F.xxhash64("id").alias("key"))
+    wanted = written(rows.filter("id % 20 = 3").unionByName(rows.filter("id = 3")))
+    found = with_likely_partner(rows, wanted, "key")
+    assert found.columns == rows.columns and rows.filter("id % 20 = 3").exceptAll(found).isEmpty()
+    assert 1000 <= found.count() < 1100
+    assert with_likely_partner(rows, wanted.limit(0), "key").isEmpty()
+
+
+def test_crowded_marks_lose_no_partner(spark, monkeypatch):
+    monkeypatch.setattr(spread, "MARKS", 2)
+    rows = spark.range(3000).select("id", F.xxhash64("id").alias("key"))
+    wanted = written(rows.filter("id % 20 = 3"))
+    assert with_likely_partner(rows, wanted, "key").join(wanted, ["id", "key"]).count() == 150
+
+
+def test_texts_without_candidates_are_dropped_before_the_shuffle(spark, monkeypatch):
+    plans = {}
+
+    def noted(df):
+        plans[tuple(df.columns)] = df._jdf.queryExecution().executedPlan().toString()
+        return written(df)
+
+    monkeypatch.setattr(shingles, "written", noted)
+    docs = spark.createDataFrame([(i, f"ten words that all of the near copies have in common {i // 2}") for i in range(40)] + [(90, None), (91, "a text of its own"), (91, "a text of its own")],
+                                 "doc_id long, text string")
+    assert {r.component_id for r in similar_groups(docs, words_each=2, percent=60).collect()} == {0, 90, 91}
+    assert "LeftSemi" in plans["class", "names"]
