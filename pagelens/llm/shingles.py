op10_similar_documents: shuffle the sets of n-grams once for the index lists

Symptom: Building the index lists grouped and shuffled the same sets of n-grams twice.
Evidence: The lists join the sets' n-grams with those that several sets share. The count of shared n-grams did not read the column n, so Spark planned a second, slightly narrower shuffle of the sets instead of reusing the first.
Fix: The count reads n, which is never null, so both sides have the same plan below the shuffle and share it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 972 -> 929 s, shuffle 3.67 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.16 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 4218 -> 3972 s, shuffle 41.83 -> 26.35 GB, spill 0.00 -> 0.00 GB, read 37.85 -> 36.11 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 675 -> 709 MB; with hot keys, at 0.6 GB of input CPU 571 -> 658 s, shuffle 1.03 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.99 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 221 -> 221 MB.

@@ -164,7 +164,8 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, key:
     copies = filled.groupBy("class").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     sketched = filled.groupBy("class").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     postings = copies.select("class", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "name"))
-    shared = postings.groupBy("name").agg(F.count("*").alias("sets")).filter("sets > 1").select("name")
+    # Counting n, which is never null, reads the same columns as the join below, so both share one shuffle of the copies.
+    shared = postings.groupBy("name").agg(F.count("n").alias("sets")).filter("sets > 1").select("name")
     lists = written(postings.join(shared, "name"))
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 """Keys and texts that a large part of the rows share; all rows are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from pagelens.functions import spread
@@ -69,3 +70,23 @@ def test_texts_without_candidates_are_dropped_before_the_shuffle(spark, monkeypa
                                  "doc_id long, text string")
     assert {r.component_id for r in similar_groups(docs, words_each=2, percent=60).collect()} == {0, 90, 91}
     assert "LeftSemi" in plans["class", "names"]
+
+
+def test_index_lists_shuffle_the_sets_once(spark, monkeypatch):
+    class Planned(Exception):
+        pass
+
+    def noted(df):
+        if "place" in df.columns:
+            raise Planned(df._jdf.queryExecution().executedPlan().toString())
+        return written(df)
+
+    monkeypatch.setattr(shingles, "written", noted)
+    docs = spark.createDataFrame([(1, "a few words"), (2, "a few others")], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans show reuse only while they run
+        with pytest.raises(Planned, match="ReusedExchange"):
+            similar_groups(docs)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
